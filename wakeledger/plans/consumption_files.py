@@ -1,0 +1,136 @@
+"""Checking and reading ships' consumption files, each of which has a header of its own.
+
+Spark's CSV reader binds all files to one column order. These files are therefore taken as whole
+texts, split into records by pattern, and bound to the declared columns through their own header.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from wakeledger.functions.values import array_literal
+from wakeledger.schemas import CONSUMPTION_FIELDS, CONSUMPTION_HEADERS, REQUIRED_HEADERS
+from wakeledger.sources.csv_files import parse_field
+
+# All quantifiers are possessive, so that long fields cause neither backtracking nor deep recursion.
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_RECORD = rf'(?:(?<![^,\n]){_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
+_FIELD = rf"((?:{_QUOTED})?+[^,]*+),"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+def check_files(files: DataFrame) -> DataFrame:
+    """One row per file with its verdict, its header faults and its counts of records."""
+    malformed = F.filter("records", lambda record: _field_count(record) != F.size("header"))
+    counts = F.struct(
+        F.size(F.array_except(_required(), "header")).alias("missing_columns"),
+        (F.size("header") - F.size(_required_in_header())).alias("extra_columns"),
+        F.size("records").cast("bigint").alias("records"),
+        F.size(malformed).cast("bigint").alias("malformed_records"),
+    )
+    return (
+        _split_files(files)
+        .select("file_name", _header_fault().alias("fault"), F.explode(F.array(counts)).alias("n"))
+        .selectExpr(
+            "file_name",
+            """coalesce(fault, CASE
+                WHEN n.records = 0 THEN 'no_records'
+                WHEN n.malformed_records > 0 THEN 'bad_records'
+                ELSE 'ok'
+            END) AS verdict""",
+            "n.*",
+        )
+    )
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """The well-formed records of the files with a sound header, typed, with their ``file_name``."""
+    headers = array_literal(CONSUMPTION_HEADERS.values(), "string")
+    places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
+    texts = [
+        f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(CONSUMPTION_HEADERS)
+    ]
+    return (
+        _split_files(files)
+        .where(_header_fault().isNull())
+        .select("file_name", "records", places.alias("places"), F.size("header").alias("width"))
+        .select("file_name", "places", "width", F.explode("records").alias("record"))
+        # Spread the records, so that one very large file is not typed by one task.
+        .hint("rebalance")
+        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .where("size(fields) = width")
+        .selectExpr("file_name", *texts)
+        .withColumns({name: parse_field(F.col(name), kind) for name, _, kind in CONSUMPTION_FIELDS})
+    )
+
+
+def rejected_records(files: DataFrame) -> DataFrame:
+    """What `read_records` skips, with the ``reason``.
+
+    A skipped record comes with its number and text. A skipped file is one row without a number
+    that shows its header.
+    """
+    fault = _header_fault()
+    whole_file = F.array(F.array_join("header", ","))
+    return (
+        _split_files(files)
+        .select("file_name", "header", "records", fault.alias("fault"))
+        .select(
+            "file_name",
+            "fault",
+            F.size("header").alias("width"),
+            F.posexplode(F.when(F.col("fault").isNull(), F.col("records")).otherwise(whole_file)),
+        )
+        .where(F.col("fault").isNotNull() | (_field_count(F.col("col")) != F.col("width")))
+        .selectExpr(
+            "file_name",
+            "coalesce(fault, 'wrong_field_count') AS reason",
+            "if(fault IS NULL, pos + 1, NULL) AS record_no",
+            "col AS record",
+        )
+    )
+
+
+def _split_files(files: DataFrame) -> DataFrame:
+    """Each file's ``header`` fields and the texts of its other ``records``, without empty lines.
+
+    Exploding an array of one keeps later filters from repeating the split.
+    """
+    text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
+    lines = F.regexp_extract_all(text, F.lit(_RECORD), 0)
+    header = F.coalesce(_fields(F.get("lines", 0)), F.array())
+    records = F.slice("lines", 2, F.size("lines"))
+    return files.select("file_name", F.explode(F.array(lines)).alias("lines")).select(
+        "file_name", F.inline(F.array(F.struct(header.alias("header"), records.alias("records"))))
+    )
+
+
+def _raw_fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+
+
+def _fields(record: Column) -> Column:
+    def unquote(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+    return F.when(record.contains('"'), F.transform(_raw_fields(record), unquote)).otherwise(
+        F.split(record, ",")
+    )
+
+
+def _field_count(record: Column) -> Column:
+    return F.size(F.when(record.contains('"'), _raw_fields(record)).otherwise(F.split(record, ",")))
+
+
+def _required() -> Column:
+    return array_literal(REQUIRED_HEADERS, "string")
+
+
+def _required_in_header() -> Column:
+    return F.filter("header", lambda name: F.array_contains(_required(), name))
+
+
+def _header_fault() -> Column:
+    """``empty`` or ``bad_header``; null if every required header is there exactly once."""
+    sound = F.sort_array(_required_in_header()) == F.sort_array(_required())
+    return F.when(F.size("header") == 0, "empty").when(~sound, "bad_header")
