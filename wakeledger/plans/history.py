@@ -98,6 +98,12 @@ def increment_figures(increments: DataFrame) -> DataFrame:
     )
 
 
+def with_cutoff(increments: DataFrame) -> DataFrame:
+    """Add to each row the ``cutoff`` of its increment."""
+    cutoffs = increment_figures(increments).select("batch_date", "cutoff")
+    return increments.join(F.broadcast(cutoffs), "batch_date")
+
+
 def summarise_increments(increments: DataFrame) -> dict[date, IncrementSummary]:
     """`increment_figures` by run, in date order."""
     figures = sorted(increment_figures(increments).collect())
