@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeledger.functions.text import matches
+from wakeledger.functions.text import TextFormat, matches
 
 
 def is_finite(value: Column | str) -> Column:
@@ -56,10 +56,11 @@ def parse_double(text: Column) -> Column:
     return F.when(matches(text, shape), text.try_cast("double"))
 
 
-def parse_flag(text: Column) -> Column:
-    """A yes-or-no flag as a number. An absent flag is 0, and an unreadable one is null."""
-    return (
-        F.when(text.isNull() | matches(text, "(?i)false|null|nan|"), 0)
-        .when(matches(text, "(?i)true"), 1)
-        .when(matches(text, r"\d(?:\.0)?"), F.substring(text, 1, 1).cast("int"))
-    )
+def _to_flag(text: Column) -> Column:
+    first = F.substring(text, 1, 1)
+    digit = F.when(first.between("1", "9"), first.cast("int")).otherwise(0)
+    return F.when(first.isin("t", "T"), 1).otherwise(digit)
+
+
+# A yes-or-no flag in words of any case, or one digit. An absent flag converts to 0.
+FLAG_TEXT = TextFormat(r"(?i)false|true|null|nan|\d(?:\.0)?", _to_flag)

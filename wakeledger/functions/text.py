@@ -1,7 +1,8 @@
 """Matching and normalising text."""
 
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,25 @@ from pyspark.sql import functions as F
 MISSING_WORDS = ("", "NULL", "null", "nan", "NaN", "N/A")
 
 
+class TextFormat(NamedTuple):
+    """The shape of readable text, and a conversion that may rely on it but never raises."""
+
+    pattern: str
+    convert: Callable[[Column], Column]
+
+    def accepts(self, text: Column) -> Column:
+        """Whether the text is readable."""
+        return matches(text, self.pattern)
+
+    def rejects(self, text: Column) -> Column:
+        """Whether there is text and it is unreadable; never null."""
+        return F.coalesce((text != "") & ~self.accepts(text), F.lit(False))
+
+    def parse(self, text: Column) -> Column:
+        """The value of readable text; otherwise null."""
+        return F.when(self.accepts(text), self.convert(text))
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text, up to its very last character, has the given shape."""
     return text.rlike(rf"\A(?:{pattern})\z")

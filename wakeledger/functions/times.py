@@ -1,58 +1,97 @@
 """Reading and writing dates and times.
 
-Spark's casts accept many loose forms, so every parser first checks the exact shape of the text
-and leaves only the calendar check to the cast. Unreadable text gives null.
+Spark's casts accept many loose forms, so patterns decide what is readable, calendar included.
+A check therefore needs no cast, and text is converted only where its value is used.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wakeledger.functions.text import matches
+from wakeledger.functions.text import TextFormat
 
 _YEAR = r"(?!0000)\d{4}"
-_ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d"
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_HOUR = r"(?:[01]\d|2[0-3])"
+_CLOCK = rf"{_HOUR}:[0-5]\d:[0-5]\d"
 _MICROSECONDS = r"(?:\.\d{1,6})?"
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _WHOLE_SECOND_WIDTH = len("2024-01-01 12:00:00")
 _MICROSECOND_WIDTH = len("2024-01-01 12:00:00.000000")
 
 
-def parse_date(text: Column) -> Column:
-    """A date from ``d-M-yyyy`` or ``yyyy-M-d``, decided row by row."""
-    return F.when(matches(text, rf"\d\d?-\d\d?-{_YEAR}"), F.try_to_date(text, "d-M-yyyy")).when(
-        matches(text, rf"{_YEAR}-\d\d?-\d\d?"), text.try_cast("date")
+def _real_dates(layout: str, zero: str = "0") -> str:
+    """A pattern for the dates that exist. With ``zero="0?"``, leading zeros are optional."""
+    cases = (
+        (_YEAR, f"{zero}[1-9]|1[0-2]", rf"{zero}[1-9]|1\d|2[0-8]"),
+        (_YEAR, f"{zero}[13-9]|1[0-2]", "29|30"),
+        (_YEAR, f"{zero}[13578]|1[02]", "31"),
+        (_LEAP_YEAR, f"{zero}2", "29"),
     )
+    dates = (layout.format(y=f"(?:{y})", m=f"(?:{m})", d=f"(?:{d})") for y, m, d in cases)
+    return f"(?:{'|'.join(dates)})"
+
+
+def _to_date(text: Column) -> Column:
+    reordered = F.array_join(F.reverse(F.split(text, "-")), "-")
+    return F.when(F.instr(text, "-") == 5, text).otherwise(reordered).try_cast("date")
+
+
+def _to_instant(text: Column) -> Column:
+    # Subtracting the offset by hand is much faster than having the cast look it up as a zone.
+    clock = F.substring_index(text, " ", 2).try_cast("timestamp_ntz")
+    offset = F.replace(F.substring_index(text, " ", -1), F.lit(":")).try_cast("int")
+    minutes = offset - (offset / 100).cast("int") * (100 - 60)
+    since_epoch = clock - F.expr(_EPOCH) - F.expr("INTERVAL 1 MINUTE") * minutes
+    return F.timestamp_micros(F.call_function("div", since_epoch, _one_microsecond()))
+
+
+def _to_local_time(text: Column) -> Column:
+    return text.try_cast("timestamp_ntz")
 
 
-def parse_instant(text: Column) -> Column:
-    """An instant from text such as ``2024-01-02 03:00:00.0000000 +09:00``, cut to microseconds."""
-    shape = rf"{_ISO_DATE} {_CLOCK}(?:\.\d{{1,9}})? [+-]\d\d:?\d\d"
-    return F.when(matches(text, shape), text.try_cast("timestamp"))
+def _to_span_time(text: Column) -> Column:
+    dated = F.when(text.contains(" "), text).otherwise(F.concat(F.lit("1970-01-01 "), text))
+    return _to_local_time(dated)
 
 
-def parse_local_time(text: Column) -> Column:
-    """A time without a zone from ``yyyy-MM-dd HH:mm:ss[.ffffff]``."""
-    shape = f"{_ISO_DATE} {_CLOCK}{_MICROSECONDS}"
-    return F.when(matches(text, shape), text.try_cast("timestamp_ntz"))
+def _to_history_time(text: Column) -> Column:
+    return _to_local_time(F.regexp_replace(text, r"^(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1"))
 
 
-def parse_span_time(text: Column) -> Column:
-    """As `parse_local_time`, but a time of day alone will do: a span's date means nothing."""
-    dated = F.concat(F.lit("1970-01-01 "), text).try_cast("timestamp_ntz")
-    return F.when(matches(text, _CLOCK + _MICROSECONDS), dated).otherwise(parse_local_time(text))
+def _one_microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
 
 
-def parse_history_time(text: Column) -> Column:
-    """A time without a zone from ``dd-MM-yyyy HH:mm:ss`` or ``yyyy-MM-dd HH:mm:ss``."""
-    year_first = F.regexp_replace(text, r"^(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1")
-    shape = rf"(?:\d\d-\d\d-{_YEAR}|{_ISO_DATE}) {_CLOCK}"
-    return F.when(matches(text, shape), year_first.try_cast("timestamp_ntz"))
+_DAY_FIRST, _YEAR_FIRST = "{d}-{m}-{y}", "{y}-{m}-{d}"
+_ISO_DATE = _real_dates(_YEAR_FIRST)
+
+# 2-1-2024 or 2024-1-2, with or without leading zeros, decided row by row.
+DATE_TEXT = TextFormat(f"{_real_dates(_DAY_FIRST, '0?')}|{_real_dates(_YEAR_FIRST, '0?')}", _to_date)
+
+# 2024-01-02 03:00:00.0000000 +09:00, cut to microseconds. Fraction and colon are optional.
+INSTANT_TEXT = TextFormat(
+    rf"{_ISO_DATE} {_CLOCK}(?:\.\d{{1,9}})? [+-]{_HOUR}:?[0-5]\d", _to_instant
+)
+
+# 2024-01-02 12:00:00 with an optional fraction, in no zone.
+LOCAL_TIME_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_MICROSECONDS}", _to_local_time)
+
+# A local time or a time of day alone: the date of a span means nothing.
+SPAN_TIME_TEXT = TextFormat(f"(?:{_ISO_DATE} )?{_CLOCK}{_MICROSECONDS}", _to_span_time)
+
+# 22-11-2023 12:00:00 or 2023-11-22 12:00:00, in no zone.
+HISTORY_TIME_TEXT = TextFormat(
+    f"(?:{_real_dates(_DAY_FIRST)}|{_ISO_DATE}) {_CLOCK}", _to_history_time
+)
 
 
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, as a time without a zone."""
-    microsecond = F.expr("INTERVAL '0.000001' SECOND")
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + microsecond * F.unix_micros(instant)
+    return F.expr(_EPOCH) + _one_microsecond() * F.unix_micros(instant)
 
 
 def local_time_text(time: Column) -> Column:
@@ -80,3 +119,9 @@ def day_before(day: Column | str) -> Column:
 def month_start(column: str) -> Column:
     """The first day of the month of a date or local time, named ``month_start``."""
     return F.trunc(F.col(column).cast("date"), "month").alias("month_start")
+
+
+def on_days(days: Iterable[date], column: str = "batch_date") -> Column:
+    """Whether a date column is one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")

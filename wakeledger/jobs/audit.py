@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.plans.boiler import is_boiler_line
-from wakeledger.plans.consumption import with_validity
+from wakeledger.plans.consumption import is_valid
 from wakeledger.plans.history import IncrementSummary, summarise_increments
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.run_log import FAILED, WARNING, Attempt, RunLog
@@ -40,7 +40,8 @@ def audit_deliveries(log: RunLog, consumption: DataFrame) -> None:
     with log.attempt(GENERATOR_BOILER_JOB, distinct_days(consumption), "audit") as attempt:
         valid = F.col("is_valid")
         counts = F.count("*"), F.count_if(~valid), F.count_if(valid & is_boiler_line())
-        for row in with_validity(consumption).groupBy("batch_date").agg(*counts).collect():
+        checked = consumption.withColumn("is_valid", is_valid())
+        for row in checked.groupBy("batch_date").agg(*counts).collect():
             note_delivery(attempt, *row)
 
 

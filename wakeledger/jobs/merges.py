@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.functions.times import on_days
 from wakeledger.jobs.concurrency import run_together
 from wakeledger.plans.consumption import HAS_LINE_KEY, merge_lines
 from wakeledger.plans.revisions import merge_reports
@@ -24,7 +25,7 @@ def merge_consumption(
     warehouse: Warehouse, consumption: DataFrame, runs: Collection[date]
 ) -> DataFrame:
     """Merge the deliveries of ``runs``, in any order, and quarantine lines without a key."""
-    keyless = consumption.where(F.col("batch_date").isin(*runs) & ~F.expr(HAS_LINE_KEY))
+    keyless = consumption.where(on_days(runs) & ~F.expr(HAS_LINE_KEY))
     merged, _ = run_together(
         warehouse.spark,
         lambda: _merge(warehouse.current_consumption, consumption, runs, merge_lines, False),
@@ -58,6 +59,6 @@ def _merge(
         return table.read()
     if merged and in_date_order and new[0] < max(merged):
         raise ValueError(f"cannot merge the batch of {new[0]} after that of {max(merged)}")
-    result = merge(table.read() if merged else None, rows.where(F.col("batch_date").isin(*new)))
+    result = merge(table.read() if merged else None, rows.where(on_days(new)))
     table.publish(result, f"{len(table.labels()):06d}", runs=new)
     return table.read()

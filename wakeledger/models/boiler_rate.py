@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.numbers import clamp, is_finite
 from wakeledger.models.linear import LinearModel
-from wakeledger.plans.boiler import RATE, is_boiler_line
+from wakeledger.plans.boiler import MEASURES, RATE, is_boiler_line
 
-MEASURES = ("seawater_temperature", "ave_output", RATE)
 FEATURES = ["warmth", "load", "warmth_squared", "load_squared", "warmth_by_load"]
 
 # No sea is warmer than this in degrees Celsius; higher readings were taken in Fahrenheit.

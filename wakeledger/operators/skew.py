@@ -4,10 +4,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.functions.values import array_literal
+from wakeledger.operators.sizes import fits_broadcast, shuffle_partitions
 
 HOT_KEY_MIN_ROWS = "spark.wakeledger.hotKeyMinRows"
 DEFAULT_HOT_KEY_MIN_ROWS = 20_000
@@ -42,12 +43,6 @@ class HotKeys:
         return F.when(self.holds_row(), by_hash[F.xxhash64(*self.keys)]).otherwise(1)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that a shuffle starts with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """Count the rows of each key, in one pre-aggregated pass over the key columns."""
     spark = rows.sparkSession
@@ -67,12 +62,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, hot, math.ceil(fair_share / PIECES_PER_PARTITION))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,

@@ -38,20 +38,17 @@ def machines_per_day(consumption: DataFrame) -> DataFrame:
     )
 
 
-def attach_to_roster(roster: DataFrame, reported: DataFrame) -> DataFrame:
+def ledger(consumption: DataFrame, roster: DataFrame) -> DataFrame:
     """Every roster row with each day that the vessel reported in that run, or once with nulls.
 
     This is a left join whose skew is on the right, where it could not be split. It is therefore
-    written as an inner join from the reported side, plus the silent vessels.
+    written as an inner join from the reported side, plus the silent vessels. Further roster
+    columns are kept.
     """
+    reported = materialize(machines_per_day(consumption))
     heard = lookup_join(reported, roster, RUN_VESSEL, "inner")
     silent = lookup_join(roster, reported.select(RUN_VESSEL).distinct(), RUN_VESSEL, "left_anti")
-    return silent.unionByName(heard, allowMissingColumns=True)
-
-
-def ledger(consumption: DataFrame, roster: DataFrame) -> DataFrame:
-    """The report status of every roster vessel in every run. Further roster columns are kept."""
-    rows = attach_to_roster(roster, machines_per_day(consumption))
+    rows = silent.unionByName(heard, allowMissingColumns=True)
     return rows.withColumn("report_status", report_status(F.col("machine_count")))
 
 

@@ -1,22 +1,26 @@
 """Validating, typing and merging the daily oil-consumption feed."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeledger.functions.numbers import nan_to_null, parse_flag
+from wakeledger.functions.numbers import FLAG_TEXT, nan_to_null
 from wakeledger.functions.text import empty_to_null, first_word
-from wakeledger.functions.times import parse_date, parse_instant
-from wakeledger.schemas import CONSUMPTION, DOUBLE, GENERATOR_FLAGS, TEXT
+from wakeledger.functions.times import DATE_TEXT, INSTANT_TEXT
+from wakeledger.schemas import CONSUMPTION, DOUBLE, GENERATOR_FLAGS, TEXT, quoted
 
 # The activity of a vessel under propulsion, as this feed names it.
 PROPELLING_SPAN = "Propelling"
 
+# A row is valid if it has these ids and none of these columns holds unreadable text.
 REQUIRED_IDS = ("voyage_id", "vessel_id", "machine_id")
-PARSERS = {
-    "event_datetime": parse_instant,
-    "span_time": parse_instant,
-    "event_date": parse_date,
-    **dict.fromkeys(GENERATOR_FLAGS, parse_flag),
+TEXT_FORMATS = {
+    "event_datetime": INSTANT_TEXT,
+    "span_time": INSTANT_TEXT,
+    "event_date": DATE_TEXT,
+    **dict.fromkeys(GENERATOR_FLAGS, FLAG_TEXT),
 }
 
 # A resent line replaces the earlier one with the same values here; a null oil is a value too.
@@ -29,44 +33,35 @@ def valid_rows(consumption: DataFrame) -> DataFrame:
 
     Empty text and NaN become null, nothing is trimmed, and undeclared columns pass through.
     """
-    tidy = {TEXT: empty_to_null, DOUBLE: nan_to_null}
+    tidy, present = {TEXT: empty_to_null, DOUBLE: nan_to_null}, consumption.columns
     typed = {
         field.name: tidy[field.dataType](field.name)
         for field in CONSUMPTION
-        if field.dataType in tidy and field.name not in PARSERS
+        if field.dataType in tidy and field.name in present
     }
-    typed |= {name: F.col(f"_parsed.{name}") for name in PARSERS}
-    typed["span_time3"] = first_word(typed["span_time2"])
-    return (
-        _with_parsed(consumption)
-        .where(_passes())
-        .withColumns(typed | {"_batch": F.col("batch_date")})
-        .drop("_parsed", "batch_date")
-        .withColumnRenamed("_batch", "batch_date")
-    )
+    typed |= {name: form.convert(F.col(name)) for name, form in TEXT_FORMATS.items()}
+    if "span_time2" in present:
+        typed["span_time3"] = first_word(typed["span_time2"])
+    rows = consumption.where(is_valid()).withColumns(typed)
+    return rows.select(*quoted(name for name in rows.columns if name != "batch_date"), "batch_date")
 
 
 def invalid_rows(consumption: DataFrame) -> DataFrame:
     """The rows that `valid_rows` leaves out, unchanged, with every reason in ``bad_columns``."""
-    reasons = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in _failures().items())
-    return (
-        _with_parsed(consumption)
-        .where(~_passes())
-        .withColumn("bad_columns", F.expr(f"concat_ws(',', {reasons})"))
-        .drop("_parsed")
-    )
+    reasons = (F.when(failed, name) for name, failed in _failures().items())
+    return consumption.where(~is_valid()).withColumn("bad_columns", F.concat_ws(",", *reasons))
 
 
-def with_validity(consumption: DataFrame) -> DataFrame:
-    """All rows, unchanged, with ``is_valid``."""
-    return _with_parsed(consumption).withColumn("is_valid", _passes()).drop("_parsed")
+def is_valid() -> Column:
+    """Whether a raw row passes validation; never null."""
+    return ~reduce(or_, _failures().values())
 
 
 def dated_rows(consumption: DataFrame) -> DataFrame:
     """The rows with a vessel and a readable ``event_date``, now a date; nothing else is checked."""
-    day = F.explode(F.array(parse_date(F.col("event_date"))))
-    dated = consumption.where("imono IS NOT NULL").withColumn("event_date", day)
-    return dated.where("event_date IS NOT NULL")
+    text = F.col("event_date")
+    dated = consumption.where(F.col("imono").isNotNull() & DATE_TEXT.accepts(text))
+    return dated.withColumn("event_date", DATE_TEXT.convert(text))
 
 
 def generators_in_use() -> Column:
@@ -118,22 +113,7 @@ def merge_lines(stored: DataFrame | None, consumption: DataFrame) -> DataFrame:
     )
 
 
-def _with_parsed(consumption: DataFrame) -> DataFrame:
-    """Add the struct ``_parsed`` of typed values.
-
-    It is exploded from an array of one, which a filter cannot be pushed through. As a plain
-    column it would be inlined into the validity filter, and all text would be parsed twice.
-    """
-    values = F.struct(*(parse(F.col(name)).alias(name) for name, parse in PARSERS.items()))
-    return consumption.withColumn("_parsed", F.explode(F.array(values)))
-
-
-def _failures() -> dict[str, str]:
-    """For each checked column, the SQL condition under which it fails. None is ever null."""
-    absent = {name: f"{name} IS NULL" for name in REQUIRED_IDS}
-    unreadable = {name: f"(_parsed.{name} IS NULL AND ({name} <> '') IS TRUE)" for name in PARSERS}
-    return absent | unreadable
-
-
-def _passes() -> Column:
-    return ~F.expr(" OR ".join(_failures().values()))
+def _failures() -> dict[str, Column]:
+    """For each checked column, the condition under which it fails."""
+    absent = {name: F.col(name).isNull() for name in REQUIRED_IDS}
+    return absent | {name: form.rejects(F.col(name)) for name, form in TEXT_FORMATS.items()}

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.functions.values import array_literal
-from wakeledger.schemas import CONSUMPTION_FIELDS, CONSUMPTION_HEADERS, REQUIRED_HEADERS
+from wakeledger.headers import CONSUMPTION_HEADERS, REQUIRED_HEADERS
+from wakeledger.schemas import CONSUMPTION_FIELDS
 from wakeledger.sources.csv_files import parse_field
 
 # All quantifiers are possessive, so that long fields cause neither backtracking nor deep recursion.

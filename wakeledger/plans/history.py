@@ -9,6 +9,7 @@ history after a run exactly if it is earlier than every cutoff that came after i
 Whatever preceded a surviving row survives too, so hours can be booked on the survivors alone.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -19,13 +20,13 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.durations import parse_duration, span_seconds, to_hours, to_seconds
 from wakeledger.functions.text import empty_to_null
-from wakeledger.functions.times import parse_history_time, parse_local_time, parse_span_time
+from wakeledger.functions.times import HISTORY_TIME_TEXT, LOCAL_TIME_TEXT, SPAN_TIME_TEXT
 from wakeledger.functions.values import array_literal, nulls_last
 from wakeledger.operators.skew import lookup_join
 from wakeledger.operators.timeline import Timeline
 from wakeledger.plans.hours import booked_seconds, booked_text
 from wakeledger.plans.reports import REPORT_ORDER
-from wakeledger.schemas import DATE, LOCAL_TIME, schema_of
+from wakeledger.schemas import DATE, LOCAL_TIME, quoted, schema_of
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.tables import small_table
 
@@ -62,7 +63,7 @@ def import_history(hours_history: DataFrame) -> DataFrame:
     """Type the text-based opening history. An unreadable time is null, and such a duration 0."""
     return hours_history.withColumns(
         {
-            "reporttime": parse_history_time(F.col("reporttime")),
+            "reporttime": HISTORY_TIME_TEXT.parse(F.col("reporttime")),
             "prophours": empty_to_null("prophours"),
             "hours": F.zeroifnull(to_hours(parse_duration(F.col("prophours")))),
         }
@@ -73,7 +74,7 @@ def count_unreadable(hours_history: DataFrame) -> dict[str, int]:
     """How many ``times`` and ``durations`` of the opening history hold text that can't be read."""
     time, duration = F.col("reporttime"), F.col("prophours")
     counts = hours_history.agg(
-        F.count_if((time != "") & parse_history_time(time).isNull()).alias("times"),
+        F.count_if(HISTORY_TIME_TEXT.rejects(time)).alias("times"),
         F.count_if((duration != "") & parse_duration(duration).isNull()).alias("durations"),
     )
     return counts.first().asDict()
@@ -83,8 +84,8 @@ def import_increments(report_increments: DataFrame) -> DataFrame:
     """Type text-based increments. An unreadable time is null, never an error."""
     return report_increments.withColumns(
         {
-            "reporttime": parse_local_time(F.col("reporttime")),
-            "spantime": parse_span_time(F.col("spantime")),
+            "reporttime": LOCAL_TIME_TEXT.parse(F.col("reporttime")),
+            "spantime": SPAN_TIME_TEXT.parse(F.col("spantime")),
         }
     )
 
@@ -115,14 +116,14 @@ def cutoffs_of(summaries: dict[date, IncrementSummary]) -> Cutoffs:
     return {run: summary.cutoff for run, summary in summaries.items() if summary.cutoff}
 
 
-def kept_rows(history: DataFrame, cutoffs: Cutoffs, versions: Sequence[date]) -> DataFrame:
-    """The rows of ``history`` still there after each run in ``versions``, labelled with it."""
-    limits = [{VERSION: version, "_until": _limits(cutoffs, version)[None]} for version in versions]
-    limit_type = f"struct<{VERSION}: date, _until: timestamp_ntz>"
-    return _before_limit(history.select("*", F.inline(array_literal(limits, limit_type))))
+def survives(cutoffs: Cutoffs) -> str:
+    """The SQL condition under which a row of the history outlasts all these increments."""
+    return f"reporttime < TIMESTAMP_NTZ '{min(cutoffs.values())}'" if cutoffs else "true"
 
 
-def added_rows(increments: DataFrame, cutoffs: Cutoffs, versions: Sequence[date]) -> DataFrame:
+def added_rows(
+    increments: DataFrame, cutoffs: Cutoffs, versions: Sequence[date] = (date.max,)
+) -> DataFrame:
     """The increment rows in the history after each run in ``versions``, labelled with it."""
     limits = small_table(
         increments.sparkSession,
@@ -138,48 +139,53 @@ def added_rows(increments: DataFrame, cutoffs: Cutoffs, versions: Sequence[date]
     return _before_limit(limited).select(*increments.columns, VERSION)
 
 
-def history_versions(
+def splice(
     history: DataFrame,
     increments: DataFrame,
-    cutoffs: Cutoffs,
-    versions: Sequence[date],
+    cutoffs: Cutoffs | None = None,
     rules: BookingRules = BookingRules(),
 ) -> DataFrame:
-    """The whole history after each run in ``versions``, with the run in `VERSION`.
+    """The whole history after the increments in ``cutoffs``; by default after all of them.
 
     Columns are matched by name and all pass through. A history that already has its running
-    totals is neither shuffled nor sorted: its rows are copied, and one closing row per vessel
-    stands in for them while the new rows are booked.
+    totals is neither shuffled nor sorted.
     """
-    kept = kept_rows(history, cutoffs, versions)
-    added = added_rows(increments, cutoffs, versions)
+    if cutoffs is None:
+        cutoffs = cutoffs_of(summarise_increments(increments))
     if "cumulative_hours" in history.columns:
-        open_rows = materialize(_spliced(_closing_rows(kept), added))
-        booked = _book(open_rows, rules).where("_run IS NOT NULL")
-        rows = booked.unionByName(kept, allowMissingColumns=True)
-    else:
-        rows = _book(_spliced(_with_exact_seconds(kept), added), rules)
-    inputs = dict.fromkeys([*increments.columns, *history.columns])
-    passed = [name for name in inputs if name not in BOOKED_COLUMNS]
-    return rows.select(*passed, *BOOKED_COLUMNS, VERSION)
+        added = booked_additions(history, increments, cutoffs, [date.max], rules).drop(VERSION)
+        return added.unionByName(history.where(survives(cutoffs)), allowMissingColumns=True)
+    rows = _book(_unbooked_history(history, increments, cutoffs), ["imono"], rules)
+    return rows.select(_history_columns(history, increments))
 
 
-def apply_increments(
-    history: DataFrame, increments: DataFrame, rules: BookingRules = BookingRules()
+def booked_additions(
+    history: DataFrame,
+    increments: DataFrame,
+    cutoffs: Cutoffs,
+    versions: Sequence[date],
+    rules: BookingRules = BookingRules(),
 ) -> DataFrame:
-    """The history after all of ``increments`` have been applied in date order."""
-    cutoffs = cutoffs_of(summarise_increments(increments))
-    return history_versions(history, increments, cutoffs, [date.max], rules).drop(VERSION)
+    """`added_rows` with their hours and with totals that continue those of ``history``.
+
+    One closing row per vessel stands in for the history, so only the new rows are sorted.
+    """
+    closing = _closing_rows(history, cutoffs, versions)
+    rows = materialize(_together(closing, added_rows(increments, cutoffs, versions)))
+    return (
+        _book(rows, [VERSION, "imono"], rules)
+        .where("_run IS NOT NULL")
+        .unionByName(history.limit(0), allowMissingColumns=True)
+        .select(*_history_columns(history, increments), VERSION)
+    )
 
 
 def lost_hours(history: DataFrame, increments: DataFrame) -> DataFrame:
     """Per vessel, the hours booked without and with carry-over, and the difference."""
-    cutoffs = cutoffs_of(summarise_increments(increments))
-    kept = _with_exact_seconds(kept_rows(history, cutoffs, [date.max]))
-    rows = _spliced(kept, added_rows(increments, cutoffs, [date.max]))
+    rows = _unbooked_history(history, increments, cutoffs_of(summarise_increments(increments)))
     booked, carried = F.col("booked"), F.col("carried")
     return (
-        _with_previous_report(rows, BookingRules())
+        _with_previous_report(rows, ["imono"], BookingRules())
         .with_columns(booked=_seconds(carry_over=False), carried=_seconds(carry_over=True))
         .rows()
         .groupBy("imono")
@@ -210,18 +216,36 @@ def _with_exact_seconds(kept: DataFrame) -> DataFrame:
     return kept.withColumn("_seconds", to_seconds(F.col("hours")))
 
 
-def _closing_rows(kept: DataFrame) -> DataFrame:
-    """Each vessel's last kept row, carrying all of its kept hours."""
+def _history_columns(history: DataFrame, increments: DataFrame) -> list[str]:
+    inputs = dict.fromkeys([*increments.columns, *history.columns])
+    return quoted([*(name for name in inputs if name not in BOOKED_COLUMNS), *BOOKED_COLUMNS])
+
+
+def _closing_rows(history: DataFrame, cutoffs: Cutoffs, versions: Sequence[date]) -> DataFrame:
+    """Per version, each vessel's last kept row, carrying all of its kept hours.
+
+    Most versions keep the same rows of the history, so they are summed once for all of those.
+    """
+    sharing = defaultdict(list)
+    for version in versions:
+        sharing[_limits(cutoffs, version)[None]].append(version)
+    limits = F.posexplode(array_literal(sharing, "timestamp_ntz")).alias("_limit", "_until")
+    version = F.explode(array_literal(sharing.values(), "array<date>")[F.col("_limit")])
     closing = [*REPORT_ORDER, "spantype"]
     return (
-        _with_exact_seconds(kept)
-        .groupBy(VERSION, "imono")
+        _before_limit(_with_exact_seconds(history).select("*", limits))
+        .groupBy("_limit", "imono")
         .agg(F.max(nulls_last(*closing)).alias("last"), F.sum("_seconds").alias("_seconds"))
-        .select(VERSION, "imono", "_seconds", *(f"last.{name}" for name in closing))
+        .select(version.alias(VERSION), "imono", "_seconds", *(f"last.{name}" for name in closing))
     )
 
 
-def _spliced(kept: DataFrame, added: DataFrame) -> DataFrame:
+def _unbooked_history(history: DataFrame, increments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+    kept = _with_exact_seconds(history.where(survives(cutoffs)))
+    return _together(kept, added_rows(increments, cutoffs).drop(VERSION))
+
+
+def _together(kept: DataFrame, added: DataFrame) -> DataFrame:
     """Both kinds of rows together. ``_run`` is set on those that are still to be booked."""
     unbooked = {
         "_run": F.col("batch_date"),
@@ -232,8 +256,8 @@ def _spliced(kept: DataFrame, added: DataFrame) -> DataFrame:
     return added.withColumns(unbooked).unionByName(kept, allowMissingColumns=True)
 
 
-def _with_previous_report(rows: DataFrame, rules: BookingRules) -> Timeline:
-    return Timeline.of(rows, [VERSION, "imono"], REPORT_ORDER).previous(
+def _with_previous_report(rows: DataFrame, keys: list[str], rules: BookingRules) -> Timeline:
+    return Timeline.of(rows, keys, REPORT_ORDER).previous(
         rules.tie_columns or ("spantype", "_span"), _last_type="spantype", _last_run="_run"
     )
 
@@ -250,8 +274,8 @@ def _seconds(carry_over: bool) -> Column:
     return _if_added(booked_seconds(_last_span_type(carry_over), F.col("_span")), "_seconds")
 
 
-def _book(rows: DataFrame, rules: BookingRules) -> DataFrame:
-    timeline = _with_previous_report(rows, rules)
+def _book(rows: DataFrame, keys: list[str], rules: BookingRules) -> DataFrame:
+    timeline = _with_previous_report(rows, keys, rules)
     summing_ties = ("spantype", "_seconds")
     if rules.tie_columns:
         timeline, summing_ties = timeline.tie_breaker("_tie", rules.tie_columns), ("_tie",)

@@ -72,7 +72,8 @@ def merge_reports(stored: DataFrame | None, increments: DataFrame) -> DataFrame:
         "batch_date AS arrival",
     )
     if stored is not None:
-        candidates = candidates.unionByName(stored.withColumn("arrival", F.lit(date.min)))
+        before_all = F.lit(str(date.min)).cast("date")
+        candidates = candidates.unionByName(stored.withColumn("arrival", before_all))
     later_cutoffs = small_table(
         increments.sparkSession,
         (
@@ -114,7 +115,7 @@ def history_drift(increments: DataFrame, reports: DataFrame) -> DataFrame:
     in_period = f"reporttime >= TIMESTAMP_NTZ '{start}' AND reporttime < TIMESTAMP_NTZ '{end}'"
     content = F.struct("imono", "reporttime", "spantype")
     history = (
-        added_rows(increments, cutoffs, [date.max])
+        added_rows(increments, cutoffs)
         .where(in_period)
         .groupBy("eventid")
         .agg(F.min(content).alias("low"), F.max(content).alias("high"), F.count("*").alias("rows"))

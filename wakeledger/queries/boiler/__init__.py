@@ -11,6 +11,7 @@ from wakeledger.plans import boiler, generators
 from wakeledger.plans.consumption import valid_rows
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.daily_table import distinct_days
+from wakeledger.sources.exports import read_csv_export
 from wakeledger.sources.tables import read_checked, read_table
 from wakeledger.sources.warehouse import Warehouse
 
@@ -19,15 +20,16 @@ def boiler_history(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned boiler rows reported while propelling, as stored run by run."""
     warehouse, consumption = Warehouse.temporary(spark), read_checked(spark, folder, "consumption")
     append_boiler_history(warehouse, consumption, distinct_days(consumption))
-    export_boiler_history(warehouse)
-    return warehouse.boiler_history.read()
+    history = warehouse.boiler_history.read()
+    export_boiler_history(warehouse, history)
+    return history
 
 
 def boiler_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 15-column boiler consumption report, with the number of generators in use."""
-    report = boiler.boiler_report(_history(spark, folder))
-    export_boiler_report(Warehouse.temporary(spark), report)
-    return report
+    warehouse, report = Warehouse.temporary(spark), boiler.boiler_report(_history(spark, folder))
+    export_boiler_report(warehouse, report)
+    return read_csv_export(spark, warehouse.export_path("boiler_report"), report.schema)
 
 
 def boiler_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.jobs.generator_boiler import export_ledger, export_matrix
+from wakeledger.jobs.generator_boiler import append_ledger, export_ledger, export_matrix
 from wakeledger.jobs.merges import merge_rosters
 from wakeledger.jobs.snapshots import snapshot_missing_reports
 from wakeledger.plans import compliance, reporting
@@ -19,9 +19,10 @@ def compliance_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """For every run, which roster vessels reported on which dates and which stayed silent."""
     warehouse = Warehouse.temporary(spark)
     consumption, roster = read_tables(spark, folder, "consumption", "roster")
-    warehouse.ledger.write(compliance.ledger(consumption, roster), distinct_days(roster))
-    export_ledger(warehouse)
-    return warehouse.ledger.read()
+    append_ledger(warehouse, consumption, roster, distinct_days(roster))
+    ledger = warehouse.ledger.read()
+    export_ledger(warehouse, ledger)
+    return ledger
 
 
 def compliance_matrix(spark: SparkSession, folder: str) -> DataFrame:

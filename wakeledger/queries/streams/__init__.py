@@ -4,14 +4,17 @@ Each query feeds its input to the job in several arrivals. The job is stopped af
 and resumed from its checkpoint, and the query returns the table that it has kept.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wakeledger.jobs.generator_boiler import Deliveries, GeneratorBoilerJob
 from wakeledger.jobs.hours import HOURS_COLUMNS, HoursJob
 from wakeledger.plans.extract import ReportDatabase
 from wakeledger.plans.history import import_history
+from wakeledger.sources.markers import CONTROL_FEED, INCREMENT_FEED
 from wakeledger.sources.scratch import scratch_folder
 from wakeledger.sources.tables import read_table, read_tables
 from wakeledger.sources.warehouse import Warehouse
@@ -20,15 +23,6 @@ from wakeledger.streaming.replay import Replay, replay
 from wakeledger.streaming.reports import EnrichedReports, PropellingTotals, ReportingGaps
 from wakeledger.streaming.triggers import ControlTrigger, IncrementTrigger
 
-# The column in whose order the rows of each table arrive.
-ARRIVAL_ORDER = {
-    "noon_reports": "entered_at",
-    "engine_info": "eventid",
-    "feed_rate": "reporttime",
-    "consumption": "batch_date",
-    "run_markers": "arrived_at",
-}
-
 
 def stream_marker_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the generator and boiler job and the extract once for each control marker."""
@@ -37,7 +31,7 @@ def stream_marker_ingest(spark: SparkSession, folder: str) -> DataFrame:
         lambda: Deliveries(*read_tables(spark, folder, "consumption", "roster")),
         lambda: ReportDatabase.from_folder(spark, folder),
     )
-    replay(trigger.start, _arrivals(spark, folder, "run_markers"))
+    replay(trigger.start, _markers(spark, folder, CONTROL_FEED))
     return trigger.report()
 
 
@@ -46,14 +40,14 @@ def stream_hours_refresh(spark: SparkSession, folder: str) -> DataFrame:
     opening = import_history(read_table(spark, folder, "hours_history"))
     job = HoursJob(Warehouse.temporary(spark), opening)
     trigger = IncrementTrigger(job, lambda: read_table(spark, folder, "report_increments"))
-    replay(trigger.start, _arrivals(spark, folder, "run_markers"))
+    replay(trigger.start, _markers(spark, folder, INCREMENT_FEED))
     return job.history().select(*HOURS_COLUMNS)
 
 
 def stream_propelling_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Every vessel's total propelling hours, corrected whenever a late report arrives."""
     totals = PropellingTotals(spark, scratch_folder(spark, "totals"))
-    replay(totals.start, _arrivals(spark, folder, "noon_reports"))
+    replay(totals.start, _reports(spark, folder))
     return totals.read()
 
 
@@ -62,38 +56,48 @@ def stream_reporting_gaps(
 ) -> DataFrame:
     """The silences of more than 48 hours before ``horizon`` that no late report has filled."""
     gaps = ReportingGaps(spark, scratch_folder(spark, "gaps"), horizon)
-    replay(gaps.start, _arrivals(spark, folder, "noon_reports"))
+    replay(gaps.start, _reports(spark, folder))
     return gaps.read()
 
 
 def stream_report_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Each report joined to its engine and feed-rate readings as soon as all three are there."""
     enriched = EnrichedReports(spark, scratch_folder(spark, "enriched"))
-    tables = ("noon_reports", "engine_info", "feed_rate")
-    replay(enriched.start, *(_arrivals(spark, folder, table) for table in tables))
+    outputs = Replay(read_table(spark, folder, "engine_info"), "eventid")
+    rates = Replay(read_table(spark, folder, "feed_rate"), "reporttime")
+    replay(enriched.start, _reports(spark, folder), outputs, rates)
     return enriched.read()
 
 
 def stream_machines_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The live report status of each vessel and day; a late report turns a missing day into ok."""
     days = MachinesPerDay(spark, scratch_folder(spark, "machines"))
-    replay(days.start, _arrivals(spark, folder, "consumption"))
+    replay(days.start, _deliveries(spark, folder, days.READS))
     return days.read()
 
 
 def stream_boiler_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per event with avoidable boiler use, however often the event is sent."""
     alerts = BoilerAlerts(spark, scratch_folder(spark, "alerts"))
-    replay(alerts.start, _arrivals(spark, folder, "consumption"))
+    replay(alerts.start, _deliveries(spark, folder, alerts.READS))
     return alerts.read()
 
 
 def stream_boiler_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Boiler figures per division over sliding seven-day windows of event time."""
     windows = BoilerWindows(spark, scratch_folder(spark, "windows"))
-    replay(windows.start, _arrivals(spark, folder, "consumption"))
+    replay(windows.start, _deliveries(spark, folder, windows.READS))
     return windows.read()
 
 
-def _arrivals(spark: SparkSession, folder: str, table: str) -> Replay:
-    return Replay(read_table(spark, folder, table), table, ARRIVAL_ORDER[table])
+def _markers(spark: SparkSession, folder: str, feed: str) -> Replay:
+    markers = read_table(spark, folder, "run_markers")
+    return Replay(markers, "arrived_at", "json", paced_by=markers.where(F.col("feed") == feed))
+
+
+def _reports(spark: SparkSession, folder: str) -> Replay:
+    return Replay(read_table(spark, folder, "noon_reports"), "entered_at")
+
+
+def _deliveries(spark: SparkSession, folder: str, columns: Sequence[str]) -> Replay:
+    return Replay(read_table(spark, folder, "consumption").select(*columns), "batch_date")

@@ -1,4 +1,6 @@
-"""Declared schemas of the input tables, and the headers that their files use."""
+"""Declared schemas of the input tables."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -21,6 +23,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names that are safe to select even if they hold dots, as undeclared ones may."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 NOON_REPORTS = schema_of(
     eventid=BIGINT,
     imono=BIGINT,
@@ -109,23 +116,14 @@ CONSUMPTION_FIELDS = (
     ("oil_consumption_rate", "OilConsumptionRate", DOUBLE),
     ("remarks", "Remarks", TEXT),
 )
-CONSUMPTION_HEADERS = {name: header for name, header, _ in CONSUMPTION_FIELDS}
-REQUIRED_HEADERS = tuple(header for name, header, _ in CONSUMPTION_FIELDS if name != "remarks")
 CONSUMPTION = schema_of(**{name: kind for name, _, kind in CONSUMPTION_FIELDS}, batch_date=DATE)
 GENERATOR_FLAGS = tuple(f"is_dg{number}_used" for number in range(1, 7))
 
 CONSUMPTION_FILES = schema_of(file_name=TEXT, csv_text=TEXT)
 ROSTER = schema_of(imono=BIGINT, vessel_name=TEXT, division=TEXT, batch_date=DATE)
-ROSTER_HEADERS = {"imono": "IMONo", "vessel_name": "VesselName", "division": "Division"}
 ACTIVE_VOYAGES = schema_of(
     voyage_id=BIGINT, voyage_no=TEXT, voyage_status=TEXT, vessel_name=TEXT, batch_date=DATE
 )
-ACTIVE_VOYAGE_HEADERS = {
-    "voyage_id": "VoyageID",
-    "voyage_no": "VoyageNo",
-    "voyage_status": "Status",
-    "vessel_name": "Vessel Name",
-}
 RUN_MARKERS = schema_of(marker_id=BIGINT, feed=TEXT, batch_date=DATE, arrived_at=LOCAL_TIME)
 
 TABLES = {

@@ -4,15 +4,12 @@ from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wakeledger.functions.times import day_before
+from wakeledger.functions.times import day_before, on_days
 from wakeledger.sources.csv_files import source_file_name
 from wakeledger.sources.daily_table import DailyTable
 from wakeledger.sources.filesystem import Journal
 
-ARCHIVE_COLUMNS = ("source_file", "archive_date")
-
 
 class Archive:
     """One folder per source and ``archive_date``, the day before the run that consumed the rows.
@@ -27,7 +24,7 @@ class Archive:
 
     def store(self, source: str, rows: DataFrame, runs: Collection[date]) -> None:
         """Copy the rows of ``runs``, each with the name of its file, and mark them consumed."""
-        stamped = rows.where(F.col("batch_date").isin(*runs)).withColumns(
+        stamped = rows.where(on_days(runs)).withColumns(
             {"source_file": source_file_name(), "archive_date": day_before("batch_date")}
         )
         self._table(source).write(stamped, _archive_dates(runs))
@@ -42,7 +39,7 @@ class Archive:
         return {date.fromisoformat(run) for mark in self._marks(source).records() for run in mark}
 
     def _table(self, source: str) -> DailyTable:
-        return DailyTable(self.spark, f"{self.path}/{source}", "archive_date")
+        return DailyTable(self.spark, f"{self.path}/{source}", "archive_date", mirrors_input=True)
 
     def _marks(self, source: str) -> Journal:
         return Journal(self.spark, f"{self.path}/{source}/_consumed")

@@ -6,11 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from wakeledger.schemas import SchemaError, schema_of
+from wakeledger.operators.sizes import input_bytes
+from wakeledger.schemas import SchemaError, quoted, schema_of
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.filesystem import Folder, Journal
 from wakeledger.sources.tables import small_table
 
+# With less input than this, opening a file for each day takes longer than filling it.
+SMALL_INPUT_BYTES = 32 * 2**20
+
 
 class DailyTable:
     """An ordinary partitioned table, ``<path>/<day_column>=yyyy-MM-dd``, in Parquet or CSV.
@@ -18,6 +22,9 @@ class DailyTable:
     A run writes its own days only, so earlier days are never read or rewritten, and a repeated
     run replaces its rows instead of adding them again. Parquet columns are matched by name: a
     column that a later run brings is null in the earlier days.
+
+    A table that ``mirrors_input`` has about one row per delivered row. Deliveries already come in
+    daily files of a good size, so its rows are written without a shuffle.
     """
 
     def __init__(
@@ -26,11 +33,13 @@ class DailyTable:
         path: str,
         day_column: str = "batch_date",
         file_format: str = "parquet",
+        mirrors_input: bool = False,
     ):
         self.spark = spark
         self.path = path
         self.day_column = day_column
         self._format = file_format
+        self._mirrors_input = mirrors_input
         self._options = CSV_OPTIONS if file_format == "csv" else {}
         self._folder = Folder(spark, path)
         self._schemas = Journal(spark, self._folder.child("_schema"))
@@ -41,10 +50,7 @@ class DailyTable:
         outdated = set(days) & set(self.days())
         if outdated:
             outdated -= set(distinct_days(rows, self.day_column))
-        if len(days) > 1:
-            # Rebalancing gathers small days into few files and splits large ones over many tasks.
-            rows = rows.hint("rebalance", self.day_column)
-        by_day = self._writer(rows).partitionBy(self.day_column)
+        by_day = self._writer(self._arranged(rows, len(days))).partitionBy(self.day_column)
         by_day.option("partitionOverwriteMode", "dynamic").save(self.path)
         for day in outdated:
             self._writer(rows.drop(self.day_column).limit(0)).save(self._partition(day))
@@ -58,7 +64,7 @@ class DailyTable:
         if not paths:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.format(self._format).schema(schema).options(**self._options)
-        return reader.option("basePath", self.path).load(paths).select(*_quoted(schema.names))
+        return reader.option("basePath", self.path).load(paths).select(quoted(schema.names))
 
     def days(self) -> list[date]:
         """The days that have a partition, in order."""
@@ -66,6 +72,13 @@ class DailyTable:
         names = (name for name in self._folder.names() if name.startswith(prefix))
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
+    def _arranged(self, rows: DataFrame, days: int) -> DataFrame:
+        if input_bytes(rows) <= SMALL_INPUT_BYTES:
+            writers = min(days, self.spark.sparkContext.defaultParallelism)
+            return rows.repartition(writers, self.day_column) if days > 1 else rows
+        # Rebalancing gathers small days into few files and splits large ones over many tasks.
+        return rows if self._mirrors_input else rows.hint("rebalance", self.day_column)
+
     def _partition(self, day: date) -> str:
         return self._folder.child(f"{self.day_column}={day}")
 
@@ -90,7 +103,3 @@ class DailyTable:
 def distinct_days(rows: DataFrame, day_column: str = "batch_date") -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, not the data."""
     return sorted(day for (day,) in rows.select(day_column).distinct().collect() if day)
-
-
-def _quoted(names: list[str]) -> list[str]:
-    return ["`" + name.replace("`", "``") + "`" for name in names]

@@ -1,6 +1,6 @@
 """Outputs that each run rebuilds whole, for dashboards and spreadsheets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
@@ -15,14 +15,19 @@ from wakeledger.sources.tables import small_table
 ROWS_PER_FILE = 1_000_000
 
 
-def export_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+def export_csv(
+    rows: DataFrame, path: str, order: Sequence[str] = (), headers: Mapping[str, str] | None = None
+) -> None:
     """Replace the export at ``path`` with headed CSV files small enough for a spreadsheet.
 
     With ``order``, the files taken in name order are sorted by those columns, nulls last. The
-    sort is range-partitioned on all of them, so it also splits a dominant first column.
+    sort is range-partitioned on all of them, so it also splits a dominant first column. Columns
+    that are not in ``headers`` are headed by their names.
     """
     if order:
         rows = rows.orderBy(*map(F.asc_nulls_last, order))
+    if headers:
+        rows = rows.toDF(*(headers.get(name, name) for name in rows.columns))
     _replacing(rows, path).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 

@@ -1,22 +1,34 @@
 """Tables that a job replaces after reading them."""
 
 import uuid
-from collections.abc import Iterable
-from typing import Any
+from collections import defaultdict
+from functools import reduce
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeledger.sources.filesystem import Folder, Journal
-from wakeledger.sources.tables import small_table
+
+ALL_ROWS = "true"
+
+
+class NewVersion(NamedTuple):
+    """A version's notes, and the SQL condition for the rows it keeps of the one it extends."""
+
+    notes: dict[str, Any]
+    keeps: str = ALL_ROWS
 
 
 class VersionedTable:
-    """A series of complete Parquet tables under labels that sort in order, such as ISO dates.
+    """A series of Parquet tables under labels that sort in order, such as ISO dates.
 
     Overwriting files that the same job reads would destroy them. Each version is written to a
     folder of its own instead and entered in ``_versions`` last. Until then readers do not see it,
     and a failed write leaves every earlier version as it was.
+
+    Folders never change, so a version that ``extends`` another shares that one's files instead
+    of copying them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -24,47 +36,77 @@ class VersionedTable:
         self.path = path
         self._journal = Journal(spark, f"{path}/_versions")
 
-    def publish(self, rows: DataFrame, label: str, **notes: Any) -> None:
-        """Store a version with optional notes, superseding only a version of the same label."""
+    def publish(
+        self, rows: DataFrame, label: str, extends: str | None = None, **notes: Any
+    ) -> DataFrame:
+        """Store a version, superseding only one of the same label. Returns ``rows`` as stored."""
         folder = f"{label}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}")
-        self._enter(rows.schema, {label: {"folder": folder, "notes": notes}})
+        self._enter(rows.schema, {label: NewVersion(notes)}, {label: folder}, extends)
+        return self._scan([folder], rows.schema)
 
-    def publish_each(self, rows: DataFrame, column: str, notes: dict[str, dict]) -> None:
-        """Store several versions in one pass: one per label in ``notes``, split by ``column``."""
-        parent = f"{max(notes)}-{uuid.uuid4().hex}"
+    def publish_each(
+        self, rows: DataFrame, column: str, versions: dict[str, NewVersion], extends: str
+    ) -> None:
+        """Store several versions in one pass. ``column`` holds the label that a row belongs to."""
+        parent = f"{max(versions)}-{uuid.uuid4().hex}"
         rows.write.partitionBy(column).parquet(f"{self.path}/{parent}")
         written = Folder(self.spark, f"{self.path}/{parent}").names()
         folders = {name.removeprefix(f"{column}="): f"{parent}/{name}" for name in written}
-        versions = {label: {"folder": folders.get(label), "notes": notes[label]} for label in notes}
-        self._enter(rows.drop(column).schema, versions)
+        self._enter(rows.drop(column).schema, versions, folders, extends)
 
     def labels(self) -> list[str]:
         """The labels of the complete versions, oldest first."""
         return sorted(self._versions())
 
+    def label_before(self, label: str) -> str | None:
+        """The highest label below the given one, if there is any."""
+        return max((other for other in self.labels() if other < label), default=None)
+
     def notes(self) -> dict[str, dict]:
         """The notes of the complete versions by label, oldest first."""
         return {label: version["notes"] for label, version in sorted(self._versions().items())}
 
+    def folder_count(self, label: str) -> int:
+        """The number of folders that a version is spread over."""
+        return len(self._version(label)["folders"])
+
     def read(self, label: str | None = None) -> DataFrame:
         """One version; by default the one with the highest label."""
-        return self.read_together([label] if label else self.labels()[-1:])
-
-    def read_together(self, labels: Iterable[str]) -> DataFrame:
-        """The rows of several versions, with the columns of the last one."""
-        known, labels = self._versions(), list(labels)
-        if not labels or any(label not in known for label in labels):
-            raise FileNotFoundError(f"{self.path} has no complete version {', '.join(labels)}")
-        versions = [known[label] for label in labels]
-        schema = StructType.fromJson(versions[-1]["schema"])
-        paths = [f"{self.path}/{version['folder']}" for version in versions if version["folder"]]
-        if not paths:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _enter(self, schema: StructType, versions: dict[str, dict]) -> None:
-        self._journal.append({"schema": schema.jsonValue(), "versions": versions})
+        version = self._version(label)
+        schema = StructType.fromJson(version["schema"])
+        alike = defaultdict(list)
+        for folder, conditions in version["folders"].items():
+            alike[" AND ".join(f"({condition})" for condition in conditions)].append(folder)
+        scans = (self._scan(folders, schema).where(kept) for kept, folders in alike.items())
+        return reduce(DataFrame.union, scans)
+
+    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+
+    def _enter(
+        self,
+        schema: StructType,
+        versions: dict[str, NewVersion],
+        own_folders: dict[str, str],
+        extends: str | None,
+    ) -> None:
+        shared = self._version(extends)["folders"] if extends else {}
+        entries = {}
+        for label, (notes, keeps) in versions.items():
+            folders = {folder: sorted({*kept, keeps}) for folder, kept in shared.items()}
+            if label in own_folders:
+                folders[own_folders[label]] = [ALL_ROWS]
+            entries[label] = {"folders": folders, "notes": notes}
+        self._journal.append({"schema": schema.jsonValue(), "versions": entries})
+
+    def _version(self, label: str | None) -> dict:
+        versions = self._versions()
+        if not versions:
+            raise FileNotFoundError(f"{self.path} has no complete version yet")
+        if label and label not in versions:
+            raise FileNotFoundError(f"{self.path} has no complete version {label}")
+        return versions[label or max(versions)]
 
     def _versions(self) -> dict[str, dict]:
         return {

@@ -22,7 +22,9 @@ class Warehouse:
         self.archive = Archive(spark, self.path("archive"))
         self.markers = Markers(spark, self.path("markers"))
 
-        self.increments = DailyTable(spark, self.path("increments"), file_format="csv")
+        self.increments = DailyTable(
+            spark, self.path("increments"), file_format="csv", mirrors_input=True
+        )
         self.hours_history = VersionedTable(spark, self.path("hours_history"))
         self.current_reports = VersionedTable(spark, self.path("current_reports"))
 
@@ -31,7 +33,9 @@ class Warehouse:
         self.roster_periods = VersionedTable(spark, self.path("roster_periods"))
 
         self.boiler_history = DailyTable(spark, self.path("boiler_history"))
-        self.clean_consumption = DailyTable(spark, self.path("clean_consumption"))
+        self.clean_consumption = DailyTable(
+            spark, self.path("clean_consumption"), mirrors_input=True
+        )
         self.current_consumption = VersionedTable(spark, self.path("current_consumption"))
         self.daily_activity = DailyTable(spark, self.path("daily_activity"))
         self.invalid_consumption = DailyTable(spark, self.path("quarantine/invalid_consumption"))

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wakeledger.functions.numbers import is_finite
 from wakeledger.functions.times import utc_clock
-from wakeledger.plans.boiler import RATE, Thresholds, boiler_history, is_boiler_line
+from wakeledger.plans.boiler import MEASURES, RATE, Thresholds, boiler_history, is_boiler_line
 from wakeledger.plans.compliance import named_rows, report_status
+from wakeledger.plans.consumption import REQUIRED_IDS, TEXT_FORMATS
 from wakeledger.plans.generators import EVENT_KEY
 from wakeledger.streaming.runner import start_stream
 from wakeledger.streaming.sinks import AppendSink, UpsertSink
@@ -17,6 +18,7 @@ class MachinesPerDay:
     """The report status of each vessel and day; a late report turns a missing day into ok."""
 
     KEY = ("imono", "vessel_name", "event_date")
+    READS = (*KEY, "machine_id", "batch_date")
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -48,6 +50,8 @@ class MachinesPerDay:
 class BoilerWindows:
     """Boiler figures per division over windows of several days, one starting each UTC midnight."""
 
+    READS = (*REQUIRED_IDS, *TEXT_FORMATS, "span_name", "division", RATE, "batch_date")
+
     def __init__(
         self, spark: SparkSession, path: str, days: int = 7, thresholds: Thresholds = Thresholds()
     ):
@@ -60,7 +64,7 @@ class BoilerWindows:
     def start(self, consumption: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of deliveries."""
         windows = (
-            boiler_history(consumption.where(is_finite(RATE)))
+            boiler_history(consumption.select(*self.READS).where(is_finite(RATE)))
             .groupBy(F.window("event_datetime", f"{self.days} days", "1 day"), "division")
             .agg(
                 F.count("*").alias("readings"),
@@ -82,6 +86,8 @@ class BoilerWindows:
 class BoilerAlerts:
     """One alert per event with avoidable boiler use, however often the event is sent."""
 
+    READS = (*EVENT_KEY, "span_name", "machine_id", *MEASURES, "batch_date")
+
     def __init__(self, spark: SparkSession, path: str, thresholds: Thresholds = Thresholds()):
         self.spark = spark
         self.path = path

@@ -5,8 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from wakeledger.schemas import TABLES
+from pyspark.sql.types import StructType
 
 # No row is ever dropped for lateness, so state is kept for good. It belongs on disk, not the heap.
 STATE_DEFAULTS = {
@@ -14,13 +13,16 @@ STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def watch(spark: SparkSession, folder: str, table: str, file_format: str = "parquet") -> DataFrame:
-    """A stream of the files that appear anywhere under ``folder``, in the schema of ``table``."""
-    reader = spark.readStream.schema(TABLES[table]).option("recursiveFileLookup", "true")
+def watch(
+    spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
+) -> DataFrame:
+    """A stream of the files that appear anywhere under ``folder``."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     return reader.format(file_format).load(folder)
 
 

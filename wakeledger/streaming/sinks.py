@@ -1,7 +1,7 @@
 """Tables that a stream writes micro-batch by micro-batch.
 
 After a failure Spark repeats the last micro-batch under the same id. Each one is stored as the
-version of that id, so a repeat supersedes it and nothing is counted twice.
+version of that id, on top of the version before it, so a repeat counts nothing twice.
 """
 
 from collections.abc import Sequence
@@ -16,55 +16,50 @@ class AppendSink:
     """All rows of all micro-batches."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._parts = VersionedTable(spark, path)
+        self._table = VersionedTable(spark, path)
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch and return it as stored."""
-        self._parts.publish(rows, _label(batch_id))
-        return self._parts.read(_label(batch_id))
+        label = _label(batch_id)
+        return self._table.publish(rows, label, extends=self._table.label_before(label))
 
     def read(self) -> DataFrame:
         """Everything stored so far."""
-        return self._parts.read_together(self._parts.labels())
+        return self._table.read()
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """What the earlier micro-batches stored, if there were any."""
-        earlier = [label for label in self._parts.labels() if label < _label(batch_id)]
-        return self._parts.read_together(earlier) if earlier else None
+        earlier = self._table.label_before(_label(batch_id))
+        return self._table.read(earlier) if earlier else None
 
 
 class UpsertSink:
     """The latest row of each key.
 
     A micro-batch writes only the rows that it changes, and readers pick each key's latest. Once
-    ``compact_after`` parts have piled up, the next micro-batch writes the table whole.
+    ``compact_after`` of them have piled up, the next micro-batch writes the table whole.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
     ):
-        self._parts = VersionedTable(spark, path)
+        self._table = VersionedTable(spark, path)
         self._keys = keys
         self._compact_after = compact_after
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Store a micro-batch that has at most one row per key."""
         rows = changes.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        earlier = [label for label in self._live_parts() if label < _label(batch_id)]
-        repeats_whole = self._parts.notes().get(_label(batch_id), {}).get("whole", False)
-        whole = repeats_whole or len(earlier) >= self._compact_after
-        if whole:
-            rows = self._latest(self._parts.read_together(self._live_parts()).unionByName(rows))
-        self._parts.publish(rows, _label(batch_id), whole=whole)
+        label = _label(batch_id)
+        earlier = self._table.label_before(label)
+        if earlier and self._table.folder_count(earlier) >= self._compact_after:
+            self._table.publish(self._latest(self._table.read(earlier).unionByName(rows)), label)
+        else:
+            self._table.publish(rows, label, extends=earlier)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files."""
-        return self._latest(self._parts.read_together(self._live_parts())).drop("_batch_id")
-
-    def _live_parts(self) -> list[str]:
-        notes = self._parts.notes()
-        start = max((label for label in notes if notes[label]["whole"]), default="")
-        return [label for label in notes if label >= start]
+        return self._latest(self._table.read()).drop("_batch_id")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self._keys]
