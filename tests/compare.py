@@ -55,8 +55,8 @@ def _in_order(rows: Iterable[tuple] | DataFrame) -> list[tuple]:
 
     def place(row: tuple) -> tuple:
         exact = [(0,) if v is None else (1,) if isinstance(v, float) else (2, v) for v in row]
-        floats = [(1, 0) if math.isnan(v) else (0, round(v, 7)) for v in row if isinstance(v, float)]
-        return exact, floats
+        floats = (value for value in row if isinstance(value, float))
+        return exact, [(1, 0) if math.isnan(value) else (0, round(value, 7)) for value in floats]
 
     return sorted(_tuples(rows.toArrow()) if isinstance(rows, DataFrame) else rows, key=place)
 

@@ -57,10 +57,15 @@ def parse_double(text: Column) -> Column:
 
 
 def _to_flag(text: Column) -> Column:
-    first = F.substring(text, 1, 1)
-    digit = F.when(first.between("1", "9"), first.cast("int")).otherwise(0)
-    return F.when(first.isin("t", "T"), 1).otherwise(digit)
+    """In a readable flag, the first character decides."""
+    first = F.ascii(text)
+    digit = F.when(first <= ord("9"), F.greatest(first - ord("0"), F.lit(0)))
+    return digit.when(first.isin(ord("t"), ord("T")), 1).otherwise(0)
 
 
 # A yes-or-no flag in words of any case, or one digit. An absent flag converts to 0.
-FLAG_TEXT = TextFormat(r"(?i)false|true|null|nan|\d(?:\.0)?", _to_flag)
+FLAG_TEXT = TextFormat(
+    r"(?i)false|true|null|nan|\d(?:\.0)?",
+    _to_flag,
+    usual="TRUE True true FALSE False false Null nan 0 1 0.0 1.0".split(),
+)

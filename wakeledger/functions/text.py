@@ -12,18 +12,24 @@ MISSING_WORDS = ("", "NULL", "null", "nan", "NaN", "N/A")
 
 
 class TextFormat(NamedTuple):
-    """The shape of readable text, and a conversion that may rely on it but never raises."""
+    """The shape of readable text, and a conversion that may rely on it but never raises.
+
+    Text that is one of the ``usual`` spellings is accepted without running the pattern.
+    """
 
     pattern: str
     convert: Callable[[Column], Column]
+    usual: Sequence[str] = ()
 
     def accepts(self, text: Column) -> Column:
         """Whether the text is readable."""
-        return matches(text, self.pattern)
+        shaped = matches(text, self.pattern)
+        return text.isin(*self.usual) | shaped if self.usual else shaped
 
     def rejects(self, text: Column) -> Column:
         """Whether there is text and it is unreadable; never null."""
-        return F.coalesce((text != "") & ~self.accepts(text), F.lit(False))
+        or_empty = self._replace(pattern=f"{self.pattern}|")
+        return text.isNotNull() & ~or_empty.accepts(text)
 
     def parse(self, text: Column) -> Column:
         """The value of readable text; otherwise null."""

@@ -70,13 +70,20 @@ _DAY_FIRST, _YEAR_FIRST = "{d}-{m}-{y}", "{y}-{m}-{d}"
 _ISO_DATE = _real_dates(_YEAR_FIRST)
 
 # 2-1-2024 or 2024-1-2, with or without leading zeros, decided row by row.
-DATE_TEXT = TextFormat(f"{_real_dates(_DAY_FIRST, '0?')}|{_real_dates(_YEAR_FIRST, '0?')}", _to_date)
+DATE_TEXT = TextFormat(
+    f"{_real_dates(_DAY_FIRST, '0?')}|{_real_dates(_YEAR_FIRST, '0?')}", _to_date
+)
 
 # 2024-01-02 03:00:00.0000000 +09:00, cut to microseconds. Fraction and colon are optional.
 INSTANT_TEXT = TextFormat(
     rf"{_ISO_DATE} {_CLOCK}(?:\.\d{{1,9}})? [+-]{_HOUR}:?[0-5]\d", _to_instant
 )
 
+# 2024-01-01 18:00:00+00:00, as `instant_text` writes it.
+UTC_TEXT = TextFormat(
+    rf"{_ISO_DATE} {_CLOCK}(?:\.\d{{1,9}})?\+00:00", lambda text: text.try_cast("timestamp")
+)
+
 # 2024-01-02 12:00:00 with an optional fraction, in no zone.
 LOCAL_TIME_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_MICROSECONDS}", _to_local_time)
 

@@ -6,8 +6,7 @@ Offices and dashboards know the files under these headers, so they are kept exac
 from wakeledger.schemas import CONSUMPTION_FIELDS
 
 CONSUMPTION_HEADERS = {name: header for name, header, _ in CONSUMPTION_FIELDS}
-OPTIONAL_HEADERS = ("Remarks",)
-REQUIRED_HEADERS = tuple(name for name in CONSUMPTION_HEADERS.values() if name not in OPTIONAL_HEADERS)
+REQUIRED_HEADERS = tuple(header for header in CONSUMPTION_HEADERS.values() if header != "Remarks")
 
 ROSTER_HEADERS = {"imono": "IMONo", "vessel_name": "VesselName", "division": "Division"}
 ACTIVE_VOYAGE_HEADERS = {

@@ -28,7 +28,7 @@ def note_delivery(attempt: Attempt, run: date, rows: int, rejected: int, boiler_
 
 def note_increment(attempt: Attempt, run: date, increment: IncrementSummary) -> None:
     """Record how many increment rows a run read and spliced into the history."""
-    attempt.note(run, "read", increment.rows)
+    attempt.note(run, "read", increment.row_count)
     if increment.cutoff:
         attempt.note(run, "splice", increment.vessel_rows)
     else:

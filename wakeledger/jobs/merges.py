@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.concurrency import run_together
 from wakeledger.functions.times import on_days
-from wakeledger.jobs.concurrency import run_together
 from wakeledger.plans.consumption import HAS_LINE_KEY, merge_lines
 from wakeledger.plans.revisions import merge_reports
 from wakeledger.plans.roster import merge_periods
@@ -60,5 +60,4 @@ def _merge(
     if merged and in_date_order and new[0] < max(merged):
         raise ValueError(f"cannot merge the batch of {new[0]} after that of {max(merged)}")
     result = merge(table.read() if merged else None, rows.where(on_days(new)))
-    table.publish(result, f"{len(table.labels()):06d}", runs=new)
-    return table.read()
+    return table.replace(result, runs=new)

@@ -7,7 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeledger.jobs.concurrency import run_together
+from wakeledger.concurrency import run_together
 from wakeledger.plans.compliance import missing_as_of
 from wakeledger.sources.archive import Archive
 from wakeledger.sources.daily_table import distinct_days

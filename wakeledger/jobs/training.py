@@ -12,9 +12,9 @@ from wakeledger.models import boiler_rate, feed_rate, missing_reports, operating
 from wakeledger.models.linear import LinearModel
 from wakeledger.models.quality import ranking_quality, regression_quality, report_quality
 from wakeledger.plans.boiler import RATE
-from wakeledger.plans.extract import ReportDatabase
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.exports import export_parquet
+from wakeledger.sources.inputs import ReportDatabase
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.warehouse import Warehouse
 
@@ -74,7 +74,8 @@ def impute_feed_rates(warehouse: Warehouse, database: ReportDatabase, split: dat
     else:
         scored = model.score(rows)
     (baseline,) = rows.where(in_past).agg(F.avg("measured_rate")).first()
-    quality = regression_quality(scored.where(~in_past), "measured_rate", "estimated_rate", baseline)
+    later = scored.where(~in_past)
+    quality = regression_quality(later, "measured_rate", "estimated_rate", baseline)
     report_quality(warehouse.spark, warehouse.path("models/feed_rate/quality"), quality)
     return scored.selectExpr(
         "eventid",
@@ -86,7 +87,9 @@ def impute_feed_rates(warehouse: Warehouse, database: ReportDatabase, split: dat
     )
 
 
-def learn_operating_modes(warehouse: Warehouse, consumption: DataFrame, count: int = 4) -> DataFrame:
+def learn_operating_modes(
+    warehouse: Warehouse, consumption: DataFrame, count: int = 4
+) -> DataFrame:
     """Assign every boiler event to one of ``count`` modes and store a description of the modes."""
     events = materialize(operating_modes.events(consumption))
     assigned = events.withColumn("mode_no", operating_modes.train(events, count).nearest())

@@ -2,7 +2,7 @@
 
 Three kinds of surprise are added up, each roughly a negative log-likelihood:
 
-* ``rate_score``: how far the most deviant machine's oil rate is from that machine's median;
+* ``rate_score``: how far the most deviant oil rate is from the median of its machine;
 * ``mix_score``: how rare the event's set of machines and oils is;
 * ``generator_score``: how rare its number of running generators is.
 
@@ -20,6 +20,7 @@ from wakeledger.sources.scratch import materialize
 
 CONTEXT = ["imono", "activity"]
 EVENT = [*CONTEXT, "event_id"]
+PATTERN = [*CONTEXT, "mix", "generators"]
 
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
@@ -31,21 +32,26 @@ _LEAST_SPREAD = 0.1
 
 
 def anomaly_scores(valid: DataFrame) -> DataFrame:
-    """One row per vessel, activity and event, with its scores and what drives them."""
-    machines = materialize(_machine_lines(valid))
+    """One row per vessel, activity and event, with its scores and the main reason for them."""
     events = materialize(
-        _with_deviation(machines)
+        _with_deviation(materialize(_latest_lines(valid)))
         .groupBy(EVENT)
         .agg(
             F.max("event_date").alias("event_date"),
             F.max("generators").alias("generators"),
-            F.bit_xor("mix").alias("mix"),
+            F.bit_xor(F.xxhash64("machine_id", "oil_name")).alias("mix"),
             F.max(F.struct("deviation", "machine_id")).alias("worst"),
         )
     )
-    scored = _with_rarity(_with_rarity(events, events, "mix"), events, "generators")
+    main_reason = """CASE greatest(rate_score, mix_score, generator_score)
+        WHEN 0 THEN 'none'
+        WHEN rate_score THEN 'rate'
+        WHEN mix_score THEN 'mix'
+        ELSE 'generators'
+    END"""
     return (
-        scored.selectExpr(
+        lookup_join(events, _pattern_rarities(events), PATTERN)
+        .selectExpr(
             "imono",
             "event_id",
             "activity",
@@ -57,61 +63,43 @@ def anomaly_scores(valid: DataFrame) -> DataFrame:
             "generators_rarity AS generator_score",
         )
         .withColumn("anomaly_score", F.expr("rate_score + mix_score + generator_score"))
-        .withColumn(
-            "main_reason",
-            F.expr(
-                """CASE greatest(rate_score, mix_score, generator_score)
-                    WHEN 0 THEN 'none'
-                    WHEN rate_score THEN 'rate'
-                    WHEN mix_score THEN 'mix'
-                    ELSE 'generators'
-                END"""
-            ),
-        )
+        .withColumn("main_reason", F.expr(main_reason))
     )
 
 
-def _machine_lines(valid: DataFrame) -> DataFrame:
-    """Per event and machine: its rate over all oils, and a hash of which oils those were."""
-    latest = F.struct("batch_date", finite_or_null(RATE).alias("rate"), "generators", "event_date")
+def _latest_lines(valid: DataFrame) -> DataFrame:
+    """One line per event, machine and oil: the one that was delivered last."""
+    rate, generators = finite_or_null(RATE).alias("rate"), generators_in_use().alias("generators")
+    line = [*EVENT, "machine_id", "oil_name"]
     return (
         valid.dropna(subset=["imono", "event_id"])
         .withColumn("activity", F.coalesce("span_name", F.lit("unknown")))
-        .withColumn("generators", generators_in_use())
-        .groupBy(*EVENT, "machine_id", "oil_name")
-        .agg(F.max(latest).alias("line"))
-        .groupBy(*EVENT, "machine_id")
-        .agg(
-            F.sum("line.rate").alias("rate"),
-            F.max("line.generators").alias("generators"),
-            F.max("line.event_date").alias("event_date"),
-            F.bit_xor(F.xxhash64("machine_id", "oil_name")).alias("mix"),
-        )
+        .groupBy(line)
+        .agg(F.max(F.struct("batch_date", rate, generators, "event_date")).alias("latest"))
+        .select(*line, "latest.rate", "latest.generators", "latest.event_date")
     )
 
 
-def _with_deviation(machines: DataFrame) -> DataFrame:
+def _with_deviation(lines: DataFrame) -> DataFrame:
     """Add each rate's distance from its machine's median, in robust standard deviations."""
     key = [*CONTEXT, "machine_id"]
-    usual = machines.groupBy(key).agg(
-        F.percentile_approx("rate", [0.25, 0.5, 0.75]).alias("quartiles")
-    )
-    low, median, high = (F.col("quartiles")[index] for index in range(3))
+    quartiles = F.percentile_approx("rate", [0.25, 0.5, 0.75], 1000)
+    low, median, high = (quartiles[index] for index in range(3))
     spread = F.greatest(
         (high - low) / _NORMAL_IQR, F.abs(median) * _LEAST_RELATIVE_SPREAD, F.lit(_LEAST_SPREAD)
     )
-    deviation = F.zeroifnull(F.abs(F.col("rate") - median) / spread)
-    return lookup_join(machines, usual, key).withColumn("deviation", deviation)
-
-
-def _with_rarity(rows: DataFrame, events: DataFrame, column: str) -> DataFrame:
-    """Add the log of how much more often than the row's value the most common one occurs."""
-    key = [*CONTEXT, column]
-    counts = events.groupBy(key).count()
-    commonest = counts.groupBy(CONTEXT).agg(F.max("count").alias("most"))
-    counted = lookup_join(rows, counts, key, skewed_like=events)
-    return (
-        lookup_join(counted, commonest, CONTEXT, skewed_like=events)
-        .withColumn(f"{column}_rarity", F.log(F.col("most") / F.col("count")))
-        .drop("count", "most")
-    )
+    usual = materialize(lines.groupBy(key).agg(median.alias("median"), spread.alias("spread")))
+    deviation = F.expr("zeroifnull(abs(rate - median) / spread)")
+    return lookup_join(lines, usual, key).withColumn("deviation", deviation)
+
+
+def _pattern_rarities(events: DataFrame) -> DataFrame:
+    """For a pattern's mix and generators, the log of how much more frequent the commonest is."""
+    patterns = rarities = materialize(events.groupBy(PATTERN).count())
+    for column in ("mix", "generators"):
+        key = [*CONTEXT, column]
+        counts = patterns.groupBy(key).agg(F.sum("count").alias("events"))
+        commonest = counts.groupBy(CONTEXT).agg(F.max("events").alias("most"))
+        rarity = F.expr(f"ln(most / events) AS {column}_rarity")
+        rarities = rarities.join(counts.join(commonest, CONTEXT).select(*key, rarity), key)
+    return materialize(rarities.drop("count"))

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 from wakeledger.functions.numbers import clamp, is_finite
 from wakeledger.models.linear import LinearModel
 from wakeledger.plans.boiler import MEASURES, RATE, is_boiler_line
+from wakeledger.plans.plausibility import HIGHEST_LOAD, WARMEST_SEA
 
 FEATURES = ["warmth", "load", "warmth_squared", "load_squared", "warmth_by_load"]
 
-# No sea is warmer than this in degrees Celsius; higher readings were taken in Fahrenheit.
-WARMEST_SEA = 40
-
 
 def examples(consumption: DataFrame) -> DataFrame:
     """The boiler lines under way whose three measures are all finite."""
@@ -50,6 +48,6 @@ def _with_features(rows: DataFrame) -> DataFrame:
     reading = F.col("seawater_temperature")
     celsius = F.when(reading > WARMEST_SEA, (reading - 32) / 1.8).otherwise(reading)
     warmth = clamp(celsius, -2, WARMEST_SEA) / 20 - 1
-    load = clamp(F.col("ave_output"), 0, 110) / 50 - 1
+    load = clamp(F.col("ave_output"), 0, HIGHEST_LOAD) / 50 - 1
     terms = warmth, load, warmth * warmth, load * load, warmth * load
     return rows.withColumns(dict(zip(FEATURES, terms)))

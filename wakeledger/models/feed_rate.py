@@ -12,13 +12,11 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.numbers import clamp
 from wakeledger.operators.skew import lookup_join
+from wakeledger.plans.plausibility import HIGHEST_LOAD
 from wakeledger.plans.reports import FEED_KEY, engine_outputs, mean_feed_rates, placed_reports
 from wakeledger.plans.vessels import engine_types
 from wakeledger.sources.scratch import materialize
 
-# An output above this is not a percentage but kilowatts, and says nothing about the load.
-HIGHEST_LOAD = 110
-
 # Within these bounds the exponential is finite and positive.
 _LOG_RANGE = (-700, 700)
 

@@ -1,16 +1,23 @@
 """Typical operating modes, learnt from sea temperature, engine output and boiler rate."""
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.concurrency import run_together
 from wakeledger.functions.numbers import is_finite
 from wakeledger.plans.boiler import BOILER_MACHINE, RATE
+from wakeledger.sources.scratch import materialize
 
-MEASURES = {"temperature": "seawater_temperature", "engine_output": "ave_output", "boiler_rate": RATE}
+MEASURES = {
+    "temperature": "seawater_temperature",
+    "engine_output": "ave_output",
+    "boiler_rate": RATE,
+}
 
 # Training works on a grid with this many cells per standard deviation.
 CELLS_PER_DEVIATION = 10
@@ -56,8 +63,16 @@ def train(rows: DataFrame, count: int = 4, starts: int = 3) -> Modes:
         F.count("*").alias("weight"), *(F.avg(value).alias(name) for name, value in scaled.items())
     )
     points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(cells)
-    points = points.select("features", "weight").checkpoint()
-    fits = [KMeans(k=count, weightCol="weight", seed=n, tol=1e-2).fit(points) for n in range(starts)]
+    points = materialize(points.select("features", "weight"))
+    first_points = points.take(count + 1)
+    if len(first_points) <= count:
+        return Modes(scales, sorted(point.features.toArray().tolist() for point in first_points))
+
+    def fit(seed: int) -> KMeansModel:
+        # A far outlier can take up a whole seeding step, so there is one step per centre.
+        return KMeans(k=count, weightCol="weight", initSteps=count, tol=1e-2, seed=seed).fit(points)
+
+    fits = run_together(rows.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return Modes(scales, sorted(centre.tolist() for centre in best.clusterCenters()))
 

@@ -11,7 +11,9 @@ from wakeledger.sources.filesystem import Journal
 logger = logging.getLogger(__name__)
 
 
-def regression_quality(rows: DataFrame, actual: str, predicted: str, baseline: float | None) -> dict:
+def regression_quality(
+    rows: DataFrame, actual: str, predicted: str, baseline: float | None
+) -> dict:
     """The mean absolute errors of the predictions and of always predicting ``baseline``."""
     figures = rows.agg(
         F.count(actual).alias("examples"),

@@ -14,6 +14,7 @@ from wakeledger.functions.values import nulls_last
 from wakeledger.operators.skew import HotKeys, find_hot_keys
 
 SLICE = "_slice"
+_ENDS_SLICE = "_ends_slice"
 _SAMPLES_PER_SLICE = 32
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -26,10 +27,14 @@ _EXACT_JSON = {
 class Timeline:
     """The rows of each key in ascending order, nulls last.
 
-    An ordinary key is one slice. A hot key is cut into consecutive slices of similar size.
-    Window functions run within slices, and what they need from other slices comes from a summary
-    of one row per hot slice. That is a few rows per shuffle partition at most, so it is
-    broadcast. The steps of a timeline share one shuffle of the rows::
+    An ordinary key is one slice. A hot key is cut into consecutive slices of similar size, and
+    window functions run within slices. Two things cross a cut:
+
+    * the rows that end a slice are copied to the next one, as predecessors of its first row;
+    * running aggregates are completed from a summary of one row per hot slice. That is a few
+      rows per shuffle partition at most, so it is broadcast.
+
+    The steps of a timeline share one shuffle of the rows::
 
         Timeline.of(reports, ["imono"], ["reporttime", "eventid"])
             .previous(last_type="spantype")
@@ -48,12 +53,12 @@ class Timeline:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Find the hot keys and fix their slices. Where the cuts fall never affects a result."""
         hot = find_hot_keys(rows, keys)
-        slice_no = _slice_number(rows, hot, order) if hot else F.lit(0)
-        return cls(rows.withColumn(SLICE, slice_no), keys, order, hot)
+        sliced = _with_slices(rows, hot, order) if hot else rows.withColumn(SLICE, F.lit(0))
+        return cls(sliced, keys, order, hot)
 
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, _ENDS_SLICE)
 
     def in_order(self) -> DataFrame:
         """The rows with their slice number, each slice whole and in order within a partition."""
@@ -71,18 +76,20 @@ class Timeline:
         return self.with_columns(**{name: F.row_number().over(self._within_slice(then_by))})
 
     def previous(self, then_by: Sequence[str] = (), **columns: str) -> Timeline:
-        """Add values of the previous row, nulls included, as ``new_name="column"``."""
-        values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-        rows = self.sliced.withColumn("_previous", F.lag(values).over(self._within_slice(then_by)))
-        if self.hot:
-            rows = self._carry(
-                rows,
-                {"_previous": F.max_by(values, nulls_last(*self.order, *then_by))},
-                across=lambda summary: F.lag(summary).over(self._across_slices()),
-                merge=F.coalesce,
-            )
-        unpacked = rows.withColumns({name: F.col(f"_previous.{name}") for name in columns})
-        return replace(self, sliced=unpacked.drop("_previous"))
+        """Add values of the previous row, nulls included, as ``new_name="column"``.
+
+        Make this the first window step: after another one it costs a second shuffle.
+        """
+        window = self._within_slice(then_by)
+        lagged = {name: F.lag(source).over(window) for name, source in columns.items()}
+        if not self.hot:
+            return self.with_columns(**lagged)
+        rows = (
+            self.sliced.selectExpr("*", f"explode(if({_ENDS_SLICE}, array(0, 1), array(0))) _copy")
+            .withColumn(SLICE, F.col(SLICE) + F.col("_copy"))
+            .withColumns(lagged)
+        )
+        return replace(self, sliced=rows.where("_copy = 0").drop("_copy"))
 
     def running_sum(self, then_by: Sequence[str] = (), **values: Column) -> Timeline:
         """Add the sum of each value up to and including the row; nulls count as 0."""
@@ -112,69 +119,68 @@ class Timeline:
         then_by: Sequence[str] = (),
         backwards: bool = False,
     ) -> Timeline:
+        """Aggregate within slices, then ``merge`` in what the key's earlier slices contribute."""
         so_far = self._within_slice(then_by, backwards).rowsBetween(Window.unboundedPreceding, 0)
         summaries = {name: aggregate(value) for name, value in values.items()}
         rows = self.sliced.withColumns({name: agg.over(so_far) for name, agg in summaries.items()})
-        if self.hot:
-            earlier = self._across_slices(backwards).rowsBetween(Window.unboundedPreceding, -1)
-            rows = self._carry(rows, summaries, lambda part: aggregate(part).over(earlier), merge)
-        return replace(self, sliced=rows)
+        if not self.hot:
+            return replace(self, sliced=rows)
 
-    def _carry(
-        self,
-        rows: DataFrame,
-        summaries: dict[str, Column],
-        across: Callable[[Column], Column],
-        merge: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        """Complete per-slice results in ``rows`` with what the key's other slices contribute."""
         place = F.struct(*self.keys, SLICE)
+        earlier = (
+            Window.partitionBy(*self.keys)
+            .orderBy(F.desc(SLICE) if backwards else SLICE)
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        carry = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
         carried = (
             self.sliced.where(self.hot.holds_row())
             .groupBy(*self.keys, SLICE)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
-            .select(
-                place.alias("_place"),
-                F.struct(*(across(F.col(name)).alias(name) for name in summaries)).alias("_carry"),
-            )
+            .select(place.alias("_place"), carry.alias("_carry"))
         )
-        return (
-            rows.join(F.broadcast(carried), place == F.col("_place"), "left")
-            .withColumns({name: merge(F.col(name), F.col(f"_carry.{name}")) for name in summaries})
-            .drop("_place", "_carry")
+        completed = rows.join(F.broadcast(carried), place == F.col("_place"), "left").withColumns(
+            {name: merge(F.col(name), F.col(f"_carry.{name}")) for name in values}
         )
+        return replace(self, sliced=completed.drop("_place", "_carry"))
 
     def _within_slice(self, then_by: Sequence[str], backwards: bool = False) -> WindowSpec:
         direction = F.desc_nulls_first if backwards else F.asc_nulls_last
         order = map(direction, [*self.order, *then_by])
         return Window.partitionBy(*self._slice_key).orderBy(*order)
 
-    def _across_slices(self, backwards: bool = False) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(F.desc(SLICE) if backwards else SLICE)
 
+def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
+    """Number each hot row by the cuts before it; other rows get 0.
+
+    The binary search is written out step by step, which keeps it within generated code.
+    """
+    placed = rows.withColumns(
+        {"_position": F.when(hot.holds_row(), nulls_last(*hot.keys, *order)), SLICE: F.lit(0)}
+    )
+    cuts, count = _choose_cuts(placed.where(hot.holds_row()), hot)
+    position, passed = F.col("_position"), F.col(SLICE)
+    for step in (2**bit for bit in reversed(range(count.bit_length()))):
+        beyond = position > F.get(cuts, passed + (step - 1))
+        placed = placed.withColumn(SLICE, passed + F.when(beyond, step).otherwise(0))
+    return placed.withColumn(_ENDS_SLICE, position == F.get(cuts, passed)).drop("_position")
 
-def _slice_number(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> Column:
-    """The number of cuts at or before a hot row, found by binary search; 0 for other rows.
+
+def _choose_cuts(hot_rows: DataFrame, hot: HotKeys) -> tuple[Column, int]:
+    """A sorted array of evenly spaced positions, and its length.
 
     The cuts are chosen once and become a constant, so a task that is run again after a lost
     executor sends every row to the same slice as before.
     """
-    position = nulls_last(*hot.keys, *order)
-    positions = rows.where(hot.holds_row()).select(*hot.keys, position.alias("_position"))
     stride = min(_SAMPLES_PER_SLICE, hot.piece_rows)
     in_order = Window.partitionBy(*hot.keys).orderBy("_position")
-    (cuts_json,) = (
-        positions.sample(stride / hot.piece_rows, seed=0)
+    (cuts,) = (
+        hot_rows.select(*hot.keys, "_position")
+        .sample(stride / hot.piece_rows, seed=0)
         .withColumn("_rank", F.row_number().over(in_order))
         .where(F.col("_rank") % stride == 0)
         .agg(F.to_json(F.sort_array(F.collect_list("_position")), _EXACT_JSON))
         .first()
     )
-    cuts_type = ArrayType(positions.schema["_position"].dataType)
-    cuts = F.from_json(F.lit(cuts_json), cuts_type, _EXACT_JSON)
-    steps = [2**bit for bit in range(len(json.loads(cuts_json)).bit_length(), -1, -1)]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    return F.when(hot.holds_row(), F.aggregate(F.lit(steps), F.lit(0), advance)).otherwise(0)
+    cuts_type = ArrayType(hot_rows.schema["_position"].dataType)
+    return F.from_json(F.lit(cuts), cuts_type, _EXACT_JSON), len(json.loads(cuts))

@@ -28,11 +28,11 @@ def counter_trips(timeline: Timeline, amount: Column, limit: int) -> DataFrame:
     """The rows that bring their key's counter to ``limit`` or beyond; the surplus is dropped.
 
     ``amount`` is a non-negative integer, and the timeline has a single ``bigint`` key that is
-    never null. Adds ``trip_no``, counted from 1 per key, and ``trip_amount`` and ``trip_rows``
-    since the previous trip.
+    never null. Returns the rows' key and order columns, ``trip_no``, counted from 1 per key, and
+    ``trip_amount`` and ``trip_rows`` since the previous trip.
     """
     (key,) = timeline.keys
-    columns = timeline.rows().schema
+    columns = timeline.rows().select(key, *timeline.order).schema
     ranked = timeline.with_columns(_amount=amount).tie_breaker("_rank", ())
     rows = ranked.in_order()
     entry = F.lit([0, 0, 0]).cast("array<bigint>")

@@ -122,10 +122,15 @@ def top_consumers(history: DataFrame, count: int = 10) -> DataFrame:
     )
 
 
-def oil_per_propelling_hour(history: DataFrame, reports: DataFrame) -> DataFrame:
-    """Tonnes of boiler oil per propelling hour by vessel and month, counting resent lines once."""
-    latest = F.max(F.struct("batch_date", RATE, "minutes", "event_date"))
-    burnt = (
+def monthly_oil(history: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Tonnes of boiler oil by vessel and month, and how many of them were avoidable.
+
+    Of a line that was sent more than once, only the latest version counts.
+    """
+    avoidable = thresholds.all_exceeded().eqNullSafe(True).alias("avoidable")
+    latest = F.max(F.struct("batch_date", RATE, "minutes", "event_date", avoidable))
+    burnt = tonnes(F.col(RATE), F.col("minutes"))
+    return (
         history.where(is_finite(RATE) & (F.col(RATE) >= 0))
         .withColumn("minutes", parse_minutes(F.col("span_time3")))
         .dropna(subset=["event_id", "imono", "event_date", "minutes"])
@@ -133,8 +138,17 @@ def oil_per_propelling_hour(history: DataFrame, reports: DataFrame) -> DataFrame
         .agg(latest.alias("line"))
         .select("imono", "line.*")
         .groupBy("imono", month_start("event_date"))
-        .agg(F.sum(tonnes(F.col(RATE), F.col("minutes"))).alias("boiler_tonnes"))
+        .agg(
+            F.sum(burnt).alias("boiler_tonnes"),
+            F.sum(F.when(F.col("avoidable"), burnt).otherwise(0)).alias("avoidable_tonnes"),
+        )
+        .withColumn("avoidable_share", F.try_divide("avoidable_tonnes", "boiler_tonnes"))
     )
+
+
+def oil_per_propelling_hour(history: DataFrame, reports: DataFrame) -> DataFrame:
+    """Tonnes of boiler oil per propelling hour by vessel and month, counting resent lines once."""
+    burnt = monthly_oil(history).select("imono", "month_start", "boiler_tonnes")
     hours = monthly_hours(reports).select("imono", "month_start", "hours")
     return burnt.join(hours, ["imono", "month_start"], "full").withColumn(
         "tonnes_per_hour", F.try_divide("boiler_tonnes", "hours")

@@ -30,11 +30,19 @@ def named_rows(consumption: DataFrame) -> DataFrame:
 
 
 def machines_per_day(consumption: DataFrame) -> DataFrame:
-    """The number of distinct machines by run, vessel, reported name and event date."""
+    """The number of distinct machines by run, vessel, reported name and event date.
+
+    Each run of 64 machine codes is gathered into one bit mask first. That is exact for any codes,
+    and it shuffles a row per vessel-day where a distinct count would shuffle one per machine.
+    """
+    day = [*RUN_VESSEL, "reported_name", "event_date"]
     return (
         named_rows(consumption)
-        .groupBy(*RUN_VESSEL, F.col("vessel_name").alias("reported_name"), "event_date")
-        .agg(F.count_distinct("machine_id").alias("machine_count"))
+        .withColumnRenamed("vessel_name", "reported_name")
+        .groupBy(*day, F.shiftright("machine_id", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(machine_id & 63))) AS machines"))
+        .groupBy(day)
+        .agg(F.expr("zeroifnull(sum(bit_count(machines))) AS machine_count"))
     )
 
 

@@ -43,7 +43,7 @@ def valid_rows(consumption: DataFrame) -> DataFrame:
     if "span_time2" in present:
         typed["span_time3"] = first_word(typed["span_time2"])
     rows = consumption.where(is_valid()).withColumns(typed)
-    return rows.select(*quoted(name for name in rows.columns if name != "batch_date"), "batch_date")
+    return rows.select(quoted(sorted(rows.columns, key=lambda name: name == "batch_date")))
 
 
 def invalid_rows(consumption: DataFrame) -> DataFrame:

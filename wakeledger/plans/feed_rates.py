@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.durations import SECONDS_PER_HOUR, to_hours
 from wakeledger.functions.numbers import band, finite_or_null, is_finite, weighted_mean
+from wakeledger.functions.text import empty_to_null
 from wakeledger.functions.times import month_start
 from wakeledger.operators.ranking import exact_median, top_ranked
 from wakeledger.operators.skew import lookup_join
 from wakeledger.operators.timeline import Timeline
-from wakeledger.plans.extract import ReportDatabase
 from wakeledger.plans.hours import book_reports, running_seconds
 from wakeledger.plans.reports import (
     FEED_KEY,
@@ -20,6 +20,7 @@ from wakeledger.plans.reports import (
     wanted_reports,
 )
 from wakeledger.plans.vessels import decode_vessels, engine_types
+from wakeledger.sources.inputs import ReportDatabase
 from wakeledger.sources.scratch import materialize
 
 OUTPUT_BAND_WIDTH = 10
@@ -130,8 +131,10 @@ def fleet_rollup(database: ReportDatabase) -> DataFrame:
     levels = ["ownership", "vessel_kind", "ship_management"]
     weighted = ["row_count", "feed_sum", "feed_n", "output_sum", "output_n"]
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
+    vessels = decode_vessels(database.vessel_info, database.item_master)
+    titles = vessels.select("imono", *(empty_to_null(level).alias(level) for level in levels))
     return (
-        per_vessel.join(decode_vessels(database.vessel_info, database.item_master), "imono", "left")
+        per_vessel.join(titles, "imono", "left")
         .groupingSets([["imono", *levels[:n]] for n in range(len(levels) + 1)], "imono", *levels)
         .agg(depth, F.max("reports").alias("reports"), *(F.sum(c).alias(c) for c in weighted))
         .groupBy("depth", *levels)

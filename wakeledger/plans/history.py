@@ -39,7 +39,7 @@ Cutoffs = dict[date, datetime]
 class IncrementSummary(NamedTuple):
     """An increment's rows, those of them that name a vessel, and its cutoff if it has one."""
 
-    rows: int = 0
+    row_count: int = 0
     vessel_rows: int = 0
     cutoff: datetime | None = None
 
@@ -93,7 +93,7 @@ def import_increments(report_increments: DataFrame) -> DataFrame:
 def increment_figures(increments: DataFrame) -> DataFrame:
     """The fields of `IncrementSummary` by ``batch_date``: one row per day, whatever the volume."""
     return increments.groupBy("batch_date").agg(
-        F.count("*").alias("rows"),
+        F.count("*").alias("row_count"),
         F.count("imono").alias("vessel_rows"),
         F.expr("min(if(imono IS NULL, NULL, reporttime)) AS cutoff"),
     )

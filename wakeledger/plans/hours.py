@@ -138,6 +138,20 @@ def service_intervals(reports: DataFrame, interval_hours: int = 250) -> DataFram
     )
 
 
+def double_entries(reports: DataFrame) -> DataFrame:
+    """Reports at the very time of the vessel's previous one, and the hours that they book again.
+
+    They are usually the same report, entered under a second id.
+    """
+    return (
+        book_reports(placed_reports(reports), previous_eventid="eventid", last_time="reporttime")
+        .rows()
+        .where("reporttime = last_time")
+        .withColumn("surplus_hours", to_hours(F.col("seconds")))
+        .select("eventid", "imono", "reporttime", "previous_eventid", "surplus_hours")
+    )
+
+
 def inconsistent_spans(reports: DataFrame, tolerance_hours: int = 1) -> DataFrame:
     """Reports whose stated span is not the time since the previous report.
 

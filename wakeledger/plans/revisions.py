@@ -1,9 +1,8 @@
 """Following individual reports from one increment to the next."""
 
 from datetime import date, datetime, time
-from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wakeledger.functions.durations import span_seconds, to_hours
@@ -26,33 +25,38 @@ def with_span_hours(increments: DataFrame) -> DataFrame:
 def revisions(increments: DataFrame) -> DataFrame:
     """The reports that are new, late, corrected or deleted against the previous increment."""
     cutoffs = cutoffs_of(summarise_increments(increments))
-    runs = F.broadcast(
-        small_table(
-            increments.sparkSession,
-            ((previous, run, cutoffs[run]) for previous, run in pairwise(cutoffs)),
-            schema_of(previous_date=DATE, batch_date=DATE, cutoff=LOCAL_TIME),
-        )
+    dates = [None, *cutoffs, None]
+    runs = small_table(
+        increments.sparkSession,
+        ((*around, cutoffs.get(around[-1])) for around in zip(dates, dates[1:], dates[2:])),
+        schema_of(previous_run=DATE, batch_date=DATE, next_run=DATE, next_cutoff=LOCAL_TIME),
     )
-    versions = (
+    # A report has at most one version per run, so the calendar bounds this window.
+    by_run = Window.partitionBy("eventid").orderBy("batch_date")
+    on_arrival = """CASE
+        WHEN was_there THEN if(changed, 'corrected', NULL)
+        WHEN date(shown.reporttime) < previous_run THEN 'late'
+        WHEN previous_run IS NOT NULL THEN 'new'
+    END"""
+    on_leaving = "if(stays IS NOT TRUE AND shown.reporttime >= next_cutoff, 'deleted', NULL)"
+    return (
         with_span_hours(placed_reports(increments))
         .groupBy("batch_date", "eventid")
-        .agg(F.min(nulls_last(*REVISED_COLUMNS)))
-    )
-    current = versions.toDF("batch_date", "eventid", "now")
-    previous = versions.toDF("previous_date", "eventid", "before").join(runs, "previous_date")
-    change_type = F.expr(
-        """CASE
-            WHEN now IS NULL THEN if(before.reporttime >= cutoff, 'deleted', NULL)
-            WHEN before IS NULL THEN if(date(now.reporttime) < previous_date, 'late', 'new')
-            WHEN now <> before THEN 'corrected'
-        END"""
-    )
-    return (
-        current.join(previous.drop("previous_date", "cutoff"), ["batch_date", "eventid"], "full")
-        .join(runs, "batch_date")
-        .withColumns({"change_type": change_type, "shown": F.coalesce("now", "before")})
+        .agg(F.min(nulls_last(*REVISED_COLUMNS)).alias("shown"))
+        .join(F.broadcast(runs), "batch_date")
+        .withColumns(
+            {
+                "was_there": F.lag("batch_date").over(by_run) == F.col("previous_run"),
+                "changed": F.lag("shown").over(by_run) != F.col("shown"),
+                "stays": F.lead("batch_date").over(by_run) == F.col("next_run"),
+            }
+        )
+        .selectExpr(
+            f"stack(2, batch_date, eventid, {on_arrival}, next_run, eventid, {on_leaving})"
+            " AS (batch_date, eventid, change_type)",
+            *(f"shown.{name}" for name in _SHOWN_COLUMNS),
+        )
         .where("change_type IS NOT NULL")
-        .select("batch_date", "eventid", "change_type", *(f"shown.{c}" for c in _SHOWN_COLUMNS))
     )
 
 

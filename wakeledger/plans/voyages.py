@@ -29,6 +29,22 @@ def silent_voyages(active_voyages: DataFrame, consumption: DataFrame) -> DataFra
     )
 
 
+def stale_voyages(active_voyages: DataFrame, consumption: DataFrame, days: int = 3) -> DataFrame:
+    """The voyages open in the latest run that have brought no row for more than ``days`` days."""
+    latest_run = active_voyages.agg(F.max("batch_date")).scalar()
+    heard = consumption.groupBy("voyage_id").agg(F.max("batch_date").alias("last_heard"))
+    silent_days = F.datediff("last_listed", F.coalesce("last_heard", "first_listed"))
+    return (
+        active_voyages.where("voyage_id IS NOT NULL")
+        .groupBy("voyage_id")
+        .agg(F.min("batch_date").alias("first_listed"), F.max("batch_date").alias("last_listed"))
+        .where(F.col("last_listed") == latest_run)
+        .join(heard, "voyage_id", "left")
+        .select("voyage_id", "first_listed", "last_heard", silent_days.alias("silent_days"))
+        .where(F.col("silent_days") > days)
+    )
+
+
 def fuel_summary(consumption: DataFrame) -> DataFrame:
     """The oil burnt on each voyage by machine and oil, counting resent lines once."""
     key = ["voyage_id", "machine_id", "oil_name"]

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeledger.jobs.generator_boiler import (
-    append_boiler_history,
-    export_boiler_history,
-    export_boiler_report,
-)
+from wakeledger.jobs.dashboards import export_boiler_history, export_boiler_report
+from wakeledger.jobs.generator_boiler import append_boiler_history
 from wakeledger.plans import boiler, generators
 from wakeledger.plans.consumption import valid_rows
+from wakeledger.plans.consumption_files import read_records
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.exports import read_csv_export
@@ -68,5 +66,16 @@ def multi_generator_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return generators.parallel_episodes(valid_rows(read_table(spark, folder, "consumption")))
 
 
+def avoidable_boiler_oil(spark: SparkSession, folder: str) -> DataFrame:
+    """By vessel and month, the tonnes of boiler oil that exhaust heat could have saved."""
+    return boiler.monthly_oil(_history(spark, folder))
+
+
+def boiler_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The boiler report straight from the ships' CSV files, before any run has loaded them."""
+    records = read_records(read_table(spark, folder, "consumption_files"))
+    return boiler.boiler_report(boiler.boiler_history(records))
+
+
 def _history(spark: SparkSession, folder: str) -> DataFrame:
     return boiler.boiler_history(read_table(spark, folder, "consumption"))

@@ -1,20 +1,5 @@
 -- Boiler tonnes from one feed beside propelling hours from the other, by vessel and month.
--- uses: measured_lines, monthly_propelling_hours
-WITH latest AS (
-    SELECT * FROM measured_lines
-    WHERE is_boiler AND isfinite(rate) AND rate >= 0 AND span IS NOT NULL
-        AND event_id IS NOT NULL AND imono IS NOT NULL AND event_date IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY imono, event_id, oil_name
-        ORDER BY batch_date DESC, rate DESC, span DESC, event_date DESC
-    ) = 1
-),
-burnt AS (
-    SELECT
-        imono,
-        date_trunc('month', event_date)::DATE AS month_start,
-        sum(rate * span / 24) AS boiler_tonnes
-    FROM latest GROUP BY ALL
-)
+-- uses: burnt_lines, monthly_propelling_hours
 SELECT imono, month_start, boiler_tonnes, hours, boiler_tonnes / nullif(hours, 0) AS tonnes_per_hour
-FROM burnt FULL JOIN monthly_propelling_hours USING (imono, month_start)
+FROM (SELECT imono, month_start, sum(tonnes) AS boiler_tonnes FROM burnt_lines GROUP BY ALL)
+FULL JOIN monthly_propelling_hours USING (imono, month_start)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.jobs.generator_boiler import append_ledger, export_ledger, export_matrix
+from wakeledger.jobs.dashboards import export_ledger, export_matrix
+from wakeledger.jobs.generator_boiler import append_ledger
 from wakeledger.jobs.merges import merge_rosters
 from wakeledger.jobs.snapshots import snapshot_missing_reports
 from wakeledger.plans import compliance, reporting
@@ -89,5 +90,10 @@ def roster_change_history(spark: SparkSession, folder: str) -> DataFrame:
     return merge_rosters(warehouse, roster, runs[-1:])
 
 
+def machines_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """For every run, how many machines each vessel reported per day, on the roster or not."""
+    return compliance.machines_per_day(read_table(spark, folder, "consumption"))
+
+
 def _ledger(spark: SparkSession, folder: str) -> DataFrame:
     return compliance.ledger(*read_tables(spark, folder, "consumption", "roster"))

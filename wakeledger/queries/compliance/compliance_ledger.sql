@@ -1,19 +1,6 @@
 -- Every roster row with the days that its vessel reported in the same run.
--- uses: dated_consumption
-WITH reported AS (
-    SELECT
-        batch_date,
-        imono,
-        vessel_name AS reported_name,
-        event_day,
-        count(DISTINCT machine_id) AS machine_count
-    FROM dated_consumption
-    WHERE vessel_name IS NOT NULL AND event_day IS NOT NULL
-    GROUP BY ALL
-)
+-- uses: machines_per_day
 SELECT
-    batch_date, imono, vessel_name, division, reported_name,
-    event_day AS event_date,
-    machine_count,
+    batch_date, imono, vessel_name, division, reported_name, event_date, machine_count,
     if(machine_count > 0, 'ok', 'missing') AS report_status
-FROM roster LEFT JOIN reported USING (batch_date, imono)
+FROM roster LEFT JOIN machines_per_day USING (batch_date, imono)

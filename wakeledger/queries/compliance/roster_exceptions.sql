@@ -2,8 +2,9 @@
 WITH names AS (
     SELECT DISTINCT
         *,
-        translate(trim(vessel_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
-            AS loose_name
+        translate(
+            trim(vessel_name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+        ) AS loose_name
     FROM (
         SELECT batch_date, imono, vessel_name, false AS listed FROM consumption
         UNION ALL

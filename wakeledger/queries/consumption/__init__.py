@@ -88,3 +88,8 @@ def heavy_reporters(spark: SparkSession, folder: str) -> DataFrame:
     """The vessel numbers that flood a feed, such as shared placeholders or runaway resends."""
     feeds = ("consumption", "noon_reports", "feed_rate")
     return volumes.heavy_reporters({feed: read_table(spark, folder, feed) for feed in feeds})
+
+
+def stale_open_voyages(spark: SparkSession, folder: str) -> DataFrame:
+    """Voyages that are still open but have been silent for over three days: probably finished."""
+    return voyages.stale_voyages(*read_tables(spark, folder, "active_voyages", "consumption"))

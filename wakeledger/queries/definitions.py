@@ -5,19 +5,27 @@ which it lists in a line such as ``-- uses: consumption_clean, wanted_reports``.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    """The names that have a definition: most queries, and the steps that they share."""
+    return set(_files())
+
+
 def sql_definition(name: str) -> str:
     """A self-contained DuckDB statement for the definition in ``<name>.sql``."""
-    path = next(Path(__file__).parent.glob(f"*/{name}.sql"), None)
-    if path is None:
-        raise KeyError(f"{name} has no SQL definition")
-    text = path.read_text(encoding="utf-8")
+    text = _files()[name].read_text(encoding="utf-8")
     used = [other for line in _USES.findall(text) for other in line.split(", ")]
     if not used:
         return text
     views = ",\n".join(f"{other} AS (\n{sql_definition(other)})" for other in used)
     return f"WITH {views}\nSELECT * FROM (\n{text})\n"
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeledger.jobs.extract import run_extract
-from wakeledger.plans import extract, vessels
-from wakeledger.plans.extract import ReportDatabase
+from wakeledger.plans import extract, plausibility, vessels
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.exports import export_parquet
+from wakeledger.sources.inputs import ReportDatabase
 from wakeledger.sources.tables import read_table, read_tables
 from wakeledger.sources.warehouse import Warehouse
 
@@ -44,3 +44,9 @@ def unmatched_vessel_codes(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "vessel_info", "item_master", "noon_reports"
     )
     return vessels.unmatched_codes(register, items, wanted_reports(reports))
+
+
+def suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """The vessels that send readings in a wrong unit, with a wrong sign or ten times too high."""
+    tables = read_tables(spark, folder, "noon_reports", "engine_info", "feed_rate", "consumption")
+    return plausibility.suspect_readings(*tables)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeledger.plans import feed_rates
-from wakeledger.plans.extract import ReportDatabase
 from wakeledger.plans.reports import wanted_reports
+from wakeledger.sources.inputs import ReportDatabase
 from wakeledger.sources.tables import read_table, read_tables
 
 

@@ -9,18 +9,18 @@ from wakeledger.jobs.hours import HOURS_COLUMNS, HoursJob
 from wakeledger.jobs.loads import load_opening_history
 from wakeledger.jobs.merges import merge_increments
 from wakeledger.plans import history, revisions
-from wakeledger.plans.extract import ReportDatabase
 from wakeledger.plans.history import BookingRules
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.daily_table import distinct_days
+from wakeledger.sources.inputs import ReportDatabase
 from wakeledger.sources.tables import read_table
 from wakeledger.sources.warehouse import Warehouse
 
 
 def hours_history_import(spark: SparkSession, folder: str) -> DataFrame:
     """The text-based opening history as a typed table, with its durations in hours."""
-    path = Warehouse.temporary(spark).path("opening_history")
-    stored, _ = load_opening_history(read_table(spark, folder, "hours_history"), path)
+    text = read_table(spark, folder, "hours_history")
+    stored, _ = load_opening_history(Warehouse.temporary(spark), text)
     return stored
 
 
@@ -96,6 +96,11 @@ def history_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     return revisions.history_drift(_increments(spark, folder), reports)
 
 
+def increment_cutoff(spark: SparkSession, folder: str) -> DataFrame:
+    """The size of each increment and the time from which it would replace the history."""
+    return history.increment_figures(_increments(spark, folder))
+
+
 def _opening_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.import_history(read_table(spark, folder, "hours_history"))
 

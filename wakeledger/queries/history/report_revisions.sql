@@ -1,7 +1,10 @@
 -- The differences between each increment and the one before it.
 -- uses: report_versions
 WITH steps AS (
-    SELECT batch_date AS run, cutoff AS run_cutoff, lag(batch_date) OVER (ORDER BY batch_date) AS eve
+    SELECT
+        batch_date AS run,
+        cutoff AS run_cutoff,
+        lag(batch_date) OVER (ORDER BY batch_date) AS eve
     FROM (SELECT DISTINCT batch_date, cutoff FROM report_versions)
     QUALIFY eve IS NOT NULL
 )

@@ -1,30 +1,30 @@
 """Propelling hours computed from the whole report database."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wakeledger.functions.times import local_time_text
+from wakeledger.jobs.dashboards import as_shown, export_hours_history
+from wakeledger.jobs.loads import rebuild_opening_history
 from wakeledger.plans import hours
-from wakeledger.plans.reports import REPORT_ORDER, wanted_reports
-from wakeledger.sources.exports import export_csv, export_parquet, read_numbered_csv_export
+from wakeledger.plans.reports import wanted_reports
+from wakeledger.sources.exports import read_numbered_csv_export
 from wakeledger.sources.tables import read_table
 from wakeledger.sources.warehouse import Warehouse
 
 
 def propelling_hours_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The hours of every report and each vessel's running total, as for a first load."""
-    history = hours.propelling_hours(_reports(spark, folder))
-    return export_parquet(history, Warehouse.temporary(spark).path("opening_history"))
+    reports = read_table(spark, folder, "noon_reports")
+    return rebuild_opening_history(Warehouse.temporary(spark), reports)
 
 
 def hours_history_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The hours history as exported for dashboards, sorted by vessel and time, line by line."""
-    history = hours.propelling_hours(_reports(spark, folder))
+    warehouse = Warehouse.temporary(spark)
+    history = rebuild_opening_history(warehouse, read_table(spark, folder, "noon_reports"))
     rows = history.select("imono", *(name for name in history.columns if name != "imono"))
-    rows = rows.withColumn("reporttime", local_time_text(F.col("reporttime")))
-    path = Warehouse.temporary(spark).export_path("hours_history")
-    export_csv(rows, path, ["imono", *REPORT_ORDER])
-    return read_numbered_csv_export(spark, path, rows.schema)
+    export_hours_history(warehouse, rows)
+    path = warehouse.export_path("hours_history")
+    return read_numbered_csv_export(spark, path, as_shown(rows).schema)
 
 
 def monthly_propelling_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,5 +47,10 @@ def span_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     return hours.inconsistent_spans(_reports(spark, folder))
 
 
+def double_entered_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that were entered twice under two ids, and the hours that they book again."""
+    return hours.double_entries(_reports(spark, folder))
+
+
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
     return wanted_reports(read_table(spark, folder, "noon_reports"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wakeledger.jobs import training
 from wakeledger.models.anomalies import anomaly_scores
 from wakeledger.plans.consumption import valid_rows
-from wakeledger.plans.extract import ReportDatabase
+from wakeledger.sources.inputs import ReportDatabase
 from wakeledger.sources.tables import read_table, read_tables
 from wakeledger.sources.warehouse import Warehouse
 

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from wakeledger.jobs.audit import GENERATOR_BOILER_JOB, audit_deliveries, audit_increments
 from wakeledger.jobs.generator_boiler import (
-    Deliveries,
     GeneratorBoilerJob,
     RunStopped,
     count_by_run,
     run_report,
 )
 from wakeledger.jobs.snapshots import archive_inputs, archive_report
+from wakeledger.plans import plausibility
 from wakeledger.plans.history import import_increments
+from wakeledger.sources.inputs import Deliveries
+from wakeledger.sources.markers import CONTROL_FEED, INCREMENT_FEED
 from wakeledger.sources.tables import read_checked, read_table, read_tables
 from wakeledger.sources.warehouse import Warehouse
 
@@ -22,8 +24,7 @@ from wakeledger.sources.warehouse import Warehouse
 def generator_boiler_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole generator and boiler job for every delivery, and what each run stored."""
     warehouse = Warehouse.temporary(spark)
-    deliveries = Deliveries(*(read_checked(spark, folder, table) for table in Deliveries._fields))
-    GeneratorBoilerJob(warehouse).catch_up(deliveries)
+    GeneratorBoilerJob(warehouse).catch_up(Deliveries.from_folder(spark, folder))
     return run_report(warehouse)
 
 
@@ -61,3 +62,12 @@ def run_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     audit_increments(log, import_increments(read_table(spark, folder, "report_increments")))
     counted = log.read().where("row_count IS NOT NULL")
     return counted.select("job", "run_date", "step", "row_count", "outcome", "message")
+
+
+def marker_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """The batches that no marker announced, and the markers that are repeated or have no data."""
+    markers, consumption, increments = read_tables(
+        spark, folder, "run_markers", "consumption", "report_increments"
+    )
+    feeds = {CONTROL_FEED: consumption, INCREMENT_FEED: increments}
+    return plausibility.marker_faults(markers, feeds)

@@ -10,10 +10,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.jobs.generator_boiler import Deliveries, GeneratorBoilerJob
+from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
 from wakeledger.jobs.hours import HOURS_COLUMNS, HoursJob
-from wakeledger.plans.extract import ReportDatabase
 from wakeledger.plans.history import import_history
+from wakeledger.sources.inputs import Deliveries, ReportDatabase
 from wakeledger.sources.markers import CONTROL_FEED, INCREMENT_FEED
 from wakeledger.sources.scratch import scratch_folder
 from wakeledger.sources.tables import read_table, read_tables

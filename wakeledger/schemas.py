@@ -1,4 +1,4 @@
-"""Declared schemas of the input tables."""
+"""Declared schemas of the input tables, and of the outputs that can be read back from CSV."""
 
 from collections.abc import Iterable
 
@@ -23,6 +23,11 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def extended(schema: T.StructType, **columns: T.DataType) -> T.StructType:
+    """A copy of ``schema`` with further columns at its end."""
+    return T.StructType([*schema, *schema_of(**columns)])
+
+
 def quoted(names: Iterable[str]) -> list[str]:
     """Column names that are safe to select even if they hold dots, as undeclared ones may."""
     return ["`" + name.replace("`", "``") + "`" for name in names]
@@ -126,6 +131,24 @@ ACTIVE_VOYAGES = schema_of(
 )
 RUN_MARKERS = schema_of(marker_id=BIGINT, feed=TEXT, batch_date=DATE, arrived_at=LOCAL_TIME)
 
+LEDGER = schema_of(
+    batch_date=DATE,
+    imono=BIGINT,
+    vessel_name=TEXT,
+    division=TEXT,
+    reported_name=TEXT,
+    event_date=DATE,
+    machine_count=BIGINT,
+    report_status=TEXT,
+)
+BOILER_HISTORY = schema_of(
+    **{name: kind for name, _, kind in CONSUMPTION_FIELDS}
+    | {"event_datetime": INSTANT, "event_date": DATE, "span_time": INSTANT}
+    | dict.fromkeys(GENERATOR_FLAGS, INT),
+    span_time3=TEXT,
+    batch_date=DATE,
+)
+
 TABLES = {
     "noon_reports": NOON_REPORTS,
     "engine_info": ENGINE_INFO,

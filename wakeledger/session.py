@@ -3,10 +3,9 @@
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -15,4 +14,23 @@ SETTINGS = {
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("wakeledger").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if runs_on_one_machine(spark):
+        for key, value in _single_machine_defaults(spark.sparkContext.defaultParallelism).items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark
+
+
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
+def _single_machine_defaults(cores: int) -> dict[str, str]:
+    """Spark's own defaults assume many machines, and files that are slow to list and open."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    }

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from wakeledger.functions.times import day_before, on_days
+from wakeledger.schemas import DATE, TABLES, TEXT, extended
 from wakeledger.sources.csv_files import source_file_name
 from wakeledger.sources.daily_table import DailyTable
 from wakeledger.sources.filesystem import Journal
@@ -39,7 +40,9 @@ class Archive:
         return {date.fromisoformat(run) for mark in self._marks(source).records() for run in mark}
 
     def _table(self, source: str) -> DailyTable:
-        return DailyTable(self.spark, f"{self.path}/{source}", "archive_date", mirrors_input=True)
+        declared = extended(TABLES[source], source_file=TEXT, archive_date=DATE)
+        path = f"{self.path}/{source}"
+        return DailyTable(self.spark, path, declared, "archive_date", mirrors_input=True)
 
     def _marks(self, source: str) -> Journal:
         return Journal(self.spark, f"{self.path}/{source}/_consumed")

@@ -1,12 +1,26 @@
 """Headed CSV in the common dialect: doubled quotes, ordinary backslashes, nothing trimmed."""
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from wakeledger.functions.numbers import parse_double, parse_integer
 from wakeledger.functions.text import missing_to_null
-from wakeledger.schemas import BIGINT, CONSUMPTION_FILES, DOUBLE, TABLES, SchemaError
+from wakeledger.functions.times import DATE_TEXT, HISTORY_TIME_TEXT, SPAN_TIME_TEXT, UTC_TEXT
+from wakeledger.schemas import (
+    BIGINT,
+    CONSUMPTION_FILES,
+    DATE,
+    DOUBLE,
+    INSTANT,
+    INT,
+    LOCAL_TIME,
+    TEXT,
+    SchemaError,
+    quoted,
+)
 from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.tables import small_table
 
@@ -20,29 +34,57 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
+    # A file with quoted line breaks is read by one task, and a spreadsheet takes no more rows.
+    "maxRecordsPerFile": "1000000",
+}
+
+_PARSERS = {
+    TEXT: missing_to_null,
+    BIGINT: parse_integer,
+    INT: lambda text: parse_integer(text).try_cast(INT),
+    DOUBLE: parse_double,
+    DATE: DATE_TEXT.parse,
+    INSTANT: UTC_TEXT.parse,
+    LOCAL_TIME: lambda text: F.coalesce(SPAN_TIME_TEXT.parse(text), HISTORY_TIME_TEXT.parse(text)),
 }
 
 
 def parse_field(text: Column, kind: DataType) -> Column:
-    """A delivered CSV field in its declared type; missing words and junk numbers give null."""
-    return {BIGINT: parse_integer, DOUBLE: parse_double}.get(kind, missing_to_null)(text)
+    """A CSV field in its declared type; missing words and unreadable text give null."""
+    return _PARSERS[kind](text)
 
 
-def read_delivered_csv(
-    spark: SparkSession, path: str, table: str, headers: dict[str, str]
+def read_headed_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    headers: Mapping[str, str],
+    optional: Collection[str] = (),
+    strict: bool = False,
 ) -> DataFrame:
-    """Read CSV files of any size that share one header, binding the columns by header name.
+    """Read CSV files of any size that share one header, binding ``schema`` by header name.
 
-    ``headers`` maps the columns of ``table`` to the headers required for them. Further columns
-    pass through as text. A file whose header differs from the first one's fails the read.
+    A column that is not in ``headers`` is headed by its own name, and an ``optional`` one may be
+    absent. Further columns follow, as text. A file whose header differs from the first
+    one's fails the read, and with ``strict`` so does an unreadable value.
     """
-    text = spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path)
-    absent = [header for header in headers.values() if header not in text.columns]
-    if absent:
-        raise SchemaError(f"{table}: no column is headed {', '.join(absent)} in {path}")
-    named = text.withColumnsRenamed({header: name for name, header in headers.items()})
-    kinds = {name: TABLES[table][name].dataType for name in headers}
-    return named.withColumns({name: parse_field(named[name], kind) for name, kind in kinds.items()})
+    text = spark.read.options(**CSV_OPTIONS, enforceSchema="false", mode="FAILFAST").csv(path)
+    names = {header: name for name, header in headers.items()}
+    named = text.toDF(*(names.get(header, header) for header in text.columns))
+    absent = [name for name in schema.names if name not in named.columns]
+    if required := [headers.get(name, name) for name in absent if name not in optional]:
+        raise SchemaError(f"{path}: no column is headed {', '.join(required)}")
+
+    def typed(name: str, kind: DataType) -> Column:
+        if name in absent:
+            return F.lit(None).cast(kind)
+        value = parse_field(F.col(name), kind)
+        complaint = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), name))
+        unreadable = F.when(missing_to_null(F.col(name)).isNotNull(), complaint)
+        return F.coalesce(value, unreadable) if strict else value
+
+    declared = (typed(field.name, field.dataType).alias(field.name) for field in schema)
+    return named.select(*declared, *quoted(named.drop(*schema.names).columns))
 
 
 def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:

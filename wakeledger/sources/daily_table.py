@@ -21,7 +21,8 @@ class DailyTable:
 
     A run writes its own days only, so earlier days are never read or rewritten, and a repeated
     run replaces its rows instead of adding them again. Parquet columns are matched by name: a
-    column that a later run brings is null in the earlier days.
+    column that a later run brings is null in the earlier days. Until the first write, the table is
+    empty and has the ``declared`` columns.
 
     A table that ``mirrors_input`` has about one row per delivered row. Deliveries already come in
     daily files of a good size, so its rows are written without a shuffle.
@@ -31,6 +32,7 @@ class DailyTable:
         self,
         spark: SparkSession,
         path: str,
+        declared: StructType | None = None,
         day_column: str = "batch_date",
         file_format: str = "parquet",
         mirrors_input: bool = False,
@@ -38,6 +40,7 @@ class DailyTable:
         self.spark = spark
         self.path = path
         self.day_column = day_column
+        self._declared = declared
         self._format = file_format
         self._mirrors_input = mirrors_input
         self._options = CSV_OPTIONS if file_format == "csv" else {}
@@ -57,7 +60,7 @@ class DailyTable:
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all days, or of the given ones."""
-        schema = self._schema()
+        schema = self._schema() or self._declared
         if not schema:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         paths = [self._partition(day) for day in self.days() if days is None or day in days]

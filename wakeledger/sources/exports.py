@@ -12,11 +12,9 @@ from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.tables import small_table
 
-ROWS_PER_FILE = 1_000_000
-
 
 def export_csv(
-    rows: DataFrame, path: str, order: Sequence[str] = (), headers: Mapping[str, str] | None = None
+    rows: DataFrame, path: str, headers: Mapping[str, str] | None = None, order: Sequence[str] = ()
 ) -> None:
     """Replace the export at ``path`` with headed CSV files small enough for a spreadsheet.
 
@@ -28,7 +26,7 @@ def export_csv(
         rows = rows.orderBy(*map(F.asc_nulls_last, order))
     if headers:
         rows = rows.toDF(*(headers.get(name, name) for name in rows.columns))
-    _replacing(rows, path).options(**CSV_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    _replacing(rows, path).options(**CSV_OPTIONS).csv(path)
 
 
 def export_parquet(rows: DataFrame, path: str) -> DataFrame:

@@ -42,6 +42,12 @@ class Markers:
         reader = self.spark.read.schema(RUN_MARKERS).option("recursiveFileLookup", "true")
         return announced_runs(reader.json(self.path), feed)
 
+    def stream(self) -> DataFrame:
+        """The markers of all feeds as a stream."""
+        self._folder.create()
+        reader = self.spark.readStream.schema(RUN_MARKERS).option("recursiveFileLookup", "true")
+        return reader.json(self.path)
+
 
 def announced_runs(markers: DataFrame, feed: str) -> list[date]:
     """The distinct dates that markers of ``feed`` name, in order."""

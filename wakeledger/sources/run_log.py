@@ -88,9 +88,10 @@ class RunLog:
         return self.spark.read.schema(ENTRY).parquet(self.path)
 
     def finished(self, job: str) -> DataFrame:
-        """The ``run_date`` of each run of a job whose success is on record."""
-        success = (F.col("job") == job) & (F.col("step") == FINAL_STEP) & (F.col("outcome") == OK)
-        return self.read().where(success).select("run_date").distinct()
+        """The ``run_date`` of each run of a job whose latest attempt succeeded."""
+        ends = self.read().where((F.col("job") == job) & (F.col("step") == FINAL_STEP))
+        latest = ends.groupBy("run_date").agg(F.max_by("outcome", "logged_at").alias("outcome"))
+        return latest.where(F.col("outcome") == OK).select("run_date")
 
     def unfinished(self, job: str, runs: Collection[date]) -> list[date]:
         """Those of ``runs`` that are still to be done, in order."""

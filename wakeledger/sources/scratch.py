@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeledger.session import runs_on_one_machine
 from wakeledger.sources.filesystem import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
@@ -29,7 +30,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeledger-"))
     return context.getCheckpointDir()

@@ -45,6 +45,10 @@ class VersionedTable:
         self._enter(rows.schema, {label: NewVersion(notes)}, {label: folder}, extends)
         return self._scan([folder], rows.schema)
 
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Publish ``rows`` as the next version of a table whose labels are serial numbers."""
+        return self.publish(rows, f"{len(self.labels()):06d}", **notes)
+
     def publish_each(
         self, rows: DataFrame, column: str, versions: dict[str, NewVersion], extends: str
     ) -> None:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from wakeledger.schemas import BOILER_HISTORY, CONSUMPTION, DATE, INCREMENT, LEDGER, TEXT, extended
 from wakeledger.sources.archive import Archive
 from wakeledger.sources.daily_table import DailyTable
 from wakeledger.sources.markers import Markers
@@ -23,22 +24,33 @@ class Warehouse:
         self.markers = Markers(spark, self.path("markers"))
 
         self.increments = DailyTable(
-            spark, self.path("increments"), file_format="csv", mirrors_input=True
+            spark,
+            self.path("increments"),
+            extended(INCREMENT, batch_date=DATE),
+            file_format="csv",
+            mirrors_input=True,
         )
+        self.opening_history = VersionedTable(spark, self.path("opening_history"))
         self.hours_history = VersionedTable(spark, self.path("hours_history"))
         self.current_reports = VersionedTable(spark, self.path("current_reports"))
 
-        self.ledger = DailyTable(spark, self.path("compliance_ledger"))
-        self.missing_snapshots = DailyTable(spark, self.path("missing_snapshots"), "snapshot_date")
+        self.ledger = DailyTable(spark, self.path("compliance_ledger"), LEDGER)
+        self.missing_snapshots = DailyTable(
+            spark, self.path("missing_snapshots"), day_column="snapshot_date"
+        )
         self.roster_periods = VersionedTable(spark, self.path("roster_periods"))
 
-        self.boiler_history = DailyTable(spark, self.path("boiler_history"))
+        self.boiler_history = DailyTable(spark, self.path("boiler_history"), BOILER_HISTORY)
         self.clean_consumption = DailyTable(
             spark, self.path("clean_consumption"), mirrors_input=True
         )
         self.current_consumption = VersionedTable(spark, self.path("current_consumption"))
         self.daily_activity = DailyTable(spark, self.path("daily_activity"))
-        self.invalid_consumption = DailyTable(spark, self.path("quarantine/invalid_consumption"))
+        self.invalid_consumption = DailyTable(
+            spark,
+            self.path("quarantine/invalid_consumption"),
+            extended(CONSUMPTION, bad_columns=TEXT),
+        )
         self.keyless_consumption = DailyTable(spark, self.path("quarantine/keyless_consumption"))
 
     @classmethod
