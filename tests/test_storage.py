@@ -1,7 +1,9 @@
 """Stored tables, exports, the archive and the log: repeats and failures must do no harm."""
 
 import math
+import threading
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import day, table, values
 from tests.compare import assert_same_rows
+from wakeledger.concurrency import run_together
 from wakeledger.functions.times import on_days
 from wakeledger.schemas import DATE, DOUBLE, LOCAL_TIME, TEXT, SchemaError, schema_of
 from wakeledger.sources import daily_table, scratch
@@ -156,6 +159,17 @@ def test_a_finished_run_is_unfinished_again_if_its_repeat_fails(warehouse):
     assert warehouse.log.unfinished("job", [day(1)]) == [day(1)]
 
 
+def test_jobs_that_end_at_the_same_moment_are_all_logged(spark, warehouse):
+    together = threading.Barrier(6)
+
+    def finish(job: str) -> None:
+        with warehouse.log.attempt(job, [day(1), day(2)]):
+            together.wait(timeout=60)
+
+    run_together(spark, *(partial(finish, f"job{number}") for number in range(together.parties)))
+    assert warehouse.log.read().count() == 12
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -70,9 +70,7 @@ def score(arguments: Namespace) -> None:
 
 def log(arguments: Namespace) -> None:
     """Show the logged steps of the jobs, latest first."""
-    runs, entries = runs_of(arguments), warehouse_of(arguments).log.read()
-    if runs:
-        entries = entries.where(on_days(runs, "run_date"))
+    entries = warehouse_of(arguments).log.read(runs_of(arguments) or None)
     _deliver(entries.drop("attempt").orderBy("logged_at", ascending=False), arguments)
 
 

@@ -7,12 +7,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MOST_AT_ONCE = 8
+
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once, so that none leaves the cluster idle while it commits its files.
 
     All of them end before the results are returned or the first error is raised.
     """
-    with ThreadPoolExecutor(max_workers=len(actions) or 1) as pool:
+    with ThreadPoolExecutor(max_workers=MOST_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -15,10 +15,10 @@ from wakeledger.functions.text import TextFormat
 _YEAR = r"(?!0000)\d{4}"
 _MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
 _LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
-_HOUR = r"(?:[01]\d|2[0-3])"
-_CLOCK = rf"{_HOUR}:[0-5]\d:[0-5]\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _MICROSECONDS = r"(?:\.\d{1,6})?"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_NANOSECONDS = r"(?:\.\d{1,9})?"
+_OFFSET = r"[+-](?:(?:0\d|1[0-7]):?[0-5]\d|18:?00)"
 _WHOLE_SECOND_WIDTH = len("2024-01-01 12:00:00")
 _MICROSECOND_WIDTH = len("2024-01-01 12:00:00.000000")
 
@@ -41,12 +41,7 @@ def _to_date(text: Column) -> Column:
 
 
 def _to_instant(text: Column) -> Column:
-    # Subtracting the offset by hand is much faster than having the cast look it up as a zone.
-    clock = F.substring_index(text, " ", 2).try_cast("timestamp_ntz")
-    offset = F.replace(F.substring_index(text, " ", -1), F.lit(":")).try_cast("int")
-    minutes = offset - (offset / 100).cast("int") * (100 - 60)
-    since_epoch = clock - F.expr(_EPOCH) - F.expr("INTERVAL 1 MINUTE") * minutes
-    return F.timestamp_micros(F.call_function("div", since_epoch, _one_microsecond()))
+    return text.try_cast("timestamp")
 
 
 def _to_local_time(text: Column) -> Column:
@@ -62,10 +57,6 @@ def _to_history_time(text: Column) -> Column:
     return _to_local_time(F.regexp_replace(text, r"^(\d\d)-(\d\d)-(\d{4})", "$3-$2-$1"))
 
 
-def _one_microsecond() -> Column:
-    return F.expr("INTERVAL '0.000001' SECOND")
-
-
 _DAY_FIRST, _YEAR_FIRST = "{d}-{m}-{y}", "{y}-{m}-{d}"
 _ISO_DATE = _real_dates(_YEAR_FIRST)
 
@@ -75,14 +66,10 @@ DATE_TEXT = TextFormat(
 )
 
 # 2024-01-02 03:00:00.0000000 +09:00, cut to microseconds. Fraction and colon are optional.
-INSTANT_TEXT = TextFormat(
-    rf"{_ISO_DATE} {_CLOCK}(?:\.\d{{1,9}})? [+-]{_HOUR}:?[0-5]\d", _to_instant
-)
+INSTANT_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_NANOSECONDS} {_OFFSET}", _to_instant)
 
 # 2024-01-01 18:00:00+00:00, as `instant_text` writes it.
-UTC_TEXT = TextFormat(
-    rf"{_ISO_DATE} {_CLOCK}(?:\.\d{{1,9}})?\+00:00", lambda text: text.try_cast("timestamp")
-)
+UTC_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_NANOSECONDS}[+]00:00", _to_instant)
 
 # 2024-01-02 12:00:00 with an optional fraction, in no zone.
 LOCAL_TIME_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_MICROSECONDS}", _to_local_time)
@@ -98,7 +85,8 @@ HISTORY_TIME_TEXT = TextFormat(
 
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, as a time without a zone."""
-    return F.expr(_EPOCH) + _one_microsecond() * F.unix_micros(instant)
+    microsecond = F.expr("INTERVAL '0.000001' SECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + microsecond * F.unix_micros(instant)
 
 
 def local_time_text(time: Column) -> Column:

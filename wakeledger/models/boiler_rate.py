@@ -23,10 +23,10 @@ def examples(consumption: DataFrame) -> DataFrame:
 def train(rows: DataFrame) -> LinearModel | None:
     """Fit a quadratic surface to `examples`; None if there are none.
 
-    Rates are first held between 0 and their 99th percentile, so that slipped decimal points do
-    not pull the least-squares fit.
+    Rates are first held between 0 and three deviations above their mean, so that slipped decimal
+    points do not pull the least-squares fit.
     """
-    (ceiling,) = rows.agg(F.percentile_approx(RATE, 0.99)).first()
+    (ceiling,) = rows.agg(F.avg(RATE) + 3 * F.stddev_pop(RATE)).first()
     if ceiling is None:
         return None
     labelled = _with_features(rows).withColumn("label", clamp(F.col(RATE), 0, max(ceiling, 0)))

@@ -5,6 +5,7 @@ engine type, plus one for the vessel. A level with few readings is drawn toward
 so an unknown vessel gets its type's rate and an unknown type the fleet's.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,9 @@ from wakeledger.plans.reports import FEED_KEY, engine_outputs, mean_feed_rates,
 from wakeledger.plans.vessels import engine_types
 from wakeledger.sources.scratch import materialize
 
+# A reading this many times above or below the fleet's line is a slip, not the vessel's level.
+SLIP_FACTOR = 4
+
 # Within these bounds the exponential is finite and positive.
 _LOG_RANGE = (-700, 700)
 
@@ -59,11 +63,11 @@ def train(rows: DataFrame, vessel_info: DataFrame) -> FeedRateModel | None:
     ).first()
     if None in line:
         return None
-    # The median ignores the odd reading that is ten times too high.
-    offset = F.percentile_approx(log_rate - _line(*line), 0.5)
+    offset = log_rate - _line(*line)
     vessels = materialize(
-        measured.groupBy("imono")
-        .agg(F.count("*").alias("readings"), offset.alias("offset"))
+        measured.where(F.abs(offset) < math.log(SLIP_FACTOR))
+        .groupBy("imono")
+        .agg(F.count("*").alias("readings"), F.avg(offset).alias("offset"))
         .join(engine_types(vessel_info), "imono", "full")
     )
     types = vessels.groupBy("me_type").agg(F.expr("sum(offset) / (count(offset) + 1) AS prior"))

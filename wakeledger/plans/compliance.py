@@ -108,7 +108,7 @@ class Matrix:
 
     def wide(self) -> DataFrame:
         """The three vessel columns, then one column per day, headed ``dd-MM-yyyy``."""
-        days = (f"statuses[{index}] AS `{label}`" for index, label in enumerate(self._labels()))
+        days = (f"get(statuses, {n}) AS `{label}`" for n, label in enumerate(self._labels()))
         statuses = self.vessels.withColumn("statuses", self._statuses())
         return statuses.selectExpr(*MATRIX_VESSEL, *days)
 

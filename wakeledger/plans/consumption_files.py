@@ -7,9 +7,10 @@ texts, split into records by pattern, and bound to the declared columns through
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.functions.text import missing_to_null
 from wakeledger.functions.values import array_literal
 from wakeledger.headers import CONSUMPTION_HEADERS, REQUIRED_HEADERS
-from wakeledger.schemas import CONSUMPTION_FIELDS
+from wakeledger.schemas import CONSUMPTION_FIELDS, TEXT
 from wakeledger.sources.csv_files import parse_field
 
 # All quantifiers are possessive, so that long fields cause neither backtracking nor deep recursion.
@@ -30,7 +31,7 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     return (
         _split_files(files)
-        .select("file_name", _header_fault().alias("fault"), F.explode(F.array(counts)).alias("n"))
+        .select("file_name", _header_fault().alias("fault"), _once(counts).alias("n"))
         .selectExpr(
             "file_name",
             """coalesce(fault, CASE
@@ -47,9 +48,12 @@ def read_records(files: DataFrame) -> DataFrame:
     """The well-formed records of the files with a sound header, typed, with their ``file_name``."""
     headers = array_literal(CONSUMPTION_HEADERS.values(), "string")
     places = F.transform(headers, lambda name: F.array_position("header", name).cast("int") - 1)
-    texts = [
-        f"get(fields, places[{index}]) AS {name}" for index, name in enumerate(CONSUMPTION_HEADERS)
-    ]
+    in_declared_order = F.transform("places", lambda place: missing_to_null(F.get("fields", place)))
+    texts = F.col("texts")
+    typed = (
+        (texts[index] if kind == TEXT else parse_field(texts[index], kind)).alias(name)
+        for index, (name, _, kind) in enumerate(CONSUMPTION_FIELDS)
+    )
     return (
         _split_files(files)
         .where(_header_fault().isNull())
@@ -57,10 +61,10 @@ def read_records(files: DataFrame) -> DataFrame:
         .select("file_name", "places", "width", F.explode("records").alias("record"))
         # Spread the records, so that one very large file is not typed by one task.
         .hint("rebalance")
-        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .withColumn("fields", _once(_fields(F.col("record"))))
         .where("size(fields) = width")
-        .selectExpr("file_name", *texts)
-        .withColumns({name: parse_field(F.col(name), kind) for name, _, kind in CONSUMPTION_FIELDS})
+        .withColumn("texts", _once(in_declared_order))
+        .select("file_name", *typed)
     )
 
 
@@ -91,16 +95,18 @@ def rejected_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    """Each file's ``header`` fields and the texts of its other ``records``, without empty lines.
+def _once(value: Column) -> Column:
+    """A costly value that later filters and columns use as it is, instead of computing it anew."""
+    return F.explode(F.array(value))
 
-    Exploding an array of one keeps later filters from repeating the split.
-    """
+
+def _split_files(files: DataFrame) -> DataFrame:
+    """Each file's ``header`` fields and the texts of its other ``records``, bar empty lines."""
     text = F.regexp_replace("csv_text", rf"\A{_BYTE_ORDER_MARK}", "")
     lines = F.regexp_extract_all(text, F.lit(_RECORD), 0)
     header = F.coalesce(_fields(F.get("lines", 0)), F.array())
     records = F.slice("lines", 2, F.size("lines"))
-    return files.select("file_name", F.explode(F.array(lines)).alias("lines")).select(
+    return files.select("file_name", _once(lines).alias("lines")).select(
         "file_name", F.inline(F.array(F.struct(header.alias("header"), records.alias("records"))))
     )
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wakeledger.jobs.dashboards import export_boiler_history, export_boiler_report
 from wakeledger.jobs.generator_boiler import append_boiler_history
+from wakeledger.jobs.loads import ingest_consumption_files
 from wakeledger.plans import boiler, generators
 from wakeledger.plans.consumption import valid_rows
-from wakeledger.plans.consumption_files import read_records
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.exports import read_csv_export
@@ -73,7 +73,8 @@ def avoidable_boiler_oil(spark: SparkSession, folder: str) -> DataFrame:
 
 def boiler_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The boiler report straight from the ships' CSV files, before any run has loaded them."""
-    records = read_records(read_table(spark, folder, "consumption_files"))
+    files = read_table(spark, folder, "consumption_files")
+    records = ingest_consumption_files(Warehouse.temporary(spark), files)
     return boiler.boiler_report(boiler.boiler_history(records))
 
 

@@ -15,22 +15,30 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     """Start or join a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("wakeledger").config(map=SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if runs_on_one_machine(spark):
-        for key, value in _single_machine_defaults(spark.sparkContext.defaultParallelism).items():
-            spark.conf.set(key, spark.conf.get(key, None) or value)
+    set_defaults(spark, single_machine_defaults(spark))
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings that the session does not have of its own, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
 
 
-def _single_machine_defaults(cores: int) -> dict[str, str]:
+def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
     """Spark's own defaults assume many machines, and files that are slow to list and open."""
+    if not runs_on_one_machine(spark):
+        return {}
     return {
-        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }

@@ -1,6 +1,7 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
 import json
+import posixpath
 import uuid
 from functools import cached_property
 from typing import Any
@@ -48,8 +49,8 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file that appears complete or not at all."""
-        draft = f".{name}.{uuid.uuid4().hex}"
+        """Create a small file, here or in a subfolder, that appears complete or not at all."""
+        draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(self._hadoop_path(self.child(draft)), False)
         try:
             stream.write(text.encode())

@@ -1,17 +1,19 @@
 """A queryable log of each run's steps, row counts and errors."""
 
+import json
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.concurrency import run_together
 from wakeledger.schemas import BIGINT, DATE, INSTANT, TEXT, schema_of
-from wakeledger.sources.daily_table import distinct_days
+from wakeledger.sources.daily_table import DailyTable, distinct_days
 from wakeledger.sources.filesystem import Folder
-from wakeledger.sources.tables import small_table
 
 OK, WARNING, FAILED = "ok", "warning", "failed"
 FINAL_STEP = "finish"
@@ -34,7 +36,7 @@ class Attempt:
         self.job = job
         self.runs = runs
         self.id = uuid.uuid4().hex
-        self.entries: list[tuple] = []
+        self.entries: dict[date, list[dict]] = {run: [] for run in runs}
 
     def note(
         self,
@@ -45,8 +47,17 @@ class Attempt:
         message: str | None = None,
     ) -> None:
         """Add an entry for one run."""
-        now = datetime.now(UTC)
-        self.entries.append((self.job, run, step, row_count, outcome, message, self.id, now))
+        self.entries[run].append(
+            {
+                "job": self.job,
+                "step": step,
+                "row_count": row_count,
+                "outcome": outcome,
+                "message": message,
+                "attempt": self.id,
+                "logged_at": datetime.now(UTC).isoformat(),
+            }
+        )
 
     @contextmanager
     def step(self, name: str) -> Iterator[None]:
@@ -62,11 +73,16 @@ class Attempt:
 
 
 class RunLog:
-    """A Parquet table of entries by job and run date. Each attempt appends one small file."""
+    """A table of JSON lines, ``<path>/run_date=yyyy-MM-dd/<job>-<attempt>.json``.
+
+    The files are written directly rather than by Spark tasks. A failure is therefore logged even
+    when no task can run any more, and jobs that end at the same moment do not collide.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path
+        self._folder = Folder(spark, path)
+        self._table = DailyTable(spark, path, ENTRY, "run_date", file_format="json")
 
     @contextmanager
     def attempt(
@@ -78,21 +94,22 @@ class RunLog:
             with attempt.step(final_step):
                 yield attempt
         finally:
-            entries = small_table(self.spark, attempt.entries, ENTRY)
-            entries.coalesce(1).write.mode("append").parquet(self.path)
+            run_together(self.spark, *(partial(self._store, attempt, run) for run in runs))
 
-    def read(self) -> DataFrame:
-        """All entries."""
-        if not Folder(self.spark, self.path).names():
-            return small_table(self.spark, [], ENTRY)
-        return self.spark.read.schema(ENTRY).parquet(self.path)
+    def read(self, runs: Collection[date] | None = None) -> DataFrame:
+        """The entries of all runs, or of the given ones."""
+        return self._table.read(runs)
 
-    def finished(self, job: str) -> DataFrame:
+    def finished(self, job: str, runs: Collection[date] | None = None) -> DataFrame:
         """The ``run_date`` of each run of a job whose latest attempt succeeded."""
-        ends = self.read().where((F.col("job") == job) & (F.col("step") == FINAL_STEP))
+        ends = self.read(runs).where((F.col("job") == job) & (F.col("step") == FINAL_STEP))
         latest = ends.groupBy("run_date").agg(F.max_by("outcome", "logged_at").alias("outcome"))
         return latest.where(F.col("outcome") == OK).select("run_date")
 
     def unfinished(self, job: str, runs: Collection[date]) -> list[date]:
         """Those of ``runs`` that are still to be done, in order."""
-        return sorted(set(runs) - set(distinct_days(self.finished(job), "run_date")))
+        return sorted(set(runs) - set(distinct_days(self.finished(job, runs), "run_date")))
+
+    def _store(self, attempt: Attempt, run: date) -> None:
+        lines = "".join(json.dumps(entry) + "\n" for entry in attempt.entries[run])
+        self._folder.write_text(f"run_date={run}/{attempt.job}-{attempt.id}.json", lines)

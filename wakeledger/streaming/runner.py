@@ -1,5 +1,6 @@
 """Starting and reading file streams."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -7,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from wakeledger.session import set_defaults, single_machine_defaults
+
 # No row is ever dropped for lateness, so state is kept for good. It belongs on disk, not the heap.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = {
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_settings_lock = threading.Lock()
+
 
 def watch(
     spark: SparkSession, folder: str, schema: StructType, file_format: str = "parquet"
@@ -31,21 +35,21 @@ def start_stream(
 ) -> StreamingQuery:
     """Start or resume a stream.
 
-    It looks for new files at the interval ``every``, such as ``"1 minute"``. Without one, it
-    takes what has arrived and stops. State settings that the session has of its own are kept.
+    It looks for new files at the interval ``every``, such as ``"10 minutes"``. Without one, it
+    takes what has arrived and stops. Settings that the session has of its own are kept.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(spark, STATE_DEFAULTS):
+    with _settings_lock, _stream_defaults(spark):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so these need to last only that long."""
+    state = {} if spark.conf.get(STATE_STORE, None) else STATE_ON_DISK
+    added = set_defaults(spark, state | single_machine_defaults(spark))
     try:
         yield
     finally:
-        for key in unset:
+        for key in added:
             spark.conf.unset(key)
