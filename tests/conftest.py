@@ -13,6 +13,9 @@ from wakeledger.sources.warehouse import Warehouse
 # With these, a few dozen rows take the routes that are meant for data too large for one task.
 AS_IF_LARGE = {HOT_KEY_MIN_ROWS: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# Thousands of tiny jobs generate much code and run little of it, so quick compilation pays.
+SHORT_JOBS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -20,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.driver.extraJavaOptions": SHORT_JOBS,
         "spark.driver.memory": "6g",
         "spark.log.level": "OFF",
         "spark.sql.session.timeZone": "America/Los_Angeles",

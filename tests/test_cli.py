@@ -44,6 +44,12 @@ def test_the_hours_job_catches_up_and_exports(run, warehouse):
     assert list(Path(warehouse.export_path("hours_history")).glob("part-*.csv"))
 
 
+def test_a_run_without_input_is_refused(run, warehouse):
+    with pytest.raises(FileNotFoundError, match="nothing has been delivered"):
+        run("generator-boiler --warehouse W --tables T --run-date 2023-06-01")
+    assert warehouse.log.read().isEmpty()
+
+
 def test_a_live_table_follows_a_folder(spark, run, warehouse, tiny_tables, tmp_path):
     (tmp_path / "consumption.parquet").mkdir()
     shutil.copyfile(f"{tiny_tables}/consumption.parquet", tmp_path / "consumption.parquet/first")
@@ -74,7 +80,8 @@ def test_queries_are_listed_and_written_to_a_new_folder_only(spark, run, tiny_ta
         "extract --warehouse W --run-date 2024-01-05",
         "extract --warehouse W --tables T --run-date 05-01-2024",
         "hours --warehouse W --tables T --until 2024-01-05",
-        "generator-boiler --warehouse W --csv a.csv b.csv c.csv",
+        "generator-boiler --warehouse W",
+        "watch-deliveries --warehouse W --csv inbox",
         "live reporting-gaps --warehouse W --tables T",
     ],
 )

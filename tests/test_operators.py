@@ -83,6 +83,23 @@ def test_timeline_breaks_ties_across_a_cut(spark, large):
     assert_same_rows(result, [pair for line in ids for pair in zip(line, [None, *line])])
 
 
+def test_a_flood_of_copies_is_split_too(spark, large):
+    rows = skewed_rows(8, count=200) + [(0, 9, 9, 5)] * 100 + [(0, 9, 9, 2)] * 100
+    timeline = (
+        Timeline.of(spark.createDataFrame(rows, ROWS), ["key"], ["time", "id"])
+        .previous(["amount"], last_amount="amount")
+        .tie_breaker("tie", ["amount"])
+        .running_sum(["tie"], total=F.col("last_amount"))
+    )
+    expected = []
+    for line in timelines(sorted(rows, key=lambda row: (row[3] is None, row[3]))):
+        previous = [None, *(row[3] for row in line)]
+        totals = accumulate(amount or 0 for amount in previous)
+        expected += [(*row, *added) for row, *added in zip(line, previous, totals)]
+    assert_same_rows(timeline.rows().drop("tie"), expected)
+    assert timeline.sliced.groupBy("key", SLICE).count().where("count > 50").isEmpty()
+
+
 def test_no_slice_of_a_hot_key_exceeds_a_fair_share(spark, large):
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id % 500) AS key", "7 AS time", "id")
     sliced = Timeline.of(rows, ["key"], ["time", "id"]).sliced

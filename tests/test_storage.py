@@ -122,8 +122,8 @@ def test_an_export_refuses_a_folder_that_holds_anything_else(spark, tmp_path):
 
 def test_the_archive_files_rows_under_the_day_before_their_run(spark, warehouse, tiny_tables):
     roster = read_table(spark, tiny_tables, "roster")
-    for _ in range(2):
-        warehouse.archive.store("roster", roster, [day(2)])
+    for offered in (roster, roster, roster.limit(0)):
+        warehouse.archive.store("roster", offered, [day(2)])
     archived = warehouse.archive.read("roster")
     assert_same_rows(archived.select(roster.columns), roster.where(on_days([day(2)])))
     assert set(values(archived, "source_file")) == {("roster.parquet",)}

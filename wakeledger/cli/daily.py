@@ -1,11 +1,19 @@
 """Commands for the daily jobs."""
 
-from argparse import Action, ArgumentError, Namespace
+from argparse import Action, Namespace
 from datetime import date
 from functools import partial
 
 from wakeledger.cli import options
-from wakeledger.cli.options import database_of, rules_of, runs_of, warehouse_of
+from wakeledger.cli.options import (
+    database_of,
+    delivered_runs,
+    deliveries_of,
+    rules_of,
+    runs_of,
+    warehouse_of,
+)
+from wakeledger.jobs.audit import GENERATOR_BOILER_JOB
 from wakeledger.jobs.cylinder_oil import run_cylinder_oil
 from wakeledger.jobs.dashboards import export_hours_history
 from wakeledger.jobs.extract import run_extract
@@ -13,7 +21,8 @@ from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
 from wakeledger.jobs.hours import HoursJob
 from wakeledger.jobs.snapshots import snapshot_missing_reports
 from wakeledger.plans.history import BookingRules
-from wakeledger.sources.inputs import Deliveries
+from wakeledger.sources.daily_table import distinct_days
+from wakeledger.sources.inputs import Deliveries, csv_runs
 from wakeledger.sources.tables import read_checked
 
 
@@ -38,9 +47,7 @@ def add_commands(commands: Action) -> None:
     parser = options.add_command(commands, generator_boiler, *undated)
     inputs = parser.add_mutually_exclusive_group(required=True)
     options.tables_option(inputs, required=False)
-    inputs.add_argument(
-        "--csv", nargs=3, metavar=("CONSUMPTION", "ROSTER", "VOYAGES"), help="one run's CSV files"
-    )
+    options.csv_option(inputs)
     parser.add_argument("--no-export", action="store_true", help="skip the CSV exports")
 
     options.add_command(commands, snapshot, *dated)
@@ -63,6 +70,7 @@ def hours(arguments: Namespace) -> None:
     job = HoursJob(warehouse, warehouse.opening_history.read(), rules)
     increments = read_checked(warehouse.spark, arguments.tables, "report_increments")
     if runs:
+        runs = delivered_runs(runs, distinct_days(increments))
         job.run(increments, runs)
     else:
         runs = job.catch_up(increments)
@@ -92,19 +100,17 @@ def generator_boiler(arguments: Namespace) -> None:
 
     Without a run date, all delivered runs that have not finished yet are done.
     """
-    runs = runs_of(arguments)
-    if arguments.csv and len(runs) != 1:
-        raise ArgumentError(None, "--csv needs a single --run-date")
-    warehouse = warehouse_of(arguments)
+    asked, warehouse = runs_of(arguments), warehouse_of(arguments)
     if arguments.csv:
-        deliveries = Deliveries.from_csv(warehouse.spark, runs[0], *arguments.csv)
+        delivered = csv_runs(warehouse.spark, arguments.csv)
     else:
-        deliveries = Deliveries.from_folder(warehouse.spark, arguments.tables)
-    job = GeneratorBoilerJob(warehouse, export=not arguments.no_export)
-    if runs:
-        job.run(deliveries, runs)
+        delivered = Deliveries.from_folder(warehouse.spark, arguments.tables).runs()
+    if asked:
+        runs = delivered_runs(asked, delivered)
     else:
-        runs = job.catch_up(deliveries)
+        runs = warehouse.log.unfinished(GENERATOR_BOILER_JOB, delivered)
+    job = GeneratorBoilerJob(warehouse, export=not arguments.no_export)
+    job.run(deliveries_of(arguments, runs), runs)
     _tell(runs)
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 from wakeledger.plans.extract import ExtractRules
 from wakeledger.session import get_session
 from wakeledger.sources.database import Database
-from wakeledger.sources.inputs import ReportDatabase
+from wakeledger.sources.inputs import Deliveries, ReportDatabase
 from wakeledger.sources.warehouse import Warehouse
 
 DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -39,6 +39,15 @@ def tables_option(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--tables", required=required, help="folder that holds <table>.parquet")
 
 
+def csv_option(parser: ArgumentParser) -> None:
+    """Add what `deliveries_of` reads besides the folder of tables."""
+    parser.add_argument(
+        "--csv",
+        metavar="FOLDER",
+        help="read the deliveries from FOLDER/<run date>/<table>.csv instead of from --tables",
+    )
+
+
 def run_options(parser: ArgumentParser, required: bool = False) -> None:
     """Add what `runs_of` reads."""
     parser.add_argument("--run-date", **DATE, required=required, help="date of the run")
@@ -91,6 +100,21 @@ def runs_of(arguments: Namespace) -> list[date]:
     return [first + timedelta(days=days) for days in range((last - first).days + 1)]
 
 
+def delivered_runs(asked: list[date], delivered: list[date]) -> list[date]:
+    """The runs asked for that have input. Doing one without would only erase its outputs."""
+    runs = [run for run in asked if run in delivered]
+    if not runs:
+        raise FileNotFoundError(f"nothing has been delivered from {asked[0]} to {asked[-1]}")
+    return runs
+
+
+def deliveries_of(arguments: Namespace, runs: list[date]) -> Deliveries:
+    """The daily deliveries, at least those of ``runs``."""
+    if arguments.csv:
+        return Deliveries.from_csv(get_session(), arguments.csv, runs)
+    return Deliveries.from_folder(get_session(), arguments.tables)
+
+
 def rules_of(arguments: Namespace) -> ExtractRules:
     """Which reports the extract takes."""
     return ExtractRules(arguments.lookback_days, arguments.event_types, arguments.snapshot_hour)

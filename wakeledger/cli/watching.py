@@ -5,11 +5,10 @@ from datetime import datetime
 from functools import partial
 
 from wakeledger.cli import options
-from wakeledger.cli.options import database_of, rules_of, runs_of, warehouse_of
+from wakeledger.cli.options import database_of, deliveries_of, rules_of, runs_of, warehouse_of
 from wakeledger.jobs.cylinder_oil import full_history_job, published_increments
 from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
 from wakeledger.schemas import TABLES
-from wakeledger.sources.inputs import Deliveries
 from wakeledger.sources.markers import CONTROL_FEED
 from wakeledger.streaming.consumption import BoilerAlerts, BoilerWindows, MachinesPerDay
 from wakeledger.streaming.reports import EnrichedReports, PropellingTotals, ReportingGaps
@@ -33,9 +32,10 @@ def add_commands(commands: Action) -> None:
     options.add_command(
         commands, announce, options.warehouse_option, partial(options.run_options, required=True)
     )
-    options.add_command(
-        commands, watch_deliveries, *stream, options.tables_option, options.extract_options
-    ).set_defaults(snapshot_hour=SNAPSHOT_HOUR)
+    inputs = partial(options.tables_option, required=False), options.csv_option
+    parser = options.add_command(commands, watch_deliveries, *stream, *inputs)
+    options.extract_options(parser)
+    parser.set_defaults(snapshot_hour=SNAPSHOT_HOUR)
 
     parser = options.add_command(commands, watch_increments, *stream)
     parser.add_argument("--carry-over", action="store_true", help="as for the command hours")
@@ -54,11 +54,13 @@ def announce(arguments: Namespace) -> None:
 
 def watch_deliveries(arguments: Namespace) -> None:
     """Run the generator and boiler job and the extract for each announced delivery."""
+    if not (arguments.tables or (arguments.csv and arguments.database)):
+        raise ArgumentError(None, "without --tables, both --csv and --database are required")
     warehouse = warehouse_of(arguments)
     trigger = ControlTrigger(
         GeneratorBoilerJob(warehouse),
-        lambda: Deliveries.from_folder(warehouse.spark, arguments.tables),
-        lambda: database_of(arguments),
+        partial(deliveries_of, arguments),
+        partial(database_of, arguments),
         rules_of(arguments),
     )
     trigger.start(warehouse.markers.stream(), arguments.every).awaitTermination()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -12,9 +11,11 @@ from pyspark.sql.types import ArrayType
 
 from wakeledger.functions.values import nulls_last
 from wakeledger.operators.skew import HotKeys, find_hot_keys
+from wakeledger.sources.scratch import materialize
 
-SLICE = "_slice"
+SLICE, RANK = "_slice", "_rank"
 _ENDS_SLICE = "_ends_slice"
+_ROW_ID = "_row_id"
 _SAMPLES_PER_SLICE = 32
 _EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -42,30 +43,36 @@ class Timeline:
             .rows()
 
     Rows that tie on ``order`` share a slice, so each step can break ties with its own ``then_by``.
+    If there are too many of them for one slice, as with a flood of copies, the timeline is
+    ``crowded``: its rows get ids, and each step cuts its own slices with the ties broken.
     """
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     hot: HotKeys
+    crowded: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Timeline:
         """Find the hot keys and fix their slices. Where the cuts fall never affects a result."""
         hot = find_hot_keys(rows, keys)
-        sliced = _with_slices(rows, hot, order) if hot else rows.withColumn(SLICE, F.lit(0))
-        return cls(sliced, keys, order, hot)
+        if not hot:
+            return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, hot)
+        sliced, crowded = _cut_into_slices(rows, hot, order)
+        if crowded:
+            sliced = materialize(sliced.withColumn(_ROW_ID, F.monotonically_increasing_id()))
+        return cls(sliced, keys, order, hot, crowded)
 
     def rows(self) -> DataFrame:
         """The rows with every column added so far."""
-        return self.sliced.drop(SLICE, _ENDS_SLICE)
+        return self.sliced.drop(SLICE, _ENDS_SLICE, _ROW_ID)
 
     def in_order(self) -> DataFrame:
-        """The rows with their slice number, each slice whole and in order within a partition."""
-        order = map(F.asc_nulls_last, self.order)
-        return self.sliced.repartition(*self._slice_key).sortWithinPartitions(
-            *self._slice_key, *order
-        )
+        """The rows with their slice and their `RANK` in it, each slice whole and in order."""
+        ranked = self.sliced.withColumn(RANK, F.row_number().over(self._within_slice(())))
+        order = map(F.asc_nulls_last, self._full_order(()))
+        return ranked.sortWithinPartitions(*self._slice_key, *order)
 
     def with_columns(self, **columns: Column) -> Timeline:
         """Add or replace columns that depend on their own row only."""
@@ -73,6 +80,8 @@ class Timeline:
 
     def tie_breaker(self, name: str, then_by: Sequence[str]) -> Timeline:
         """Add a column that lets later steps agree on the order of otherwise identical rows."""
+        if self.crowded:
+            return self.running_sum(then_by, **{name: F.lit(1)})
         return self.with_columns(**{name: F.row_number().over(self._within_slice(then_by))})
 
     def previous(self, then_by: Sequence[str] = (), **columns: str) -> Timeline:
@@ -85,7 +94,8 @@ class Timeline:
         if not self.hot:
             return self.with_columns(**lagged)
         rows = (
-            self.sliced.selectExpr("*", f"explode(if({_ENDS_SLICE}, array(0, 1), array(0))) _copy")
+            self._sliced_for(then_by)
+            .withColumn("_copy", F.expr(f"explode(if({_ENDS_SLICE}, array(0, 1), array(0)))"))
             .withColumn(SLICE, F.col(SLICE) + F.col("_copy"))
             .withColumns(lagged)
         )
@@ -122,7 +132,8 @@ class Timeline:
         """Aggregate within slices, then ``merge`` in what the key's earlier slices contribute."""
         so_far = self._within_slice(then_by, backwards).rowsBetween(Window.unboundedPreceding, 0)
         summaries = {name: aggregate(value) for name, value in values.items()}
-        rows = self.sliced.withColumns({name: agg.over(so_far) for name, agg in summaries.items()})
+        sliced = self._sliced_for(then_by)
+        rows = sliced.withColumns({name: agg.over(so_far) for name, agg in summaries.items()})
         if not self.hot:
             return replace(self, sliced=rows)
 
@@ -134,7 +145,7 @@ class Timeline:
         )
         carry = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
         carried = (
-            self.sliced.where(self.hot.holds_row())
+            sliced.where(self.hot.holds_row())
             .groupBy(*self.keys, SLICE)
             .agg(*(summary.alias(name) for name, summary in summaries.items()))
             .select(place.alias("_place"), carry.alias("_carry"))
@@ -144,43 +155,55 @@ class Timeline:
         )
         return replace(self, sliced=completed.drop("_place", "_carry"))
 
+    def _full_order(self, then_by: Sequence[str]) -> list[str]:
+        return [*self.order, *then_by, *([_ROW_ID] if self.crowded else [])]
+
+    def _sliced_for(self, then_by: Sequence[str]) -> DataFrame:
+        if not self.crowded:
+            return self.sliced
+        sliced, _ = _cut_into_slices(materialize(self.sliced), self.hot, self._full_order(then_by))
+        return sliced
+
     def _within_slice(self, then_by: Sequence[str], backwards: bool = False) -> WindowSpec:
         direction = F.desc_nulls_first if backwards else F.asc_nulls_last
-        order = map(direction, [*self.order, *then_by])
+        order = map(direction, self._full_order(then_by))
         return Window.partitionBy(*self._slice_key).orderBy(*order)
 
 
-def _with_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> DataFrame:
-    """Number each hot row by the cuts before it; other rows get 0.
+def _cut_into_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Number each hot row by the cuts before it, and tell whether tied rows fill several slices.
 
-    The binary search is written out step by step, which keeps it within generated code.
+    The cuts are chosen once and become a constant, so a task that is run again after a lost
+    executor sends every row to the same slice as before. The binary search among them is written
+    out step by step, which keeps it within generated code.
     """
     placed = rows.withColumns(
         {"_position": F.when(hot.holds_row(), nulls_last(*hot.keys, *order)), SLICE: F.lit(0)}
     )
-    cuts, count = _choose_cuts(placed.where(hot.holds_row()), hot)
+    chosen = _choose_cuts(placed.where(hot.holds_row()), hot)
+    cuts_type = ArrayType(placed.schema["_position"].dataType)
+    cuts = F.from_json(F.lit(f"[{','.join(chosen)}]"), cuts_type, _EXACT_JSON)
+
     position, passed = F.col("_position"), F.col(SLICE)
-    for step in (2**bit for bit in reversed(range(count.bit_length()))):
+    for step in (2**bit for bit in reversed(range(len(chosen).bit_length()))):
         beyond = position > F.get(cuts, passed + (step - 1))
         placed = placed.withColumn(SLICE, passed + F.when(beyond, step).otherwise(0))
-    return placed.withColumn(_ENDS_SLICE, position == F.get(cuts, passed)).drop("_position")
-
+    sliced = placed.withColumn(_ENDS_SLICE, position == F.get(cuts, passed)).drop("_position")
+    return sliced, len(set(chosen)) < len(chosen)
 
-def _choose_cuts(hot_rows: DataFrame, hot: HotKeys) -> tuple[Column, int]:
-    """A sorted array of evenly spaced positions, and its length.
 
-    The cuts are chosen once and become a constant, so a task that is run again after a lost
-    executor sends every row to the same slice as before.
-    """
+def _choose_cuts(hot_rows: DataFrame, hot: HotKeys) -> list[str]:
+    """The positions of evenly spaced rows, in order and as JSON: a few per shuffle partition."""
     stride = min(_SAMPLES_PER_SLICE, hot.piece_rows)
     in_order = Window.partitionBy(*hot.keys).orderBy("_position")
+    as_json = F.to_json("_position", _EXACT_JSON)
+    read_back = F.from_json(as_json, hot_rows.schema["_position"].dataType, _EXACT_JSON)
     (cuts,) = (
         hot_rows.select(*hot.keys, "_position")
         .sample(stride / hot.piece_rows, seed=0)
-        .withColumn("_rank", F.row_number().over(in_order))
-        .where(F.col("_rank") % stride == 0)
-        .agg(F.to_json(F.sort_array(F.collect_list("_position")), _EXACT_JSON))
+        .withColumn(RANK, F.row_number().over(in_order))
+        .where((F.col(RANK) % stride == 0) & (read_back == F.col("_position")))
+        .agg(F.sort_array(F.collect_list(F.struct("_position", as_json.alias("json"))))["json"])
         .first()
     )
-    cuts_type = ArrayType(hot_rows.schema["_position"].dataType)
-    return F.from_json(F.lit(cuts), cuts_type, _EXACT_JSON), len(json.loads(cuts))
+    return cuts

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeledger.operators.in_task import runs_in_task
-from wakeledger.operators.timeline import SLICE, Timeline
+from wakeledger.operators.timeline import RANK, SLICE, Timeline
 from wakeledger.schemas import BIGINT, schema_of
 
 TRIP = schema_of(trip_no=BIGINT, trip_amount=BIGINT, trip_rows=BIGINT)
@@ -33,26 +33,22 @@ def counter_trips(timeline: Timeline, amount: Column, limit: int) -> DataFrame:
     """
     (key,) = timeline.keys
     columns = timeline.rows().select(key, *timeline.order).schema
-    ranked = timeline.with_columns(_amount=amount).tie_breaker("_rank", ())
-    rows = ranked.in_order()
+    rows = timeline.with_columns(_amount=amount).in_order()
     entry = F.lit([0, 0, 0]).cast("array<bigint>")
     if timeline.hot:
-        rows = rows.join(F.broadcast(_entry_states(ranked, limit)), [key, SLICE], "left")
+        entries = _entry_states(rows.where(timeline.hot.holds_row()), key, limit)
+        rows = rows.join(F.broadcast(entries), [key, SLICE], "left")
         entry = F.coalesce("_entry", entry)
-    steps = rows.select(
-        *columns.names, "_amount", F.when(F.col("_rank") == 1, entry).alias("_entry")
-    )
+    steps = rows.select(*columns.names, "_amount", F.when(F.col(RANK) == 1, entry).alias("_entry"))
     return steps.mapInArrow(partial(_walk, limit=limit), StructType([*columns, *TRIP]))
 
 
-def _entry_states(ranked: Timeline, limit: int) -> DataFrame:
+def _entry_states(hot_rows: DataFrame, key: str, limit: int) -> DataFrame:
     """The counter, rows since the last trip and trips so far at the start of each hot slice."""
-    (key,) = ranked.keys
     place = f"key bigint, {SLICE} int"
     outcome = f"{place}, least_entry bigint, counter bigint, rows bigint, trips bigint"
     return (
-        ranked.sliced.where(ranked.hot.holds_row())
-        .select(F.col(key).alias("key"), SLICE, "_rank", "_amount")
+        hot_rows.select(F.col(key).alias("key"), SLICE, RANK, "_amount")
         .groupBy("key", SLICE)
         .applyInPandas(lambda rows: _tabulate_outcomes(rows, limit), outcome)
         .groupBy("key")
@@ -85,7 +81,7 @@ def _walk(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBa
 @runs_in_task
 def _tabulate_outcomes(slice_rows: pd.DataFrame, limit: int) -> pd.DataFrame:
     """How a slice ends if the counter enters it at ``least_entry`` or above."""
-    amounts = slice_rows.sort_values("_rank")["_amount"].to_numpy()
+    amounts = slice_rows.sort_values(RANK)["_amount"].to_numpy()
     totals, count = amounts.cumsum(), len(amounts)
     next_trip = np.searchsorted(totals, totals + limit)
     later_trips = (next_trip < count).astype(np.int64)

@@ -28,7 +28,7 @@ def stream_marker_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the generator and boiler job and the extract once for each control marker."""
     trigger = ControlTrigger(
         GeneratorBoilerJob(Warehouse.temporary(spark), export=False, archive=False),
-        lambda: Deliveries(*read_tables(spark, folder, "consumption", "roster")),
+        lambda _runs: Deliveries(*read_tables(spark, folder, "consumption", "roster")),
         lambda: ReportDatabase.from_folder(spark, folder),
     )
     replay(trigger.start, _markers(spark, folder, CONTROL_FEED))

@@ -4,6 +4,7 @@ from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wakeledger.functions.times import day_before, on_days
 from wakeledger.schemas import DATE, TABLES, TEXT, extended
@@ -16,7 +17,8 @@ class Archive:
     """One folder per source and ``archive_date``, the day before the run that consumed the rows.
 
     The inputs themselves stay where they are. A batch counts as consumed once a mark says so,
-    and the mark is written only after the copy is complete.
+    and the mark is written only after the copy is complete. A copy outlasts its input: a run that
+    is repeated after the input has gone leaves it in place.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,7 +30,7 @@ class Archive:
         stamped = rows.where(on_days(runs)).withColumns(
             {"source_file": source_file_name(), "archive_date": day_before("batch_date")}
         )
-        self._table(source).write(stamped, _archive_dates(runs))
+        self._table(source).write(stamped, _archive_dates(runs), clear_absent=False)
         self._marks(source).append(sorted(runs))
 
     def read(self, source: str, runs: Collection[date] | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ class Archive:
         return {date.fromisoformat(run) for mark in self._marks(source).records() for run in mark}
 
     def _table(self, source: str) -> DailyTable:
-        declared = extended(TABLES[source], source_file=TEXT, archive_date=DATE)
+        declared = extended(TABLES.get(source, StructType()), source_file=TEXT, archive_date=DATE)
         path = f"{self.path}/{source}"
         return DailyTable(self.spark, path, declared, "archive_date", mirrors_input=True)
 

@@ -47,10 +47,10 @@ class DailyTable:
         self._folder = Folder(spark, path)
         self._schemas = Journal(spark, self._folder.child("_schema"))
 
-    def write(self, rows: DataFrame, days: Collection[date]) -> None:
-        """Make ``rows`` the content of ``days``, including the days for which there is none."""
+    def write(self, rows: DataFrame, days: Collection[date], clear_absent: bool = True) -> None:
+        """Make ``rows`` the content of ``days``; with ``clear_absent``, also of those with none."""
         self._widen_schema(rows.schema)
-        outdated = set(days) & set(self.days())
+        outdated = set(days) & set(self.days()) if clear_absent else set()
         if outdated:
             outdated -= set(distinct_days(rows, self.day_column))
         by_day = self._writer(self._arranged(rows, len(days))).partitionBy(self.day_column)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from datetime import date
 from functools import reduce
@@ -16,7 +17,8 @@ from wakeledger.schemas import TABLES
 from wakeledger.sources.csv_files import read_headed_csv
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.database import Database
-from wakeledger.sources.tables import read_checked, read_tables
+from wakeledger.sources.filesystem import Folder
+from wakeledger.sources.tables import read_checked, read_tables, small_table
 
 
 class ReportDatabase(NamedTuple):
@@ -52,19 +54,26 @@ class Deliveries(NamedTuple):
         return cls(*(read_checked(spark, folder, table) for table in cls._fields))
 
     @classmethod
-    def from_csv(
-        cls, spark: SparkSession, run: date, consumption: str, roster: str, active_voyages: str
-    ) -> Deliveries:
-        """The deliveries of one run, each given as a CSV file or a folder of such files."""
-
-        def read(table: str, path: str, headers: dict[str, str]) -> DataFrame:
-            rows = read_headed_csv(spark, path, TABLES[table], headers, ("remarks", "batch_date"))
-            return rows.withColumn("batch_date", F.lit(run))
+    def from_csv(cls, spark: SparkSession, folder: str, runs: Collection[date]) -> Deliveries:
+        """The deliveries of ``runs`` from ``<folder>/<yyyy-MM-dd>/<table>.csv``, where present.
+
+        Each of those may be one file, or a folder of parts that are then read in parallel.
+        """
+        present = [run for run in csv_runs(spark, folder) if run in runs]
+
+        def read(table: str, headers: dict[str, str]) -> DataFrame:
+            rows = small_table(spark, [], TABLES[table])
+            for run in present:
+                path, optional = f"{folder}/{run}/{table}.csv", ("remarks", "batch_date")
+                delivered = read_headed_csv(spark, path, TABLES[table], headers, optional)
+                dated = delivered.withColumn("batch_date", F.lit(run))
+                rows = rows.unionByName(dated, allowMissingColumns=True)
+            return rows
 
         return cls(
-            read("consumption", consumption, CONSUMPTION_HEADERS),
-            read("roster", roster, ROSTER_HEADERS),
-            read("active_voyages", active_voyages, ACTIVE_VOYAGE_HEADERS),
+            read("consumption", CONSUMPTION_HEADERS),
+            read("roster", ROSTER_HEADERS),
+            read("active_voyages", ACTIVE_VOYAGE_HEADERS),
         )
 
     def tables(self) -> dict[str, DataFrame]:
@@ -80,3 +89,9 @@ class Deliveries(NamedTuple):
         """Only what was delivered on the given dates."""
         wanted = on_days(runs)
         return Deliveries(**{name: rows.where(wanted) for name, rows in self.tables().items()})
+
+
+def csv_runs(spark: SparkSession, folder: str) -> list[date]:
+    """The dates for which ``folder`` has a subfolder of delivered CSV files."""
+    names = Folder(spark, folder).names()
+    return [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
