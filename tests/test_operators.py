@@ -13,7 +13,7 @@ from wakeledger.operators.clipping import clip_outliers
 from wakeledger.operators.components import connected_components
 from wakeledger.operators.ranking import exact_median
 from wakeledger.operators.sizes import shuffle_partitions
-from wakeledger.operators.skew import find_hot_keys, lookup_join
+from wakeledger.operators.skew import fan_out_join, find_hot_keys, lookup_join
 from wakeledger.operators.timeline import SLICE, Timeline
 from wakeledger.operators.trip_counter import counter_trips
 
@@ -55,6 +55,13 @@ def test_salted_join_equals_a_plain_one(spark, large, how):
     assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
+def test_fan_out_join_equals_a_plain_left_join(spark, any_size):
+    details = spark.createDataFrame(skewed_rows(9), ROWS)
+    keys = [0, 0, 5, 999, None] + [7] * 20
+    facts = spark.createDataFrame(list(enumerate(keys)), "fact int, key int")
+    assert_same_rows(fan_out_join(facts, (details, ["key"])), facts.join(details, "key", "left"))
+
+
 def test_timeline_equals_a_walk_through_each_key(spark, any_size):
     rows = skewed_rows(2)
     result = (

@@ -47,9 +47,8 @@ class FeedRateModel:
 def examples(reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame) -> DataFrame:
     """The reports with a running engine, with its ``output`` and any ``measured_rate``."""
     return (
-        placed_reports(reports)
+        lookup_join(placed_reports(reports), mean_feed_rates(feed_rate.where("qa > 0")), FEED_KEY)
         .join(engine_outputs(engine_info).where("output > 0"), "eventid")
-        .join(mean_feed_rates(feed_rate.where("qa > 0")), FEED_KEY, "left")
         .selectExpr("eventid", *FEED_KEY, "output", "rate AS measured_rate")
     )
 

@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from wakeledger.functions.values import array_literal
 from wakeledger.operators.sizes import fits_broadcast, shuffle_partitions
+from wakeledger.sources.scratch import materialize
 
 HOT_KEY_MIN_ROWS = "spark.wakeledger.hotKeyMinRows"
 DEFAULT_HOT_KEY_MIN_ROWS = 20_000
 PIECES_PER_PARTITION = 4
 
+# With this many sampled rows, the size of the smallest hot key is known to about 5 %.
+_SAMPLES_PER_HOT_KEY = 400
+
 
 @dataclass(frozen=True)
 class HotKeys:
     """The keys that hold more rows than a shuffle partition's fair share.
 
-    There are fewer of them than shuffle partitions, whatever the size of the data. They are
-    known by hash: a collision only makes an ordinary key take the route of a hot one.
+    There are fewer of them than shuffle partitions, whatever the size of the data. They decide
+    only which route a row takes, never a result, so a hash and an estimated size will do.
     """
 
     keys: Sequence[str]
@@ -44,21 +48,23 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Count the rows of each key, in one pre-aggregated pass over the key columns."""
+    """Estimate the sizes of the largest keys, in one pass over the key columns."""
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     min_rows = int(spark.conf.get(HOT_KEY_MIN_ROWS, str(DEFAULT_HOT_KEY_MIN_ROWS)))
+    one_in = max(1, min_rows // _SAMPLES_PER_HOT_KEY)
     largest = dict(
         rows.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(1 / one_in, seed=0)
         .rollup("key_hash")
-        .count()
-        .where(F.col("count") > min_rows)
-        .orderBy(F.desc("count"))
+        .agg((F.count("*") * one_in).alias("size"))
+        .where(F.col("size") > min_rows)
+        .orderBy(F.desc("size"))
         .take(partitions + 1)
     )
     all_rows = largest.pop(None, 0)
     fair_share = max(min_rows, all_rows // partitions)
-    hot = {key_hash: count for key_hash, count in largest.items() if count > fair_share}
+    hot = {key_hash: size for key_hash, size in largest.items() if size > fair_share}
     return HotKeys(keys, hot, math.ceil(fair_share / PIECES_PER_PARTITION))
 
 
@@ -84,9 +90,36 @@ def lookup_join(
     hot = find_hot_keys(facts if skewed_like is None else skewed_like, keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    pieces = hot.pieces()
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64("*"), pieces))
-    copies = lookup.withColumns(
-        {key: F.col(key).cast(facts.schema[key].dataType) for key in keys}
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    # Unlike a random salt, this is the same when a lost task is run again. The partition number
+    # spreads rows that are identical.
+    salt = F.pmod(F.xxhash64("*", F.spark_partition_id()), hot.pieces())
+    copies = _with_key_types(lookup, facts, keys).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), hot.pieces() - 1))
+    )
+    return facts.withColumn("_salt", salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(facts: DataFrame, *joins: tuple[DataFrame, Sequence[str]]) -> DataFrame:
+    """Left-join tables to ``facts``, each on its own keys, which may be hot on either side.
+
+    Spark cannot split the right side of a left join. Keys that are hot there are sure to match,
+    though, so they take an inner join with the sides swapped. The rows that they multiply make
+    new hot keys for the joins that follow.
+    """
+    rows = skewed_like = facts
+    for table, keys in joins:
+        details = _with_key_types(table, facts, keys)
+        if fits_broadcast(details) or not (hot := find_hot_keys(details, keys)):
+            rows = lookup_join(rows, details, keys, skewed_like=skewed_like)
+            continue
+        flood, others = details.where(hot.holds_row()), details.where(~hot.holds_row())
+        unaffected = rows.join(F.broadcast(flood.select(*keys).distinct()), [*keys], "left_anti")
+        ordinary = lookup_join(unaffected, others, keys, skewed_like=skewed_like)
+        multiplied = lookup_join(flood, rows.where(hot.holds_row()), keys, "inner")
+        rows = skewed_like = materialize(ordinary.unionByName(multiplied))
+    return rows
+
+
+def _with_key_types(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Equal numbers hash alike only if they are equally wide."""
+    return rows.withColumns({key: F.col(key).cast(model.schema[key].dataType) for key in keys})

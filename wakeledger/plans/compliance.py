@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.functions.values import array_literal
-from wakeledger.operators.skew import lookup_join
+from wakeledger.operators.skew import fan_out_join
 from wakeledger.plans.consumption import dated_rows
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.scratch import materialize
@@ -49,14 +49,10 @@ def machines_per_day(consumption: DataFrame) -> DataFrame:
 def ledger(consumption: DataFrame, roster: DataFrame) -> DataFrame:
     """Every roster row with each day that the vessel reported in that run, or once with nulls.
 
-    This is a left join whose skew is on the right, where it could not be split. It is therefore
-    written as an inner join from the reported side, plus the silent vessels. Further roster
-    columns are kept.
+    Many ships report under one placeholder number, so a single roster row can match a large
+    part of a run. Further roster columns are kept.
     """
-    reported = materialize(machines_per_day(consumption))
-    heard = lookup_join(reported, roster, RUN_VESSEL, "inner")
-    silent = lookup_join(roster, reported.select(RUN_VESSEL).distinct(), RUN_VESSEL, "left_anti")
-    rows = silent.unionByName(heard, allowMissingColumns=True)
+    rows = fan_out_join(roster, (materialize(machines_per_day(consumption)), RUN_VESSEL))
     return rows.withColumn("report_status", report_status(F.col("machine_count")))
 
 

@@ -74,10 +74,9 @@ def by_running_hours(database: ReportDatabase, band_hours: int = 250) -> DataFra
     reports = wanted_reports(database.noon_reports)
     hours = to_hours(F.col("seconds"))
     hours_band = F.expr(f"total_seconds DIV {band_hours * SECONDS_PER_HOUR}") * band_hours
+    under_way = running_seconds(reports).where("seconds > 0")
     per_vessel = (
-        running_seconds(reports)
-        .where("seconds > 0")
-        .join(mean_feed_rates(database.feed_rate), FEED_KEY)
+        lookup_join(under_way, mean_feed_rates(database.feed_rate), FEED_KEY, "inner", reports)
         .join(engine_outputs(database.engine_info), "eventid", "left")
         .groupBy(
             "imono",
@@ -114,10 +113,10 @@ def fleet_rollup(database: ReportDatabase) -> DataFrame:
         figures = F.count("*").alias("rows"), F.count(value).alias("n"), F.sum(value).alias("sum")
         return readings.groupBy(key).agg(F.struct(*figures).alias(name))
 
+    reports = wanted_reports(database.noon_reports).select("eventid", *FEED_KEY)
     per_vessel = (
-        wanted_reports(database.noon_reports)
+        lookup_join(reports, tally(database.feed_rate, FEED_KEY, "qa", "feed"), FEED_KEY)
         .join(tally(database.engine_info, ["eventid"], "aveoutput", "engine"), "eventid", "left")
-        .join(tally(database.feed_rate, FEED_KEY, "qa", "feed"), FEED_KEY, "left")
         .groupBy("imono")
         .agg(
             F.expr("count(*) AS reports"),
@@ -174,11 +173,9 @@ def over_lubricated(
     reports: DataFrame, feed_rate: DataFrame, vessel_info: DataFrame, count: int = 10
 ) -> DataFrame:
     """The vessels with the highest hours-weighted feed rate of each engine type."""
+    under_way = book_reports(placed_reports(reports)).rows().where("seconds > 0")
     vessels = materialize(
-        book_reports(placed_reports(reports))
-        .rows()
-        .where("seconds > 0")
-        .join(mean_feed_rates(feed_rate), FEED_KEY)
+        lookup_join(under_way, mean_feed_rates(feed_rate), FEED_KEY, "inner", skewed_like=reports)
         .groupBy("imono")
         .agg(
             to_hours(F.sum("seconds")).alias("hours"),
@@ -218,7 +215,7 @@ def vessel_effects(
     only a count and a sum per vessel and load band, not the reports.
     """
     cells = materialize(
-        reports.join(mean_feed_rates(feed_rate), FEED_KEY)
+        lookup_join(reports, mean_feed_rates(feed_rate), FEED_KEY, "inner")
         .join(engine_outputs(engine_info), "eventid")
         .groupBy("imono", F.floor(F.col("output") / OUTPUT_BAND_WIDTH).alias("band"))
         .agg(F.count("*").alias("n"), F.sum("rate").alias("total"))

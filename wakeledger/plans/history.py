@@ -22,7 +22,6 @@ from wakeledger.functions.durations import parse_duration, span_seconds, to_hour
 from wakeledger.functions.text import empty_to_null
 from wakeledger.functions.times import HISTORY_TIME_TEXT, LOCAL_TIME_TEXT, SPAN_TIME_TEXT
 from wakeledger.functions.values import array_literal, nulls_last
-from wakeledger.operators.skew import lookup_join
 from wakeledger.operators.timeline import Timeline
 from wakeledger.plans.hours import booked_seconds, booked_text
 from wakeledger.plans.reports import REPORT_ORDER
@@ -135,7 +134,7 @@ def added_rows(
         ),
         schema_of(batch_date=DATE, **{VERSION: DATE}, _until=LOCAL_TIME),
     )
-    limited = lookup_join(increments.where("imono IS NOT NULL"), limits, ["batch_date"], "inner")
+    limited = increments.where("imono IS NOT NULL").join(F.broadcast(limits), "batch_date")
     return _before_limit(limited).select(*increments.columns, VERSION)
 
 

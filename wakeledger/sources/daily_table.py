@@ -13,7 +13,7 @@ from wakeledger.sources.filesystem import Folder, Journal
 from wakeledger.sources.tables import small_table
 
 # With less input than this, opening a file for each day takes longer than filling it.
-SMALL_INPUT_BYTES = 32 * 2**20
+SMALL_INPUT_BYTES = 16 * 2**20
 
 
 class DailyTable:

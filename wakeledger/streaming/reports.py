@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeledger.functions.durations import SECONDS_PER_HOUR, seconds_between, span_seconds, to_hours
 from wakeledger.operators.skew import lookup_join
 from wakeledger.operators.timeline import Timeline
-from wakeledger.plans.extract import with_engine_output, with_feed_rate
+from wakeledger.plans.extract import engine_readings, feed_readings
 from wakeledger.plans.hours import booked_seconds
-from wakeledger.plans.reports import REPORT_ORDER, placed_reports, wanted_reports
+from wakeledger.plans.reports import FEED_KEY, REPORT_ORDER, placed_reports, wanted_reports
 from wakeledger.schemas import INCREMENT, schema_of
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.streaming.runner import start_stream
@@ -158,8 +158,12 @@ class EnrichedReports:
         every: str | None = None,
     ) -> StreamingQuery:
         """Start or resume following the three streams."""
-        with_output = with_engine_output(wanted_reports(noon_reports), engine_info, "inner")
-        joined = with_feed_rate(with_output, feed_rate, "inner").select(*self.COLUMNS)
+        joined = (
+            wanted_reports(noon_reports)
+            .join(engine_readings(engine_info), "eventid")
+            .join(feed_readings(feed_rate), FEED_KEY)
+            .select(*self.COLUMNS)
+        )
         writer = joined.writeStream.format("parquet").option("path", f"{self.path}/reports")
         return start_stream(self.spark, writer, f"{self.path}/checkpoint", every)
 
