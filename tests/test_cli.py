@@ -77,6 +77,7 @@ def test_queries_are_listed_and_written_to_a_new_folder_only(spark, run, tiny_ta
     "command",
     [
         "query no_such_query --tables T",
+        "query distinct_voyages --tables T --date 2024-01-05",
         "extract --warehouse W --run-date 2024-01-05",
         "extract --warehouse W --tables T --run-date 05-01-2024",
         "hours --warehouse W --tables T --until 2024-01-05",

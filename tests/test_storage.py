@@ -18,7 +18,7 @@ from wakeledger.sources import daily_table, scratch
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.daily_table import DailyTable
 from wakeledger.sources.exports import export_csv, read_numbered_csv_export
-from wakeledger.sources.scratch import materialize, scratch_folder
+from wakeledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from wakeledger.sources.tables import read_table, small_table
 from wakeledger.sources.versioned_table import NewVersion, VersionedTable
 
@@ -175,6 +175,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_scope_frees_its_own_scratch_folders_only(spark):
+    before = scratch_folder(spark, "before")
+    with scratch_scope(spark):
+        inside = run_together(spark, partial(scratch_folder, spark, "thread"))
+        inside.append(scratch_folder(spark, "inside"))
+        assert all(Path(folder).is_dir() for folder in inside)
+    after = scratch_folder(spark, "after")
+    assert not any(Path(folder).exists() for folder in inside)
+    assert Path(before).is_dir() and Path(after).parent == Path(before).parent
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SHARED_FOLDER", "spark.wakeledger.neverSet")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

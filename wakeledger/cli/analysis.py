@@ -1,6 +1,7 @@
 """Commands that give a table to look at: queries, models and the run log."""
 
-from argparse import Action, ArgumentParser, Namespace
+import inspect
+from argparse import Action, ArgumentError, ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +21,9 @@ def add_commands(commands: Action) -> None:
     options.add_command(commands, queries)
     parser = options.add_command(commands, query, options.tables_option, _output_option)
     parser.add_argument("name", choices=all_queries(), metavar="NAME", help="see: queries")
+    parser.add_argument(
+        "--date", **options.DATE, help="the run date, split or horizon of a query that has one"
+    )
 
     on_model = options.warehouse_option, options.tables_option, _output_option
     parser = options.add_command(commands, train, *on_model)
@@ -43,7 +47,10 @@ def queries(_arguments: Namespace) -> None:
 
 def query(arguments: Namespace) -> None:
     """Run a named query."""
-    _deliver(all_queries()[arguments.name](get_session(), arguments.tables), arguments)
+    function, dates = all_queries()[arguments.name], [arguments.date] if arguments.date else []
+    if dates and len(inspect.signature(function).parameters) < 3:
+        raise ArgumentError(None, f"{arguments.name} takes no date")
+    _deliver(function(get_session(), arguments.tables, *dates), arguments)
 
 
 def train(arguments: Namespace) -> None:

@@ -3,6 +3,8 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -31,6 +33,15 @@ class Folder:
         self._files.deleteOnExit(self._hadoop_path(path))
         return path
 
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder, and remove that one after the enclosed work."""
+        own_path = self.create_temporary(label)
+        try:
+            yield own_path
+        finally:
+            self._files.delete(self._hadoop_path(own_path), True)
+
     def names(self) -> list[str]:
         """The entries in name order, without those that Spark treats as hidden."""
         return sorted(name for name, _ in self._entries())

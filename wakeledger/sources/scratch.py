@@ -1,6 +1,8 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,10 +11,30 @@ from wakeledger.sources.filesystem import Folder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# A property of the current thread, which the threads of `run_together` inherit.
+_SCOPE = "wakeledger.scratch"
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(f"wakeledger-{label}")
+    """A new folder under ``spark.checkpoint.dir``.
+
+    It lasts as long as the enclosing `scratch_scope`, or else as long as the application.
+    """
+    parent = spark.sparkContext.getLocalProperty(_SCOPE) or _shared_folder(spark)
+    return Folder(spark, parent).create_temporary(f"wakeledger-{label}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch folders of the enclosed work, so that a long-lived stream piles up none."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Folder(spark, _shared_folder(spark)).temporary("wakeledger-scope") as path:
+        context.setLocalProperty(_SCOPE, path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Tables that a stream writes micro-batch by micro-batch.
 
-After a failure Spark repeats the last micro-batch under the same id. Each one is stored as the
-version of that id, on top of the version before it, so a repeat counts nothing twice.
+After a failure Spark repeats the last micro-batch under the same id. Each one is stored under
+that id, so a repeat takes its place and nothing is counted twice.
 """
 
 from collections.abc import Sequence
@@ -9,28 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.sources.exports import export_parquet
+from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.versioned_table import VersionedTable
 
 
 class AppendSink:
-    """All rows of all micro-batches."""
+    """All rows of all micro-batches, as a Parquet table partitioned by ``micro_batch``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path)
+        self.spark = spark
+        self.path = path
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a micro-batch and return it as stored."""
-        label = _label(batch_id)
-        return self._table.publish(rows, label, extends=self._table.label_before(label))
+        return export_parquet(rows, f"{self.path}/{_partition(batch_id)}")
 
     def read(self) -> DataFrame:
         """Everything stored so far."""
-        return self._table.read()
+        return self.spark.read.parquet(self.path).drop("micro_batch")
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """What the earlier micro-batches stored, if there were any."""
-        earlier = self._table.label_before(_label(batch_id))
-        return self._table.read(earlier) if earlier else None
+        folder = Folder(self.spark, self.path)
+        earlier = [folder.child(name) for name in folder.names() if name < _partition(batch_id)]
+        return self.spark.read.parquet(*earlier) if earlier else None
 
 
 class UpsertSink:
@@ -69,3 +72,7 @@ class UpsertSink:
 
 def _label(batch_id: int) -> str:
     return f"{batch_id:012d}"
+
+
+def _partition(batch_id: int) -> str:
+    return f"micro_batch={_label(batch_id)}"
