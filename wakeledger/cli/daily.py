@@ -109,7 +109,7 @@ def generator_boiler(arguments: Namespace) -> None:
         runs = delivered_runs(asked, delivered)
     else:
         runs = warehouse.log.unfinished(GENERATOR_BOILER_JOB, delivered)
-    job = GeneratorBoilerJob(warehouse, export=not arguments.no_export)
+    job = GeneratorBoilerJob(warehouse, skip=["export"] if arguments.no_export else [])
     job.run(deliveries_of(arguments, runs), runs)
     _tell(runs)
 

@@ -3,7 +3,8 @@
 from argparse import Action, Namespace
 
 from wakeledger.cli import options
-from wakeledger.cli.options import warehouse_of
+from wakeledger.cli.options import runs_of, warehouse_of
+from wakeledger.functions.times import on_days
 from wakeledger.jobs import adoption, loads, merges
 from wakeledger.plans.history import import_increments
 from wakeledger.sources.daily_table import distinct_days
@@ -37,6 +38,7 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("folder", help="folder of CSV files, each with a header of its own")
 
     parser = options.add_command(commands, clean, options.warehouse_option, options.tables_option)
+    options.run_options(parser)
     parser.add_argument("--strict", action="store_true", help="fail if any row is invalid")
 
     parser = options.add_command(commands, merge, options.warehouse_option, options.tables_option)
@@ -70,9 +72,14 @@ def ingest_files(arguments: Namespace) -> None:
 
 
 def clean(arguments: Namespace) -> None:
-    """Store the valid consumption rows of all machines typed, and quarantine the others."""
-    warehouse = warehouse_of(arguments)
+    """Store the valid consumption rows of all machines typed, and quarantine the others.
+
+    Without a run date, all deliveries are cleaned.
+    """
+    runs, warehouse = runs_of(arguments), warehouse_of(arguments)
     consumption = read_checked(warehouse.spark, arguments.tables, "consumption")
+    if runs:
+        consumption = consumption.where(on_days(runs))
     loads.load_consumption(warehouse, consumption, arguments.strict)
 
 

@@ -32,7 +32,7 @@ def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the latest run between two outputs, restart it and submit it again."""
     warehouse = Warehouse.temporary(spark)
     deliveries = Deliveries(*read_tables(spark, folder, "consumption", "roster"))
-    job = GeneratorBoilerJob(warehouse, export=False)
+    job = GeneratorBoilerJob(warehouse, skip=["export"])
     job.run(deliveries, deliveries.runs()[:-1])
     with suppress(RunStopped):
         job.catch_up(deliveries, stop_before="boiler_history")

@@ -27,7 +27,7 @@ from wakeledger.streaming.triggers import ControlTrigger, IncrementTrigger
 def stream_marker_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the generator and boiler job and the extract once for each control marker."""
     trigger = ControlTrigger(
-        GeneratorBoilerJob(Warehouse.temporary(spark), export=False, archive=False),
+        GeneratorBoilerJob(Warehouse.temporary(spark), skip=["export", "archive"]),
         lambda _runs: Deliveries(*read_tables(spark, folder, "consumption", "roster")),
         lambda: ReportDatabase.from_folder(spark, folder),
     )

@@ -1,6 +1,6 @@
 """Declared schemas of the input tables, and of the outputs that can be read back from CSV."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -178,3 +178,9 @@ def check_schema(rows: DataFrame, table: str) -> DataFrame:
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     return rows
+
+
+def check_schemas(tables: Mapping[str, DataFrame]) -> None:
+    """`check_schema` for several tables, given by name."""
+    for table, rows in tables.items():
+        check_schema(rows, table)
