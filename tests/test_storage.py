@@ -37,7 +37,7 @@ def test_a_repeated_run_replaces_only_its_own_day(spark, tmp_path, monkeypatch,
     monkeypatch.setattr(daily_table, "SMALL_INPUT_BYTES", small_input_bytes)
     stored = DailyTable(spark, str(tmp_path))
     stored.write(numbers(spark, (1, 1), (1, 1), (2, 2), (3, 3)), [day(1), day(2), day(3)])
-    stored.write(numbers(spark, (20, 2)), [day(2), day(3)])
+    stored.write(numbers(spark, (10, 1), (20, 2)), [day(2), day(3)])
     assert values(stored.read(), "n", "batch_date") == [(1, day(1)), (1, day(1)), (20, day(2))]
     assert values(stored.read([day(2), day(9)]), "n") == [(20,)]
 

@@ -4,8 +4,10 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeledger.functions.times import on_days
 from wakeledger.operators.sizes import input_bytes
 from wakeledger.schemas import SchemaError, quoted, schema_of
 from wakeledger.sources.csv_files import CSV_OPTIONS
@@ -48,12 +50,20 @@ class DailyTable:
         self._schemas = Journal(spark, self._folder.child("_schema"))
 
     def write(self, rows: DataFrame, days: Collection[date], clear_absent: bool = True) -> None:
-        """Make ``rows`` the content of ``days``; with ``clear_absent``, also of those with none."""
+        """Replace the content of ``days`` by their ``rows``; rows of other days are ignored.
+
+        A day without any row is emptied, unless ``clear_absent`` is off.
+        """
         self._widen_schema(rows.schema)
+        rows = rows.where(on_days(days, self.day_column))
         outdated = set(days) & set(self.days()) if clear_absent else set()
         if outdated:
             outdated -= set(distinct_days(rows, self.day_column))
-        by_day = self._writer(self._arranged(rows, len(days))).partitionBy(self.day_column)
+        arranged = self._arranged(rows, len(days))
+        if len(days) == 1:
+            # Each task sorts its rows by the partition column, unless that is a constant.
+            arranged = arranged.withColumn(self.day_column, F.lit(min(days)))
+        by_day = self._writer(arranged).partitionBy(self.day_column)
         by_day.option("partitionOverwriteMode", "dynamic").save(self.path)
         for day in outdated:
             self._writer(rows.drop(self.day_column).limit(0)).save(self._partition(day))
