@@ -31,7 +31,10 @@ def add_commands(commands: Action) -> None:
     parser.add_argument("history", choices=_ADOPTIONS)
     parser.add_argument("csv", help="the cumulative file, or a folder of its parts")
     parser.add_argument(
-        "--as-of", **options.DATE, required=True, help="run date for rows that name none"
+        "--as-of",
+        **options.DATE,
+        required=True,
+        help="date for the rows that name no run; one before the first delivery",
     )
 
     parser = options.add_command(commands, ingest_files, options.warehouse_option)
