@@ -1,8 +1,8 @@
 -- Every fiftieth vector against all others, by the inner product of their components in 256ths.
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(embedding) = len(list_filter(embedding, x -> isfinite(x)))
+    WHERE len(embedding) = len(list_filter(embedding, lambda x: isfinite(x)))
 ), scored AS (
     SELECT asked.vec_id AS query_id, offered.vec_id,
            list_inner_product(asked.vector, offered.vector)::BIGINT AS score
