@@ -38,6 +38,8 @@ def segment_links(texts: DataFrame, window: int, span: int) -> DataFrame:
     scatter = partial(_scatter, window=window, span=span, buckets=buckets)
     return (
         texts.select("doc_id", "data")
+        # A task that is run again must cut the same portions, in whatever order its rows come.
+        .sortWithinPartitions("doc_id", "data")
         .mapInArrow(scatter, "bucket bigint, windows binary")
         .groupBy("bucket")
         .applyInArrow(_link, "doc_id bigint, segment int, source_id bigint, source_segment int")
@@ -51,7 +53,7 @@ def _scatter(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in portions(batch["data"], PORTION_BYTES):
-            windows = _spread_repeats(_windows(batch[portion].sort_by("doc_id"), window, span))
+            windows = _spread_repeats(_windows(batch[portion], window, span))
             bucket = ((windows["fingerprint"] >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
             order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
             used, counts = np.unique(bucket, return_counts=True)

@@ -37,7 +37,7 @@ def near_duplicates(
     distinct = stage(
         signed.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
     )
-    roots = connected_components(hamming_links(distinct, max_distance))
+    roots = connected_components(stage(hamming_links(distinct, max_distance)))
     firsts = _first_documents(distinct, roots.toDF("fingerprint", "root"))
     first = F.coalesce("first", "key")
     return lookup_join(signed, stage(firsts), ["fingerprint"]).select(
