@@ -17,7 +17,7 @@ CLASHING_NAMES = (
     "document key size shard slot rank name spans guess cut score stream data taken a.b".split()
 )
 
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "One  two", "\x00", "İ 𝔘\u00a0né\u0301e ΑΣ", "12 34"]
+ODD_TEXTS = [None, "", " \t\r\n\v\f", "one", "One  two", "\x00", "İ 𝔘\xa0né\u0301e ΑΣ", "12 34"]
 
 
 def corpus(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

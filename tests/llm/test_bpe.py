@@ -54,7 +54,8 @@ def test_odd_rows_make_an_exact_round_trip_in_small_portions(spark, monkeypatch)
     monkeypatch.setattr(bpe, "PORTION_BYTES", 12)
     monkeypatch.setattr(bpe, "PORTION_IDS", 5)
     vocabulary, package = both(LOSSLESS)
-    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 50_000)), (21, "a" * 100_001), *[(None, "twice")] * 2]
+    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 50_000)), (21, "a" * 100_001)]
+    rows += [(None, "twice")] * 2
     docs = with_clashing_columns(corpus(spark, rows)).coalesce(2)
     found = decode_tokens(encode_texts(docs, vocabulary), vocabulary).collect()
     assert len(found) == len(rows)

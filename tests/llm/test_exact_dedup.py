@@ -44,8 +44,9 @@ def test_odd_rows_get_defined_groups(spark, any_size):
     long_text = prose(1, 2000)
     rows = [(1, None), (2, ""), (3, long_text), (3, long_text), (4, long_text + "."), (None, "x")]
     rows += [(n, "x") for n in range(5, 12)] + [(5, "other")]
-    found = exact_duplicates(with_clashing_columns(corpus(spark, rows))).where("doc_id < 6 OR doc_id IS NULL")
-    assert values(found, "doc_id", "keep_id", "group_size", "kept") == [
+    found = exact_duplicates(with_clashing_columns(corpus(spark, rows)))
+    first = found.where("doc_id < 6 OR doc_id IS NULL")
+    assert values(first, "doc_id", "keep_id", "group_size", "kept") == [
         (None, 11, 8, False),
         (1, 2, 2, False),
         (2, 2, 2, True),

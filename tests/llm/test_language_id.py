@@ -66,7 +66,7 @@ def test_odd_rows_get_defined_predictions(spark):
     model = train_language_model(corpus(spark, LABELLED + unusable), sample_size=30)
     assert model.languages == ["ka", "zu"]
 
-    rows = [(1, None), (2, ""), (3, "4 + 5"), (4, "ZURG " * 100_000), (None, "mika"), (None, "mika")]
+    rows = [(1, None), (2, ""), (3, "4 + 5"), (4, "ZURG " * 100_000), *[(None, "mika")] * 2]
     docs = with_clashing_columns(corpus(spark, rows))
     found = values(identify_languages(docs, model), "doc_id", "lang_pred", "score")
     assert [language for _, language, _ in found] == ["ka", "ka", "und", "und", "und", "zu"]

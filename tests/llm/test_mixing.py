@@ -15,7 +15,7 @@ from wakeledger.llm.mixing import Recipe, cycling_weights, mix_documents, named_
 
 def test_hypergeometric_draws_follow_the_distribution(spark):
     marked, others, draws = (F.lit(count).cast("bigint") for count in (7, 5, 8))
-    drawn = spark.range(20_000).select(hypergeometric(marked, others, draws, F.col("id")).alias("n"))
+    drawn = spark.range(20_000).withColumn("n", hypergeometric(marked, others, draws, F.col("id")))
     shares = {count: rows / 20_000 for count, rows in drawn.groupBy("n").count().collect()}
     exact = {n: math.comb(7, n) * math.comb(5, 8 - n) / math.comb(12, 8) for n in range(3, 8)}
     assert shares == pytest.approx(exact, abs=0.01)
@@ -57,7 +57,8 @@ def test_capped_sources_hand_their_excess_to_the_others(spark):
 
 def test_odd_rows_meet_their_quotas_to_the_word_however_they_are_partitioned(spark, any_size):
     rows = [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)]
-    rows += [(50, prose(1, 30), None)] * 2 + [(None, prose(2, 17), None), (51, prose(3, 30_000), "z")]
+    rows += [(50, prose(1, 30), None)] * 2
+    rows += [(None, prose(2, 17), None), (51, prose(3, 30_000), "z")]
     docs = with_clashing_columns(corpus(spark, rows))
     recipe = Recipe(cycling_weights(3, 1, 2), 1.5, max_epochs=2, min_shards=3)
     columns = "source", "target", "doc_id", "size", "epoch", "taken", "shard"
@@ -75,6 +76,7 @@ def test_odd_rows_meet_their_quotas_to_the_word_however_they_are_partitioned(spa
 def test_the_document_that_ends_a_quota_is_cut_or_taken_whole(spark):
     docs = corpus(spark, [(1, " a  b\nc d", "kept"), (2, "e f", "unnamed")])
     recipe = Recipe(named_weights({"kept": 1, None: 1}), total_share=0.5, min_shards=1)
-    assert values(mix_documents(docs, recipe, with_shard=True), "text", "shard") == [(" a  b\nc", 0)]
+    cut = mix_documents(docs, recipe, with_shard=True)
+    assert values(cut, "text", "shard") == [(" a  b\nc", 0)]
     whole = mix_documents(docs, replace(recipe, whole_documents=True))
     assert whole.collect() == docs.where("doc_id = 1").collect()

@@ -63,5 +63,5 @@ def test_a_dominant_group_a_long_text_and_odd_rows(spark):
 def test_each_shard_is_written_to_its_own_folder(spark, tmp_path):
     texts, path = [f"text {n}" for n in range(10, 22)], tmp_path / "shards"
     write_shards(corpus(spark, enumerate(texts)), str(path), 3)
-    assert sorted(folder.name for folder in path.glob("shard=*")) == [f"shard={n}" for n in range(3)]
+    assert {folder.name for folder in path.glob("shard=*")} == {"shard=0", "shard=1", "shard=2"}
     assert_optimal(spark.read.parquet(str(path)).collect(), texts, 3)

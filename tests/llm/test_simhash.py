@@ -34,7 +34,8 @@ def close(one: int, other: int) -> bool:
 
 
 def test_the_sample_documents_group_as_all_pairs_do(spark, tiny_tables):
-    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in stored_documents(tiny_tables)}
+    rows = stored_documents(tiny_tables)
+    prints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in rows}
     pairs = [(a, b) for a, b in combinations(prints, 2) if close(prints[a], prints[b])]
     first = smallest_reachable(prints, pairs)
     found = values(simhash_groups(spark, tiny_tables), "doc_id", "fingerprint", "component_id")
@@ -79,4 +80,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert values(kept, "doc_id", "text", "key") == [(1, "a b c d", "extra"), (3, "e f g h", "extra")]
+    assert values(kept, "doc_id", "text", "key") == [
+        (1, "a b c d", "extra"),
+        (3, "e f g h", "extra"),
+    ]

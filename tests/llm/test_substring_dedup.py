@@ -49,7 +49,7 @@ def test_matching_statistics_are_the_longest_matches_with_earlier_documents(refe
 def test_many_small_shards_remove_exactly_the_repeated_windows(spark, large, broadcast_bytes):
     ids = random.Random(1).sample(range(-50, 500), 90)
     common = prose(0, 11)
-    rows = [(doc, f"{prose(doc, 40, 9)}\n{common * (doc % 3 == 0)} {prose(-doc, 5)}") for doc in ids]
+    rows = [(n, f"{prose(n, 40, 9)}\n{common * (n % 3 == 0)} {prose(-n, 5)}") for n in ids]
     found = remove_repeated_passages(corpus(spark, rows), 4, 5, 6, broadcast_bytes).collect()
     assert {row.doc_id: row.text.split() for row in found} == plain_kept_words(rows, 4)
     assert all(row.n_words - row.n_removed == len(row.text.split()) for row in found)
@@ -57,7 +57,8 @@ def test_many_small_shards_remove_exactly_the_repeated_windows(spark, large, bro
 
 
 def test_a_passage_in_every_document_gives_one_link_each(spark):
-    texts = spark.range(0, 600, numPartitions=3).selectExpr("id AS doc_id", "binary('a b c d') AS data")
+    ids = spark.range(0, 600, numPartitions=3)
+    texts = ids.selectExpr("id AS doc_id", "binary('a b c d') AS data")
     links = segment_links(texts, window=3, span=8).collect()
     assert sorted(link.doc_id for link in links) == list(range(1, 600))
     assert {link.source_id for link in links} == {0, 200, 400}

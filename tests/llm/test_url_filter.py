@@ -33,10 +33,10 @@ def test_a_list_too_long_to_travel_with_the_plan_is_refused(spark, monkeypatch):
 
 
 def test_the_longest_fitting_rule_decides_without_a_join(spark):
-    long_path = "/en/" + "x" * 100_000
+    long_path, www = "/en/" + "x" * 100_000, "www.example.com"
     cases = [
-        ("https://WWW.Example.COM/en/1?q=/x", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("https://WWW.Example.COM/en/1?q=/x", www, "/en/1", f"{www}/en/", "allow"),
+        (f"http://a.{www}/en/", f"a.{www}", "/en/", f"{www}/en/", "allow"),
         ("http://awww.example.com/en/#top", "awww.example.com", "/en/", "example.com/en/", "block"),
         ("http://example.com" + long_path, "example.com", long_path, "example.com/en/", "block"),
         ("http://example.com/en", "example.com", "/en", "com/", "allow"),

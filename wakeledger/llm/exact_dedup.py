@@ -46,7 +46,7 @@ def drop_exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Da
 
 
 def text_identities(docs: DataFrame, block_bytes: int) -> DataFrame:
-    """Each document's ``key``, its number of ``copies``, and the ``level`` and ``name`` of its text.
+    """Each document's ``key`` and number of ``copies``, and its text's ``level`` and ``name``.
 
     Two texts are identical exactly if they end at the same level with the same name.
     """

@@ -30,9 +30,9 @@ class Boundaries:
         self._groups = groups.select("start", "first_row", "end", "end_row")
         self._page_size = page_size
         self._pages: dict[int, list[Cut]] = {}
-        size, rows, largest = groups.selectExpr("max(end)", "max(end_row)", "max(end - start)").head()
-        self.end = Cut(size or 0, rows or 0)
-        self.largest_group = largest or 0
+        extents = groups.selectExpr("max(end)", "max(end_row)", "max(end - start)").first()
+        size, rows, self.largest_group = (extent or 0 for extent in extents)
+        self.end = Cut(size, rows)
 
     def around(self, position: int, stride: int) -> tuple[Cut, Cut]:
         """The nearest cuts at or before and at or after a position.

@@ -38,7 +38,7 @@ def name_contents(rows: DataFrame) -> DataFrame:
     )
     return (
         named.where("end_content IS NULL")
-        .join(F.broadcast(stage(renames.where("first_name < name").coalesce(1))), "name", "left")
+        .join(F.broadcast(stage(renames.where("first_name < name"))), "name", "left")
         .select("item", F.coalesce("first_name", "name").alias("name"))
     )
 

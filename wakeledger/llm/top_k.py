@@ -11,6 +11,7 @@ from wakeledger.llm.staging import stage
 from wakeledger.llm.vertical_block import VerticalBlock
 from wakeledger.operators.in_task import runs_in_task
 from wakeledger.operators.ranking import top_ranked
+from wakeledger.operators.sizes import shuffle_partitions
 
 BLOCK_VALUES = 2**19
 DIMENSION_STEP = 16
@@ -55,9 +56,10 @@ def top_k(
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
     tile = "query_block", "candidate_block"
-    tiles = query_blocks * candidate_blocks
-    left = asked.withColumn("candidate_block", for_each(candidate_blocks)).repartition(tiles, *tile)
-    right = offered.withColumn("query_block", for_each(query_blocks)).repartition(tiles, *tile)
+    # A stated number keeps Spark from merging partitions, which are small but much work.
+    tasks = min(query_blocks * candidate_blocks, 4 * shuffle_partitions(queries.sparkSession))
+    left = asked.withColumn("candidate_block", for_each(candidate_blocks)).repartition(tasks, *tile)
+    right = offered.withColumn("query_block", for_each(query_blocks)).repartition(tasks, *tile)
     found = (
         left.groupBy(*tile)
         .cogroup(right.groupBy(*tile))
