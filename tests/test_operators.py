@@ -68,8 +68,7 @@ def test_timeline_equals_a_walk_through_each_key(spark, any_size):
         Timeline.of(spark.createDataFrame(rows, ROWS), ["key"], ["time", "id"])
         .previous(last_amount="amount")
         .running_sum(total=F.col("last_amount"))
-        .greatest_so_far(greatest=F.col("id"))
-        .least_to_come(least=F.col("id"))
+        .extremes(F.col("id"), "greatest", "least")
         .rows()
     )
     expected = []
@@ -130,6 +129,15 @@ def test_counter_trips_equal_a_walk_through_each_key(spark, any_size, limit):
     assert_same_rows(counter_trips(timeline, F.col("amount"), limit), expected)
 
 
+def test_a_counter_carries_on_from_one_batch_to_the_next(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    rows = session.range(40).selectExpr("id div 20 AS key", "id")
+    trips = counter_trips(Timeline.of(rows, ["key"], ["id"]), F.lit(3).cast("bigint"), 25)
+    expected = [(key, 20 * key + 9 * n - 1, n, 27, 9) for key in (0, 1) for n in (1, 2)]
+    assert_same_rows(trips, expected)
+
+
 def test_components_of_long_chains_and_a_large_star(spark, any_size):
     draw = random.Random(5)
     nodes = draw.sample(range(-500, 500), 240)

@@ -2,16 +2,21 @@
 
 import re
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.builders import day
+from wakeledger.operators import timeline
 from wakeledger.operators.ranking import top_ranked
 from wakeledger.plans.boiler import boiler_history, boiler_report
 from wakeledger.plans.consumption import invalid_rows, valid_rows
 from wakeledger.plans.extract import extract_increments
+from wakeledger.plans.feed_rates import nearest_readings
 from wakeledger.plans.hours import propelling_hours
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.inputs import ReportDatabase
+from wakeledger.sources.scratch import materialize
 from wakeledger.sources.tables import read_table
 
 # The Java virtual machine does not compile a method with more bytecode than this.
@@ -36,6 +41,25 @@ def test_hours_and_totals_share_one_shuffle_and_one_sort(spark, tiny_tables, cap
     assert "entered_at" not in plan
 
 
+@pytest.mark.parametrize("plan", [lambda reports, _: propelling_hours(reports), nearest_readings])
+def test_a_hot_vessel_does_not_make_a_timeline_compute_its_input_again(
+    spark, large, tiny_tables, capsys, monkeypatch, plan
+):
+    def store(rows: DataFrame) -> DataFrame:
+        stored.append(rows)
+        return materialize(rows)
+
+    stored = []
+    monkeypatch.setattr(timeline, "materialize", store)
+    reports = read_table(spark, tiny_tables, "noon_reports").withColumn("imono", F.col("imono") % 2)
+    rest = explained(plan(reports, read_table(spark, tiny_tables, "feed_rate")), capsys)
+    (windows,) = (explained(rows, capsys) for rows in stored)
+    assert windows.count("noon_reports.parquet") == 1
+    assert windows.count("hashpartitioning(imono") <= 2
+    assert "noon_reports" not in rest and "feed_rate.parquet" not in rest
+    assert len(re.findall(r"^\(\d+\) BroadcastExchange", rest, re.MULTILINE)) == 1
+
+
 def test_the_lookback_narrows_the_scans_of_all_three_large_tables(spark, tiny_tables, capsys):
     increment = extract_increments(ReportDatabase.from_folder(spark, tiny_tables), [day(20)])
     filters = pushed_filters(explained(increment, capsys))

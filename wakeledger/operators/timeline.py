@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -24,6 +25,15 @@ _EXACT_JSON = {
 }
 
 
+class _Running(NamedTuple):
+    """A running aggregate, and how a slice's own result takes in that of the slices before it."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[[Column, Column], Column]
+    backwards: bool = False
+
+
 @dataclass(frozen=True)
 class Timeline:
     """The rows of each key in ascending order, nulls last.
@@ -35,7 +45,7 @@ class Timeline:
     * running aggregates are completed from a summary of one row per hot slice. That is a few
       rows per shuffle partition at most, so it is broadcast.
 
-    The steps of a timeline share one shuffle of the rows::
+    The steps up to a running aggregate share one shuffle, and none computes its input twice::
 
         Timeline.of(reports, ["imono"], ["reporttime", "eventid"])
             .previous(last_type="spantype")
@@ -103,57 +113,60 @@ class Timeline:
 
     def running_sum(self, then_by: Sequence[str] = (), **values: Column) -> Timeline:
         """Add the sum of each value up to and including the row; nulls count as 0."""
-        present = {name: F.coalesce(value, F.lit(0)) for name, value in values.items()}
+        steps = {
+            name: _Running(F.coalesce(value, F.lit(0)), F.sum, _add_carried)
+            for name, value in values.items()
+        }
+        return self._running(steps, then_by)
+
+    def extremes(self, value: Column, greatest_so_far: str, least_to_come: str) -> Timeline:
+        """Add the greatest non-null value up to the row, and the least from it on, so named."""
         return self._running(
-            present, F.sum, lambda own, carried: own + F.coalesce(carried, F.lit(0)), then_by
+            {
+                greatest_so_far: _Running(value, F.max, F.greatest),
+                least_to_come: _Running(value, F.min, F.least, backwards=True),
+            }
         )
 
-    def greatest_so_far(self, **values: Column) -> Timeline:
-        """Add the greatest non-null value up to and including the row."""
-        return self._running(values, F.max, F.greatest)
-
-    def least_to_come(self, **values: Column) -> Timeline:
-        """Add the least non-null value from the row onward."""
-        return self._running(values, F.min, F.least, backwards=True)
-
     @property
     def _slice_key(self) -> Sequence[str]:
         """Without hot keys this is the key alone, so that later steps by key need no shuffle."""
         return [*self.keys, SLICE] if self.hot else self.keys
 
-    def _running(
-        self,
-        values: dict[str, Column],
-        aggregate: Callable[[Column], Column],
-        merge: Callable[[Column, Column], Column],
-        then_by: Sequence[str] = (),
-        backwards: bool = False,
-    ) -> Timeline:
-        """Aggregate within slices, then ``merge`` in what the key's earlier slices contribute."""
-        so_far = self._within_slice(then_by, backwards).rowsBetween(Window.unboundedPreceding, 0)
-        summaries = {name: aggregate(value) for name, value in values.items()}
-        sliced = self._sliced_for(then_by)
-        rows = sliced.withColumns({name: agg.over(so_far) for name, agg in summaries.items()})
+    def _running(self, steps: dict[str, _Running], then_by: Sequence[str] = ()) -> Timeline:
+        """Aggregate within slices, then merge in what the key's earlier slices contribute.
+
+        With hot keys the rows are needed twice, so they are stored rather than computed again.
+        """
+
+        def within_slice(step: _Running) -> Column:
+            window = self._within_slice(then_by, step.backwards)
+            return step.aggregate(step.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+        def before_slice(name: str, step: _Running) -> Column:
+            order = F.desc(SLICE) if step.backwards else SLICE
+            earlier = Window.partitionBy(*self.keys).rowsBetween(Window.unboundedPreceding, -1)
+            return step.aggregate(F.col(name)).over(earlier.orderBy(order))
+
+        partial = {f"_own_{name}": within_slice(step) for name, step in steps.items()}
+        rows = self._sliced_for(then_by).withColumns(partial)
         if not self.hot:
-            return replace(self, sliced=rows)
+            return replace(self, sliced=rows.withColumns(dict(zip(steps, partial))).drop(*partial))
 
-        place = F.struct(*self.keys, SLICE)
-        earlier = (
-            Window.partitionBy(*self.keys)
-            .orderBy(F.desc(SLICE) if backwards else SLICE)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        carry = F.struct(*(aggregate(F.col(name)).over(earlier).alias(name) for name in values))
+        rows, place = materialize(rows), F.struct(*self.keys, SLICE)
+        carry = F.struct(*(before_slice(name, step).alias(name) for name, step in steps.items()))
         carried = (
-            sliced.where(self.hot.holds_row())
+            rows.where(self.hot.holds_row())
             .groupBy(*self.keys, SLICE)
-            .agg(*(summary.alias(name) for name, summary in summaries.items()))
+            .agg(*(step.aggregate(step.value).alias(name) for name, step in steps.items()))
             .select(place.alias("_place"), carry.alias("_carry"))
         )
-        completed = rows.join(F.broadcast(carried), place == F.col("_place"), "left").withColumns(
-            {name: merge(F.col(name), F.col(f"_carry.{name}")) for name in values}
-        )
-        return replace(self, sliced=completed.drop("_place", "_carry"))
+        merged = {
+            name: step.merge(F.col(f"_own_{name}"), F.col(f"_carry.{name}"))
+            for name, step in steps.items()
+        }
+        joined = rows.join(F.broadcast(carried), place == F.col("_place"), "left")
+        return replace(self, sliced=joined.withColumns(merged).drop("_place", "_carry", *partial))
 
     def _full_order(self, then_by: Sequence[str]) -> list[str]:
         return [*self.order, *then_by, *([_ROW_ID] if self.crowded else [])]
@@ -170,6 +183,10 @@ class Timeline:
         return Window.partitionBy(*self._slice_key).orderBy(*order)
 
 
+def _add_carried(own: Column, carried: Column) -> Column:
+    return own + F.coalesce(carried, F.lit(0))
+
+
 def _cut_into_slices(rows: DataFrame, hot: HotKeys, order: Sequence[str]) -> tuple[DataFrame, bool]:
     """Number each hot row by the cuts before it, and tell whether tied rows fill several slices.
 

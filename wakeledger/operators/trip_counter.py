@@ -59,23 +59,31 @@ def _entry_states(hot_rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 @runs_in_task
 def _walk(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    counter = rows = trips = 0
+    """Advance all slices of a batch together, from each trip straight to the next."""
+    carried = np.zeros((1, 3), np.int64)
     for batch in batches:
-        found = []
-        steps = zip(batch["_amount"].to_numpy().tolist(), batch["_entry"].to_pylist())
-        for index, (amount, entry) in enumerate(steps):
-            if entry:
-                counter, rows, trips = entry
-            counter += amount
-            rows += 1
-            if counter >= limit:
-                trips += 1
-                found.append((index, trips, counter, rows))
-                counter = rows = 0
-        if found:
-            indexes, *figures = (pa.array(column, pa.int64()) for column in zip(*found))
-            tripped = batch.drop_columns(["_amount", "_entry"]).take(indexes)
-            yield pa.record_batch(tripped.columns + figures, tripped.column_names + TRIP.names)
+        totals = np.append(0, batch["_amount"].to_numpy().cumsum())
+        entered = np.flatnonzero(batch["_entry"].is_valid().to_numpy(zero_copy_only=False))
+        entries = batch["_entry"].flatten().to_numpy().reshape(-1, 3)
+        counter, rows_since, trips = np.vstack([carried, entries]).T
+        # The first stretch continues the last slice of the batch before, and may be empty.
+        starts, ends = np.append(0, entered), np.append(entered, len(batch))
+        zero_at, last_trip = totals[starts] - counter, starts - rows_since
+
+        found, walking = [], np.arange(len(starts))
+        while len(walking):
+            trip = np.searchsorted(totals, zero_at[walking] + limit)
+            within = trip <= ends[walking]
+            walking, trip = walking[within], trip[within]
+            trips[walking] += 1
+            amount, rows = totals[trip] - zero_at[walking], trip - last_trip[walking]
+            found.append([trip - 1, trips[walking], amount, rows])
+            zero_at[walking], last_trip[walking] = totals[trip], trip
+        carried = [[totals[-1] - zero_at[-1], len(batch) - last_trip[-1], trips[-1]]]
+
+        indexes, *figures = map(pa.array, np.hstack(found))
+        tripped = batch.drop_columns(["_amount", "_entry"]).take(indexes)
+        yield pa.record_batch(tripped.columns + figures, tripped.column_names + TRIP.names)
 
 
 @runs_in_task

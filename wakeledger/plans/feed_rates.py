@@ -50,8 +50,7 @@ def nearest_readings(
         candidates.append(F.when(distance <= tolerance, candidate))
     return (
         Timeline.of(merged, ["imono"], REPORT_ORDER)
-        .greatest_so_far(before=F.col("reading"))
-        .least_to_come(after=F.col("reading"))
+        .extremes(F.col("reading"), greatest_so_far="before", least_to_come="after")
         .with_columns(nearest=F.least(*candidates))
         .rows()
         .where("reading IS NULL")
@@ -230,7 +229,10 @@ def vessel_effects(
             .groupBy("band")
             .agg(F.expr("sum(total - n * level) / sum(n) AS effect"))
         )
-        fitted = by_vessel.join(F.broadcast(effects) if few_bands else effects, "band")
+        if few_bands:
+            fitted = by_vessel.join(F.broadcast(effects), "band")
+        else:
+            fitted = lookup_join(cells, materialize(effects), ["band"], "inner")
     return fitted.groupBy("imono").agg(
         F.expr("sum(n) AS reports"),
         F.expr("sum(total) / sum(n) AS mean_feed_rate"),
