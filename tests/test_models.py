@@ -127,6 +127,13 @@ def test_fewer_points_than_modes_are_still_assigned(spark, warehouse):
     assert values(assigned, "event_id", "mode_no") == [("a", 0), ("b", 0), ("c", 1)]
 
 
+def test_four_distinct_points_give_four_modes_however_close(spark, warehouse):
+    alike = {"seawater_temperature": 20.0, "ave_output": 50.0}
+    lines = (alike | {"event_id": str(rate), RATE: rate} for rate in (1.0, 1.001, 1.002, 900.0))
+    modes = training.learn_operating_modes(warehouse, table(spark, "consumption", *lines))
+    assert modes.select("mode_no").distinct().count() == 4
+
+
 def test_planted_oddities_get_the_highest_anomaly_scores(spark, any_size):
     def event(name: str, rate: float = 20.0, **changes) -> list[dict]:
         usual = {"event_id": name, "oil_name": "VLSFO", "is_dg1_used": "1"} | changes

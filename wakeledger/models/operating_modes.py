@@ -52,18 +52,25 @@ def train(rows: DataFrame, count: int = 4, starts: int = 3) -> Modes:
     """Find ``count`` modes by k-means, keeping the best of several starts.
 
     Events are first pooled into the occupied cells of a fine grid, each with its mean and
-    weight. The iterations then cost the same however many events there are.
+    weight. The iterations then cost the same however many events there are. If fewer cells
+    than modes are occupied, the distinct points take their place, so there are fewer modes only
+    with fewer points.
     """
     deviations = rows.agg(*(F.stddev_pop(name).alias(name) for name in MEASURES)).first().asDict()
     scales = {name: 1 / value if value else 0.0 for name, value in deviations.items()}
     if not any(scales.values()):
         return Modes(scales, [[0.0] * len(scales)])
     scaled = {name: F.col(name) * scale for name, scale in scales.items()}
-    cells = rows.groupBy(*(F.rint(value * CELLS_PER_DEVIATION) for value in scaled.values())).agg(
-        F.count("*").alias("weight"), *(F.avg(value).alias(name) for name, value in scaled.items())
-    )
-    points = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(cells)
-    points = materialize(points.select("features", "weight"))
+
+    def pooled(places: list[Column]) -> DataFrame:
+        means = (F.avg(value).alias(name) for name, value in scaled.items())
+        cells = rows.groupBy(*places).agg(F.count("*").alias("weight"), *means)
+        assembled = VectorAssembler(inputCols=list(scaled), outputCol="features").transform(cells)
+        return materialize(assembled.select("features", "weight"))
+
+    points = pooled([F.rint(value * CELLS_PER_DEVIATION) for value in scaled.values()])
+    if points.count() < count:
+        points = pooled(list(scaled.values()))
     first_points = points.take(count + 1)
     if len(first_points) <= count:
         return Modes(scales, sorted(point.features.toArray().tolist() for point in first_points))
