@@ -16,9 +16,11 @@ from wakeledger.functions.durations import (
 )
 from wakeledger.functions.numbers import weighted_mean
 from wakeledger.functions.times import month_start
+from wakeledger.operators.skew import lookup_join
 from wakeledger.operators.timeline import Timeline
 from wakeledger.operators.trip_counter import counter_trips
 from wakeledger.plans.reports import REPORT_ORDER, engine_outputs, placed_reports
+from wakeledger.sources.scratch import materialize
 
 # The span type of a vessel under propulsion.
 PROPELLING_TYPE = 3
@@ -139,16 +141,32 @@ def service_intervals(reports: DataFrame, interval_hours: int = 250) -> DataFram
 
 
 def double_entries(reports: DataFrame) -> DataFrame:
-    """Reports at the very time of the vessel's previous one, and the hours that they book again.
+    """Reports at the very time of another of their vessel, and the hours that they book again.
 
-    They are usually the same report, entered under a second id.
+    A ``copy`` also has the event type, span and span type of an earlier report, which
+    ``previous_eventid`` names: it is the same report under a second id. A ``conflict`` differs from
+    all earlier ones of its time and is set against the one before it; someone has to choose.
     """
+    placed, span = placed_reports(reports), span_seconds(F.col("spantime"))
+    content = F.struct("imono", "reporttime", "eventtype", span, "spantype")
+    contents = placed.select("eventid", content.alias("content"))
+    repeated = contents.groupBy("content").agg(
+        F.min("eventid").alias("original"), F.count("*").alias("n")
+    )
+    copies = lookup_join(contents, materialize(repeated.where("n > 1")), ["content"], "inner")
     return (
-        book_reports(placed_reports(reports), previous_eventid="eventid", last_time="reporttime")
+        book_reports(placed, previous_eventid="eventid", last_time="reporttime")
         .rows()
         .where("reporttime = last_time")
-        .withColumn("surplus_hours", to_hours(F.col("seconds")))
-        .select("eventid", "imono", "reporttime", "previous_eventid", "surplus_hours")
+        .join(copies.where("eventid > original").select("eventid", "original"), "eventid", "left")
+        .select(
+            "eventid",
+            "imono",
+            "reporttime",
+            F.coalesce("original", "previous_eventid").alias("previous_eventid"),
+            F.expr("if(original IS NULL, 'conflict', 'copy') AS kind"),
+            to_hours(F.col("seconds")).alias("surplus_hours"),
+        )
     )
 
 

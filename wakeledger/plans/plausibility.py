@@ -5,7 +5,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeledger.functions.numbers import exceeds
+from wakeledger.functions.numbers import exceeds, is_finite
+from wakeledger.operators.ranking import exact_median
+from wakeledger.operators.skew import lookup_join
+from wakeledger.sources.scratch import materialize
 
 # No sea is warmer than this in degrees Celsius; higher readings were taken in Fahrenheit.
 WARMEST_SEA = 40
@@ -16,6 +19,11 @@ HIGHEST_LOAD = 110
 # Cylinder oil is fed at about 1 g/kWh, so a rate above this has a slipped decimal point.
 HIGHEST_FEED_RATE = 5
 
+# Oil rates have no common scale. One has a slipped decimal point if it is this many times the
+# median of the same machine on the same vessel in the same activity.
+TENFOLD_RATIO = 7
+_OIL_PEERS = ["imono", "machine_id", "span_name"]
+
 
 def suspect_readings(
     reports: DataFrame, engine_info: DataFrame, feed_rate: DataFrame, consumption: DataFrame
@@ -31,6 +39,7 @@ def suspect_readings(
             feed_rate_not_positive=F.when(F.col("qa") <= 0, F.col("qa")),
             feed_rate_tenfold=_above("qa", HIGHEST_FEED_RATE),
         ),
+        _findings("consumption", _far_above_peers(consumption, rate), oil_rate_tenfold=F.col(rate)),
         _findings(
             "consumption",
             consumption,
@@ -74,6 +83,14 @@ def marker_faults(markers: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _far_above_peers(consumption: DataFrame, rate: str) -> DataFrame:
+    """Idle lines are no peers: they would make every use of a mostly idle machine suspect."""
+    burning = consumption.where(is_finite(rate) & (F.col(rate) > 0))
+    medians = materialize(exact_median(burning, _OIL_PEERS, rate, "event_id"))
+    compared = lookup_join(burning, medians, _OIL_PEERS, "inner")
+    return compared.where(F.col(rate) > TENFOLD_RATIO * F.col("median"))
+
+
 def _above(column: str, bound: float) -> Column:
     return F.when(exceeds(column, bound), F.col(column))
 

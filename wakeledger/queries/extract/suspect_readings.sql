@@ -20,6 +20,12 @@ FROM (
     UNION ALL
     SELECT imono, 'consumption', 'oil_rate_negative', oil_consumption_rate
     FROM consumption WHERE oil_consumption_rate < 0
+    UNION ALL
+    SELECT imono, 'consumption', 'oil_rate_tenfold', oil_consumption_rate AS rate
+    FROM consumption
+    WHERE isfinite(rate) AND rate > 0
+        AND imono IS NOT NULL AND machine_id IS NOT NULL AND span_name IS NOT NULL
+    QUALIFY rate > 7 * median(rate) OVER (PARTITION BY imono, machine_id, span_name)
 )
 WHERE NOT isnan(reading)
 GROUP BY ALL

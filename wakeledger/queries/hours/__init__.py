@@ -7,20 +7,20 @@ from wakeledger.jobs.loads import rebuild_opening_history
 from wakeledger.plans import hours
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.exports import read_numbered_csv_export
-from wakeledger.sources.tables import read_table
+from wakeledger.sources.tables import read_checked, read_table
 from wakeledger.sources.warehouse import Warehouse
 
 
 def propelling_hours_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """The hours of every report and each vessel's running total, as for a first load."""
-    reports = read_table(spark, folder, "noon_reports")
+    reports = read_checked(spark, folder, "noon_reports")
     return rebuild_opening_history(Warehouse.temporary(spark), reports)
 
 
 def hours_history_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     """The hours history as exported for dashboards, sorted by vessel and time, line by line."""
     warehouse = Warehouse.temporary(spark)
-    history = rebuild_opening_history(warehouse, read_table(spark, folder, "noon_reports"))
+    history = rebuild_opening_history(warehouse, read_checked(spark, folder, "noon_reports"))
     rows = history.select("imono", *(name for name in history.columns if name != "imono"))
     export_hours_history(warehouse, rows)
     path = warehouse.export_path("hours_history")
@@ -48,7 +48,7 @@ def span_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def double_entered_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Reports that were entered twice under two ids, and the hours that they book again."""
+    """Second reports of one vessel and time, as copies or conflicts, and the hours they add."""
     return hours.double_entries(_reports(spark, folder))
 
 
