@@ -37,7 +37,8 @@ def write_tables(folder: Path, size: int, seed: int = 0) -> str:
     """Write all input tables, with about ``size`` rows in each of the larger ones."""
     draws = _Draws(seed, size)
     shares = {"vessel_info": 0.02, "item_master": 0.1, "run_markers": 0.04, "roster": 0.2}
-    shares |= {"active_voyages": 0.2, "consumption": 2, "consumption_files": 0}
+    shares |= {"active_voyages": 0.2, "consumption": 2}
+    shares |= {table: 0 for table in TABLES if table.endswith("_files")}
     for table, schema in TABLES.items():
         rows = [getattr(draws, table)(number) for number in range(int(size * shares.get(table, 1)))]
         if table not in ("noon_reports", "run_markers"):

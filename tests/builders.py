@@ -2,11 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from wakeledger.schemas import TABLES, TEXT, schema_of
+from wakeledger.sources.csv_files import CsvLayout
 from wakeledger.sources.tables import small_table
 
 
@@ -24,6 +29,7 @@ _DEFAULTS = {
     "noon_reports": {"imono": 1, "eventtype": "5", "entered_at": at(1)},
     "roster": {"vessel_name": "ALBA", "division": "Bulk", "batch_date": day(2)},
     "active_voyages": {"batch_date": day(2)},
+    "run_markers": {"feed": "control", "arrived_at": at(1)},
     "consumption": {
         "event_id": "e1",
         "voyage_id": 1,
@@ -46,6 +52,25 @@ def table(spark: SparkSession, name: str, *rows: dict) -> DataFrame:
     return small_table(spark, cells, TABLES[name])
 
 
+def write_folder(folder: Path, **tables: list[dict]) -> str:
+    """Store all input tables, with rows as for `table`; those not given are empty."""
+    for name, schema in TABLES.items():
+        filled = [_DEFAULTS.get(name, {}) | row for row in tables.get(name, [])]
+        stored = pa.Table.from_pylist(filled, to_arrow_schema(schema))
+        pq.write_table(stored, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def csv_file(layout: CsvLayout, *records: dict | str) -> dict:
+    """A row of a table of CSV texts. A record is a finished line, or some values by column."""
+    names = [name for name in layout.schema.names if name not in layout.optional]
+    lines = (
+        record if isinstance(record, str) else ",".join(str(record.get(n, "")) for n in names)
+        for record in records
+    )
+    return {"file_name": "piece.csv", "csv_text": "\n".join([",".join(layout.required()), *lines])}
+
+
 def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns as tuples, sorted with nulls first."""
     return [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]

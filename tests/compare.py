@@ -1,5 +1,6 @@
 """Comparing a query's rows with those of its SQL definition."""
 
+import csv
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -9,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from wakeledger.schemas import TABLES
+from wakeledger.sources.warehouse import Warehouse
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
@@ -39,6 +41,13 @@ def assert_same_rows(actual: Iterable[tuple] | DataFrame, expected: Iterable[tup
     assert len(actual) == len(expected), f"{len(actual)} rows against {len(expected)}"
 
 
+def exported(warehouse: Warehouse, name: str) -> list[list[str]]:
+    """The header of an export, then the records of all its files."""
+    files = sorted(Path(warehouse.export_path(name)).rglob("part-*"))
+    parts = [list(csv.reader(path.read_text().splitlines(keepends=True))) for path in files]
+    return [parts[0][0], *(record for part in parts for record in part[1:])]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(field: pa.Field) -> str:
         return "instant" if getattr(field.type, "tz", None) else str(field.type)

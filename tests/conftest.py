@@ -59,10 +59,16 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def tiny_tables() -> str:
     """The sample tables of about ten vessels."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """The sample tables of about a hundred vessels."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

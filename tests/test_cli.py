@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.builders import day
-from tests.compare import assert_matches_sql
+from tests.builders import day, values
+from tests.compare import assert_matches_sql, exported
 from wakeledger.cli import main
 from wakeledger.queries.catalog import all_queries
 from wakeledger.queries.definitions import sql_definition
@@ -30,11 +30,16 @@ def test_a_marker_sets_off_all_three_jobs_once(run, warehouse):
     for _ in range(2):
         run("announce --warehouse W --run-date 2024-01-04 --until 2024-01-05")
         run("watch-deliveries --warehouse W --tables T")
-        run("watch-increments --warehouse W")
+        run("watch-increments --warehouse W --header ownership=Fleet")
     assert warehouse.ledger.days() == warehouse.increments.days() == [day(4), day(5)]
     assert len(warehouse.hours_history.read("2024-01-05").columns) == 20
     assert warehouse.log.read().where("step = 'finish' AND outcome = 'ok'").count() == 6
     assert "propelling_hours" in run("log --warehouse W --run-date 2024-01-05")
+    assert exported(warehouse, "hours_history")[0][4] == "Fleet"
+
+    assert "2 runs" in run("restate-boiler --warehouse W --machine 1 --above 0 0 0")
+    run("export --warehouse W")
+    assert set(values(warehouse.boiler_history.read(), "machine_id")) == {(1,)}
 
 
 def test_the_hours_job_catches_up_and_exports(run, warehouse):
@@ -82,6 +87,9 @@ def test_queries_are_listed_and_written_to_a_new_folder_only(spark, run, tiny_ta
         "extract --warehouse W --tables T --run-date 05-01-2024",
         "hours --warehouse W --tables T --until 2024-01-05",
         "generator-boiler --warehouse W",
+        "generator-boiler --warehouse W --files a.csv b.csv c.csv",
+        "adopt --warehouse W",
+        "extract --warehouse W --tables T --run-date 2024-01-05 --code-list COLOUR=RED",
         "watch-deliveries --warehouse W --csv inbox",
         "live reporting-gaps --warehouse W --tables T",
     ],

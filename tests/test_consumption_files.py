@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -12,14 +13,17 @@ from hypothesis import strategies as st
 from tests.awkward_tables import write_tables
 from tests.builders import day, table, values
 from tests.compare import assert_matches_sql, assert_same_rows
-from wakeledger.headers import REQUIRED_HEADERS
 from wakeledger.jobs.loads import ingest_consumption_files
-from wakeledger.plans.consumption_files import check_files, read_records
 from wakeledger.queries.catalog import all_queries
 from wakeledger.queries.definitions import sql_definition
 from wakeledger.schemas import BIGINT, CONSUMPTION, CONSUMPTION_FIELDS, DOUBLE
+from wakeledger.sources import csv_records
+from wakeledger.sources.csv_files import CsvInput
+from wakeledger.sources.csv_records import split_files, split_texts
+from wakeledger.sources.layouts import DELIVERED
 from wakeledger.sources.tables import small_table
 
+REQUIRED_HEADERS = DELIVERED["consumption"].required()
 HEADER = ",".join(REQUIRED_HEADERS)
 RECORD = ",".join(["6.0"] * len(REQUIRED_HEADERS))
 ODD_FILES = {
@@ -86,6 +90,18 @@ def as_table(spark, files: dict[str, str]):
     return table(spark, "consumption_files", *rows)
 
 
+def read_input(spark, files: dict[str, str]) -> CsvInput:
+    return CsvInput.read(spark, as_table(spark, files), DELIVERED["consumption"])
+
+
+@pytest.fixture
+def small_blocks(spark):
+    """A session that reads files in blocks of a few lines."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    return session
+
+
 @pytest.fixture(scope="module")
 def files(sample_tables) -> dict[str, str]:
     stored = pq.read_table(f"{sample_tables}/consumption_files.parquet").to_pydict()
@@ -93,12 +109,12 @@ def files(sample_tables) -> dict[str, str]:
 
 
 def test_records_are_bound_by_header_name(spark, files):
-    assert_same_rows(read_records(as_table(spark, files)), expected_records(files))
+    assert_same_rows(read_input(spark, files).rows(), expected_records(files))
 
 
 def test_every_file_gets_a_verdict(spark, files):
     expected = [expected_check(*file) for file in files.items()]
-    assert_same_rows(check_files(as_table(spark, files)), expected)
+    assert_same_rows(read_input(spark, files).verdicts(), expected)
 
 
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
@@ -112,7 +128,7 @@ def test_any_remark_survives_quoting(spark, remarks, line_end, quoting):
     writer = csv.writer(text, lineterminator=line_end, quoting=quoting)
     writer.writerow(["Remarks", *REQUIRED_HEADERS])
     writer.writerows([remark] + [""] * len(REQUIRED_HEADERS) for remark in remarks)
-    read = read_records(as_table(spark, {"a.csv": text.getvalue()})).select("remarks")
+    read = read_input(spark, {"a.csv": text.getvalue()}).rows().select("remarks")
     assert_same_rows(read, [(remark or None,) for remark in remarks])
 
 
@@ -122,18 +138,66 @@ def test_a_folder_is_loaded_like_a_table_and_the_rest_quarantined(spark, warehou
     for name, text in ODD_FILES.items():
         (inbox / name).write_bytes(text.encode())
     assert_same_rows(ingest_consumption_files(warehouse, str(inbox)), expected_records(ODD_FILES))
-    quarantine = spark.read.parquet(warehouse.path("quarantine/csv_records"))
+    quarantine = warehouse.ingested_consumption.quarantine()
     assert values(quarantine, "file_name", "reason", "record_no") == [
-        ("blank lines.csv", "empty", None),
-        ("empty.csv", "empty", None),
-        ("lacking.csv", "bad_header", None),
+        ("blank lines.csv", "empty", 0),
+        ("empty.csv", "empty", 0),
+        ("lacking.csv", "bad_header", 0),
+        ("lacking.csv", "bad_header", 1),
         ("ragged.csv", "wrong_field_count", 1),
         ("ragged.csv", "wrong_field_count", 3),
         ("ragged.csv", "wrong_field_count", 4),
-        ("repeating.csv", "bad_header", None),
+        ("repeating.csv", "bad_header", 0),
+        ("repeating.csv", "bad_header", 1),
+    ]
+
+
+def test_deliveries_accumulate_and_only_a_sound_file_replaces_its_namesake(spark, warehouse):
+    def file(*remarks: str) -> str:
+        return "\n".join([f"{HEADER},Remarks", *(f"{RECORD},{remark}" for remark in remarks)])
+
+    first = {"a.csv": file("a"), "b.csv": file("b", "b"), "c.csv": file("c")}
+    second = {"b.csv": file("b again"), "c.csv": "no,header", "d.csv": file("d")}
+    ingest_consumption_files(warehouse, as_table(spark, first))
+    stored = ingest_consumption_files(warehouse, as_table(spark, second))
+    assert values(stored, "remarks") == [("a",), ("b again",), ("c",), ("d",)]
+
+
+def test_further_columns_pass_through_whatever_their_names(spark):
+    files = {
+        "a.csv": f"{HEADER},No.,IMONO\n{RECORD},x,y",
+        "b.csv": f"file_name,{HEADER}\nz,{RECORD}",
+    }
+    further = "file_name", "`No.`", "extra_IMONO", "extra_file_name"
+    assert values(read_input(spark, files).rows(), *further) == [
+        ("a.csv", "x", "y", None),
+        ("b.csv", None, None, "z"),
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_split_by_many_tasks(small_blocks, tmp_path, line_end):
+    draw, text = random.Random(1), io.StringIO()
+    writer = csv.writer(text, lineterminator=line_end)
+    for length in [*draw.choices(range(12), k=400), 2000, 3]:
+        writer.writerow("".join(draw.choices('a,"\n\né', k=length)) for _ in range(2))
+        text.write(draw.choice(["", "", line_end, f'5" pipe,x{line_end}']))
+    path = tmp_path / "big file.csv"
+    path.write_bytes(("\ufeff" + text.getvalue()).encode())
+
+    assert small_blocks.read.text(str(path)).rdd.getNumPartitions() > 20
+    expected = split_texts(as_table(small_blocks, {path.name: text.getvalue()}))
+    assert expected.count() == 1 + len(split(text.getvalue())[1])
+    assert_same_rows(split_files(small_blocks, str(path)), expected)
+
+
+def test_a_quote_that_never_closes_is_not_gathered_in_one_task(small_blocks, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "LONGEST_RECORD", 1000)
+    (tmp_path / "open.csv").write_text('a,b\n1,"never closed\n' + "2,3\n" * 1000)
+    records = [row.record for row in split_files(small_blocks, str(tmp_path)).collect()]
+    assert max(map(len, records)) < 1000 and sum(text.count("2,3") for text in records) == 1000
+
+
 def test_the_report_from_files_is_that_of_their_records(spark, files, tmp_path):
     folder = write_tables(tmp_path, size=0)
     loaded = [(*row[1:], day(1)) for row in expected_records(files)]

@@ -54,6 +54,27 @@ def test_deliveries_merge_in_any_order_and_any_number_of_times(spark, warehouse)
     assert warehouse.keyless_consumption.read().count() == 1
 
 
+def test_a_merge_writes_only_the_rows_that_it_changes(spark, warehouse):
+    def last_written(stored):
+        return spark.read.parquet(f"{stored.versions.path}/{stored.versions.labels()[-1]}-*")
+
+    lines = [{"event_id": f"e{n}"} for n in range(9)] + [{"machine_id": 1}, {"batch_date": day(3)}]
+    listed = [(1, 1, 4), (2, 2, 4), (3, 3, 4), (2, 2, 5)]
+    reports = (
+        {"eventid": event, "imono": 1, "reporttime": str(at(time)), "batch_date": day(run)}
+        for event, time, run in listed
+    )
+    increments = import_increments(table(spark, "report_increments", *reports))
+    for run in (2, 3):
+        merge_consumption(warehouse, table(spark, "consumption", *lines), [day(run)])
+        merge_increments(warehouse, increments, [day(run + 2)])
+    changed = values(last_written(warehouse.current_consumption), "event_id", "machine_id")
+    assert changed == [("e1", 6)]
+    changed = values(last_written(warehouse.current_reports), "eventid", "withdrawn")
+    assert changed == [(2, False), (3, True)]
+    assert warehouse.current_consumption.read().count() == 10
+
+
 def test_a_failed_merge_leaves_the_table_intact(spark, warehouse):
     consumption = materialize(table(spark, "consumption", {}, {"batch_date": day(3)}))
     merge_consumption(warehouse, consumption, [day(2)])

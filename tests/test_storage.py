@@ -14,10 +14,16 @@ from tests.compare import assert_same_rows
 from wakeledger.concurrency import run_together
 from wakeledger.functions.times import on_days
 from wakeledger.schemas import DATE, DOUBLE, LOCAL_TIME, TEXT, SchemaError, schema_of
-from wakeledger.sources import daily_table, scratch
+from wakeledger.sources import scratch
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.daily_table import DailyTable
-from wakeledger.sources.exports import export_csv, read_numbered_csv_export
+from wakeledger.sources.exports import (
+    export_csv,
+    export_lines,
+    export_parquet,
+    export_runs,
+    read_numbered_csv_export,
+)
 from wakeledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from wakeledger.sources.tables import read_table, small_table
 from wakeledger.sources.versioned_table import NewVersion, VersionedTable
@@ -32,10 +38,9 @@ def failing(rows):
     return rows.repartition(2).where(F.assert_true(F.rand() < 0, "made to fail").isNull())
 
 
-@pytest.mark.parametrize("small_input_bytes", [0, 2**63])
-def test_a_repeated_run_replaces_only_its_own_day(spark, tmp_path, monkeypatch, small_input_bytes):
-    monkeypatch.setattr(daily_table, "SMALL_INPUT_BYTES", small_input_bytes)
-    stored = DailyTable(spark, str(tmp_path))
+@pytest.mark.parametrize("mirrors_input", [False, True])
+def test_a_repeated_run_replaces_only_its_own_day(spark, tmp_path, mirrors_input):
+    stored = DailyTable(spark, str(tmp_path), mirrors_input=mirrors_input)
     stored.write(numbers(spark, (1, 1), (1, 1), (2, 2), (3, 3)), [day(1), day(2), day(3)])
     stored.write(numbers(spark, (10, 1), (20, 2)), [day(2), day(3)])
     assert values(stored.read(), "n", "batch_date") == [(1, day(1)), (1, day(1)), (20, day(2))]
@@ -113,6 +118,33 @@ def test_a_sorted_export_spans_files_and_replaces_the_earlier_one(spark, tmp_pat
     assert values(numbered, "line_no", "n") == [*((n, n) for n in range(1, 30)), (30, None)]
 
 
+def test_finished_lines_are_exported_with_a_header_in_every_file(spark, tmp_path, monkeypatch):
+    def files() -> list[list[str]]:
+        return [path.read_text().splitlines() for path in sorted(tmp_path.glob("out/part-*"))]
+
+    monkeypatch.setitem(CSV_OPTIONS, "maxRecordsPerFile", "7")
+    rows = spark.range(30).selectExpr("-id AS place", "string(id) AS line")
+    export_lines(rows, f"{tmp_path}/out", F.lit("head"), ["place"])
+    assert len(files()) > 1 and all(lines[0] == "head" for lines in files())
+    assert [int(line) for lines in files() for line in lines[1:]] == list(range(29, -1, -1))
+    export_lines(rows.limit(0), f"{tmp_path}/out", F.lit("head"), ["place"])
+    assert files() == [["head"]]
+
+
+@pytest.mark.parametrize(
+    "export", [export_csv, export_parquet, partial(export_runs, headers={}, runs=[day(1)])]
+)
+def test_a_failed_export_leaves_the_previous_one(spark, tmp_path, export):
+    def content() -> dict:
+        return {path: path.read_bytes() for path in tmp_path.rglob("part-*")}
+
+    export(numbers(spark, (1, 1)), f"{tmp_path}/out")
+    before = content()
+    with pytest.raises(Exception, match="made to fail"):
+        export(failing(numbers(spark, (2, 1))), f"{tmp_path}/out")
+    assert before and before.items() <= content().items()
+
+
 def test_an_export_refuses_a_folder_that_holds_anything_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
@@ -159,6 +191,17 @@ def test_a_finished_run_is_unfinished_again_if_its_repeat_fails(warehouse):
     assert warehouse.log.unfinished("job", [day(1)]) == [day(1)]
 
 
+def test_a_bad_run_stops_no_other(warehouse):
+    def work(attempt) -> None:
+        if day(2) in attempt.runs:
+            raise OSError("bad record")
+
+    runs = [day(number) for number in range(1, 8)]
+    with pytest.raises(OSError, match="bad record"):
+        warehouse.log.carry_out("job", runs, work)
+    assert warehouse.log.unfinished("job", runs) == [day(2)]
+
+
 def test_jobs_that_end_at_the_same_moment_are_all_logged(spark, warehouse):
     together = threading.Barrier(6)
 

@@ -1,5 +1,6 @@
 """The live tables after each arrival, and after a micro-batch that Spark has to repeat."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -7,15 +8,18 @@ from pyspark.errors import StreamingQueryException
 
 from tests.builders import at, day, table, values
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.conftest import AS_IF_LARGE
 from wakeledger.plans.boiler import RATE
 from wakeledger.queries.definitions import sql_definition
 from wakeledger.schemas import TABLES
+from wakeledger.sources.keyed_table import KeyedTable
 from wakeledger.sources.tables import read_table
 from wakeledger.streaming.consumption import BoilerAlerts, BoilerWindows, MachinesPerDay
+from wakeledger.streaming.enrichment import EnrichedReports, StoredJoin
 from wakeledger.streaming.replay import Replay, replay
 from wakeledger.streaming.reports import PropellingTotals, ReportingGaps
 from wakeledger.streaming.runner import watch
-from wakeledger.streaming.sinks import AppendSink, UpsertSink
+from wakeledger.streaming.sinks import AppendSink
 
 AVOIDABLE = {"seawater_temperature": 28.0, "ave_output": 60.0}
 
@@ -56,7 +60,7 @@ def test_a_late_report_corrects_the_total(spark, deliver, tmp_path, monkeypatch)
     deliver(totals, "noon_reports", report(1), report(3), report(4))
     assert values(totals.read(), "reports", "total_hours") == [(3, 20)]
 
-    fail_once_after(monkeypatch, UpsertSink, "upsert")
+    fail_once_after(monkeypatch, KeyedTable, "upsert")
     with pytest.raises(StreamingQueryException):
         deliver(totals, "noon_reports", report(2, span_type=1), report(3, 1, "06:00"))
     deliver(totals, "noon_reports")
@@ -65,6 +69,63 @@ def test_a_late_report_corrects_the_total(spark, deliver, tmp_path, monkeypatch)
     assert values(totals.read(), "reports", "total_hours") == [(6, 30)]
 
 
+def test_a_late_report_reads_only_its_own_day_and_month(spark, deliver, tmp_path):
+    totals = PropellingTotals(spark, str(tmp_path / "totals"))
+    in_march = report(9) | {"reporttime": at(9) + timedelta(days=60)}
+    deliver(totals, "noon_reports", report(1), report(3, span_type=1), in_march)
+    untouched = "reports/*/part=2024-01-01", "part=2024-03-*"
+    others = [file for part in untouched for file in tmp_path.rglob(f"{part}/*.parquet")]
+    for file in others:
+        file.write_text("spoilt on purpose")
+    deliver(totals, "noon_reports", report(3, 3, "18:00"))
+    assert len(others) == 3 and values(totals.read(), "reports", "total_hours") == [(4, 20)]
+
+
+def test_each_match_is_emitted_once_in_spite_of_a_failure(spark, tmp_path, monkeypatch):
+    enriched = EnrichedReports(spark, f"{tmp_path}/out")
+    names = "noon_reports", "engine_info", "feed_rate"
+
+    def arrive(**tables: list[dict]) -> None:
+        for name in names:
+            rows = table(spark, name, *tables.get(name, []))
+            rows.write.mode("append").parquet(f"{tmp_path}/{name}")
+        streams = (watch(spark, f"{tmp_path}/{name}", TABLES[name]) for name in names)
+        enriched.start(*streams).awaitTermination()
+
+    rate = {"imono": 1, "reporttime": at(1)}
+    arrive(engine_info=[{"eventid": 112, "aveoutput": 50.0}], feed_rate=[rate | {"qa": 1.0}])
+    fail_once_after(monkeypatch, StoredJoin, "add")
+    with pytest.raises(StreamingQueryException):
+        arrive(noon_reports=[report(1)], feed_rate=[rate | {"qa": 2.0}])
+    assert enriched.read().isEmpty()
+    arrive(engine_info=[{"eventid": 112, "aveoutput": 60.0}])
+    assert values(enriched.read(), "aveoutput", "feed_rate") == [(50, 1), (50, 2), (60, 1), (60, 2)]
+
+
+@pytest.mark.parametrize("hot_side", [0, 1])
+def test_a_hot_join_key_spans_several_tasks(spark, tmp_path, hot_side):
+    session = spark.newSession()
+    for key, value in (AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}).items():
+        session.conf.set(key, value)
+    sides = [
+        session.range(1000 if side == hot_side else 1).selectExpr("7L AS key", f"id AS id{side}")
+        for side in (0, 1)
+    ]
+    pairs = StoredJoin(session, str(tmp_path), ["key"]).add(*sides, batch_id=0)
+    per_task = [count for _, count in pairs.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == 1000 and max(per_task) < 500
+
+
+def test_appended_parts_are_compacted_and_a_repeat_adds_nothing(spark, tmp_path):
+    sink = AppendSink(spark, str(tmp_path), by="day", fan_in=2)
+    for batch_id in (0, 1, 1, 2, 3, 3):
+        rows = [(batch_id, day(1)), (batch_id, day(2 + batch_id))]
+        sink.append(spark.createDataFrame(rows, "n int, day date"), batch_id)
+    assert values(sink.read([day(1)]), "n") == [(0,), (1,), (2,), (3,)]
+    assert len(sink.read([day(1)]).inputFiles()) == 1 and sink.read().count() == 8
+    assert values(sink.read([day(1), day(9)], before=3), "n") == [(0,), (1,), (2,)]
+
+
 def test_late_reports_split_and_then_remove_a_gap(spark, deliver, tmp_path):
     gaps = ReportingGaps(spark, str(tmp_path / "gaps"), horizon=at(10))
     deliver(gaps, "noon_reports", report(1), report(7))
@@ -101,7 +162,7 @@ def test_a_late_report_turns_a_missing_day_into_ok(spark, deliver, tmp_path):
 def test_a_repeated_micro_batch_counts_once_in_its_windows(spark, deliver, tmp_path, monkeypatch):
     windows = BoilerWindows(spark, str(tmp_path / "windows"))
     line = {"event_datetime": "2024-01-10 03:00:00 +09:00", RATE: 1.0}
-    fail_once_after(monkeypatch, UpsertSink, "upsert")
+    fail_once_after(monkeypatch, KeyedTable, "upsert")
     with pytest.raises(StreamingQueryException):
         deliver(windows, "consumption", line)
     deliver(windows, "consumption", line | {RATE: 0.0})
@@ -110,7 +171,7 @@ def test_a_repeated_micro_batch_counts_once_in_its_windows(spark, deliver, tmp_p
 
 
 def test_upserts_survive_repeats_and_compaction(spark, tmp_path):
-    sink, expected = UpsertSink(spark, str(tmp_path), ["key"], compact_after=2), {}
+    sink, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=2), {}
     for batch_id in (0, 1, 2, 2, 3, 3, 4):
         changes = {batch_id: "first", batch_id // 2: None, None: str(batch_id)}
         sink.upsert(spark.createDataFrame(list(changes.items()), "key int, x string"), batch_id)

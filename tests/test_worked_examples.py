@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 
 from tests.builders import at, day, table, values
+from tests.compare import exported
+from wakeledger.jobs.dashboards import export_matrix
 from wakeledger.plans.boiler import avoidable_use, boiler_history, boiler_report
 from wakeledger.plans.compliance import Matrix, ledger
 from wakeledger.plans.consumption import invalid_rows, valid_rows
@@ -108,20 +110,33 @@ def test_the_ledger_lists_roster_vessels_only(small_ledger):
 
 
 def test_the_matrix_has_only_vessels_and_days_that_were_reported(small_ledger):
-    wide = Matrix.of(small_ledger).wide()
-    assert wide.columns == ["division", "imono", "vessel_name", "01-01-2024", "03-01-2024"]
-    assert values(wide, *wide.columns[2:]) == [("A", "ok", "ok"), ("B", "ok", "missing")]
+    assert values(Matrix.of(small_ledger).summary(), "vessel_name", "cells") == [
+        ("A", "01-01-2024=ok,03-01-2024=ok"),
+        ("B", "01-01-2024=ok,03-01-2024=missing"),
+    ]
 
 
-def test_the_dense_matrix_has_every_vessel_and_day(small_ledger):
-    wide = Matrix.of(small_ledger, dense=True).wide()
-    assert values(wide, "vessel_name", "01-01-2024", "02-01-2024", "03-01-2024") == [
-        ("A", "ok", "missing", "ok"),
-        ("B", "ok", "missing", "missing"),
-        ("C", "missing", "missing", "missing"),
+def test_the_dense_matrix_has_every_vessel_and_day(warehouse, small_ledger):
+    export_matrix(warehouse, Matrix.of(small_ledger, dense=True))
+    assert exported(warehouse, "compliance_matrix") == [
+        ["Division", "IMONo", "Vessel Name", "01-01-2024", "02-01-2024", "03-01-2024"],
+        ["Bulk", "1", "A", "ok", "missing", "ok"],
+        ["Bulk", "2", "B", "ok", "missing", "missing"],
+        ["Bulk", "3", "C", "missing", "missing", "missing"],
     ]
 
 
+def test_a_mistyped_year_widens_the_matrix_but_not_its_plan(spark, warehouse):
+    days = day(1), day(1).replace(year=2124)
+    rows = [(day(2), 1, 'A, "B"', "Bulk", "A", reported, 1, "ok") for reported in days]
+    matrix = Matrix.of(small_table(spark, rows, LEDGER), dense=True)
+    export_matrix(warehouse, matrix)
+    header, line = exported(warehouse, "compliance_matrix")
+    assert len(header) == len(line) == 3 + 36_525 and header[-1] == "01-01-2124"
+    assert line[2:5] == ['A, "B"', "ok", "missing"] and line[-1] == "ok"
+    assert len(matrix.summary()._jdf.queryExecution().optimizedPlan().toString()) < 20_000
+
+
 def test_one_missing_row_makes_a_cell_missing(spark, small_ledger):
     earlier = small_table(spark, [(day(1), 1, "A", "Bulk", "A", day(1), 0, "missing")], LEDGER)
     cells = Matrix.of(small_ledger.unionByName(earlier)).long().where("imono = 1")

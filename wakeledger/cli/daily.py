@@ -1,11 +1,12 @@
 """Commands for the daily jobs."""
 
-from argparse import Action, Namespace
+from argparse import Action, ArgumentError, Namespace
 from datetime import date
 from functools import partial
 
 from wakeledger.cli import options
 from wakeledger.cli.options import (
+    boiler_filter_of,
     database_of,
     delivered_runs,
     deliveries_of,
@@ -15,7 +16,7 @@ from wakeledger.cli.options import (
 )
 from wakeledger.jobs.audit import GENERATOR_BOILER_JOB
 from wakeledger.jobs.cylinder_oil import run_cylinder_oil
-from wakeledger.jobs.dashboards import export_hours_history
+from wakeledger.jobs.dashboards import export_generator_boiler, export_hours_history
 from wakeledger.jobs.extract import run_extract
 from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
 from wakeledger.jobs.hours import HoursJob
@@ -43,13 +44,22 @@ def add_commands(commands: Action) -> None:
             help="let a vessel's first report in an increment follow its last one in the history",
         )
         parser.add_argument("--export", action="store_true", help="also export the history as CSV")
+        options.header_option(parser)
 
-    parser = options.add_command(commands, generator_boiler, *undated)
+    parser = options.add_command(commands, generator_boiler, *undated, options.boiler_options)
     inputs = parser.add_mutually_exclusive_group(required=True)
     options.tables_option(inputs, required=False)
     options.csv_option(inputs)
+    inputs.add_argument(
+        "--files",
+        nargs=3,
+        metavar=("CONSUMPTION", "ROSTER", "VOYAGES"),
+        help="the three CSV files, or folders of pieces, of the one run given by --run-date",
+    )
     parser.add_argument("--no-export", action="store_true", help="skip the CSV exports")
 
+    options.add_command(commands, restate_boiler, *undated, options.boiler_options)
+    options.add_command(commands, export, options.warehouse_option, options.header_option)
     options.add_command(commands, snapshot, *dated)
 
 
@@ -67,31 +77,29 @@ def hours(arguments: Namespace) -> None:
     """
     runs, warehouse = runs_of(arguments), warehouse_of(arguments)
     rules = BookingRules(carry_over=arguments.carry_over)
-    job = HoursJob(warehouse, warehouse.opening_history.read(), rules)
+    opening = warehouse.opening_history.read()
+    job = HoursJob(warehouse, opening, rules, export_headers=_export_headers(arguments))
     increments = read_checked(warehouse.spark, arguments.tables, "report_increments")
     if runs:
         runs = delivered_runs(runs, distinct_days(increments))
         job.run(increments, runs)
     else:
         runs = job.catch_up(increments)
-    if arguments.export:
-        export_hours_history(warehouse, job.history())
     _tell(runs)
 
 
 def cylinder_oil(arguments: Namespace) -> None:
     """Run the extract and splice its increment into the hours history."""
     runs, warehouse = runs_of(arguments), warehouse_of(arguments)
-    history = run_cylinder_oil(
+    run_cylinder_oil(
         warehouse,
         database_of(arguments),
         warehouse.opening_history.read(),
         runs,
         rules_of(arguments),
         arguments.carry_over,
+        _export_headers(arguments),
     )
-    if arguments.export:
-        export_hours_history(warehouse, history)
     _tell(runs)
 
 
@@ -101,6 +109,13 @@ def generator_boiler(arguments: Namespace) -> None:
     Without a run date, all delivered runs that have not finished yet are done.
     """
     asked, warehouse = runs_of(arguments), warehouse_of(arguments)
+    job = GeneratorBoilerJob(warehouse, boiler_filter_of(arguments), not arguments.no_export)
+    if arguments.files:
+        if len(asked) != 1:
+            raise ArgumentError(None, "--files needs exactly one --run-date")
+        job.run_files(asked[0], arguments.files)
+        _tell(asked)
+        return
     if arguments.csv:
         delivered = csv_runs(warehouse.spark, arguments.csv)
     else:
@@ -109,11 +124,29 @@ def generator_boiler(arguments: Namespace) -> None:
         runs = delivered_runs(asked, delivered)
     else:
         runs = warehouse.log.unfinished(GENERATOR_BOILER_JOB, delivered)
-    job = GeneratorBoilerJob(warehouse, skip=["export"] if arguments.no_export else [])
-    job.run(deliveries_of(arguments, runs), runs)
+    job.run(partial(deliveries_of, arguments), runs)
     _tell(runs)
 
 
+def restate_boiler(arguments: Namespace) -> None:
+    """Make the boiler history anew from the archived inputs, after its filter has changed.
+
+    Without a run date, all archived runs are restated.
+    """
+    asked = runs_of(arguments)
+    job = GeneratorBoilerJob(warehouse_of(arguments), boiler_filter_of(arguments))
+    _tell(job.restate(asked[0], asked[-1]) if asked else job.restate())
+
+
+def export(arguments: Namespace) -> None:
+    """Write all CSV exports anew from the stored tables, as after runs that skipped them."""
+    warehouse = warehouse_of(arguments)
+    runs = {None, *warehouse.ledger.days(), *warehouse.boiler_history.days()}
+    export_generator_boiler(warehouse, runs)
+    if warehouse.hours_history.labels():
+        export_hours_history(warehouse, warehouse.hours_history.read(), dict(arguments.header))
+
+
 def snapshot(arguments: Namespace) -> None:
     """Keep a copy of the ledger's missing reports as they stood before a run."""
     runs, warehouse = runs_of(arguments), warehouse_of(arguments)
@@ -121,6 +154,10 @@ def snapshot(arguments: Namespace) -> None:
     _tell(runs)
 
 
+def _export_headers(arguments: Namespace) -> dict[str, str] | None:
+    return dict(arguments.header) if arguments.export else None
+
+
 def _tell(runs: list[date]) -> None:
     if len(runs) > 1:
         print(f"Finished {len(runs)} runs, from {runs[0]} to {runs[-1]}.")

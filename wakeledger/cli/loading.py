@@ -1,16 +1,16 @@
 """Commands that load and merge inputs."""
 
-from argparse import Action, Namespace
+from argparse import Action, ArgumentError, Namespace
 
 from wakeledger.cli import options
 from wakeledger.cli.options import runs_of, warehouse_of
 from wakeledger.functions.times import on_days
-from wakeledger.jobs import adoption, loads, merges
+from wakeledger.jobs import loads, merges
+from wakeledger.jobs.adoption import adopt_histories
 from wakeledger.plans.history import import_increments
 from wakeledger.sources.daily_table import distinct_days
-from wakeledger.sources.tables import read_checked, read_table
+from wakeledger.sources.tables import read_checked
 
-_ADOPTIONS = {"ledger": adoption.adopt_ledger, "boiler-history": adoption.adopt_boiler_history}
 _MERGES = {
     "consumption": merges.merge_consumption,
     "report_increments": merges.merge_increments,
@@ -24,17 +24,15 @@ def add_commands(commands: Action) -> None:
     origin = parser.add_mutually_exclusive_group(required=True)
     origin.add_argument("--from-table", metavar="TABLES", help="folder of hours_history.parquet")
     origin.add_argument("--from-reports", metavar="TABLES", help="folder of noon_reports.parquet")
-    origin.add_argument("--from-csv", metavar="PATH", help="a 20-column hours history")
     parser.add_argument("--strict", action="store_true", help="fail on an unreadable time")
 
-    parser = options.add_command(commands, adopt, options.warehouse_option)
-    parser.add_argument("history", choices=_ADOPTIONS)
-    parser.add_argument("csv", help="the cumulative file, or a folder of its parts")
+    parser = options.add_command(commands, adopt, options.warehouse_option, options.header_option)
+    for history in ("--ledger", "--boiler-history", "--hours-history"):
+        parser.add_argument(history, metavar="CSV", help="the file, or a folder of its pieces")
     parser.add_argument(
-        "--as-of",
-        **options.DATE,
-        required=True,
-        help="date for the rows that name no run; one before the first delivery",
+        "--lenient",
+        action="store_true",
+        help="quarantine skipped records and list unreadable values instead of failing",
     )
 
     parser = options.add_command(commands, ingest_files, options.warehouse_option)
@@ -51,10 +49,8 @@ def add_commands(commands: Action) -> None:
 def open_history(arguments: Namespace) -> None:
     """Store the opening hours history, into which the first increment will be spliced."""
     warehouse = warehouse_of(arguments)
-    if arguments.from_csv:
-        stored = adoption.adopt_hours_history(warehouse, arguments.from_csv)
-    elif arguments.from_reports:
-        reports = read_table(warehouse.spark, arguments.from_reports, "noon_reports")
+    if arguments.from_reports:
+        reports = read_checked(warehouse.spark, arguments.from_reports, "noon_reports")
         stored = loads.rebuild_opening_history(warehouse, reports)
     else:
         text = read_checked(warehouse.spark, arguments.from_table, "hours_history")
@@ -64,8 +60,11 @@ def open_history(arguments: Namespace) -> None:
 
 
 def adopt(arguments: Namespace) -> None:
-    """Take over a ledger or boiler history that has been kept as one cumulative CSV file."""
-    _ADOPTIONS[arguments.history](warehouse_of(arguments), arguments.csv, arguments.as_of)
+    """Take over the histories that have been kept as cumulative CSV files."""
+    files = arguments.ledger, arguments.boiler_history, arguments.hours_history
+    if not any(files):
+        raise ArgumentError(None, "name at least one history to adopt")
+    adopt_histories(warehouse_of(arguments), *files, dict(arguments.header), not arguments.lenient)
 
 
 def ingest_files(arguments: Namespace) -> None:
@@ -89,7 +88,7 @@ def clean(arguments: Namespace) -> None:
 def merge(arguments: Namespace) -> None:
     """Merge the new batches of a table into its current state."""
     warehouse = warehouse_of(arguments)
-    rows = read_table(warehouse.spark, arguments.tables, arguments.table)
+    rows = read_checked(warehouse.spark, arguments.tables, arguments.table)
     if arguments.table == "report_increments":
         rows = import_increments(rows)
     stored = _MERGES[arguments.table](warehouse, rows, distinct_days(rows))

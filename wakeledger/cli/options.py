@@ -1,12 +1,16 @@
 """Options that several commands share, and the objects that they stand for."""
 
 import json
-from argparse import Action, ArgumentError, ArgumentParser, Namespace
-from collections.abc import Callable
+from argparse import Action, ArgumentError, ArgumentParser, ArgumentTypeError, Namespace
+from collections.abc import Callable, Collection
 from datetime import date, timedelta
+from functools import partial
 from pathlib import Path
 
+from wakeledger.plans.boiler import BoilerFilter, Thresholds
 from wakeledger.plans.extract import ExtractRules
+from wakeledger.plans.vessels import CODE_LISTS
+from wakeledger.schemas import FULL_HOURS_HISTORY
 from wakeledger.session import get_session
 from wakeledger.sources.database import Database
 from wakeledger.sources.inputs import Deliveries, ReportDatabase
@@ -76,6 +80,11 @@ def extract_options(parser: ArgumentParser) -> None:
         metavar="HOUR",
         help="leave out the reports entered from this hour of the run's date on",
     )
+    parser.add_argument(
+        "--code-list",
+        **_renamings([code_list for _, code_list, _ in CODE_LISTS]),
+        help="the database's own name for a code list, such as OWNERSHIP=FLEET_KIND",
+    )
     parser.add_argument(
         "--database",
         type=Path,
@@ -85,6 +94,39 @@ def extract_options(parser: ArgumentParser) -> None:
     )
 
 
+def boiler_options(parser: ArgumentParser) -> None:
+    """Add what `boiler_filter_of` reads."""
+    defaults = BoilerFilter()
+    parser.add_argument(
+        "--span", default=defaults.span_name, help="activity to keep (default: %(default)s)"
+    )
+    parser.add_argument(
+        "--machine", type=int, default=defaults.machine_id, help="its code (default: %(default)s)"
+    )
+    parser.add_argument(
+        "--above",
+        type=float,
+        nargs=3,
+        metavar=("CELSIUS", "LOAD", "RATE"),
+        help="keep only lines above this sea temperature, engine output and oil rate",
+    )
+
+
+def header_option(parser: ArgumentParser) -> None:
+    """Add ``header``, pairs of a column of the hours history and its header."""
+    parser.add_argument(
+        "--header",
+        **_renamings(FULL_HOURS_HISTORY.names),
+        help="the site's own header for a column of the hours file, such as ownership=Fleet",
+    )
+
+
+def boiler_filter_of(arguments: Namespace) -> BoilerFilter:
+    """Which lines the boiler history keeps."""
+    thresholds = Thresholds(*arguments.above) if arguments.above else None
+    return BoilerFilter(arguments.span, arguments.machine, thresholds)
+
+
 def warehouse_of(arguments: Namespace) -> Warehouse:
     """The warehouse that the command works on."""
     return Warehouse(get_session(), arguments.warehouse)
@@ -101,14 +143,14 @@ def runs_of(arguments: Namespace) -> list[date]:
 
 
 def delivered_runs(asked: list[date], delivered: list[date]) -> list[date]:
-    """The runs asked for that have input. Doing one without would only erase its outputs."""
+    """The runs asked for that have input; it is an error if none has."""
     runs = [run for run in asked if run in delivered]
     if not runs:
         raise FileNotFoundError(f"nothing has been delivered from {asked[0]} to {asked[-1]}")
     return runs
 
 
-def deliveries_of(arguments: Namespace, runs: list[date]) -> Deliveries:
+def deliveries_of(arguments: Namespace, runs: Collection[date]) -> Deliveries:
     """The daily deliveries, at least those of ``runs``."""
     if arguments.csv:
         return Deliveries.from_csv(get_session(), arguments.csv, runs)
@@ -117,14 +159,31 @@ def deliveries_of(arguments: Namespace, runs: list[date]) -> Deliveries:
 
 def rules_of(arguments: Namespace) -> ExtractRules:
     """Which reports the extract takes."""
-    return ExtractRules(arguments.lookback_days, arguments.event_types, arguments.snapshot_hour)
+    return ExtractRules(
+        arguments.lookback_days,
+        arguments.event_types,
+        arguments.snapshot_hour,
+        dict(arguments.code_list),
+    )
 
 
-def database_of(arguments: Namespace) -> ReportDatabase:
-    """The source tables of the extract. Credentials come from a file, never from an argument."""
+def database_of(arguments: Namespace) -> Callable[[], ReportDatabase]:
+    """What opens the extract's tables. Credentials come from a file, never from an argument."""
     if arguments.database:
         settings = json.loads(arguments.database.read_text(encoding="utf-8"))
-        return ReportDatabase.from_jdbc(get_session(), Database(**settings))
+        return partial(ReportDatabase.from_jdbc, get_session(), Database(**settings))
     if not arguments.tables:
         raise ArgumentError(None, "either --tables or --database is required")
-    return ReportDatabase.from_folder(get_session(), arguments.tables)
+    return partial(ReportDatabase.from_folder, get_session(), arguments.tables)
+
+
+def _renamings(known: Collection[str]) -> dict:
+    """The settings of an option that may be repeated and gives one of ``known`` another name."""
+
+    def pair(text: str) -> tuple[str, str]:
+        name, _, other = text.partition("=")
+        if name not in known or not other:
+            raise ArgumentTypeError(f"expected NAME=OTHER with one of {', '.join(known)}")
+        return name, other
+
+    return {"type": pair, "action": "append", "default": [], "metavar": "NAME=OTHER"}

@@ -5,13 +5,23 @@ from datetime import datetime
 from functools import partial
 
 from wakeledger.cli import options
-from wakeledger.cli.options import database_of, deliveries_of, rules_of, runs_of, warehouse_of
+from wakeledger.cli.options import (
+    boiler_filter_of,
+    database_of,
+    deliveries_of,
+    rules_of,
+    runs_of,
+    warehouse_of,
+)
 from wakeledger.jobs.cylinder_oil import full_history_job, published_increments
 from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
+from wakeledger.jobs.hours import HoursJob
 from wakeledger.schemas import TABLES
 from wakeledger.sources.markers import CONTROL_FEED
+from wakeledger.sources.warehouse import Warehouse
 from wakeledger.streaming.consumption import BoilerAlerts, BoilerWindows, MachinesPerDay
-from wakeledger.streaming.reports import EnrichedReports, PropellingTotals, ReportingGaps
+from wakeledger.streaming.enrichment import EnrichedReports
+from wakeledger.streaming.reports import PropellingTotals, ReportingGaps
 from wakeledger.streaming.runner import watch
 from wakeledger.streaming.triggers import SNAPSHOT_HOUR, ControlTrigger, IncrementTrigger
 
@@ -35,10 +45,12 @@ def add_commands(commands: Action) -> None:
     inputs = partial(options.tables_option, required=False), options.csv_option
     parser = options.add_command(commands, watch_deliveries, *stream, *inputs)
     options.extract_options(parser)
+    options.boiler_options(parser)
+    _hours_options(parser)
+    parser.add_argument("--with-hours", action="store_true", help="run the hours job as well")
     parser.set_defaults(snapshot_hour=SNAPSHOT_HOUR)
 
-    parser = options.add_command(commands, watch_increments, *stream)
-    parser.add_argument("--carry-over", action="store_true", help="as for the command hours")
+    options.add_command(commands, watch_increments, *stream, _hours_options)
 
     parser = options.add_command(commands, live, *stream, options.tables_option)
     parser.add_argument("table", choices=_LIVE_TABLES)
@@ -58,18 +70,19 @@ def watch_deliveries(arguments: Namespace) -> None:
         raise ArgumentError(None, "without --tables, both --csv and --database are required")
     warehouse = warehouse_of(arguments)
     trigger = ControlTrigger(
-        GeneratorBoilerJob(warehouse),
+        GeneratorBoilerJob(warehouse, boiler_filter_of(arguments)),
         partial(deliveries_of, arguments),
-        partial(database_of, arguments),
+        database_of(arguments),
         rules_of(arguments),
+        _hours_job(warehouse, arguments) if arguments.with_hours else None,
     )
     trigger.start(warehouse.markers.stream(), arguments.every).awaitTermination()
 
 
 def watch_increments(arguments: Namespace) -> None:
-    """Splice each increment that the extract announces into the hours history."""
+    """Splice each increment that the extract announces into the hours history, and export that."""
     warehouse = warehouse_of(arguments)
-    job = full_history_job(warehouse, warehouse.opening_history.read(), arguments.carry_over)
+    job = _hours_job(warehouse, arguments)
     trigger = IncrementTrigger(job, lambda: published_increments(warehouse))
     trigger.start(warehouse.markers.stream(), arguments.every).awaitTermination()
 
@@ -90,6 +103,16 @@ def live(arguments: Namespace) -> None:
     job.start(*streams, every=arguments.every).awaitTermination()
 
 
+def _hours_job(warehouse: Warehouse, arguments: Namespace) -> HoursJob:
+    opening = warehouse.opening_history.read()
+    return full_history_job(warehouse, opening, arguments.carry_over, dict(arguments.header))
+
+
+def _hours_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--carry-over", action="store_true", help="as for the command hours")
+    options.header_option(parser)
+
+
 def _interval_option(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--every",

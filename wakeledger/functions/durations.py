@@ -49,6 +49,11 @@ def parse_duration(text: Column) -> Column:
     return F.when(matches(text, r"(?:\d+ days )?\d\d:[0-5]\d:[0-5]\d(?:\.\d{1,6})?"), seconds)
 
 
+def parse_loose_duration(text: Column) -> Column:
+    """As `parse_duration`, but also with the one-digit hour that spreadsheets leave: 6:30:00."""
+    return parse_duration(F.regexp_replace(text, r"(?<![^ ])(?=\d:)", "0"))
+
+
 def parse_minutes(text: Column) -> Column:
     """Minutes from ``HH:MM``; null for any other text."""
     minutes = F.substring(text, 1, 2).cast("int") * 60 + F.substring(text, 4, 2).cast("int")

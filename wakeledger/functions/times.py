@@ -65,11 +65,14 @@ DATE_TEXT = TextFormat(
     f"{_real_dates(_DAY_FIRST, '0?')}|{_real_dates(_YEAR_FIRST, '0?')}", _to_date
 )
 
+# 2024-01-02 and no other form.
+ISO_DATE_TEXT = TextFormat(_ISO_DATE, _to_date)
+
 # 2024-01-02 03:00:00.0000000 +09:00, cut to microseconds. Fraction and colon are optional.
 INSTANT_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_NANOSECONDS} {_OFFSET}", _to_instant)
 
 # 2024-01-01 18:00:00+00:00, as `instant_text` writes it.
-UTC_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_NANOSECONDS}[+]00:00", _to_instant)
+UTC_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_MICROSECONDS}[+]00:00", _to_instant)
 
 # 2024-01-02 12:00:00 with an optional fraction, in no zone.
 LOCAL_TIME_TEXT = TextFormat(f"{_ISO_DATE} {_CLOCK}{_MICROSECONDS}", _to_local_time)
@@ -82,6 +85,9 @@ HISTORY_TIME_TEXT = TextFormat(
     f"(?:{_real_dates(_DAY_FIRST)}|{_ISO_DATE}) {_CLOCK}", _to_history_time
 )
 
+# The same with an optional fraction, as cumulative CSV files hold it.
+EXPORTED_TIME_TEXT = TextFormat(HISTORY_TIME_TEXT.pattern + _MICROSECONDS, _to_history_time)
+
 
 def utc_clock(instant: Column) -> Column:
     """What a UTC clock shows at ``instant``, as a time without a zone."""

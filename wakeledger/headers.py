@@ -6,7 +6,6 @@ Offices and dashboards know the files under these headers, so they are kept exac
 from wakeledger.schemas import CONSUMPTION_FIELDS
 
 CONSUMPTION_HEADERS = {name: header for name, header, _ in CONSUMPTION_FIELDS}
-REQUIRED_HEADERS = tuple(header for header in CONSUMPTION_HEADERS.values() if header != "Remarks")
 
 ROSTER_HEADERS = {"imono": "IMONo", "vessel_name": "VesselName", "division": "Division"}
 ACTIVE_VOYAGE_HEADERS = {
@@ -49,4 +48,5 @@ HOURS_HISTORY_HEADERS = {
     "prop_hours": "PropHours",
     "hours": "NewPropHours",
     "cumulative_hours": "CumuPropHours",
+    "remarks": "Remarks",
 }

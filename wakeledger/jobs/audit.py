@@ -1,19 +1,14 @@
-"""The row counts that the jobs put on record for each run."""
+"""The names of the jobs in the run log, and the row counts that they put on record."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from wakeledger.plans.boiler import is_boiler_line
-from wakeledger.plans.consumption import is_valid
-from wakeledger.plans.history import IncrementSummary, summarise_increments
-from wakeledger.sources.daily_table import distinct_days
-from wakeledger.sources.run_log import FAILED, WARNING, Attempt, RunLog
+from wakeledger.plans.history import IncrementSummary
+from wakeledger.sources.run_log import FAILED, WARNING, Attempt
 
 EXTRACT_JOB = "cylinder_oil_extract"
 HOURS_JOB = "propelling_hours"
 GENERATOR_BOILER_JOB = "generator_boiler"
+RESTATEMENT_JOB = "boiler_restatement"
 
 
 def note_delivery(attempt: Attempt, run: date, rows: int, rejected: int, boiler_rows: int) -> None:
@@ -33,20 +28,3 @@ def note_increment(attempt: Attempt, run: date, increment: IncrementSummary) ->
         attempt.note(run, "splice", increment.vessel_rows)
     else:
         attempt.note(run, "splice", 0, FAILED, "no row has both a vessel and a readable time")
-
-
-def audit_deliveries(log: RunLog, consumption: DataFrame) -> None:
-    """Log the counts of every generator and boiler run, in one pass that stores no output."""
-    with log.attempt(GENERATOR_BOILER_JOB, distinct_days(consumption), "audit") as attempt:
-        valid = F.col("is_valid")
-        counts = F.count("*"), F.count_if(~valid), F.count_if(valid & is_boiler_line())
-        checked = consumption.withColumn("is_valid", is_valid())
-        for row in checked.groupBy("batch_date").agg(*counts).collect():
-            note_delivery(attempt, *row)
-
-
-def audit_increments(log: RunLog, increments: DataFrame) -> None:
-    """Log the counts of every run of the hours job, in one pass that stores no output."""
-    with log.attempt(HOURS_JOB, distinct_days(increments), "audit") as attempt:
-        for run, summary in summarise_increments(increments).items():
-            note_increment(attempt, run, summary)

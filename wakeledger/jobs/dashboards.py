@@ -1,4 +1,12 @@
-"""The CSV files that dashboards and spreadsheets read, with the headers and formats they know."""
+"""The CSV files that dashboards and spreadsheets read, with the headers and formats they know.
+
+The ledger, the boiler history and the boiler report have one subfolder per run, and a run writes
+only its own; None stands for the adopted rows. The other exports change in every line and are
+replaced whole.
+"""
+
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,47 +23,88 @@ from wakeledger.plans.boiler import boiler_report
 from wakeledger.plans.compliance import MATRIX_VESSEL, Matrix
 from wakeledger.plans.reports import REPORT_ORDER
 from wakeledger.schemas import INSTANT, LOCAL_TIME
-from wakeledger.sources.exports import export_csv
+from wakeledger.sources.csv_files import CSV_OPTIONS
+from wakeledger.sources.exports import export_csv, export_lines, export_runs
 from wakeledger.sources.warehouse import Warehouse
 
+Runs = Collection[date | None]
+
+
+def export_generator_boiler(warehouse: Warehouse, runs: Runs) -> None:
+    """Refresh all exports of the stored ledger and boiler history after ``runs`` changed."""
+
+    def export_matrix_and_highlights() -> None:
+        matrix = Matrix.of(warehouse.ledger.read())
+        run_together(
+            warehouse.spark,
+            lambda: export_matrix(warehouse, matrix),
+            lambda: export_highlights(warehouse, matrix),
+        )
 
-def export_generator_boiler(warehouse: Warehouse) -> None:
-    """Replace the four exports that are made from the stored ledger and boiler history."""
-    ledger, history = warehouse.ledger.read(), warehouse.boiler_history.read()
     run_together(
         warehouse.spark,
-        lambda: export_matrix(warehouse, Matrix.of(ledger)),
-        lambda: export_ledger(warehouse, ledger),
-        lambda: export_boiler_history(warehouse, history),
-        lambda: export_boiler_report(warehouse, boiler_report(history)),
+        export_matrix_and_highlights,
+        lambda: export_ledger(warehouse, runs),
+        lambda: export_boiler(warehouse, runs),
     )
 
 
-def export_ledger(warehouse: Warehouse, ledger: DataFrame) -> None:
-    """Replace the export of the compliance ledger."""
-    export_csv(as_shown(ledger), warehouse.export_path("compliance_ledger"), LEDGER_HEADERS)
+def export_ledger(warehouse: Warehouse, runs: Runs) -> None:
+    """Export the stored ledger rows of ``runs``."""
+    path = warehouse.export_path("compliance_ledger")
+    export_runs(as_shown(warehouse.ledger.read(runs)), path, LEDGER_HEADERS, runs)
 
 
 def export_matrix(warehouse: Warehouse, matrix: Matrix) -> None:
-    """Replace the missing-report matrix, sorted by vessel."""
-    path = warehouse.export_path("compliance_matrix")
-    export_csv(matrix.wide(), path, LEDGER_HEADERS, order=MATRIX_VESSEL)
+    """Replace the missing-report matrix: sorted by vessel, with one column per day.
+
+    Its lines are joined from arrays, so the plan is the same for any number of days.
+    """
+    line = F.concat_ws(",", F.to_csv(F.struct(*MATRIX_VESSEL), CSV_OPTIONS), matrix.statuses())
+    lines = matrix.vessels.select(*MATRIX_VESSEL, line.alias("line"))
+    vessel_headers = F.lit([LEDGER_HEADERS[name] for name in MATRIX_VESSEL])
+    header = F.concat_ws(",", vessel_headers, matrix.labels())
+    export_lines(lines, warehouse.export_path("compliance_matrix"), header, MATRIX_VESSEL)
+
+
+def export_highlights(warehouse: Warehouse, matrix: Matrix) -> None:
+    """Replace the table of the matrix's cells, which marks those to show in red."""
+    path = warehouse.export_path("compliance_highlights")
+    export_csv(matrix.long(), path, LEDGER_HEADERS)
+
+
+def export_boiler(warehouse: Warehouse, runs: Runs) -> None:
+    """Export the stored boiler history of ``runs`` and their part of the boiler report."""
+    run_together(
+        warehouse.spark,
+        lambda: export_boiler_history(warehouse, runs),
+        lambda: export_boiler_report(warehouse, runs),
+    )
+
 
+def export_boiler_history(warehouse: Warehouse, runs: Runs) -> None:
+    """Export the stored boiler history rows of ``runs``."""
+    path = warehouse.export_path("boiler_history")
+    export_runs(as_shown(warehouse.boiler_history.read(runs)), path, BOILER_HISTORY_HEADERS, runs)
 
-def export_boiler_history(warehouse: Warehouse, history: DataFrame) -> None:
-    """Replace the export of the boiler history."""
-    export_csv(as_shown(history), warehouse.export_path("boiler_history"), BOILER_HISTORY_HEADERS)
 
+def export_boiler_report(warehouse: Warehouse, runs: Runs) -> None:
+    """Export the boiler report of ``runs`` from their stored history."""
+    report = boiler_report(warehouse.boiler_history.read(runs), "batch_date")
+    path = warehouse.export_path("boiler_report")
+    export_runs(report, path, BOILER_REPORT_HEADERS, runs, show_date=False)
 
-def export_boiler_report(warehouse: Warehouse, report: DataFrame) -> None:
-    """Replace the boiler report."""
-    export_csv(report, warehouse.export_path("boiler_report"), BOILER_REPORT_HEADERS)
 
+def export_hours_history(
+    warehouse: Warehouse, history: DataFrame, own_headers: Mapping[str, str] | None = None
+) -> None:
+    """Replace the export of the hours history, sorted by vessel and time.
 
-def export_hours_history(warehouse: Warehouse, history: DataFrame) -> None:
-    """Replace the export of the hours history, sorted by vessel and time."""
+    ``own_headers`` gives those that a site spells its own way, by column name.
+    """
     path = warehouse.export_path("hours_history")
-    export_csv(as_shown(history), path, HOURS_HISTORY_HEADERS, order=["imono", *REPORT_ORDER])
+    headers = HOURS_HISTORY_HEADERS | dict(own_headers or {})
+    export_csv(as_shown(history), path, headers, order=["imono", *REPORT_ORDER])
 
 
 def as_shown(rows: DataFrame) -> DataFrame:

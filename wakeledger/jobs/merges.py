@@ -1,6 +1,6 @@
 """Current-state tables into which each new batch is merged.
 
-A merge publishes a new version, so a failed one leaves the stored table intact. Each version
+A merge is seen only once it is complete, so a failed one leaves the stored table intact. Each
 notes its batches, so a batch that is offered again changes nothing.
 """
 
@@ -13,51 +13,92 @@ from pyspark.sql import functions as F
 from wakeledger.concurrency import run_together
 from wakeledger.functions.times import on_days
 from wakeledger.plans.consumption import HAS_LINE_KEY, merge_lines
+from wakeledger.plans.history import cutoffs_of, summarise_increments, survives
 from wakeledger.plans.revisions import merge_reports
 from wakeledger.plans.roster import merge_periods
+from wakeledger.sources.keyed_table import KeyedTable
+from wakeledger.sources.scratch import materialize
 from wakeledger.sources.versioned_table import VersionedTable
 from wakeledger.sources.warehouse import Warehouse
 
-Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
-
 
 def merge_consumption(
     warehouse: Warehouse, consumption: DataFrame, runs: Collection[date]
 ) -> DataFrame:
-    """Merge the deliveries of ``runs``, in any order, and quarantine lines without a key."""
-    keyless = consumption.where(on_days(runs) & ~F.expr(HAS_LINE_KEY))
-    merged, _ = run_together(
-        warehouse.spark,
-        lambda: _merge(warehouse.current_consumption, consumption, runs, merge_lines, False),
-        lambda: warehouse.keyless_consumption.write(keyless, runs),
-    )
-    return merged
+    """Merge the deliveries of ``runs``, in any order, and quarantine lines without a key.
+
+    Only the lines that they add or change are written.
+    """
+    table = warehouse.current_consumption
+    new = _new_runs(table.versions, runs, in_date_order=False)
+    if new is not None:
+        batch = consumption.where(on_days(new))
+        run_together(
+            warehouse.spark,
+            lambda: _store_changes(table, batch, batch.select("event_id"), merge_lines, new),
+            lambda: warehouse.keyless_consumption.write(batch.where(~F.expr(HAS_LINE_KEY)), new),
+        )
+    return table.read()
 
 
 def merge_increments(
     warehouse: Warehouse, increments: DataFrame, runs: Collection[date]
 ) -> DataFrame:
-    """Merge the typed increments of ``runs`` by report id."""
-    return _merge(warehouse.current_reports, increments, runs, merge_reports)
+    """Merge the typed increments of ``runs`` by report id.
+
+    Only the reports that they hold or withdraw are written.
+    """
+    table = warehouse.current_reports
+    new = _new_runs(table.versions, runs)
+    if new is not None:
+        batch = increments.where(on_days(new))
+        affected = batch.select("eventid")
+        if table.versions.labels():
+            in_reach = ~F.expr(survives(cutoffs_of(summarise_increments(batch))))
+            affected = affected.union(table.versions.read().where(in_reach).select("eventid"))
+        _store_changes(table, batch, affected, merge_reports, new)
+    return table.read()
 
 
 def merge_rosters(warehouse: Warehouse, roster: DataFrame, runs: Collection[date]) -> DataFrame:
-    """Merge the rosters of ``runs`` into the validity periods."""
-    return _merge(warehouse.roster_periods, roster, runs, merge_periods)
+    """Merge the rosters of ``runs`` into the validity periods.
 
+    These are written whole, being hardly more than one day's roster.
+    """
+    table = warehouse.roster_periods
+    new = _new_runs(table, runs)
+    if new is not None:
+        stored = table.read() if _merged_runs(table) else None
+        table.replace(merge_periods(stored, roster.where(on_days(new))), runs=new)
+    return table.read()
 
-def _merge(
-    table: VersionedTable,
-    rows: DataFrame,
-    runs: Collection[date],
-    merge: Merge,
-    in_date_order: bool = True,
-) -> DataFrame:
-    merged = {date.fromisoformat(run) for note in table.notes().values() for run in note["runs"]}
+
+def _store_changes(
+    table: KeyedTable,
+    batch: DataFrame,
+    affected: DataFrame,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    runs: list[date],
+) -> None:
+    """Merge a batch with the stored rows of the ``affected`` keys, and keep what differs."""
+    stored = table.matching(affected)
+    if stored is None:
+        table.upsert(merge(None, batch), runs=runs)
+    else:
+        stored = materialize(stored)
+        table.upsert(merge(stored, batch).subtract(stored), runs=runs)
+
+
+def _merged_runs(table: VersionedTable) -> set[date]:
+    return {date.fromisoformat(run) for note in table.notes().values() for run in note["runs"]}
+
+
+def _new_runs(
+    table: VersionedTable, runs: Collection[date], in_date_order: bool = True
+) -> list[date] | None:
+    """The runs still to merge. None if the table exists and has them all."""
+    merged = _merged_runs(table)
     new = sorted(set(runs) - merged)
-    if merged and not new:
-        return table.read()
-    if merged and in_date_order and new[0] < max(merged):
+    if new and merged and in_date_order and new[0] < max(merged):
         raise ValueError(f"cannot merge the batch of {new[0]} after that of {max(merged)}")
-    result = merge(table.read() if merged else None, rows.where(on_days(new)))
-    return table.replace(result, runs=new)
+    return None if table.labels() and not new else new

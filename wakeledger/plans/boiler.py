@@ -42,13 +42,27 @@ def is_boiler_line(span_name: str = PROPELLING_SPAN, machine_id: int = BOILER_MA
     return (F.col("span_name") == span_name) & (F.col("machine_id") == machine_id)
 
 
-def boiler_history(consumption: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class BoilerFilter:
+    """Which lines the history keeps: one machine's in one activity, above any ``thresholds``."""
+
+    span_name: str = PROPELLING_SPAN
+    machine_id: int = BOILER_MACHINE
+    thresholds: Thresholds | None = None
+
+    def keeps(self) -> Column:
+        """Whether a consumption row passes."""
+        is_line = is_boiler_line(self.span_name, self.machine_id)
+        return is_line & self.thresholds.all_exceeded() if self.thresholds else is_line
+
+
+def boiler_history(consumption: DataFrame, lines: BoilerFilter = BoilerFilter()) -> DataFrame:
     """The valid boiler lines, typed. They are chosen first, so that the filter reaches the scan."""
-    return valid_rows(consumption.where(is_boiler_line()))
+    return valid_rows(consumption.where(lines.keeps()))
 
 
-def boiler_report(history: DataFrame) -> DataFrame:
-    """The 15 report columns, with times as text and the number of generators in use."""
+def boiler_report(history: DataFrame, *further: str) -> DataFrame:
+    """The 15 report columns, with times as text and generators counted, then ``further`` ones."""
     return history.select(
         "voyage_no",
         "division",
@@ -65,12 +79,13 @@ def boiler_report(history: DataFrame) -> DataFrame:
         "ave_output",
         "oil_name",
         RATE,
+        *further,
     )
 
 
 def avoidable_use(consumption: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """The boiler history rows above all ``thresholds``."""
-    return boiler_history(consumption.where(thresholds.all_exceeded())).select(
+    return boiler_history(consumption, BoilerFilter(thresholds=thresholds)).select(
         "batch_date",
         "event_id",
         "imono",

@@ -3,20 +3,30 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.functions.times import day_first_text
 from wakeledger.functions.values import array_literal
 from wakeledger.operators.skew import fan_out_join
 from wakeledger.plans.consumption import dated_rows
-from wakeledger.sources.daily_table import distinct_days
+from wakeledger.schemas import BIGINT, BOOLEAN, DATE, TEXT, schema_of
 from wakeledger.sources.scratch import materialize
 
 OK, MISSING = "ok", "missing"
 RUN_VESSEL = ["batch_date", "imono"]
 MATRIX_VESSEL = ["division", "imono", "vessel_name"]
+MATRIX_CELLS = schema_of(
+    division=TEXT,
+    imono=BIGINT,
+    vessel_name=TEXT,
+    event_date=DATE,
+    ledger_rows=BIGINT,
+    report_status=TEXT,
+    highlight=BOOLEAN,
+)
 
 
 def report_status(machine_count: Column) -> Column:
@@ -68,11 +78,12 @@ class Matrix:
     """Vessels by days. A cell is ``ok`` if it has ledger rows and all of them are.
 
     Each vessel is one row with an array of one cell per day. The calendar bounds that array, and
-    absent days are filled in within it, so vessels and days never need to be joined.
+    absent days are filled in within it, so vessels and days never need to be joined. The days
+    themselves are the one row of ``calendar``, so no plan grows with their number.
     """
 
     vessels: DataFrame
-    days: list[date]
+    calendar: DataFrame
 
     @classmethod
     def of(cls, ledger_rows: DataFrame, dense: bool = False) -> Matrix:
@@ -91,22 +102,26 @@ class Matrix:
             .groupBy(MATRIX_VESSEL)
             .agg(F.collect_list(cell).alias("cells"))
         )
-        days = distinct_days(reported.select(F.inline("cells")), "event_date")
-        if dense and days:
-            days = [days[0] + timedelta(days=n) for n in range((days[-1] - days[0]).days + 1)]
+        days = "sequence(min(day), max(day))" if dense else "sort_array(collect_set(day))"
+        calendar = reported.select(F.explode("cells.event_date").alias("day")).selectExpr(
+            f"coalesce({days}, array()) AS days"
+        )
         absent = F.transform(
-            F.array_except(array_literal(days, "date"), "cells.event_date"),
+            F.array_except("days", "cells.event_date"),
             lambda day: F.struct(
                 day.alias("event_date"), F.expr("0L AS ledger_rows"), F.expr("false AS ok")
             ),
         )
-        return cls(reported.withColumn("cells", F.sort_array(F.concat("cells", absent))), days)
+        dated = reported.withColumn("days", calendar.scalar())
+        return cls(dated.withColumn("cells", F.sort_array(F.concat("cells", absent))), calendar)
+
+    def labels(self) -> Column:
+        """The heading of each day, ``dd-MM-yyyy``, as an array."""
+        return self.calendar.select(F.transform("days", lambda day: day_first_text(day))).scalar()
 
-    def wide(self) -> DataFrame:
-        """The three vessel columns, then one column per day, headed ``dd-MM-yyyy``."""
-        days = (f"get(statuses, {n}) AS `{label}`" for n, label in enumerate(self._labels()))
-        statuses = self.vessels.withColumn("statuses", self._statuses())
-        return statuses.selectExpr(*MATRIX_VESSEL, *days)
+    def statuses(self) -> Column:
+        """A vessel's ``ok`` or ``missing`` for each day, as an array."""
+        return F.transform("cells.ok", _status)
 
     def long(self) -> DataFrame:
         """One row per cell, with ``highlight`` set on those that a report should show in red."""
@@ -120,21 +135,14 @@ class Matrix:
 
     def summary(self) -> DataFrame:
         """One row per vessel with its cells as text and their counts, in a fixed schema."""
-        labels = array_literal(self._labels(), "string")
-        cells = F.zip_with(labels, self._statuses(), lambda day, cell: F.concat_ws("=", day, cell))
-        return self.vessels.select(
+        cells = F.zip_with("labels", self.statuses(), lambda day, cell: F.concat_ws("=", day, cell))
+        return self.vessels.withColumn("labels", self.labels()).select(
             *MATRIX_VESSEL,
             F.array_join(cells, ",").alias("cells"),
             F.expr("bigint(size(array_remove(cells.ok, false))) AS ok_days"),
             F.expr("bigint(size(array_remove(cells.ok, true))) AS missing_days"),
         )
 
-    def _labels(self) -> list[str]:
-        return [f"{day.day:02d}-{day.month:02d}-{day.year:04d}" for day in self.days]
-
-    def _statuses(self) -> Column:
-        return F.transform("cells.ok", _status)
-
 
 def _status(ok: Column) -> Column:
     return F.when(ok, OK).otherwise(MISSING)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wakeledger.functions.numbers import FLAG_TEXT, nan_to_null
 from wakeledger.functions.text import empty_to_null, first_word
 from wakeledger.functions.times import DATE_TEXT, INSTANT_TEXT
-from wakeledger.schemas import CONSUMPTION, DOUBLE, GENERATOR_FLAGS, TEXT, quoted
+from wakeledger.schemas import CONSUMPTION, DOUBLE, GENERATOR_FLAGS, LINE_KEY, TEXT, quoted
 
 # The activity of a vessel under propulsion, as this feed names it.
 PROPELLING_SPAN = "Propelling"
@@ -23,8 +23,6 @@ TEXT_FORMATS = {
     **dict.fromkeys(GENERATOR_FLAGS, FLAG_TEXT),
 }
 
-# A resent line replaces the earlier one with the same values here; a null oil is a value too.
-LINE_KEY = ("event_id", "machine_id", "oil_name")
 HAS_LINE_KEY = "event_id IS NOT NULL AND machine_id IS NOT NULL"
 
 

@@ -18,14 +18,20 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakeledger.functions.durations import parse_duration, span_seconds, to_hours, to_seconds
+from wakeledger.functions.durations import (
+    parse_duration,
+    parse_loose_duration,
+    span_seconds,
+    to_hours,
+    to_seconds,
+)
 from wakeledger.functions.text import empty_to_null
 from wakeledger.functions.times import HISTORY_TIME_TEXT, LOCAL_TIME_TEXT, SPAN_TIME_TEXT
 from wakeledger.functions.values import array_literal, nulls_last
 from wakeledger.operators.timeline import Timeline
 from wakeledger.plans.hours import booked_seconds, booked_text
 from wakeledger.plans.reports import REPORT_ORDER
-from wakeledger.schemas import DATE, LOCAL_TIME, quoted, schema_of
+from wakeledger.schemas import DATE, FULL_HOURS_HISTORY, LOCAL_TIME, quoted, schema_of
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.tables import small_table
 
@@ -69,6 +75,33 @@ def import_history(hours_history: DataFrame) -> DataFrame:
     ).withColumnsRenamed({"feedrate": "feed_rate", "prophours": "prop_hours"})
 
 
+def recount_hours(history: DataFrame) -> DataFrame:
+    """Take the hours and totals of a 20-column history from its durations alone.
+
+    A file's own figures may be rounded, out of date or include years since cut off, so they are
+    only kept beside, as ``stated_hours`` and ``stated_total``. An absent or unreadable duration
+    books nothing, and a row without a vessel has the total 0. Rows of equal time and id are
+    ordered by their other columns, the remarks first.
+    """
+    placing = "imono", *REPORT_ORDER, "hours", "cumulative_hours"
+    ties = ["remarks", *(name for name in FULL_HOURS_HISTORY.names if name not in placing)]
+    rows = history.withColumns(
+        {
+            "stated_hours": "hours",
+            "stated_total": "cumulative_hours",
+            "_seconds": F.zeroifnull(parse_loose_duration(F.col("prop_hours"))),
+        }
+    )
+    total = F.when(F.col("imono").isNotNull(), to_hours(F.col("_total"))).otherwise(0.0)
+    return (
+        Timeline.of(rows, ["imono"], REPORT_ORDER)
+        .running_sum(ties, _total=F.col("_seconds"))
+        .with_columns(hours=to_hours(F.col("_seconds")), cumulative_hours=total)
+        .rows()
+        .drop("_seconds", "_total")
+    )
+
+
 def count_unreadable(hours_history: DataFrame) -> dict[str, int]:
     """How many ``times`` and ``durations`` of the opening history hold text that can't be read."""
     time, duration = F.col("reporttime"), F.col("prophours")

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeledger.jobs.dashboards import export_boiler_history, export_boiler_report
+from wakeledger.headers import BOILER_REPORT_HEADERS
+from wakeledger.jobs.dashboards import export_boiler_history
 from wakeledger.jobs.generator_boiler import append_boiler_history
 from wakeledger.jobs.loads import ingest_consumption_files
 from wakeledger.plans import boiler, generators
 from wakeledger.plans.consumption import valid_rows
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.daily_table import distinct_days
-from wakeledger.sources.exports import read_csv_export
+from wakeledger.sources.exports import export_csv, read_csv_export
 from wakeledger.sources.tables import read_checked, read_table
 from wakeledger.sources.warehouse import Warehouse
 
@@ -17,17 +18,18 @@ from wakeledger.sources.warehouse import Warehouse
 def boiler_history(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned boiler rows reported while propelling, as stored run by run."""
     warehouse, consumption = Warehouse.temporary(spark), read_checked(spark, folder, "consumption")
-    append_boiler_history(warehouse, consumption, distinct_days(consumption))
-    history = warehouse.boiler_history.read()
-    export_boiler_history(warehouse, history)
-    return history
+    runs = distinct_days(consumption)
+    append_boiler_history(warehouse, consumption, runs)
+    export_boiler_history(warehouse, runs)
+    return warehouse.boiler_history.read()
 
 
 def boiler_report(spark: SparkSession, folder: str) -> DataFrame:
     """The 15-column boiler consumption report, with the number of generators in use."""
-    warehouse, report = Warehouse.temporary(spark), boiler.boiler_report(_history(spark, folder))
-    export_boiler_report(warehouse, report)
-    return read_csv_export(spark, warehouse.export_path("boiler_report"), report.schema)
+    report = boiler.boiler_report(_history(spark, folder))
+    path = Warehouse.temporary(spark).export_path("boiler_report")
+    export_csv(report, path, BOILER_REPORT_HEADERS)
+    return read_csv_export(spark, path, report.schema)
 
 
 def boiler_threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,18 +12,18 @@ from wakeledger.plans.compliance import Matrix
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.plans.roster import exceptions
 from wakeledger.sources.daily_table import distinct_days
-from wakeledger.sources.tables import read_table, read_tables
+from wakeledger.sources.tables import read_checked, read_table, read_tables
 from wakeledger.sources.warehouse import Warehouse
 
 
 def compliance_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """For every run, which roster vessels reported on which dates and which stayed silent."""
     warehouse = Warehouse.temporary(spark)
-    consumption, roster = read_tables(spark, folder, "consumption", "roster")
-    append_ledger(warehouse, consumption, roster, distinct_days(roster))
-    ledger = warehouse.ledger.read()
-    export_ledger(warehouse, ledger)
-    return ledger
+    roster = read_checked(spark, folder, "roster")
+    runs = distinct_days(roster)
+    append_ledger(warehouse, read_checked(spark, folder, "consumption"), roster, runs)
+    export_ledger(warehouse, runs)
+    return warehouse.ledger.read()
 
 
 def compliance_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,7 +84,7 @@ def roster_exceptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def roster_change_history(spark: SparkSession, folder: str) -> DataFrame:
     """Validity periods that show when vessels joined, left, were renamed or changed division."""
-    warehouse, roster = Warehouse.temporary(spark), read_table(spark, folder, "roster")
+    warehouse, roster = Warehouse.temporary(spark), read_checked(spark, folder, "roster")
     runs = distinct_days(roster)
     merge_rosters(warehouse, roster, runs[:-1])
     return merge_rosters(warehouse, roster, runs[-1:])

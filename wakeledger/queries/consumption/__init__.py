@@ -6,22 +6,25 @@ from wakeledger.jobs.loads import ingest_consumption_files, load_consumption
 from wakeledger.jobs.merges import merge_consumption
 from wakeledger.plans import volumes, voyages
 from wakeledger.plans.consumption import invalid_rows
-from wakeledger.plans.consumption_files import check_files
 from wakeledger.plans.vessels import identity_groups
+from wakeledger.sources.csv_files import CsvInput
 from wakeledger.sources.daily_table import distinct_days
+from wakeledger.sources.layouts import DELIVERED
 from wakeledger.sources.tables import read_checked, read_table, read_tables
 from wakeledger.sources.warehouse import Warehouse
 
 
 def consumption_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """A verdict on the header and record shape of every delivered CSV file."""
-    return check_files(read_table(spark, folder, "consumption_files"))
+    files = read_table(spark, folder, "consumption_files")
+    return CsvInput.read(spark, files, DELIVERED["consumption"]).verdicts()
 
 
 def consumption_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the delivered CSV files, bound to the declared columns by header name."""
     files = read_table(spark, folder, "consumption_files")
-    return ingest_consumption_files(Warehouse.temporary(spark), files)
+    stored = ingest_consumption_files(Warehouse.temporary(spark), files)
+    return stored.select("file_name", *DELIVERED["consumption"].schema.names)
 
 
 def consumption_clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +36,7 @@ def consumption_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumption_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that fail validation, with every reason, so that offices can resend them."""
-    consumption = read_table(spark, folder, "consumption")
+    consumption = read_checked(spark, folder, "consumption")
     quarantine = Warehouse.temporary(spark).invalid_consumption
     quarantine.write(invalid_rows(consumption), distinct_days(consumption))
     return quarantine.read().select(
@@ -50,7 +53,7 @@ def consumption_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumption_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The deliveries merged, so that resent and corrected lines replace their earlier versions."""
-    warehouse, consumption = Warehouse.temporary(spark), read_table(spark, folder, "consumption")
+    warehouse, consumption = Warehouse.temporary(spark), read_checked(spark, folder, "consumption")
     runs = distinct_days(consumption)
     merge_consumption(warehouse, consumption, runs[:-1])
     return merge_consumption(warehouse, consumption, runs[-1:]).drop("batch_dates")

@@ -1,6 +1,7 @@
 """The cylinder-oil extract, and checks on the tables that it draws from."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ def cylinder_oil_extract(
 ) -> DataFrame:
     """Recent noon reports with engine output, feed rate and vessel data, as published in CSV."""
     warehouse = Warehouse.temporary(spark)
-    run_extract(warehouse, ReportDatabase.from_folder(spark, folder), [run_date])
+    run_extract(warehouse, partial(ReportDatabase.from_folder, spark, folder), [run_date])
     return warehouse.increments.read([run_date]).drop("batch_date")
 
 

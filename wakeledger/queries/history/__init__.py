@@ -1,6 +1,7 @@
 """The hours history that the daily increments keep up to date."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +14,13 @@ from wakeledger.plans.history import BookingRules
 from wakeledger.plans.reports import wanted_reports
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.inputs import ReportDatabase
-from wakeledger.sources.tables import read_table
+from wakeledger.sources.tables import read_checked, read_table
 from wakeledger.sources.warehouse import Warehouse
 
 
 def hours_history_import(spark: SparkSession, folder: str) -> DataFrame:
     """The text-based opening history as a typed table, with its durations in hours."""
-    text = read_table(spark, folder, "hours_history")
+    text = read_checked(spark, folder, "hours_history")
     stored, _ = load_opening_history(Warehouse.temporary(spark), text)
     return stored
 
@@ -34,7 +35,7 @@ def increment_import(spark: SparkSession, folder: str) -> DataFrame:
 
 def propelling_hours_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """One run of the hours job: the history after its earliest increment."""
-    increments = read_table(spark, folder, "report_increments")
+    increments = read_checked(spark, folder, "report_increments")
     job = HoursJob(Warehouse.temporary(spark), _opening_history(spark, folder))
     job.run(increments, distinct_days(increments)[:1])
     return job.history().select(*HOURS_COLUMNS)
@@ -43,7 +44,7 @@ def propelling_hours_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """The history after all increments, with late, corrected and deleted reports restated."""
     job = HoursJob(Warehouse.temporary(spark), _opening_history(spark, folder))
-    job.catch_up(read_table(spark, folder, "report_increments"))
+    job.catch_up(read_checked(spark, folder, "report_increments"))
     return job.history().select(*HOURS_COLUMNS)
 
 
@@ -51,7 +52,7 @@ def propelling_hours_carry_over(spark: SparkSession, folder: str) -> DataFrame:
     """The history after all increments, carrying each vessel's activity across the cutoffs."""
     rules = BookingRules(carry_over=True)
     job = HoursJob(Warehouse.temporary(spark), _opening_history(spark, folder), rules)
-    job.catch_up(read_table(spark, folder, "report_increments"))
+    job.catch_up(read_checked(spark, folder, "report_increments"))
     return job.history().select(*HOURS_COLUMNS)
 
 
@@ -60,7 +61,7 @@ def hours_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     job = HoursJob(
         Warehouse.temporary(spark), _opening_history(spark, folder), version_per_run=True
     )
-    job.catch_up(read_table(spark, folder, "report_increments"))
+    job.catch_up(read_checked(spark, folder, "report_increments"))
     return job.version_report()
 
 
@@ -68,7 +69,8 @@ def cylinder_oil_end_to_end(
     spark: SparkSession, folder: str, run_date: date = date(2024, 1, 4)
 ) -> DataFrame:
     """The extract and the hours job chained: from the source tables to the 20-column history."""
-    database, opening = ReportDatabase.from_folder(spark, folder), _opening_history(spark, folder)
+    database = partial(ReportDatabase.from_folder, spark, folder)
+    opening = _opening_history(spark, folder)
     return run_cylinder_oil(Warehouse.temporary(spark), database, opening, [run_date])
 
 
@@ -102,8 +104,8 @@ def increment_cutoff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _opening_history(spark: SparkSession, folder: str) -> DataFrame:
-    return history.import_history(read_table(spark, folder, "hours_history"))
+    return history.import_history(read_checked(spark, folder, "hours_history"))
 
 
 def _increments(spark: SparkSession, folder: str) -> DataFrame:
-    return history.import_increments(read_table(spark, folder, "report_increments"))
+    return history.import_increments(read_checked(spark, folder, "report_increments"))

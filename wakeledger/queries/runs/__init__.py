@@ -1,23 +1,27 @@
 """Operating the daily jobs: whole runs, restarts, the archive and the log."""
 
 from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.jobs.audit import GENERATOR_BOILER_JOB, audit_deliveries, audit_increments
-from wakeledger.jobs.generator_boiler import (
-    GeneratorBoilerJob,
-    RunStopped,
-    count_by_run,
-    run_report,
-)
+from wakeledger.concurrency import run_together
+from wakeledger.jobs import tallies
+from wakeledger.jobs.adoption import adopt_histories
+from wakeledger.jobs.audit import GENERATOR_BOILER_JOB
+from wakeledger.jobs.generator_boiler import GeneratorBoilerJob, RunStopped, append_boiler_history
+from wakeledger.jobs.hours import HoursJob
 from wakeledger.jobs.snapshots import archive_inputs, archive_report
 from wakeledger.plans import plausibility
-from wakeledger.plans.history import import_increments
+from wakeledger.plans.boiler import BoilerFilter, Thresholds
+from wakeledger.plans.history import import_history
+from wakeledger.schemas import BOILER_HISTORY, FULL_HOURS_HISTORY
+from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.inputs import Deliveries
 from wakeledger.sources.markers import CONTROL_FEED, INCREMENT_FEED
-from wakeledger.sources.tables import read_checked, read_table, read_tables
+from wakeledger.sources.scratch import materialize
+from wakeledger.sources.tables import read_checked, read_tables
 from wakeledger.sources.warehouse import Warehouse
 
 
@@ -25,20 +29,55 @@ def generator_boiler_daily_run(spark: SparkSession, folder: str) -> DataFrame:
     """The whole generator and boiler job for every delivery, and what each run stored."""
     warehouse = Warehouse.temporary(spark)
     GeneratorBoilerJob(warehouse).catch_up(Deliveries.from_folder(spark, folder))
-    return run_report(warehouse)
+    return tallies.run_report(warehouse)
+
+
+def generator_boiler_csv_run(
+    spark: SparkSession, folder: str, run_date: date = date(2024, 1, 1)
+) -> DataFrame:
+    """One whole run straight from its three delivered CSV inputs, and its outputs by vessel."""
+    warehouse = Warehouse.temporary(spark)
+    files = read_tables(spark, folder, "consumption_files", "roster_files", "voyage_files")
+    GeneratorBoilerJob(warehouse).run_files(run_date, files)
+    return tallies.vessel_report(warehouse)
+
+
+def cumulative_file_adoption(spark: SparkSession, folder: str) -> DataFrame:
+    """The previous system's boiler and hours histories, taken over from CSV and read back."""
+    warehouse = Warehouse.temporary(spark)
+    boiler, hours = read_tables(spark, folder, "boiler_history_files", "hours_history_files")
+    adopt_histories(warehouse, boiler_history=boiler, hours_history=hours, strict=False)
+    others = (name for name in BOILER_HISTORY.names if name not in ("imono", "batch_date"))
+    boiler = warehouse.boiler_history.read().selectExpr("'boiler' AS history", "imono", *others)
+    hours = warehouse.opening_history.read().selectExpr(
+        "'hours' AS history", "remarks", *FULL_HOURS_HISTORY.names
+    )
+    return boiler.unionByName(hours, allowMissingColumns=True)
+
+
+def boiler_history_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Restate from the archive a boiler history that was kept above thresholds, without them."""
+    warehouse, consumption = Warehouse.temporary(spark), read_checked(spark, folder, "consumption")
+    runs = distinct_days(consumption)
+    append_boiler_history(warehouse, consumption, runs, BoilerFilter(thresholds=Thresholds()))
+    warehouse.archive.store("consumption", consumption, runs)
+    before = materialize(tallies.history_sizes(warehouse.boiler_history.read()))
+    GeneratorBoilerJob(warehouse).restate()
+    after = tallies.history_sizes(warehouse.boiler_history.read())
+    return tallies.restatement_report(warehouse.archive.read("consumption"), before, after)
 
 
 def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A recovery drill: stop the latest run between two outputs, restart it and submit it again."""
     warehouse = Warehouse.temporary(spark)
-    deliveries = Deliveries(*read_tables(spark, folder, "consumption", "roster"))
-    job = GeneratorBoilerJob(warehouse, skip=["export"])
+    tables = (read_checked(spark, folder, name) for name in ("consumption", "roster"))
+    deliveries, job = Deliveries(*tables), GeneratorBoilerJob(warehouse)
     job.run(deliveries, deliveries.runs()[:-1])
     with suppress(RunStopped):
         job.catch_up(deliveries, stop_before="boiler_history")
     job.catch_up(deliveries)
     job.catch_up(deliveries)
-    counts = count_by_run(
+    counts = tallies.count_by_run(
         ledger_rows=warehouse.ledger.read(),
         boiler_rows=warehouse.boiler_history.read(),
         archived_rows=warehouse.archive.read("consumption"),
@@ -57,10 +96,16 @@ def raw_input_archive(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """The logged row count and outcome of each step of every run of both daily jobs."""
-    log = Warehouse.temporary(spark).log
-    audit_deliveries(log, read_table(spark, folder, "consumption"))
-    audit_increments(log, import_increments(read_table(spark, folder, "report_increments")))
-    counted = log.read().where("row_count IS NOT NULL")
+    warehouse, deliveries = Warehouse.temporary(spark), Deliveries.from_folder(spark, folder)
+    opening = import_history(read_checked(spark, folder, "hours_history"))
+    increments = read_checked(spark, folder, "report_increments")
+    runs = distinct_days(deliveries.consumption)
+    run_together(
+        spark,
+        lambda: GeneratorBoilerJob(warehouse).run(deliveries, runs),
+        lambda: HoursJob(warehouse, opening).catch_up(increments),
+    )
+    counted = warehouse.log.read().where("row_count IS NOT NULL")
     return counted.select("job", "run_date", "step", "row_count", "outcome", "message")
 
 

@@ -10,36 +10,46 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.jobs.adoption import adopt_histories
+from wakeledger.jobs.cylinder_oil import full_history_job
 from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
 from wakeledger.jobs.hours import HOURS_COLUMNS, HoursJob
+from wakeledger.jobs.tallies import monthly_export_report
 from wakeledger.plans.history import import_history
 from wakeledger.sources.inputs import Deliveries, ReportDatabase
 from wakeledger.sources.markers import CONTROL_FEED, INCREMENT_FEED
 from wakeledger.sources.scratch import scratch_folder
-from wakeledger.sources.tables import read_table, read_tables
+from wakeledger.sources.tables import read_checked, read_table, read_tables
 from wakeledger.sources.warehouse import Warehouse
 from wakeledger.streaming.consumption import BoilerAlerts, BoilerWindows, MachinesPerDay
+from wakeledger.streaming.enrichment import EnrichedReports
 from wakeledger.streaming.replay import Replay, replay
-from wakeledger.streaming.reports import EnrichedReports, PropellingTotals, ReportingGaps
+from wakeledger.streaming.reports import PropellingTotals, ReportingGaps
 from wakeledger.streaming.triggers import ControlTrigger, IncrementTrigger
 
 
 def stream_marker_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the generator and boiler job and the extract once for each control marker."""
-    trigger = ControlTrigger(
-        GeneratorBoilerJob(Warehouse.temporary(spark), skip=["export", "archive"]),
-        lambda _runs: Deliveries(*read_tables(spark, folder, "consumption", "roster")),
-        lambda: ReportDatabase.from_folder(spark, folder),
-    )
+    trigger = _control_trigger(Warehouse.temporary(spark), folder)
     replay(trigger.start, _markers(spark, folder, CONTROL_FEED))
     return trigger.report()
 
 
+def stream_fleet_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
+    """Take over both histories, let markers run all three jobs, and total the exported files."""
+    warehouse = Warehouse.temporary(spark)
+    boiler, hours = read_tables(spark, folder, "boiler_history_files", "hours_history_files")
+    adopt_histories(warehouse, boiler_history=boiler, hours_history=hours, strict=False)
+    job = full_history_job(warehouse, warehouse.opening_history.read(), export_headers={})
+    replay(_control_trigger(warehouse, folder, job).start, _markers(spark, folder, CONTROL_FEED))
+    return monthly_export_report(warehouse)
+
+
 def stream_hours_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Update the hours history whenever a marker announces an increment."""
-    opening = import_history(read_table(spark, folder, "hours_history"))
+    opening = import_history(read_checked(spark, folder, "hours_history"))
     job = HoursJob(Warehouse.temporary(spark), opening)
-    trigger = IncrementTrigger(job, lambda: read_table(spark, folder, "report_increments"))
+    trigger = IncrementTrigger(job, lambda: read_checked(spark, folder, "report_increments"))
     replay(trigger.start, _markers(spark, folder, INCREMENT_FEED))
     return job.history().select(*HOURS_COLUMNS)
 
@@ -90,6 +100,17 @@ def stream_boiler_windows(spark: SparkSession, folder: str) -> DataFrame:
     return windows.read()
 
 
+def _control_trigger(
+    warehouse: Warehouse, folder: str, hours: HoursJob | None = None
+) -> ControlTrigger:
+    return ControlTrigger(
+        GeneratorBoilerJob(warehouse),
+        lambda _runs: Deliveries.from_folder(warehouse.spark, folder),
+        lambda: ReportDatabase.from_folder(warehouse.spark, folder),
+        hours=hours,
+    )
+
+
 def _markers(spark: SparkSession, folder: str, feed: str) -> Replay:
     markers = read_table(spark, folder, "run_markers")
     return Replay(markers, "arrived_at", "json", paced_by=markers.where(F.col("feed") == feed))

@@ -7,6 +7,7 @@ from pyspark.sql import types as T
 
 BIGINT = T.LongType()
 INT = T.IntegerType()
+BOOLEAN = T.BooleanType()
 DOUBLE = T.DoubleType()
 TEXT = T.StringType()
 DATE = T.DateType()
@@ -76,6 +77,9 @@ INCREMENT = schema_of(
     aveoutput=DOUBLE,
     feed_rate=DOUBLE,
 )
+FULL_HOURS_HISTORY = extended(
+    INCREMENT, last_span_type=INT, prop_hours=TEXT, hours=DOUBLE, cumulative_hours=DOUBLE
+)
 REPORT_INCREMENTS = schema_of(
     eventid=BIGINT, imono=BIGINT, reporttime=TEXT, spantime=TEXT, spantype=INT, batch_date=DATE
 )
@@ -124,7 +128,13 @@ CONSUMPTION_FIELDS = (
 CONSUMPTION = schema_of(**{name: kind for name, _, kind in CONSUMPTION_FIELDS}, batch_date=DATE)
 GENERATOR_FLAGS = tuple(f"is_dg{number}_used" for number in range(1, 7))
 
-CONSUMPTION_FILES = schema_of(file_name=TEXT, csv_text=TEXT)
+# A resent line replaces the earlier one with the same values here; a null oil is a value too.
+LINE_KEY = ("event_id", "machine_id", "oil_name")
+
+CSV_TEXTS = schema_of(file_name=TEXT, csv_text=TEXT)
+CSV_RECORDS = schema_of(
+    file_name=TEXT, record_no=BIGINT, record=TEXT, reason=TEXT, source_name=TEXT, batch_date=DATE
+)
 ROSTER = schema_of(imono=BIGINT, vessel_name=TEXT, division=TEXT, batch_date=DATE)
 ACTIVE_VOYAGES = schema_of(
     voyage_id=BIGINT, voyage_no=TEXT, voyage_status=TEXT, vessel_name=TEXT, batch_date=DATE
@@ -158,10 +168,14 @@ TABLES = {
     "report_increments": REPORT_INCREMENTS,
     "hours_history": HOURS_HISTORY,
     "consumption": CONSUMPTION,
-    "consumption_files": CONSUMPTION_FILES,
     "roster": ROSTER,
     "active_voyages": ACTIVE_VOYAGES,
     "run_markers": RUN_MARKERS,
+    "consumption_files": CSV_TEXTS,
+    "roster_files": CSV_TEXTS,
+    "voyage_files": CSV_TEXTS,
+    "boiler_history_files": CSV_TEXTS,
+    "hours_history_files": CSV_TEXTS,
 }
 
 

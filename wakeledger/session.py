@@ -39,6 +39,7 @@ def single_machine_defaults(spark: SparkSession) -> dict[str, str]:
         return {}
     return {
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.files.openCostInBytes": "256k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }

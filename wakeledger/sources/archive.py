@@ -4,14 +4,17 @@ from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeledger.functions.times import day_before, on_days
 from wakeledger.schemas import DATE, TABLES, TEXT, extended
-from wakeledger.sources.csv_files import source_file_name
+from wakeledger.sources.csv_records import without_uri_escapes
 from wakeledger.sources.daily_table import DailyTable
 from wakeledger.sources.filesystem import Journal
 
+SOURCE_FILE = "source_file"
+
 
 class Archive:
     """One folder per source and ``archive_date``, the day before the run that consumed the rows.
@@ -27,9 +30,8 @@ class Archive:
 
     def store(self, source: str, rows: DataFrame, runs: Collection[date]) -> None:
         """Copy the rows of ``runs``, each with the name of its file, and mark them consumed."""
-        stamped = rows.where(on_days(runs)).withColumns(
-            {"source_file": source_file_name(), "archive_date": day_before("batch_date")}
-        )
+        named = with_source_file(rows.where(on_days(runs)))
+        stamped = named.withColumn("archive_date", day_before("batch_date"))
         self._table(source).write(stamped, _archive_dates(runs), clear_absent=False)
         self._marks(source).append(sorted(runs))
 
@@ -37,6 +39,10 @@ class Archive:
         """The archived rows of a source, for all runs or the given ones."""
         return self._table(source).read(None if runs is None else _archive_dates(runs))
 
+    def as_delivered(self, source: str, runs: Collection[date]) -> DataFrame:
+        """The rows that the given runs consumed, without the archive's own columns."""
+        return self.read(source, runs).drop(SOURCE_FILE, "archive_date")
+
     def consumed(self, source: str) -> set[date]:
         """The runs whose rows have been copied completely."""
         return {date.fromisoformat(run) for mark in self._marks(source).records() for run in mark}
@@ -50,5 +56,13 @@ class Archive:
         return Journal(self.spark, f"{self.path}/{source}/_consumed")
 
 
+def with_source_file(rows: DataFrame) -> DataFrame:
+    """Add the name of the file that each row is being read from, unless the rows bring one."""
+    if SOURCE_FILE in rows.columns:
+        return rows
+    being_read = F.substring_index(F.input_file_name(), "/", -1)
+    return rows.withColumn(SOURCE_FILE, without_uri_escapes(being_read))
+
+
 def _archive_dates(runs: Collection[date]) -> set[date]:
     return {run - timedelta(days=1) for run in runs}

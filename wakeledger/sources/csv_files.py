@@ -1,29 +1,33 @@
-"""Headed CSV in the common dialect: doubled quotes, ordinary backslashes, nothing trimmed."""
+"""Reading headed CSV files by header name. Each file may have a column order of its own."""
 
-from collections.abc import Collection, Mapping
+from __future__ import annotations
+
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from wakeledger.functions.numbers import parse_double, parse_integer
 from wakeledger.functions.text import missing_to_null
-from wakeledger.functions.times import DATE_TEXT, HISTORY_TIME_TEXT, SPAN_TIME_TEXT, UTC_TEXT
+from wakeledger.functions.times import DATE_TEXT, EXPORTED_TIME_TEXT, UTC_TEXT
+from wakeledger.functions.values import array_literal
+from wakeledger.operators.skew import lookup_join
 from wakeledger.schemas import (
     BIGINT,
-    CONSUMPTION_FILES,
     DATE,
     DOUBLE,
     INSTANT,
     INT,
     LOCAL_TIME,
-    TEXT,
     SchemaError,
-    quoted,
+    check_schema,
 )
-from wakeledger.sources.filesystem import Folder
-from wakeledger.sources.tables import small_table
+from wakeledger.sources.csv_records import QUOTED_FIELD, split_files, split_texts
+from wakeledger.sources.scratch import materialize
 
+# How the library writes CSV, and reads back files whose columns it knows.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -34,70 +38,189 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSxxx",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timeZone": "UTC",
-    # A file with quoted line breaks is read by one task, and a spreadsheet takes no more rows.
+    # Spark's reader gives such a file to one task, and a spreadsheet takes no more rows.
     "maxRecordsPerFile": "1000000",
 }
 
+MOST_FURTHER_COLUMNS = 1000
+
+_FIELD = rf"((?:{QUOTED_FIELD})?+[^,]*+),"
 _PARSERS = {
-    TEXT: missing_to_null,
     BIGINT: parse_integer,
     INT: lambda text: parse_integer(text).try_cast(INT),
     DOUBLE: parse_double,
     DATE: DATE_TEXT.parse,
     INSTANT: UTC_TEXT.parse,
-    LOCAL_TIME: lambda text: F.coalesce(SPAN_TIME_TEXT.parse(text), HISTORY_TIME_TEXT.parse(text)),
+    LOCAL_TIME: EXPORTED_TIME_TEXT.parse,
 }
+# Columns that the jobs add to what they read.
+_RESERVED_NAMES = ("", "file_name", "source_file", "batch_date", "archive_date", "bad_columns")
+
 
+@dataclass(frozen=True)
+class CsvLayout:
+    """The columns to find in a kind of file.
 
-def parse_field(text: Column, kind: DataType) -> Column:
-    """A CSV field in its declared type; missing words and unreadable text give null."""
-    return _PARSERS[kind](text)
+    A column that is not in ``headers`` is headed by its own name, and an ``optional`` one may be
+    absent. ``parsers`` replace the usual reading of a column's type.
+    """
 
+    schema: StructType
+    headers: Mapping[str, str]
+    optional: Collection[str] = ()
+    parsers: Mapping[str, Callable[[Column], Column]] = field(default_factory=dict)
 
-def read_headed_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType,
-    headers: Mapping[str, str],
-    optional: Collection[str] = (),
-    strict: bool = False,
-) -> DataFrame:
-    """Read CSV files of any size that share one header, binding ``schema`` by header name.
+    def header(self, name: str) -> str:
+        """The header of a declared column."""
+        return self.headers.get(name, name)
 
-    A column that is not in ``headers`` is headed by its own name, and an ``optional`` one may be
-    absent. Further columns follow, as text. A file whose header differs from the first
-    one's fails the read, and with ``strict`` so does an unreadable value.
+    def required(self) -> list[str]:
+        """The headers that a file must have exactly once."""
+        return [self.header(name) for name in self.schema.names if name not in self.optional]
+
+    def typed(self) -> dict[str, Callable[[Column], Column]]:
+        """For each column that is not plain text, what reads it; unreadable text gives null."""
+        usual = {c.name: _PARSERS[c.dataType] for c in self.schema if c.dataType in _PARSERS}
+        return usual | dict(self.parsers)
+
+
+@dataclass(frozen=True)
+class CsvInput:
+    """The headed pieces of one input, split into fields once and kept in the shared folder.
+
+    A file that lacks or repeats a required header is skipped, and so is a record with more or
+    fewer fields than its header. Missing-value words become null, and nothing is trimmed.
     """
-    text = spark.read.options(**CSV_OPTIONS, enforceSchema="false", mode="FAILFAST").csv(path)
-    names = {header: name for name, header in headers.items()}
-    named = text.toDF(*(names.get(header, header) for header in text.columns))
-    absent = [name for name in schema.names if name not in named.columns]
-    if required := [headers.get(name, name) for name in absent if name not in optional]:
-        raise SchemaError(f"{path}: no column is headed {', '.join(required)}")
-
-    def typed(name: str, kind: DataType) -> Column:
-        if name in absent:
-            return F.lit(None).cast(kind)
-        value = parse_field(F.col(name), kind)
-        complaint = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), name))
-        unreadable = F.when(missing_to_null(F.col(name)).isNotNull(), complaint)
-        return F.coalesce(value, unreadable) if strict else value
-
-    declared = (typed(field.name, field.dataType).alias(field.name) for field in schema)
-    return named.select(*declared, *quoted(named.drop(*schema.names).columns))
-
-
-def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file of a folder as one row of ``file_name`` and ``csv_text``, empty files included."""
-    filled = spark.read.text(folder, wholetext=True).select(
-        source_file_name().alias("file_name"), F.col("value").alias("csv_text")
+
+    layout: CsvLayout
+    files: DataFrame
+    parsed: DataFrame
+    names: list[str]
+
+    @classmethod
+    def read(cls, spark: SparkSession, source: str | DataFrame, layout: CsvLayout) -> CsvInput:
+        """Read a file, a folder of files, or a table of ``file_name`` and ``csv_text``."""
+        if isinstance(source, str):
+            records = split_files(spark, source)
+        else:
+            # Spread the records, so that one very large file is not typed by one task.
+            texts = check_schema(source, "consumption_files")
+            records = materialize(split_texts(texts).hint("rebalance"))
+        files = materialize(_headers(records, layout))
+        further = _further_headers(files, layout)
+        parsed = _bound(records, files, [*map(layout.header, layout.schema.names), *further])
+        return cls(layout, files, materialize(parsed), _column_names(layout, further))
+
+    def rows(self) -> DataFrame:
+        """Each loaded record's ``file_name``, its declared columns, then any others as text."""
+        parsers = self.layout.typed()
+        columns = (
+            (parsers[name](self._text(name)) if name in parsers else self._text(name)).alias(name)
+            for name in self.names
+        )
+        return self._loaded().select("file_name", *columns)
+
+    def records(self) -> DataFrame:
+        """Every record as delivered, headers included, with the ``reason`` if it was skipped."""
+        return self.parsed.select("file_name", "record_no", "record", "reason")
+
+    def skipped(self) -> DataFrame:
+        """The `records` that were not loaded. A skipped file is listed whole, from its header."""
+        return self.records().where("reason IS NOT NULL")
+
+    def unreadable(self, **readers: Callable[[Column], Column]) -> DataFrame:
+        """Every value that `rows` turns into null, or that one of further ``readers`` would."""
+        checks = (
+            F.when(read(self._text(name)).isNull(), self._text(name)).alias(name)
+            for name, read in (self.layout.typed() | readers).items()
+        )
+        return (
+            self._loaded()
+            .select("file_name", "record_no", *checks)
+            .unpivot(["file_name", "record_no"], None, "column_name", "text")
+            .where("text IS NOT NULL")
+        )
+
+    def verdicts(self) -> DataFrame:
+        """One row per file with its verdict, its header faults and its counts of records."""
+        required = array_literal(self.layout.required(), "string")
+        others = F.filter("header", lambda name: ~F.array_contains(required, name))
+        counts = self.parsed.groupBy("file_name").agg(
+            F.expr("count_if(record_no > 0) AS records"),
+            F.expr("count_if(record_no > 0 AND NOT fits) AS malformed_records"),
+        )
+        verdict = """coalesce(fault, CASE
+            WHEN records = 0 THEN 'no_records'
+            WHEN malformed_records > 0 THEN 'bad_records'
+            ELSE 'ok'
+        END) AS verdict"""
+        return self.files.join(counts, "file_name").select(
+            "file_name",
+            F.expr(verdict),
+            F.size(F.array_except(required, "header")).alias("missing_columns"),
+            F.size(others).alias("extra_columns"),
+            "records",
+            "malformed_records",
+        )
+
+    def _loaded(self) -> DataFrame:
+        return self.parsed.where("record_no > 0 AND reason IS NULL")
+
+    def _text(self, name: str) -> Column:
+        return F.col("texts")[self.names.index(name)]
+
+
+def _fields(record: Column) -> Column:
+    def unquote(text: Column) -> Column:
+        inner = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(text.startswith('"') & text.endswith('"'), inner).otherwise(text)
+
+    raw = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD), 1)
+    return F.when(record.contains('"'), F.transform(raw, unquote)).otherwise(F.split(record, ","))
+
+
+def _headers(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Each file's ``header`` fields and its ``fault``: ``empty``, ``bad_header`` or null."""
+    required = array_literal(layout.required(), "string")
+    found = F.filter("header", lambda name: F.array_contains(required, name))
+    sound = F.sort_array(found) == F.sort_array(required)
+    return (
+        records.where("record_no = 0")
+        .select("file_name", F.coalesce(_fields(F.col("record")), F.array()).alias("header"))
+        .withColumn("fault", F.when(F.size("header") == 0, "empty").when(~sound, "bad_header"))
     )
-    empty = ((name, "") for name in Folder(spark, folder).empty_files())
-    return filled.unionByName(small_table(spark, empty, CONSUMPTION_FILES))
 
 
-def source_file_name() -> Column:
-    """The name of the file that a row is being read from, without URI escapes."""
-    escaped = F.substring_index(F.input_file_name(), "/", -1)
-    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped.contains("%"), decoded).otherwise(escaped)
+def _further_headers(files: DataFrame, layout: CsvLayout) -> list[str]:
+    found = files.where("fault IS NULL").select(F.explode("header").alias("name")).distinct()
+    undeclared = found.where(~F.col("name").isin(*map(layout.header, layout.schema.names)))
+    further = sorted(name for (name,) in undeclared.take(MOST_FURTHER_COLUMNS + 1))
+    if len(further) > MOST_FURTHER_COLUMNS:
+        raise SchemaError(f"the files have more than {MOST_FURTHER_COLUMNS} undeclared columns")
+    return further
+
+
+def _column_names(layout: CsvLayout, further: list[str]) -> list[str]:
+    """A further column is named by its header, after ``extra_`` if that name is taken."""
+    names = list(layout.schema.names)
+    for name in further:
+        while name.lower() in (*_RESERVED_NAMES, *map(str.lower, names)):
+            name = f"extra_{name}"
+        names.append(name)
+    return names
+
+
+def _bound(records: DataFrame, files: DataFrame, headers: list[str]) -> DataFrame:
+    """The records, each with its fields in the order of ``headers`` as ``texts``."""
+    wanted = array_literal(headers, "string")
+    places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
+    width = F.size("header").alias("width")
+    shapes = files.select("file_name", "fault", places.alias("places"), width)
+    fits = F.size("fields") == F.col("width")
+    reason = F.coalesce("fault", F.when(~fits, "wrong_field_count"))
+    texts = F.transform("places", lambda place: missing_to_null(F.get("fields", place)))
+    return (
+        lookup_join(records, shapes, ["file_name"], "inner")
+        .withColumn("fields", _fields(F.col("record")))
+        .select(*records.columns, fits.alias("fits"), reason.alias("reason"), texts.alias("texts"))
+    )

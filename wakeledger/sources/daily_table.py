@@ -3,19 +3,16 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeledger.functions.times import on_days
-from wakeledger.operators.sizes import input_bytes
 from wakeledger.schemas import SchemaError, quoted, schema_of
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.filesystem import Folder, Journal
+from wakeledger.sources.partitions import replace_partitions
 from wakeledger.sources.tables import small_table
-
-# With less input than this, opening a file for each day takes longer than filling it.
-SMALL_INPUT_BYTES = 16 * 2**20
+from wakeledger.sources.versioned_table import VersionedTable
 
 
 class DailyTable:
@@ -56,17 +53,12 @@ class DailyTable:
         """
         self._widen_schema(rows.schema)
         rows = rows.where(on_days(days, self.day_column))
-        outdated = set(days) & set(self.days()) if clear_absent else set()
-        if outdated:
-            outdated -= set(distinct_days(rows, self.day_column))
-        arranged = self._arranged(rows, len(days))
-        if len(days) == 1:
-            # Each task sorts its rows by the partition column, unless that is a constant.
-            arranged = arranged.withColumn(self.day_column, F.lit(min(days)))
-        by_day = self._writer(arranged).partitionBy(self.day_column)
-        by_day.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for day in outdated:
-            self._writer(rows.drop(self.day_column).limit(0)).save(self._partition(day))
+        if not self._mirrors_input:
+            # Rebalancing gathers small days into few files and splits large ones over many tasks.
+            rows = rows.hint("rebalance", self.day_column)
+        replace_partitions(
+            rows, self.path, self.day_column, days, self._format, self._options, clear_absent
+        )
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all days, or of the given ones."""
@@ -85,19 +77,9 @@ class DailyTable:
         names = (name for name in self._folder.names() if name.startswith(prefix))
         return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
 
-    def _arranged(self, rows: DataFrame, days: int) -> DataFrame:
-        if input_bytes(rows) <= SMALL_INPUT_BYTES:
-            writers = min(days, self.spark.sparkContext.defaultParallelism)
-            return rows.repartition(writers, self.day_column) if days > 1 else rows
-        # Rebalancing gathers small days into few files and splits large ones over many tasks.
-        return rows if self._mirrors_input else rows.hint("rebalance", self.day_column)
-
     def _partition(self, day: date) -> str:
         return self._folder.child(f"{self.day_column}={day}")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self._format).options(**self._options).mode("overwrite")
-
     def _schema(self) -> StructType:
         records = self._schemas.records()
         return StructType.fromJson(records[-1]) if records else StructType()
@@ -113,6 +95,24 @@ class DailyTable:
             self._schemas.append(schema_of(**(known | arriving)).jsonValue())
 
 
+class History(DailyTable):
+    """A daily table that may continue rows ``adopted`` from before its first run.
+
+    Those are stored beside it and belong to no day, so no run can replace them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, declared: StructType):
+        super().__init__(spark, path, declared)
+        self.adopted = VersionedTable(spark, f"{path}_adopted")
+
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """All rows, or those of the given days, among which None stands for the adopted ones."""
+        rows = super().read(days)
+        if (days is None or None in days) and self.adopted.labels():
+            return rows.unionByName(self.adopted.read(), allowMissingColumns=True)
+        return rows
+
+
 def distinct_days(rows: DataFrame, day_column: str = "batch_date") -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, not the data."""
     return sorted(day for (day,) in rows.select(day_column).distinct().collect() if day)

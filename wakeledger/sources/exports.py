@@ -1,17 +1,26 @@
-"""Outputs that each run rebuilds whole, for dashboards and spreadsheets."""
+"""Outputs for dashboards and spreadsheets. A failed export leaves the previous one in place."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wakeledger.schemas import BIGINT, TEXT, schema_of
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.filesystem import Folder
+from wakeledger.sources.partitions import replace_partitions
 from wakeledger.sources.tables import small_table
 
+# Where a whole export goes once a newer one has taken its place. Nothing reads it again.
+SUPERSEDED = "_superseded"
+
+_RUN, _NO_RUN = "export_run", "adopted"
+
 
 def export_csv(
     rows: DataFrame, path: str, headers: Mapping[str, str] | None = None, order: Sequence[str] = ()
@@ -24,20 +33,51 @@ def export_csv(
     """
     if order:
         rows = rows.orderBy(*map(F.asc_nulls_last, order))
-    if headers:
-        rows = rows.toDF(*(headers.get(name, name) for name in rows.columns))
-    _replacing(rows, path).options(**CSV_OPTIONS).csv(path)
+    with _replacement(rows.sparkSession, path) as draft:
+        _headed(rows, headers or {}).write.options(**CSV_OPTIONS).csv(draft)
+
+
+def export_runs(
+    rows: DataFrame,
+    path: str,
+    headers: Mapping[str, str],
+    runs: Collection[date | None],
+    show_date: bool = True,
+) -> None:
+    """Replace only the files of ``runs`` in an export that has one subfolder per run.
+
+    ``rows`` are those runs' rows by ``batch_date``. None stands for the rows of no run.
+    """
+    run = F.coalesce(F.col("batch_date").cast("string"), F.lit(_NO_RUN))
+    filed = _headed(rows.withColumn(_RUN, run), headers)
+    labels = [str(day or _NO_RUN) for day in runs]
+    shown = filed if show_date else filed.drop("batch_date")
+    replace_partitions(shown, path, _RUN, labels, "csv", CSV_OPTIONS)
+
+
+def export_lines(rows: DataFrame, path: str, header: Column, order: Sequence[str]) -> None:
+    """As `export_csv`, for rows that bring their finished ``line``, however wide it is."""
+    per_file = int(CSV_OPTIONS["maxRecordsPerFile"])
+    # Numbering starts anew in the low 33 bits of each partition, as the files do.
+    opens_file = F.monotonically_increasing_id() % 2**33 % per_file == 0
+    # One row without a line sorts first, so that even an export without rows has its header.
+    blank = small_table(rows.sparkSession, [(None,)], schema_of(line=TEXT))
+    ordered = rows.unionByName(blank, allowMissingColumns=True).orderBy(*order)
+    text = ordered.select(F.concat_ws("\n", F.when(opens_file, header), "line"))
+    with _replacement(rows.sparkSession, path) as draft:
+        text.write.option("maxRecordsPerFile", per_file).text(draft)
 
 
 def export_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Replace the export at ``path`` with Parquet files and return the rows as stored."""
-    _replacing(rows, path).parquet(path)
+    with _replacement(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an export back; columns are taken by position and named as in ``schema``."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
 
 
 def read_numbered_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -58,9 +98,32 @@ def read_numbered_csv_export(spark: SparkSession, path: str, schema: StructType)
     )
 
 
-def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier export, and refuses a path that holds anything else."""
-    others = [name for name in Folder(rows.sparkSession, path).names() if name[:5] != "part-"]
-    if others:
+def _headed(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
+    return rows.toDF(*(headers.get(name, name) for name in rows.columns))
+
+
+@contextmanager
+def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to write, which takes the place of ``path`` only once the writing succeeded.
+
+    A path that holds anything but an earlier export is refused.
+    """
+    current = Folder(spark, path)
+    if others := [name for name in current.names() if not name.startswith("part-")]:
         raise FileExistsError(f"{path} is not an earlier export: it holds {others[0]}")
-    return rows.write.mode("overwrite")
+    above, _, name = current.path.rpartition("/")
+    parent = Folder(spark, above or ".")
+    with parent.temporary("_draft") as own_path:
+        draft = Folder(spark, own_path)
+        yield draft.child(name)
+        if not current.exists():
+            draft.move(name, path)
+            return
+        aside = f"{SUPERSEDED}/{name}-{uuid.uuid4().hex}"
+        Folder(spark, parent.child(SUPERSEDED)).create()
+        parent.move(name, parent.child(aside))
+        try:
+            draft.move(name, path)
+        except BaseException:
+            parent.move(aside, path)
+            raise

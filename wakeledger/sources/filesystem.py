@@ -44,12 +44,18 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries in name order, without those that Spark treats as hidden."""
-        return sorted(name for name, _ in self._entries())
+        if not self.exists():
+            return []
+        names = (item.getPath().getName() for item in self._files.listStatus(self._root))
+        return sorted(name for name in names if not name.startswith((".", "_")))
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._root)
 
-    def empty_files(self) -> list[str]:
-        """The names of the files of no length, which Spark's readers pass over in silence."""
-        entries = self._entries()
-        return sorted(name for name, status in entries if not status.getLen() and status.isFile())
+    def depth(self) -> int:
+        """The number of steps between slashes in this path's full URI."""
+        return len([step for step in str(self._files.makeQualified(self._root)).split("/") if step])
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
@@ -88,12 +94,6 @@ class Folder:
     def _files(self) -> Any:
         return self._root.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _entries(self) -> list[tuple[str, Any]]:
-        if not self._files.exists(self._root):
-            return []
-        named = ((item.getPath().getName(), item) for item in self._files.listStatus(self._root))
-        return [(name, status) for name, status in named if not name.startswith((".", "_"))]
-
 
 class Journal:
     """An append-only sequence of small JSON records, one file each, for one writer at a time."""

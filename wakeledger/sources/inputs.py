@@ -3,22 +3,24 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.concurrency import run_together
 from wakeledger.functions.times import on_days
-from wakeledger.headers import ACTIVE_VOYAGE_HEADERS, CONSUMPTION_HEADERS, ROSTER_HEADERS
-from wakeledger.schemas import TABLES
-from wakeledger.sources.csv_files import read_headed_csv
+from wakeledger.schemas import CSV_RECORDS, TABLES, check_schemas
+from wakeledger.sources.archive import SOURCE_FILE
+from wakeledger.sources.csv_files import CsvInput
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.database import Database
 from wakeledger.sources.filesystem import Folder
-from wakeledger.sources.tables import read_checked, read_tables, small_table
+from wakeledger.sources.layouts import DELIVERED
+from wakeledger.sources.tables import read_stored, small_table
 
 
 class ReportDatabase(NamedTuple):
@@ -32,8 +34,10 @@ class ReportDatabase(NamedTuple):
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> ReportDatabase:
-        """The tables as copied to Parquet."""
-        return cls(*read_tables(spark, folder, *cls._fields))
+        """The declared columns of the tables as copied to Parquet, which must hold them all."""
+        stored = _read_all(spark, folder, cls._fields)
+        check_schemas(stored)
+        return cls(*(rows.select(TABLES[table].names) for table, rows in stored.items()))
 
     @classmethod
     def from_jdbc(cls, spark: SparkSession, database: Database) -> ReportDatabase:
@@ -42,39 +46,49 @@ class ReportDatabase(NamedTuple):
 
 
 class Deliveries(NamedTuple):
-    """The daily inputs, under their table names. The voyages are only checked and archived."""
+    """The daily inputs, under their table names. The voyages are only checked and archived.
+
+    Inputs that came as CSV also have their ``csv_records``: the text of every record as delivered,
+    with the reason for any that could not be loaded.
+    """
 
     consumption: DataFrame
     roster: DataFrame
     active_voyages: DataFrame | None = None
+    csv_records: DataFrame | None = None
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Deliveries:
         """The deliveries of any number of runs in Parquet, with all the columns that they hold."""
-        return cls(*(read_checked(spark, folder, table) for table in cls._fields))
+        return cls(**_read_all(spark, folder, DELIVERED))
+
+    @classmethod
+    def from_files(
+        cls, spark: SparkSession, run: date, sources: Sequence[str | DataFrame]
+    ) -> Deliveries:
+        """One run's consumption, roster and voyages, each as anything that `CsvInput` reads."""
+        layouts = zip(sources, DELIVERED.values(), strict=True)
+        inputs = run_together(spark, *(partial(CsvInput.read, spark, *pair) for pair in layouts))
+        tables = [found.rows().withColumnRenamed("file_name", SOURCE_FILE) for found in inputs]
+        records = (
+            found.records().withColumns({"source_name": F.lit(table), SOURCE_FILE: "file_name"})
+            for table, found in zip(DELIVERED, inputs)
+        )
+        tables.append(reduce(DataFrame.union, records))
+        return cls(*(rows.withColumn("batch_date", F.lit(run)) for rows in tables))
 
     @classmethod
     def from_csv(cls, spark: SparkSession, folder: str, runs: Collection[date]) -> Deliveries:
         """The deliveries of ``runs`` from ``<folder>/<yyyy-MM-dd>/<table>.csv``, where present.
 
-        Each of those may be one file, or a folder of parts that are then read in parallel.
+        Each of those may be one file or a folder of headed pieces.
         """
-        present = [run for run in csv_runs(spark, folder) if run in runs]
-
-        def read(table: str, headers: dict[str, str]) -> DataFrame:
-            rows = small_table(spark, [], TABLES[table])
-            for run in present:
-                path, optional = f"{folder}/{run}/{table}.csv", ("remarks", "batch_date")
-                delivered = read_headed_csv(spark, path, TABLES[table], headers, optional)
-                dated = delivered.withColumn("batch_date", F.lit(run))
-                rows = rows.unionByName(dated, allowMissingColumns=True)
-            return rows
-
-        return cls(
-            read("consumption", CONSUMPTION_HEADERS),
-            read("roster", ROSTER_HEADERS),
-            read("active_voyages", ACTIVE_VOYAGE_HEADERS),
-        )
+        schemas = *(TABLES[table] for table in DELIVERED), CSV_RECORDS
+        tables = [small_table(spark, [], schema) for schema in schemas]
+        for run in set(runs).intersection(csv_runs(spark, folder)):
+            day = cls.from_files(spark, run, [f"{folder}/{run}/{name}.csv" for name in DELIVERED])
+            tables = [a.unionByName(b, allowMissingColumns=True) for a, b in zip(tables, day)]
+        return cls(*tables)
 
     def tables(self) -> dict[str, DataFrame]:
         """The inputs that are present."""
@@ -95,3 +109,8 @@ def csv_runs(spark: SparkSession, folder: str) -> list[date]:
     """The dates for which ``folder`` has a subfolder of delivered CSV files."""
     names = Folder(spark, folder).names()
     return [date.fromisoformat(name) for name in names if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
+
+
+def _read_all(spark: SparkSession, folder: str, tables: Collection[str]) -> dict[str, DataFrame]:
+    readers = (partial(read_stored, spark, folder, table) for table in tables)
+    return dict(zip(tables, run_together(spark, *readers)))

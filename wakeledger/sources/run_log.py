@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from functools import partial
@@ -59,16 +59,22 @@ class Attempt:
             }
         )
 
+    def failure(self, run: date) -> str | None:
+        """What went wrong in a run's first failed step, if there is one."""
+        failed = (entry for entry in self.entries[run] if entry["outcome"] == FAILED)
+        return next((f"{entry['step']}: {entry['message']}" for entry in failed), None)
+
     @contextmanager
-    def step(self, name: str) -> Iterator[None]:
-        """Note for every run whether the enclosed work succeeded. Errors are raised again."""
+    def step(self, name: str, runs: Collection[date] | None = None) -> Iterator[None]:
+        """Note for all runs, or the given ones, how the enclosed work ended. Errors are raised."""
+        runs = self.runs if runs is None else runs
         try:
             yield
         except BaseException as error:
-            for run in self.runs:
-                self.note(run, name, outcome=FAILED, message=f"{type(error).__name__}: {error}")
+            for run in runs:
+                self.note(run, name, outcome=FAILED, message=_describe(error))
             raise
-        for run in self.runs:
+        for run in runs:
             self.note(run, name)
 
 
@@ -85,17 +91,39 @@ class RunLog:
         self._table = DailyTable(spark, path, ENTRY, "run_date", file_format="json")
 
     @contextmanager
-    def attempt(
-        self, job: str, runs: Collection[date], final_step: str = FINAL_STEP
-    ) -> Iterator[Attempt]:
-        """Log an attempt at ``runs``, ending with its overall outcome, even when it fails."""
-        attempt = Attempt(job, runs)
+    def attempt(self, job: str, runs: Collection[date]) -> Iterator[Attempt]:
+        """Log an attempt at ``runs``, even if it fails. A run with a failed step is unfinished."""
+        attempt, stopped_by = Attempt(job, runs), None
         try:
-            with attempt.step(final_step):
-                yield attempt
+            yield attempt
+        except BaseException as error:
+            stopped_by = _describe(error)
+            raise
         finally:
+            for run in runs:
+                problem = stopped_by or attempt.failure(run)
+                attempt.note(run, FINAL_STEP, outcome=FAILED if problem else OK, message=problem)
             run_together(self.spark, *(partial(self._store, attempt, run) for run in runs))
 
+    def carry_out(self, job: str, runs: Collection[date], work: Callable[[Attempt], None]) -> None:
+        """Do ``runs`` in one attempt, or else in halves, so that a bad run stops no other.
+
+        All sound runs end up finished. The error of the earliest bad one is then raised.
+        """
+        waiting, errors = [sorted(runs)] if runs else [], []
+        while waiting:
+            together = waiting.pop()
+            try:
+                with self.attempt(job, together) as attempt:
+                    work(attempt)
+            except Exception as error:
+                if half := len(together) // 2:
+                    waiting += [together[half:], together[:half]]
+                else:
+                    errors.append(error)
+        if errors:
+            raise errors[0]
+
     def read(self, runs: Collection[date] | None = None) -> DataFrame:
         """The entries of all runs, or of the given ones."""
         return self._table.read(runs)
@@ -113,3 +141,7 @@ class RunLog:
     def _store(self, attempt: Attempt, run: date) -> None:
         lines = "".join(json.dumps(entry) + "\n" for entry in attempt.entries[run])
         self._folder.write_text(f"run_date={run}/{attempt.job}-{attempt.id}.json", lines)
+
+
+def _describe(error: BaseException) -> str:
+    return f"{type(error).__name__}: {error}"

@@ -48,11 +48,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not runs_on_one_machine(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wakeledger-"))
-    return context.getCheckpointDir()
+    # All tasks run in this process, so they share even its temporary folder.
+    return tempfile.gettempdir()

@@ -19,9 +19,14 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
+def read_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A table with every column that any of its files holds, in the types that they give it."""
+    return spark.read.option("mergeSchema", "true").parquet(f"{folder}/{table}.parquet")
+
+
 def read_checked(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A table with all the columns that its files hold, checked against the declared ones."""
-    return check_schema(spark.read.parquet(f"{folder}/{table}.parquet"), table)
+    """`read_stored`, failing unless the declared columns are there. Use it for what gets stored."""
+    return check_schema(read_stored(spark, folder, table), table)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:

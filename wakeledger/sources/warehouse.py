@@ -4,9 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from wakeledger.schemas import BOILER_HISTORY, CONSUMPTION, DATE, INCREMENT, LEDGER, TEXT, extended
+from wakeledger.schemas import (
+    BOILER_HISTORY,
+    CONSUMPTION,
+    CSV_RECORDS,
+    DATE,
+    INCREMENT,
+    LEDGER,
+    LINE_KEY,
+    TEXT,
+    extended,
+)
 from wakeledger.sources.archive import Archive
-from wakeledger.sources.daily_table import DailyTable
+from wakeledger.sources.daily_table import DailyTable, History
+from wakeledger.sources.ingested_files import IngestedFiles
+from wakeledger.sources.keyed_table import KeyedTable
 from wakeledger.sources.markers import Markers
 from wakeledger.sources.run_log import RunLog
 from wakeledger.sources.scratch import scratch_folder
@@ -32,19 +44,20 @@ class Warehouse:
         )
         self.opening_history = VersionedTable(spark, self.path("opening_history"))
         self.hours_history = VersionedTable(spark, self.path("hours_history"))
-        self.current_reports = VersionedTable(spark, self.path("current_reports"))
+        self.current_reports = KeyedTable(spark, self.path("current_reports"), ["eventid"])
 
-        self.ledger = DailyTable(spark, self.path("compliance_ledger"), LEDGER)
+        self.ledger = History(spark, self.path("compliance_ledger"), LEDGER)
         self.missing_snapshots = DailyTable(
             spark, self.path("missing_snapshots"), day_column="snapshot_date"
         )
         self.roster_periods = VersionedTable(spark, self.path("roster_periods"))
 
-        self.boiler_history = DailyTable(spark, self.path("boiler_history"), BOILER_HISTORY)
+        self.boiler_history = History(spark, self.path("boiler_history"), BOILER_HISTORY)
         self.clean_consumption = DailyTable(
             spark, self.path("clean_consumption"), mirrors_input=True
         )
-        self.current_consumption = VersionedTable(spark, self.path("current_consumption"))
+        self.current_consumption = KeyedTable(spark, self.path("current_consumption"), LINE_KEY)
+        self.ingested_consumption = IngestedFiles(spark, self.path("ingested_consumption"))
         self.daily_activity = DailyTable(spark, self.path("daily_activity"))
         self.invalid_consumption = DailyTable(
             spark,
@@ -52,6 +65,7 @@ class Warehouse:
             extended(CONSUMPTION, bad_columns=TEXT),
         )
         self.keyless_consumption = DailyTable(spark, self.path("quarantine/keyless_consumption"))
+        self.skipped_records = DailyTable(spark, self.path("quarantine/csv_records"), CSV_RECORDS)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -63,5 +77,5 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def export_path(self, name: str) -> str:
-        """The location of an output that is rebuilt whole."""
+        """The location of a CSV export."""
         return self.path(f"exports/{name}")

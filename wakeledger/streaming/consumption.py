@@ -10,8 +10,10 @@ from wakeledger.plans.boiler import MEASURES, RATE, Thresholds, boiler_history,
 from wakeledger.plans.compliance import named_rows, report_status
 from wakeledger.plans.consumption import REQUIRED_IDS, TEXT_FORMATS
 from wakeledger.plans.generators import EVENT_KEY
+from wakeledger.sources.keyed_table import KeyedTable
+from wakeledger.sources.scratch import materialize, scratch_scope
 from wakeledger.streaming.runner import start_stream
-from wakeledger.streaming.sinks import AppendSink, UpsertSink
+from wakeledger.streaming.sinks import AppendSink
 
 
 class MachinesPerDay:
@@ -23,7 +25,7 @@ class MachinesPerDay:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._days = UpsertSink(spark, f"{path}/days", self.KEY)
+        self._days = KeyedTable(spark, f"{path}/days", self.KEY)
 
     def start(self, consumption: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of deliveries."""
@@ -59,7 +61,7 @@ class BoilerWindows:
         self.path = path
         self.days = days
         self.thresholds = thresholds
-        self._windows = UpsertSink(spark, f"{path}/windows", ["window_start", "division"])
+        self._windows = KeyedTable(spark, f"{path}/windows", ["window_start", "division"])
 
     def start(self, consumption: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of deliveries."""
@@ -84,7 +86,10 @@ class BoilerWindows:
 
 
 class BoilerAlerts:
-    """One alert per event with avoidable boiler use, however often the event is sent."""
+    """One alert per event with avoidable boiler use, however often the event is sent.
+
+    The events alerted so far are Spark's keyed state, so an arrival looks up only its own.
+    """
 
     READS = (*EVENT_KEY, "span_name", "machine_id", *MEASURES, "batch_date")
 
@@ -96,25 +101,29 @@ class BoilerAlerts:
 
     def start(self, consumption: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of whole deliveries in date order."""
-        lines = (
+        earliest_then_greatest = F.struct("batch_date", -F.col(RATE))
+        new_alerts = (
             consumption.where(is_boiler_line() & self.thresholds.all_exceeded())
             .dropna(subset=EVENT_KEY)
-            .select(*EVENT_KEY, "batch_date", RATE)
+            # This names the micro-batch, also on a repeat, and so tells new events from resent.
+            .withColumn("seen", F.current_timestamp())
+            .groupBy(EVENT_KEY)
+            .agg(
+                F.min("batch_date").alias("batch_date"),
+                F.min_by(RATE, earliest_then_greatest).alias(RATE),
+                (F.min("seen") == F.max("seen")).alias("is_new"),
+            )
+            .where("is_new")
+            .drop("is_new")
         )
-        writer = lines.writeStream.foreachBatch(self._raise_new)
+        writer = new_alerts.writeStream.outputMode("update").foreachBatch(self._raise)
         return start_stream(self.spark, writer, f"{self.path}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """All alerts, each with the batch that raised it and its greatest rate in that batch."""
         return self._alerts.read()
 
-    def _raise_new(self, lines: DataFrame, batch_id: int) -> None:
-        earliest_then_greatest = F.struct("batch_date", -F.col(RATE))
-        alerts = lines.groupBy(EVENT_KEY).agg(
-            F.min("batch_date").alias("batch_date"),
-            F.min_by(RATE, earliest_then_greatest).alias(RATE),
-        )
-        raised = self._alerts.read_before(batch_id)
-        if raised is not None:
-            alerts = alerts.join(raised, EVENT_KEY, "left_anti")
-        self._alerts.append(alerts, batch_id)
+    def _raise(self, alerts: DataFrame, batch_id: int) -> None:
+        # Computing the rows is what saves the state, so it must happen on a repeat as well.
+        with scratch_scope(self.spark):
+            self._alerts.append(materialize(alerts), batch_id)

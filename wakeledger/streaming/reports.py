@@ -9,31 +9,34 @@ from pyspark.sql.streaming import StreamingQuery
 from wakeledger.functions.durations import SECONDS_PER_HOUR, seconds_between, span_seconds, to_hours
 from wakeledger.operators.skew import lookup_join
 from wakeledger.operators.timeline import Timeline
-from wakeledger.plans.extract import engine_readings, feed_readings
 from wakeledger.plans.hours import booked_seconds
-from wakeledger.plans.reports import FEED_KEY, REPORT_ORDER, placed_reports, wanted_reports
-from wakeledger.schemas import INCREMENT, schema_of
+from wakeledger.plans.reports import REPORT_ORDER, placed_reports, wanted_reports
 from wakeledger.sources.daily_table import distinct_days
+from wakeledger.sources.keyed_table import KeyedTable
+from wakeledger.sources.scratch import materialize, scratch_scope
 from wakeledger.streaming.runner import start_stream
-from wakeledger.streaming.sinks import AppendSink, UpsertSink
+from wakeledger.streaming.sinks import AppendSink
 
 VESSEL_DAY = ["imono", "day"]
 
+# What a period books by itself, and the two ends by which it links to its neighbours.
+_SUMMARY = ("reports", "seconds", "first_span", "last_reporttime", "last_spantype")
+
 
 class PropellingTotals:
     """Every vessel's total propelling hours.
 
-    A late report changes what its successor books, so all reports are kept: in a table, because
-    one vessel may have more of them than a state entry could hold. An arrival re-reads only the
-    vessel-days that it touches and summarises them anew. Totals follow from the day summaries.
+    A late report changes what its successor books, so all reports are kept, by day. Summaries of
+    days are kept by month, and summaries of months in the vessel's own row. An arrival reads the
+    days and months that it touches and summarises them anew; it never reads the other periods.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._reports = AppendSink(spark, f"{path}/reports")
-        self._days = UpsertSink(spark, f"{path}/days", VESSEL_DAY)
-        self._totals = UpsertSink(spark, f"{path}/totals", ["imono"])
+        self._reports = AppendSink(spark, f"{path}/reports", by="day")
+        self._days = AppendSink(spark, f"{path}/days", by="month")
+        self._totals = KeyedTable(spark, f"{path}/totals", ["imono"])
 
     def start(self, noon_reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of noon reports."""
@@ -45,21 +48,27 @@ class PropellingTotals:
 
     def read(self) -> DataFrame:
         """The current totals, with the time and span type of each vessel's last report."""
-        return self._totals.read()
+        return self._totals.read().drop("months")
 
     def _update(self, reports: DataFrame, batch_id: int) -> None:
-        # Sorted files let later arrivals skip the row groups of days that they do not touch.
-        arrived = self._reports.append(reports.sortWithinPartitions("day"), batch_id)
-        on_those_days = self._reports.read().where(F.col("day").isin(distinct_days(arrived, "day")))
-        touched = arrived.select(VESSEL_DAY).distinct()
-        affected = lookup_join(on_those_days, touched, VESSEL_DAY, "left_semi")
-        self._days.upsert(_summarise_days(affected), batch_id)
-        days = self._days.read().join(touched.select("imono").distinct(), "imono", "left_semi")
-        self._totals.upsert(_total_days(days), batch_id)
+        with scratch_scope(self.spark):
+            arrived = materialize(reports)
+            days = distinct_days(arrived, "day")
+            self._reports.append(arrived, batch_id)
+            touched = arrived.select(VESSEL_DAY).distinct()
+            affected = lookup_join(self._reports.read(days), touched, VESSEL_DAY, "left_semi")
+            stamp = {"month": F.trunc("day", "month"), "batch_id": F.lit(batch_id).cast("bigint")}
+            self._days.append(_summarise_days(affected).withColumns(stamp), batch_id)
+
+            in_those_months = self._days.read({day.replace(day=1) for day in days})
+            vessels = arrived.select("imono").distinct()
+            own_days = _latest(in_those_months.join(vessels, "imono", "left_semi"), "month", "day")
+            months = _chained(own_days, ["imono", "month"], "day").drop("periods")
+            stored = self._totals.matching(vessels, before=batch_id)
+            self._totals.upsert(_vessel_totals(months, stored), batch_id)
 
 
 def _summarise_days(reports: DataFrame) -> DataFrame:
-    """What a day books by itself, and the two ends by which it links to its neighbours."""
     position = F.struct(*REPORT_ORDER)
     return (
         Timeline.of(reports, VESSEL_DAY, REPORT_ORDER)
@@ -77,25 +86,48 @@ def _summarise_days(reports: DataFrame) -> DataFrame:
     )
 
 
-def _total_days(days: DataFrame) -> DataFrame:
-    carried_type = F.lag("last_spantype").over(Window.partitionBy("imono").orderBy("day"))
+def _latest(summaries: DataFrame, *period: str) -> DataFrame:
+    latest = (F.max_by(name, "batch_id").alias(name) for name in _SUMMARY)
+    return summaries.groupBy("imono", *period).agg(*latest)
+
+
+def _chained(summaries: DataFrame, keys: list[str], period: str) -> DataFrame:
+    """The summary of each key's consecutive ``periods``, whose number the calendar bounds."""
+    carried_type = F.lag("last_spantype").over(Window.partitionBy(keys).orderBy(period))
     return (
-        days.withColumn("opening_seconds", booked_seconds(carried_type, F.col("first_span")))
-        .groupBy("imono")
+        summaries.withColumn("opening_seconds", booked_seconds(carried_type, F.col("first_span")))
+        .groupBy(keys)
         .agg(
             F.sum("reports").alias("reports"),
-            to_hours(F.sum("seconds") + F.sum("opening_seconds")).alias("total_hours"),
+            (F.sum("seconds") + F.sum("opening_seconds")).alias("seconds"),
+            F.min_by("first_span", period).alias("first_span"),
             F.max("last_reporttime").alias("last_reporttime"),
-            F.max_by("last_spantype", "day").alias("last_spantype"),
+            F.max_by("last_spantype", period).alias("last_spantype"),
+            F.collect_list(F.struct(period, *_SUMMARY)).alias("periods"),
         )
     )
 
 
+def _vessel_totals(months: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The vessels' rows, with the given months in place of the ``stored`` ones."""
+    if stored is not None:
+        earlier = stored.select("imono", F.inline("months"), F.lit(0).alias("batch_id"))
+        months = _latest(months.withColumn("batch_id", F.lit(1)).unionByName(earlier), "month")
+    return _chained(months, ["imono"], "month").select(
+        "imono",
+        "reports",
+        to_hours(F.col("seconds")).alias("total_hours"),
+        "last_reporttime",
+        "last_spantype",
+        F.col("periods").alias("months"),
+    )
+
+
 class ReportingGaps:
     """The stretches before a horizon in which a vessel was silent for too long.
 
-    A gap longer than a day cannot lie within a day, so only each day's first and last report time
-    is kept. An arrival recomputes the gaps of the vessels in it, which replace their earlier ones.
+    More reports can only shorten silences. So all that is kept of a vessel is its stretches of
+    regular reporting, and an arrival merges its own reports into those. No report is stored.
     """
 
     def __init__(self, spark: SparkSession, path: str, horizon: datetime, silent_hours: int = 48):
@@ -105,69 +137,52 @@ class ReportingGaps:
         self.path = path
         self._horizon = F.lit(str(horizon)).cast("timestamp_ntz")
         self._silent_seconds = silent_hours * SECONDS_PER_HOUR
-        self._days = AppendSink(spark, f"{path}/days")
-        self._gaps = UpsertSink(spark, f"{path}/gaps", ["imono"])
+        self._vessels = KeyedTable(spark, f"{path}/gaps", ["imono"])
 
     def start(self, noon_reports: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of noon reports."""
         reports = placed_reports(wanted_reports(noon_reports))
-        times = reports.where(F.col("reporttime") < self._horizon).selectExpr(
-            "imono", "date(reporttime) AS day", "reporttime AS first", "reporttime AS last"
-        )
+        times = reports.where(F.col("reporttime") < self._horizon).select("imono", "reporttime")
         writer = times.writeStream.foreachBatch(self._update)
         return start_stream(self.spark, writer, f"{self.path}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """The current gaps. One that reaches the horizon has no ``gap_end``."""
-        return self._gaps.read().select("imono", F.inline("gaps"))
+        return self._vessels.read().select("imono", F.inline("gaps"))
 
     def _update(self, times: DataFrame, batch_id: int) -> None:
-        vessels = self._days.append(_day_bounds(times), batch_id).select("imono").distinct()
-        days = _day_bounds(self._days.read().join(vessels, "imono", "left_semi"))
-        following = F.lead("first").over(Window.partitionBy("imono").orderBy("day"))
+        with scratch_scope(self.spark):
+            # No gap fits within a day, so a day's first and last report stand for all of them.
+            bounds = F.min("reporttime").alias("first"), F.max("reporttime").alias("last")
+            days = times.groupBy("imono", F.expr("date(reporttime) AS day")).agg(*bounds)
+            stretches = materialize(days.drop("day"))
+            stored = self._vessels.matching(stretches.select("imono"), before=batch_id)
+            if stored is not None:
+                stretches = stretches.union(stored.select("imono", F.inline("stretches")))
+            self._vessels.upsert(self._with_gaps(self._merged(stretches)), batch_id)
+
+    def _merged(self, stretches: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy("imono").orderBy("first", "last")
+        heard = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        resumes = seconds_between(heard, F.col("first")) > self._silent_seconds
+        return (
+            stretches.withColumn("resumes", resumes)
+            .withColumn("stretch", F.count_if("resumes").over(in_order))
+            .groupBy("imono", "stretch")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        )
+
+    def _with_gaps(self, stretches: DataFrame) -> DataFrame:
+        following = F.lead("first").over(Window.partitionBy("imono").orderBy("first"))
         silence = seconds_between(F.col("last"), F.coalesce("gap_end", self._horizon))
         gap = F.struct(
             F.col("last").alias("gap_start"), "gap_end", to_hours(silence).alias("gap_hours")
         )
-        gaps = (
-            days.withColumn("gap_end", following)
+        return (
+            stretches.withColumn("gap_end", following)
             .groupBy("imono")
-            .agg(F.collect_list(F.when(silence > self._silent_seconds, gap)).alias("gaps"))
+            .agg(
+                F.collect_list(F.struct("first", "last")).alias("stretches"),
+                F.collect_list(F.when(silence > self._silent_seconds, gap)).alias("gaps"),
+            )
         )
-        self._gaps.upsert(gaps, batch_id)
-
-
-def _day_bounds(times: DataFrame) -> DataFrame:
-    return times.groupBy(VESSEL_DAY).agg(F.min("first").alias("first"), F.max("last").alias("last"))
-
-
-class EnrichedReports:
-    """Each report joined to its engine and feed-rate readings, whichever of the three is last."""
-
-    COLUMNS = ("eventid", "imono", "reporttime", "spantype", "aveoutput", "feed_rate")
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def start(
-        self,
-        noon_reports: DataFrame,
-        engine_info: DataFrame,
-        feed_rate: DataFrame,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        """Start or resume following the three streams."""
-        joined = (
-            wanted_reports(noon_reports)
-            .join(engine_readings(engine_info), "eventid")
-            .join(feed_readings(feed_rate), FEED_KEY)
-            .select(*self.COLUMNS)
-        )
-        writer = joined.writeStream.format("parquet").option("path", f"{self.path}/reports")
-        return start_stream(self.spark, writer, f"{self.path}/checkpoint", every)
-
-    def read(self) -> DataFrame:
-        """The joined rows of all completed micro-batches."""
-        schema = schema_of(**{name: INCREMENT[name].dataType for name in self.COLUMNS})
-        return self.spark.read.schema(schema).parquet(f"{self.path}/reports")

@@ -1,78 +1,86 @@
-"""Tables that a stream writes micro-batch by micro-batch.
+"""A table to which a stream appends, micro-batch by micro-batch."""
 
-After a failure Spark repeats the last micro-batch under the same id. Each one is stored under
-that id, so a repeat takes its place and nothing is counted twice.
-"""
-
-from collections.abc import Sequence
+import json
+import uuid
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wakeledger.sources.exports import export_parquet
 from wakeledger.sources.filesystem import Folder
-from wakeledger.sources.versioned_table import VersionedTable
-
+from wakeledger.sources.tables import small_table
 
-class AppendSink:
-    """All rows of all micro-batches, as a Parquet table partitioned by ``micro_batch``."""
+_PART, _ONLY_PART = "part", "all"
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+# The folders of one part, oldest first, each with the number of times that it has been merged.
+Folders = list[tuple[str, int]]
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a micro-batch and return it as stored."""
-        return export_parquet(rows, f"{self.path}/{_partition(batch_id)}")
-
-    def read(self) -> DataFrame:
-        """Everything stored so far."""
-        return self.spark.read.parquet(self.path).drop("micro_batch")
-
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """What the earlier micro-batches stored, if there were any."""
-        folder = Folder(self.spark, self.path)
-        earlier = [folder.child(name) for name in folder.names() if name < _partition(batch_id)]
-        return self.spark.read.parquet(*earlier) if earlier else None
 
+class AppendSink:
+    """All rows of all micro-batches, in one part per value of the date column ``by``, if given.
 
-class UpsertSink:
-    """The latest row of each key.
+    A micro-batch writes only the parts that it has rows for, and a reader lists only those that it
+    asks for. When a part has ``fan_in`` folders that were merged equally often, they are merged
+    into one. So both the folders of a part and the rewrites of a row grow only logarithmically.
 
-    A micro-batch writes only the rows that it changes, and readers pick each key's latest. Once
-    ``compact_after`` of them have piled up, the next micro-batch writes the table whole.
+    Each micro-batch ends by writing the list of current folders under its id. After a failure
+    Spark repeats the last one under the same id, which then stores nothing a second time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16
-    ):
-        self._table = VersionedTable(spark, path)
-        self._keys = keys
-        self._compact_after = compact_after
-
-    def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch that has at most one row per key."""
-        rows = changes.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
-        label = _label(batch_id)
-        earlier = self._table.label_before(label)
-        if earlier and self._table.folder_count(earlier) >= self._compact_after:
-            self._table.publish(self._latest(self._table.read(earlier).unionByName(rows)), label)
-        else:
-            self._table.publish(rows, label, extends=earlier)
-
-    def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the files."""
-        return self._latest(self._table.read()).drop("_batch_id")
-
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self._keys]
-        latest = (F.max_by(name, "_batch_id").alias(name) for name in values)
-        return rows.groupBy(*self._keys).agg(*latest).select(rows.columns)
-
-
-def _label(batch_id: int) -> str:
-    return f"{batch_id:012d}"
-
-
-def _partition(batch_id: int) -> str:
-    return f"micro_batch={_label(batch_id)}"
+    def __init__(self, spark: SparkSession, path: str, by: str | None = None, fan_in: int = 8):
+        self.spark = spark
+        self.path = path
+        self._by = by
+        self._fan_in = fan_in
+        self._manifests = Folder(spark, f"{path}/_manifests")
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch, unless it is stored already."""
+        if _name(batch_id) in self._manifests.names():
+            return
+        parts: dict[str, Folders] = self._manifest(batch_id).get("parts", {})
+        pending, level = rows, 0
+        while pending is not None:
+            merged = []
+            for part, folder in self._write(pending, batch_id).items():
+                folders = parts.setdefault(part, [])
+                folders.append((folder, level))
+                if [times for _, times in folders[-self._fan_in :]] == [level] * self._fan_in:
+                    merged += folders[-self._fan_in :]
+                    del folders[-self._fan_in :]
+            pending, level = self._scan(merged, rows.schema) if merged else None, level + 1
+        manifest = {"schema": rows.schema.jsonValue(), "parts": parts}
+        self._manifests.write_text(_name(batch_id), json.dumps(manifest))
+
+    def read(self, parts: Collection[date] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of all parts or the given ones, stored so far or ``before`` a micro-batch."""
+        latest = self._manifest()
+        if not latest:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        stored = (latest if before is None else self._manifest(before)).get("parts", {})
+        wanted = stored if parts is None else map(str, parts)
+        folders = [folder for part in wanted for folder in stored.get(part, [])]
+        return self._scan(folders, StructType.fromJson(latest["schema"]))
+
+    def _write(self, rows: DataFrame, batch_id: int) -> dict[str, str]:
+        parent = f"{batch_id:012d}-{uuid.uuid4().hex}"
+        parted = rows.withColumn(_PART, F.col(self._by) if self._by else F.lit(_ONLY_PART))
+        gathered = parted.hint("rebalance", _PART) if self._by else parted
+        gathered.write.partitionBy(_PART).parquet(f"{self.path}/{parent}")
+        written = Folder(self.spark, f"{self.path}/{parent}").names()
+        return {name.removeprefix(f"{_PART}="): f"{parent}/{name}" for name in written}
+
+    def _scan(self, folders: Folders, schema: StructType) -> DataFrame:
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f, _ in folders))
+
+    def _manifest(self, before: int | None = None) -> dict:
+        names = [name for name in self._manifests.names() if before is None or name < _name(before)]
+        return json.loads(self._manifests.read_text(names[-1])) if names else {}
+
+
+def _name(batch_id: int) -> str:
+    return f"{batch_id:012d}.json"
