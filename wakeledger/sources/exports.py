@@ -76,7 +76,9 @@ def export_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read an export back; columns are taken by position and named as in ``schema``."""
+    """Read an export back, by the positions in ``schema``. Until it is made, it has no rows."""
+    if not Folder(spark, path).exists():
+        return small_table(spark, [], schema)
     return spark.read.schema(schema).options(**CSV_OPTIONS, recursiveFileLookup="true").csv(path)
 
 
