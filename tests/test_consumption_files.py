@@ -3,7 +3,6 @@
 import csv
 import io
 import random
-import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +12,11 @@ from hypothesis import strategies as st
 from tests.awkward_tables import write_tables
 from tests.builders import day, table, values
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.plain_csv import split, typed
 from wakeledger.jobs.loads import ingest_consumption_files
 from wakeledger.queries.catalog import all_queries
 from wakeledger.queries.definitions import sql_definition
-from wakeledger.schemas import BIGINT, CONSUMPTION, CONSUMPTION_FIELDS, DOUBLE
+from wakeledger.schemas import CONSUMPTION, CONSUMPTION_FIELDS
 from wakeledger.sources import csv_records
 from wakeledger.sources.csv_files import CsvInput
 from wakeledger.sources.csv_records import split_files, split_texts
@@ -39,26 +39,10 @@ ODD_FILES = {
 }
 
 
-def split(text: str) -> tuple[list[str], list[list[str]]]:
-    csv.field_size_limit(10**7)
-    lines = [row for row in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if row]
-    return (lines[0], lines[1:]) if lines else ([], [])
-
-
 def is_sound(header: list[str]) -> bool:
     return all(header.count(name) == 1 for name in REQUIRED_HEADERS)
 
 
-def typed(text: str | None, kind):
-    if text in (None, "", "NULL", "null", "nan", "NaN", "N/A"):
-        return None
-    if kind == BIGINT:
-        return int(text.split(".")[0]) if re.fullmatch(r"[+-]?\d+(\.0)?", text) else None
-    if kind == DOUBLE:
-        return float(text) if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text) else None
-    return text
-
-
 def expected_records(files: dict[str, str]) -> list[tuple]:
     rows = []
     for name, text in files.items():
