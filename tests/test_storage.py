@@ -145,6 +145,13 @@ def test_a_failed_export_leaves_the_previous_one(spark, tmp_path, export):
     assert before and before.items() <= content().items()
 
 
+def test_only_replaced_folders_are_listed_as_superseded(spark, warehouse):
+    for size in (1, 2):
+        warehouse.roster_periods.replace(spark.range(size))
+        export_parquet(spark.range(size), warehouse.export_path("sizes"))
+    assert [spark.read.parquet(path).count() for path in warehouse.superseded()] == [1, 1]
+
+
 def test_an_export_refuses_a_folder_that_holds_anything_else(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -45,6 +45,8 @@ def add_commands(commands: Action) -> None:
     parser = options.add_command(commands, merge, options.warehouse_option, options.tables_option)
     parser.add_argument("table", choices=_MERGES)
 
+    options.add_command(commands, superseded, options.warehouse_option)
+
 
 def open_history(arguments: Namespace) -> None:
     """Store the opening hours history, into which the first increment will be spliced."""
@@ -93,3 +95,9 @@ def merge(arguments: Namespace) -> None:
         rows = import_increments(rows)
     stored = _MERGES[arguments.table](warehouse, rows, distinct_days(rows))
     print(f"Stored {stored.count()} rows.")
+
+
+def superseded(arguments: Namespace) -> None:
+    """List the folders that newer exports and merges have replaced, for a retention policy."""
+    for path in warehouse_of(arguments).superseded():
+        print(path)

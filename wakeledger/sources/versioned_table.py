@@ -75,6 +75,14 @@ class VersionedTable:
         """The number of folders that a version is spread over."""
         return len(self._version(label)["folders"])
 
+    def superseded(self) -> list[str]:
+        """The paths that only versions before the latest need."""
+        versions = self._versions()
+        needed = versions[max(versions)]["folders"] if versions else {}
+        entered = (own for record in self._journal.records() for own in record["versions"].values())
+        folders = {folder for version in entered for folder in version["folders"]}
+        return [f"{self.path}/{folder}" for folder in sorted(folders - needed.keys())]
+
     def read(self, label: str | None = None) -> DataFrame:
         """One version; by default the one with the highest label."""
         version = self._version(label)

@@ -17,6 +17,8 @@ from wakeledger.schemas import (
 )
 from wakeledger.sources.archive import Archive
 from wakeledger.sources.daily_table import DailyTable, History
+from wakeledger.sources.exports import SUPERSEDED
+from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.ingested_files import IngestedFiles
 from wakeledger.sources.keyed_table import KeyedTable
 from wakeledger.sources.markers import Markers
@@ -76,6 +78,13 @@ class Warehouse:
         """The location of anything else that is kept here."""
         return f"{self.root}/{name}"
 
+    def superseded(self) -> list[str]:
+        """The replaced exports and compacted merges, which no job will read again."""
+        merged = self.current_consumption.versions, self.current_reports.versions
+        exports = Folder(self.spark, self.export_path(SUPERSEDED))
+        tables = (path for table in (*merged, self.roster_periods) for path in table.superseded())
+        return [*map(exports.child, exports.names()), *tables]
+
     def export_path(self, name: str) -> str:
         """The location of a CSV export."""
         return self.path(f"exports/{name}")
