@@ -32,7 +32,9 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The concatenation of ``arange(start, start + length)`` for each pair."""
     offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
+    numbers = np.repeat(starts - offsets[:-1], lengths)
+    numbers += np.arange(len(numbers), dtype=np.uint32)
+    return numbers
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

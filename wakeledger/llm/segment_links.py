@@ -20,7 +20,7 @@ from wakeledger.operators.in_task import runs_in_task
 from wakeledger.operators.sizes import shuffle_partitions
 
 # The text that is fingerprinted at once, and the text whose windows one bucket holds on average.
-PORTION_BYTES = 4 * 2**20
+PORTION_BYTES = 5 * 2**20
 
 _WINDOW = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("segment", "<i4")])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

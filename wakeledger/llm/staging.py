@@ -1,4 +1,4 @@
-"""Intermediate results of operators that work in several large steps."""
+"""Bounding the disk and memory that operators need while they work."""
 
 from pyspark.sql import DataFrame
 
@@ -6,6 +6,7 @@ from wakeledger.session import set_defaults
 from wakeledger.sources.scratch import materialize
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -20,3 +21,13 @@ def stage(rows: DataFrame) -> DataFrame:
     finally:
         for key in borrowed:
             spark.conf.unset(key)
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Return ``rows``, after limiting their session's Arrow batches unless it has its own limit.
+
+    A batch on its way to Python is held several times over, and never within the executor's heap.
+    With texts, Spark's default costs each task a few hundred megabytes there.
+    """
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
+    return rows

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from wakeledger.llm.documents import boxed, document_key, text_or_empty, unboxed
 from wakeledger.llm.segment_links import segment_links
-from wakeledger.llm.staging import stage
-from wakeledger.llm.suffix_automaton import SuffixAutomaton
+from wakeledger.llm.staging import in_small_batches, stage
+from wakeledger.llm.suffix_automaton import SuffixAutomaton, size_bound
 from wakeledger.operators.in_task import runs_in_task
 from wakeledger.operators.skew import lookup_join
 
 WINDOW_WORDS = 13
 SEGMENT_WINDOWS = 64
-SHARD_SEGMENTS = 512
-BROADCAST_BYTES = 32 * 2**20
+SHARD_SEGMENTS = 256
+BROADCAST_BYTES = 48 * 2**20
 
 # A task streams this many times a shard's segments through its automaton, so sending it pays.
 _VISITS_PER_SEGMENT = 4
@@ -62,7 +62,7 @@ def remove_repeated_passages(
     Repeats within one id are kept, so repeated rows get equal results. A row without an id is
     neither earlier nor later than any other. The last three arguments never change the result.
     """
-    texts = docs.where("doc_id IS NOT NULL").select(
+    texts = in_small_batches(docs.where("doc_id IS NOT NULL")).select(
         F.col("doc_id").cast("bigint"),
         document_key().alias("key"),
         text_or_empty().cast("binary").alias("data"),
@@ -74,7 +74,8 @@ def remove_repeated_passages(
             f"{_KEY}, start bigint, shard bigint, bundle bigint, words binary",
         )
     )
-    spans = _with_automata(segments, shards, broadcast_bytes).mapInArrow(
+    paired = _with_automata(segments, shards, segment_windows + window - 1, broadcast_bytes)
+    spans = paired.mapInArrow(
         partial(_maximal_matches, window=window), f"{_KEY}, start bigint, end bigint"
     )
     found = stage(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
@@ -117,29 +118,31 @@ def _routes(links: DataFrame, shard_segments: int) -> tuple[DataFrame, DataFrame
     return stage(routes.groupBy("doc_id").agg(stops)), shards
 
 
-def _with_automata(segments: DataFrame, shards: DataFrame, broadcast_bytes: int) -> DataFrame:
+def _with_automata(
+    segments: DataFrame, shards: DataFrame, segment_words: int, broadcast_bytes: int
+) -> DataFrame:
     """Each bundle of ``visitors`` beside its shard's ``automaton``.
 
-    The automata are broadcast if their measured size allows it. Beyond that, each is copied only
-    to the tasks that hold its own bundles.
+    The automata are broadcast if the bound on their size allows it. Beyond that, each is copied
+    only to the tasks that hold its own bundles.
     """
-    automata = stage(
-        segments.where(F.col("bundle") == _REFERENCE)
-        .select("shard", "key.doc_id", "words")
+    is_reference = F.col("bundle") == _REFERENCE
+    references = segments.where(is_reference).select("shard", "key.doc_id", "words")
+    automata = (
+        references.join(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(_build_automaton, "shard bigint, size bigint, automaton binary")
+        .applyInArrow(_build_automaton, "shard bigint, bundles bigint, automaton binary")
     )
     bundles = (
-        segments.where(F.col("bundle") != _REFERENCE)
+        segments.where(~is_reference)
         .groupBy("shard", "bundle")
         .agg(F.collect_list(F.struct("key", "start", "words")).alias("visitors"))
     )
-    if (automata.agg(F.sum("size")).first()[0] or 0) <= broadcast_bytes:
+    count, text_bytes = references.agg(F.count("*"), F.sum(F.length("words"))).first()
+    if size_bound(count * (segment_words + 1), text_bytes or 0) <= broadcast_bytes:
         paired = bundles.join(F.broadcast(automata), "shard")
     else:
-        copies = automata.join(shards, "shard").withColumn(
-            "bundle", F.explode(F.expr("sequence(0L, bundles - 1)"))
-        )
+        copies = automata.withColumn("bundle", F.explode(F.expr("sequence(0L, bundles - 1)")))
         paired = bundles.join(copies.hint("merge"), ["shard", "bundle"])
     return paired.select("automaton", "visitors")
 
@@ -169,7 +172,7 @@ def _cut_segments(
 def _build_automaton(shard: pa.Table) -> pa.Table:
     passages = set(zip(shard["doc_id"].to_pylist(), shard["words"].to_pylist()))
     data = SuffixAutomaton.of(passages).to_bytes()
-    return pa.table({"shard": shard["shard"][:1], "size": [len(data)], "automaton": [data]})
+    return shard[:1].select(["shard", "bundles"]).append_column("automaton", [[data]])
 
 
 def _maximal_matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

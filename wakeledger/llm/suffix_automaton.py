@@ -104,6 +104,14 @@ class SuffixAutomaton:
         return symbols
 
 
+def size_bound(symbols: int, text_bytes: int) -> int:
+    """The most bytes that the arrays of automata over this many words and separators can take.
+
+    There are at most two states of 16 bytes and three edges of 12 bytes per symbol.
+    """
+    return (2 * 16 + 3 * 12) * symbols + text_bytes
+
+
 class _Builder:
     """The online construction. State 0 stands for the empty sequence."""
 
