@@ -1,7 +1,7 @@
 """Encoding and decoding with a byte-level BPE vocabulary in the ``tokenizers`` JSON format."""
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.llm.arrays import offsets_of, portions, ranges
-from wakeledger.llm.documents import text_or_empty
+from wakeledger.llm.documents import boxed, text_or_empty, unboxed
 from wakeledger.llm.pair_index import Merges, apply_merges
 from wakeledger.llm.pre_tokens import PreTokenizer
+from wakeledger.llm.staging import in_small_batches
 from wakeledger.operators.in_task import runs_in_task
 
 # How much of a partition one pair index covers, and how many ids are decoded at once.
-PORTION_BYTES = 8 * 2**20
-PORTION_IDS = 2**20
+PORTION_BYTES = 5 * 2**20
+PORTION_IDS = 2**17
 
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -64,7 +65,7 @@ class Vocabulary:
         """The token ids of each non-null text."""
         stretches, text_offsets = self._splitter.stretches(texts.cast(pa.string()))
         coded = stretches.dictionary_encode()
-        tokens, offsets = self._encode_distinct(coded.dictionary.to_pylist())
+        tokens, offsets = self._encode_distinct(coded.dictionary.to_numpy(zero_copy_only=False))
         uses = coded.indices.to_numpy()
         lengths = np.diff(offsets)[uses]
         ids = tokens[ranges(offsets[uses], lengths)]
@@ -81,7 +82,7 @@ class Vocabulary:
         joined = pc.binary_join(grouped, self._separator).to_pylist()
         return pa.array([data.decode(errors="replace") for data in joined], pa.string())
 
-    def _encode_distinct(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_distinct(self, stretches: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
         pieces: list[str | int] = []
         piece_offsets = [0]
         for stretch in stretches:
@@ -109,7 +110,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each row is encoded as it would be alone.
     """
     encode = _in_portions(vocabulary.encode, "array<int>", PORTION_BYTES)
-    return docs.withColumn("token_ids", encode(text_or_empty()))
+    return in_small_batches(docs).withColumn("token_ids", encode(text_or_empty()))
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -119,7 +120,20 @@ def decode_tokens(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     UTF-8 become replacement characters.
     """
     decode = _in_portions(vocabulary.decode, "string", PORTION_IDS)
-    return rows.withColumn("decoded", decode(F.col("token_ids")))
+    return in_small_batches(rows).withColumn("decoded", decode(F.col("token_ids")))
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        parts = [vocabulary.decode(ids[portion]) for portion in portions(ids, PORTION_IDS)]
+        return pa.StructArray.from_arrays([ids, pa.concat_arrays(parts)], ["token_ids", "decoded"])
+
+    convert = _in_portions(both, "token_ids array<int>, decoded string", PORTION_BYTES)
+    converted = boxed(in_small_batches(docs), both=convert(text_or_empty()))
+    return unboxed(converted.select("document", "both.*"), "token_ids", "decoded")
 
 
 def _in_portions(

@@ -10,6 +10,7 @@ from wakeledger.llm.arrays import offsets_of, run_starts
 from wakeledger.operators.in_task import runs_in_task
 
 _NONE = -1
+_LISTED_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -34,7 +35,7 @@ class Merges:
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 where no rule merges it."""
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.searchsorted(self.pairs, wanted)
         return np.where(self.pairs[at] == wanted, self.pair_ranks[at], _NONE)
 
@@ -49,7 +50,7 @@ def apply_merges(
     while index.active:
         index.merge_lowest_rank()
     alive = index.symbols[:-1] != _NONE
-    return index.symbols[:-1][alive].astype(np.int32), offsets_of(alive)[offsets]
+    return index.symbols[:-1][alive], offsets_of(alive)[offsets]
 
 
 class _PairIndex:
@@ -61,13 +62,14 @@ class _PairIndex:
 
     def __init__(self, merges: Merges, symbols: np.ndarray, offsets: np.ndarray):
         self.merges = merges
-        self.symbols = np.append(symbols, _NONE).astype(np.int64)
-        positions = np.arange(len(self.symbols))
+        self.symbols = np.append(symbols, np.int32(_NONE))
+        positions = np.arange(len(self.symbols), dtype=np.int32)
         self.next, self.previous = positions + 1, positions - 1
         self.next[offsets - 1] = self.previous[offsets] = _NONE
         self.occurrences: dict[int, list[np.ndarray]] = {}
         self.active: list[int] = []
-        self._list_pairs_at(positions)
+        for start in range(0, len(positions), _LISTED_AT_ONCE):
+            self._list_pairs_at(positions[start : start + _LISTED_AT_ONCE])
 
     def merge_lowest_rank(self) -> None:
         rank = heapq.heappop(self.active)

@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.llm.bpe import Vocabulary, decode_tokens, encode_texts
+from wakeledger.llm.bpe import Vocabulary, round_trip
 from wakeledger.llm.documents import WHITE_SPACE, document_key, text_or_empty
 from wakeledger.llm.exact_dedup import exact_duplicates
 from wakeledger.llm.language_id import identify_languages, train_language_model
@@ -116,10 +116,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of BPE tokens, with digests of the ids and of their decoding."""
-    vocabulary = standard_vocabulary()
-    encoded = encode_texts(read_documents(spark, folder), vocabulary)
     listed = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return decode_tokens(encoded, vocabulary).select(
+    return round_trip(read_documents(spark, folder), standard_vocabulary()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(listed, 256).alias("ids_sha256"),
