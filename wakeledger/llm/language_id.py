@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from wakeledger.llm.documents import boxed, text_or_empty, unboxed
 from wakeledger.llm.ftrl import Example, Ftrl, fit_temperature, softmax
 from wakeledger.llm.ngrams import FEATURES, NgramCounts, count_ngrams
+from wakeledger.llm.staging import in_small_batches
 from wakeledger.operators.in_task import runs_in_task
 
 UNDETERMINED = "und"
@@ -68,7 +69,7 @@ def train_language_model(
     equal shares for all languages. The model does not depend on row order or partitioning.
     Repeated rows count each time. Without any usable row, the model knows no language.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    labelled = in_small_batches(docs).where(F.col("lang").isNotNull() & _has_letter())
     counts = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
@@ -90,7 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` with score 0, as does every text if the model
     knows no language. Of equally likely languages, the first by code point is given.
     """
-    judged = boxed(docs, guess=model.prediction(text_or_empty()))
+    judged = boxed(in_small_batches(docs), guess=model.prediction(text_or_empty()))
     return unboxed(judged.select("document", "guess.*"), "lang_pred", "score")
 
 
@@ -105,12 +106,16 @@ def keep_identified(
     A model that knows no language has no grounds to reject any text that has a letter.
     """
     if not model.languages:
-        return docs.where(F.col("text").rlike(r"\p{L}"))
+        return docs.where(_has_letter())
     wanted = F.col("guess.lang_pred").isin(*(model.languages if languages is None else languages))
-    judged = boxed(docs, guess=model.prediction(text_or_empty()))
+    judged = boxed(in_small_batches(docs), guess=model.prediction(text_or_empty()))
     return unboxed(judged.where(wanted & (F.col("guess.score") >= min_score)))
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _inverse_frequencies(labelled: DataFrame, documents: int) -> np.ndarray:
     partial_counts = labelled.select("text").mapInArrow(_frequencies, "feature int, texts bigint")
     totals = partial_counts.groupBy("feature").agg(F.sum("texts").alias("texts")).toArrow()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeledger.llm.staging import stage
+from wakeledger.llm.staging import in_small_batches, stage
 from wakeledger.operators.in_task import runs_in_task
 
 _NAMES_PER_PARTITION = 2**40
@@ -25,7 +25,8 @@ def name_contents(rows: DataFrame) -> DataFrame:
     reports those at its two ends; runs that continue across partitions then take their first name.
     """
     ordered = (
-        rows.withColumn("route", F.xxhash64("content"))
+        in_small_batches(rows)
+        .withColumn("route", F.xxhash64("content"))
         .repartitionByRange("route", "item")
         .sortWithinPartitions("route", "content")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wakeledger.llm.documents import document_key, keep_documents, text_or_empty
 from wakeledger.llm.hamming import hamming_links
-from wakeledger.llm.staging import stage
+from wakeledger.llm.staging import in_small_batches, stage
 from wakeledger.operators.components import connected_components
 from wakeledger.operators.in_task import runs_in_task
 from wakeledger.operators.skew import lookup_join
@@ -33,7 +33,7 @@ def near_duplicates(
     smallest, and repeated rows get equal results.
     """
     fingerprint = simhash(text_or_empty(), shingle_words).alias("fingerprint")
-    signed = stage(docs.select(document_key().alias("key"), fingerprint))
+    signed = stage(in_small_batches(docs).select(document_key().alias("key"), fingerprint))
     distinct = stage(
         signed.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
     )
