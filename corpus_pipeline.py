@@ -9,7 +9,7 @@ An empty table passes through all of them.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakeledger.llm.bpe import decode_tokens, encode_texts
+from wakeledger.llm.bpe import round_trip
 from wakeledger.llm.exact_dedup import drop_exact_duplicates
 from wakeledger.llm.language_id import keep_identified, train_language_model
 from wakeledger.llm.mixing import mix_documents
@@ -32,7 +32,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of fingerprints linked within three bits."""
+    """Keep the row with the smallest id of each group of fingerprints linked within three bits."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
@@ -49,8 +49,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that the mix took twice has two rows. A null or empty text has no tokens.
     """
-    vocabulary = standard_vocabulary()
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, standard_vocabulary()).select(
         "doc_id",
         "source",
         "token_ids",
