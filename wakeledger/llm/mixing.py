@@ -20,6 +20,7 @@ from wakeledger.llm.documents import WHITE_SPACE, boxed, text_or_empty, unboxed,
 from wakeledger.llm.expressions import div
 from wakeledger.llm.hypergeometric import deal_quotas
 from wakeledger.operators.sizes import shuffle_partitions
+from wakeledger.operators.skew import PIECES_PER_PARTITION
 from wakeledger.sources.scratch import materialize
 
 # A prime above any number of blocks, so that multiplying by it permutes their numbers.
@@ -67,7 +68,7 @@ def mix_documents(docs: DataFrame, recipe: Recipe, with_shard: bool = False) ->
     A shard lies within one partition, already shuffled, so it can be written as it is.
     ``with_shard`` adds its number as the column ``shard``.
     """
-    copies = _draw(docs, recipe).where("taken > 0")
+    copies = _draw(_ranked(docs, recipe), recipe).where("taken > 0")
     words = F.split(F.col("document.text"), f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
     cut_text = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
     document = F.when(F.expr("taken < size"), F.col("document").withField("text", cut_text))
@@ -83,22 +84,27 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sort key within it, say where the copy goes. A row that is never taken, such as one without
     words, appears once, with ``taken`` 0 and no shard. Null is a source like any other, and
     repeated rows are separate documents. The plan depends on the rows and the recipe alone, not on
-    their order or partitioning.
+    their order or partitioning. The texts are read once and left out of the result.
     """
+    rows = _ranked(docs, recipe).withColumn("document", F.col("document").dropFields("text"))
     results = "size", "source_size", "target", "epoch", "taken", "shard", "place"
-    return unboxed(_draw(docs, recipe), *results)
+    return unboxed(_draw(materialize(rows), recipe), *results)
 
 
-def _draw(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    # A stream is cut into stretches of its random order, so no task sees a whole source.
+def _ranked(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row's ``rank`` in its ``stream``, which is cut so that no task sees a whole source."""
     rank = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 2)
-    rows = boxed(
+    stretches = PIECES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    return boxed(
         docs,
         stream=F.struct("source"),
-        stretch=div(rank, 2**62 // shuffle_partitions(docs.sparkSession)),
+        stretch=div(rank, 2**62 // stretches),
         rank=rank,
         size=word_count(text_or_empty()),
     )
+
+
+def _draw(rows: DataFrame, recipe: Recipe) -> DataFrame:
     stretches = materialize(rows.groupBy("stream", "stretch").agg(F.sum("size").alias("words")))
     sources = materialize(_quotas(stretches, recipe))
 
