@@ -157,7 +157,8 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document repeats from earlier ones, and a digest of the others."""
-    kept_words = F.trim(F.regexp_replace(text_or_empty(), f"[{WHITE_SPACE}]+", " "))
+    other_than_one_space = f"[{WHITE_SPACE}](?:[{WHITE_SPACE}]++|(?<! ))"
+    kept_words = F.trim(F.regexp_replace(text_or_empty(), other_than_one_space, " "))
     return remove_repeated_passages(read_documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )

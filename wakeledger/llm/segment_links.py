@@ -24,6 +24,7 @@ PORTION_BYTES = 5 * 2**20
 
 _WINDOW = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("segment", "<i4")])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_MARK_BITS = 21
 
 
 def segment_links(texts: DataFrame, window: int, span: int) -> DataFrame:
@@ -61,12 +62,9 @@ def _scatter(
 
 
 def _windows(batch: pa.RecordBatch, window: int, span: int) -> np.ndarray:
-    hashed = [
-        np.fromiter(map(xxhash.xxh3_64_intdigest, data.split()), np.uint64)
-        for data in batch["data"].to_pylist()
-    ]
-    words = np.array([len(hashes) for hashes in hashed])
-    hashes = np.concatenate([*hashed, np.zeros(window, np.uint64)])
+    digests = [b"".join(map(xxhash.xxh3_64_digest, data.as_py().split())) for data in batch["data"]]
+    words = np.array([len(joined) // 8 for joined in digests])
+    hashes = np.frombuffer(b"".join([*digests, bytes(8 * window)]), np.uint64)
     fingerprints = np.zeros(words.sum(), np.uint64)
     for shift in range(window):
         fingerprints += hashes[shift : shift + len(fingerprints)]
@@ -86,7 +84,7 @@ def _spread_repeats(windows: np.ndarray) -> np.ndarray:
     Of the documents here that share a fingerprint, only the first goes to that bucket. The others
     meet a copy of the first under a fingerprint salted with its id, in a bucket of their own.
     """
-    repeated = _is_repeated(windows["fingerprint"])
+    repeated = _may_repeat(windows["fingerprint"])
     repeats, firsts = _with_firsts(windows[repeated])
     later = repeats["doc_id"] > repeats["doc_id"][firsts]
     salted = repeats.copy()
@@ -97,7 +95,7 @@ def _spread_repeats(windows: np.ndarray) -> np.ndarray:
 
 def _link(bucket: pa.Table) -> pa.Table:
     windows = _unpack(bucket["windows"].combine_chunks())
-    repeats, firsts = _with_firsts(windows[_is_repeated(windows["fingerprint"])])
+    repeats, firsts = _with_firsts(windows[_may_repeat(windows["fingerprint"])])
     sources = repeats[firsts]
     links = {
         "doc_id": repeats["doc_id"],
@@ -109,12 +107,16 @@ def _link(bucket: pa.Table) -> pa.Table:
     return later.sort_by([("doc_id", "ascending"), ("segment", "ascending")])
 
 
-def _is_repeated(values: np.ndarray) -> np.ndarray:
-    order = np.argsort(values)
-    starts = run_starts(values[order])
-    repeated = np.empty(len(values), bool)
-    repeated[order] = ~(starts & np.roll(starts, -1))
-    return repeated
+def _may_repeat(fingerprints: np.ndarray) -> np.ndarray:
+    """True for all that occur twice and a few others, so that most windows need no full sort."""
+    ordered = np.sort(fingerprints)
+    marked = np.zeros(2**_MARK_BITS, bool)
+    marked[_mark(ordered[~run_starts(ordered)])] = True
+    return marked.take(_mark(fingerprints))
+
+
+def _mark(fingerprints: np.ndarray) -> np.ndarray:
+    return fingerprints.view(np.int64) & (2**_MARK_BITS - 1)
 
 
 def _with_firsts(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

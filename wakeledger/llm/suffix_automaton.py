@@ -39,12 +39,13 @@ class SuffixAutomaton:
     def of(cls, passages: Iterable[tuple[int, bytes]]) -> Self:
         """Build it from pairs of a document id and a text, in time linear in their words."""
         alphabet: dict[bytes, int] = {}
-        builder = _Builder()
+        symbols, origins = [], []
         for origin, text in sorted(passages):
-            symbols = [alphabet.setdefault(word, len(alphabet) + 1) for word in text.split()]
-            builder.extend([*symbols, _SEPARATOR], origin)
+            symbols += [alphabet.setdefault(word, len(alphabet) + 1) for word in text.split()]
+            symbols.append(_SEPARATOR)
+            origins += [origin] * (len(symbols) - len(origins))
 
-        moves = builder.moves
+        moves, lengths, links, origins = _construct(symbols, origins)
         states = np.repeat(np.arange(len(moves)), list(map(len, moves)))
         edges = states << 32 | np.fromiter(chain.from_iterable(moves), np.int64)
         targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
@@ -53,9 +54,9 @@ class SuffixAutomaton:
             np.frombuffer(b" ".join(alphabet), np.uint8),
             edges[order],
             targets[order],
-            np.array(builder.lengths, np.int32),
-            np.array(builder.links, np.int32),
-            np.array(builder.origins, np.int64),
+            np.array(lengths, np.int32),
+            np.array(links, np.int32),
+            np.array(origins, np.int64),
         )
 
     @classmethod
@@ -112,38 +113,31 @@ def size_bound(symbols: int, text_bytes: int) -> int:
     return (2 * 16 + 3 * 12) * symbols + text_bytes
 
 
-class _Builder:
-    """The online construction. State 0 stands for the empty sequence."""
-
-    def __init__(self) -> None:
-        self.moves: list[dict[int, int]] = [{}]
-        self.lengths, self.links, self.origins = [0], [-1], [0]
-        self.last = 0
-
-    def extend(self, symbols: list[int], origin: int) -> None:
-        moves, lengths, links = self.moves, self.lengths, self.links
-        for symbol in symbols:
-            state = self.last
-            self.last = added = self._add({}, lengths[state] + 1, 0, origin)
-            while state >= 0 and symbol not in moves[state]:
-                moves[state][symbol] = added
-                state = links[state]
-            if state < 0:
-                continue
-            target = moves[state][symbol]
-            if lengths[target] == lengths[state] + 1:
-                links[added] = target
-                continue
-            links[added] = links[target] = clone = self._add(
-                moves[target].copy(), lengths[state] + 1, links[target], self.origins[target]
-            )
-            while state >= 0 and moves[state][symbol] == target:
-                moves[state][symbol] = clone
-                state = links[state]
-
-    def _add(self, moves: dict[int, int], length: int, link: int, origin: int) -> int:
-        self.moves.append(moves)
-        self.lengths.append(length)
-        self.links.append(link)
-        self.origins.append(origin)
-        return len(self.links) - 1
+def _construct(symbols: list[int], symbol_origins: list[int]) -> tuple[list, list, list, list]:
+    """The online construction: each state's moves, length, link and origin.
+
+    State n stands for the first n symbols. The states that are split off come after all of those.
+    """
+    lengths = list(range(len(symbols) + 1))
+    moves: list[dict[int, int]] = [{} for _ in lengths]
+    links, origins = [-1] + [0] * len(symbols), [0, *symbol_origins]
+    for added, symbol in enumerate(symbols, 1):
+        moves[added - 1][symbol] = added
+        state = links[added - 1]
+        while state >= 0 and (target := moves[state].setdefault(symbol, added)) == added:
+            state = links[state]
+        if state < 0:
+            continue
+        if lengths[target] == lengths[state] + 1:
+            links[added] = target
+            continue
+        clone = len(links)
+        moves.append(moves[target].copy())
+        lengths.append(lengths[state] + 1)
+        links.append(links[target])
+        origins.append(origins[target])
+        links[added] = links[target] = clone
+        while state >= 0 and moves[state][symbol] == target:
+            moves[state][symbol] = clone
+            state = links[state]
+    return moves, lengths, links, origins
