@@ -82,12 +82,13 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``size``, ``source_size``, ``target`` and ``taken`` count words. ``shard`` and ``place``, the
     sort key within it, say where the copy goes. A row that is never taken, such as one without
-    words, appears once, with ``taken`` 0 and no shard. Null is a source like any other, and
-    repeated rows are separate documents. The plan depends on the rows and the recipe alone, not on
-    their order or partitioning. The texts are read once and left out of the result.
+    words, appears once, with ``taken`` 0 and no shard. Null is a source like any other. Repeated
+    rows and rows that share an id are separate documents, which ``row_key`` tells apart. The plan
+    depends on the rows and the recipe alone, not on their order or partitioning. The texts are
+    read once and left out of the result.
     """
     rows = _ranked(docs, recipe).withColumn("document", F.col("document").dropFields("text"))
-    results = "size", "source_size", "target", "epoch", "taken", "shard", "place"
+    results = "row_key", "size", "source_size", "target", "epoch", "taken", "shard", "place"
     return unboxed(_draw(materialize(rows), recipe), *results)
 
 
@@ -110,11 +111,22 @@ def _draw(rows: DataFrame, recipe: Recipe) -> DataFrame:
 
     earlier = F.sum("words").over(_up_to_here(["stream"], "stretch")) - F.col("words")
     offsets = stretches.select("stream", "stretch", earlier.alias("offset")).join(sources, "stream")
-    within = F.sum("size").over(_up_to_here(["stream", "stretch"], "rank", "size")) - F.col("size")
-    placed = rows.withColumn("within", within).join(materialize(offsets), ["stream", "stretch"])
+    placed = _in_line(rows).join(materialize(offsets), ["stream", "stretch"])
     return _assign_shards(_copies(placed, recipe), sources, recipe)
 
 
+def _in_line(rows: DataFrame) -> DataFrame:
+    """Add the words that precede each row ``within`` its stretch, and a unique ``row_key``."""
+    so_far = _up_to_here(["stream", "stretch"], "rank", "size")
+    repeat = F.row_number().over(so_far) - F.rank().over(so_far)
+    return rows.withColumns(
+        {
+            "within": F.sum("size").over(so_far) - F.col("size"),
+            "row_key": F.struct("stream.source", "rank", "size", repeat.alias("repeat")),
+        }
+    )
+
+
 def _up_to_here(keys: list[str], *order: Column | str) -> Window:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 

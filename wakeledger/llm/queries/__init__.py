@@ -67,8 +67,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     shards = F.sort_array(F.collect_list("shard")).cast("array<string>")
     return (
         plan_mix(read_documents(spark, folder), standard_recipe())
-        .groupBy("doc_id", "size", "source_size", "target")
+        .groupBy("row_key", "doc_id", "size", "source_size", "target")
         .agg(F.sum(placed).alias("taken"), F.array_join(shards, ",").alias("shards"))
+        .drop("row_key")
     )
 
 
