@@ -19,6 +19,7 @@ from wakeledger.headers import (
     HOURS_HISTORY_HEADERS,
     LEDGER_HEADERS,
 )
+from wakeledger.jobs.merges import merge_ledger
 from wakeledger.plans.boiler import boiler_report
 from wakeledger.plans.compliance import MATRIX_VESSEL, Matrix
 from wakeledger.plans.reports import REPORT_ORDER
@@ -34,7 +35,7 @@ def export_generator_boiler(warehouse: Warehouse, runs: Runs) -> None:
     """Refresh all exports of the stored ledger and boiler history after ``runs`` changed."""
 
     def export_matrix_and_highlights() -> None:
-        matrix = Matrix.of(warehouse.ledger.read())
+        matrix = Matrix.of_cells(merge_ledger(warehouse))
         run_together(
             warehouse.spark,
             lambda: export_matrix(warehouse, matrix),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wakeledger.concurrency import run_together
 from wakeledger.functions.times import on_days
+from wakeledger.plans.compliance import merge_cells, reported_cells
 from wakeledger.plans.consumption import HAS_LINE_KEY, merge_lines
 from wakeledger.plans.history import cutoffs_of, summarise_increments, survives
 from wakeledger.plans.revisions import merge_reports
@@ -73,6 +74,34 @@ def merge_rosters(warehouse: Warehouse, roster: DataFrame, runs: Collection[date
     return table.read()
 
 
+def merge_ledger(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored cells of the missing-report matrix up to date with the ledger.
+
+    Only the runs after the last merged one are read. If the ledger has changed up to that run, by
+    a repeated run, a belated one or an adoption, the cells are made anew from all of it.
+    """
+    ledger, table = warehouse.ledger, warehouse.matrix_cells
+    runs, merged = ledger.days(), _last_run_in_cells(warehouse)
+    if merged is None:
+        cells = reported_cells(ledger.read())
+    elif new := [run for run in runs if run > merged]:
+        cells = merge_cells(table.read(), reported_cells(ledger.read(new)))
+    else:
+        return table.read()
+    last = max(runs, default=date.min)
+    return table.replace(cells, last_run=last, stamp=ledger.stamp(last))
+
+
+def _last_run_in_cells(warehouse: Warehouse) -> date | None:
+    """The run up to which the stored cells agree with the ledger; None if they do not."""
+    notes = warehouse.matrix_cells.notes()
+    if not notes:
+        return None
+    latest = notes[max(notes)]
+    last = date.fromisoformat(latest["last_run"])
+    return last if latest["stamp"] == warehouse.ledger.stamp(last) else None
+
+
 def _store_changes(
     table: KeyedTable,
     batch: DataFrame,

@@ -73,6 +73,45 @@ def missing_as_of(ledger_rows: DataFrame, days: list[date]) -> DataFrame:
     return missing.withColumn("snapshot_date", F.explode(later_days))
 
 
+def reported_cells(ledger_rows: DataFrame, with_silent: bool = False) -> DataFrame:
+    """One row per vessel, with the ``cells`` of the days on which it has ledger rows.
+
+    A vessel that never reported gets a row, without cells, only ``with_silent``.
+    """
+    required = MATRIX_VESSEL if with_silent else [*MATRIX_VESSEL, "event_date"]
+    cell = F.when(F.col("event_date").isNotNull(), F.struct("event_date", "ledger_rows", "ok"))
+    return (
+        ledger_rows.dropna(subset=required)
+        .groupBy(*MATRIX_VESSEL, "event_date")
+        .agg(
+            F.count("*").alias("ledger_rows"),
+            F.bool_and(F.col("report_status") == OK).alias("ok"),
+        )
+        .groupBy(MATRIX_VESSEL)
+        .agg(F.collect_list(cell).alias("cells"))
+    )
+
+
+def merge_cells(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """The `reported_cells` of a whole ledger, from those of two parts of it."""
+
+    def by_day(vessels: DataFrame, name: str) -> DataFrame:
+        cells = F.map_from_arrays("cells.event_date", "cells")
+        return vessels.select(*MATRIX_VESSEL, cells.alias(name))
+
+    def combined(day: Column, old: Column, late: Column) -> Column:
+        rows = F.zeroifnull(old["ledger_rows"]) + F.zeroifnull(late["ledger_rows"])
+        ok = F.least(old["ok"], late["ok"])
+        return F.struct(day.alias("event_date"), rows.alias("ledger_rows"), ok.alias("ok"))
+
+    merged = F.coalesce(F.map_zip_with("stored", "new", combined), "stored", "new")
+    return (
+        by_day(stored, "stored")
+        .join(by_day(new, "new"), MATRIX_VESSEL, "full")
+        .select(*MATRIX_VESSEL, F.map_values(merged).alias("cells"))
+    )
+
+
 @dataclass(frozen=True)
 class Matrix:
     """Vessels by days. A cell is ``ok`` if it has ledger rows and all of them are.
@@ -91,17 +130,11 @@ class Matrix:
 
         With ``dense`` it also shows vessels that never reported and days on which nobody did.
         """
-        rows = ledger_rows.dropna(subset=MATRIX_VESSEL if dense else [*MATRIX_VESSEL, "event_date"])
-        cell = F.when(F.col("event_date").isNotNull(), F.struct("event_date", "ledger_rows", "ok"))
-        reported = materialize(
-            rows.groupBy(*MATRIX_VESSEL, "event_date")
-            .agg(
-                F.count("*").alias("ledger_rows"),
-                F.bool_and(F.col("report_status") == OK).alias("ok"),
-            )
-            .groupBy(MATRIX_VESSEL)
-            .agg(F.collect_list(cell).alias("cells"))
-        )
+        return cls.of_cells(materialize(reported_cells(ledger_rows, with_silent=dense)), dense)
+
+    @classmethod
+    def of_cells(cls, reported: DataFrame, dense: bool = False) -> Matrix:
+        """The matrix of a stored table of `reported_cells`."""
         days = "sequence(min(day), max(day))" if dense else "sort_array(collect_set(day))"
         calendar = reported.select(F.explode("cells.event_date").alias("day")).selectExpr(
             f"coalesce({days}, array()) AS days"

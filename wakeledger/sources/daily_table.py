@@ -1,5 +1,6 @@
 """Tables that grow by one partition per day."""
 
+import hashlib
 from collections.abc import Collection
 from datetime import date
 
@@ -112,6 +113,18 @@ class History(DailyTable):
             return rows.unionByName(self.adopted.read(), allowMissingColumns=True)
         return rows
 
+    def stamp(self, last: date) -> str:
+        """A digest that changes with every adoption, and every write to a day up to ``last``.
+
+        Spark names the files of each write anew, so listing them is enough.
+        """
+        digest = hashlib.sha256(" ".join(self.adopted.labels()).encode())
+        for day in self.days():
+            if day <= last:
+                files = Folder(self.spark, self._partition(day)).names()
+                digest.update(f"/{day}/{' '.join(files)}".encode())
+        return digest.hexdigest()
+
 
 def distinct_days(rows: DataFrame, day_column: str = "batch_date") -> list[date]:
     """The dates in a column, in order. The calendar bounds their number, not the data."""

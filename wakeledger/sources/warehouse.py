@@ -49,6 +49,7 @@ class Warehouse:
         self.current_reports = KeyedTable(spark, self.path("current_reports"), ["eventid"])
 
         self.ledger = History(spark, self.path("compliance_ledger"), LEDGER)
+        self.matrix_cells = VersionedTable(spark, self.path("matrix_cells"))
         self.missing_snapshots = DailyTable(
             spark, self.path("missing_snapshots"), day_column="snapshot_date"
         )
@@ -80,9 +81,10 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """The replaced exports and compacted merges, which no job will read again."""
-        merged = self.current_consumption.versions, self.current_reports.versions
+        keyed = self.current_consumption.versions, self.current_reports.versions
+        merged = *keyed, self.roster_periods, self.matrix_cells
         exports = Folder(self.spark, self.export_path(SUPERSEDED))
-        tables = (path for table in (*merged, self.roster_periods) for path in table.superseded())
+        tables = (path for table in merged for path in table.superseded())
         return [*map(exports.child, exports.names()), *tables]
 
     def export_path(self, name: str) -> str:
