@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 # The members of a regular expression's character class; `bytes.split` cuts at the same ones.
 WHITE_SPACE = r"\x20\x09-\x0D"
 
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def text_or_empty() -> Column:
     """The ``text`` column, with the empty text for null."""
@@ -42,8 +44,13 @@ def unboxed(rows: DataFrame, *results: str) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each `document_key` in the column ``key`` of ``keys``."""
+    """One row of ``docs`` for each `document_key` in the column ``key`` of ``keys``.
+
+    The texts are shuffled once, after each task has dropped the repeated rows that it holds.
+    """
     others = [F.col("document")[name] for name in docs.columns if name != "text"]
     repeats = Window.partitionBy("key").orderBy(F.to_json(F.struct(*others)))
-    rows = boxed(docs, key=document_key()).withColumn("repeat", F.row_number().over(repeats))
+    # The fields of a stored key are nullable. Left to the join, this cast would cost a shuffle.
+    key = document_key().cast(KEY_TYPE)
+    rows = boxed(docs, key=key).withColumn("repeat", F.row_number().over(repeats))
     return unboxed(rows.where("repeat = 1").join(keys.select("key"), "key", "left_semi"))

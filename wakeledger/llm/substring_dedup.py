@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakeledger.llm.documents import boxed, document_key, text_or_empty, unboxed
+from wakeledger.llm.documents import KEY_TYPE, boxed, document_key, text_or_empty, unboxed
 from wakeledger.llm.segment_links import segment_links
 from wakeledger.llm.staging import in_small_batches, stage
 from wakeledger.llm.suffix_automaton import SuffixAutomaton, size_bound
@@ -38,7 +38,7 @@ _RUNS_PER_SHARD = 16
 # The bundle number of reference text, as opposed to text that visits a shard.
 _REFERENCE = -1
 
-_KEY = "key struct<doc_id: bigint, text_hash: bigint>"
+_KEY = f"key {KEY_TYPE}"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct(
     {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS}
