@@ -80,3 +80,11 @@ def test_the_document_that_ends_a_quota_is_cut_or_taken_whole(spark):
     assert values(cut, "text", "shard") == [(" a  b\nc", 0)]
     whole = mix_documents(docs, replace(recipe, whole_documents=True))
     assert whole.collect() == docs.where("doc_id = 1").collect()
+
+
+def test_every_partition_gets_equally_many_shards(spark):
+    docs = corpus(spark, ((n, prose(n, 20), "web") for n in range(32)))
+    recipe = Recipe(cycling_weights(1), block_words=20, min_shards=16)
+    mix = mix_documents(docs, recipe, with_shard=True)
+    places = set(mix.select("shard", F.spark_partition_id()).collect())
+    assert Counter(partition for _, partition in places) == dict.fromkeys(range(8), 2)

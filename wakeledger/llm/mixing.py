@@ -65,15 +65,16 @@ def cycling_weights(*weights: float) -> Column:
 def mix_documents(docs: DataFrame, recipe: Recipe, with_shard: bool = False) -> DataFrame:
     """The mix in training order: a row of ``docs`` for each time that `plan_mix` takes it.
 
-    A shard lies within one partition, already shuffled, so it can be written as it is.
-    ``with_shard`` adds its number as the column ``shard``.
+    Shards are dealt to the partitions in turn. Each lies within one, already shuffled, so it can
+    be written as it is. ``with_shard`` adds its number as the column ``shard``.
     """
     copies = _draw(_ranked(docs, recipe), recipe).where("taken > 0")
     words = F.split(F.col("document.text"), f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
     cut_text = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
     document = F.when(F.expr("taken < size"), F.col("document").withField("text", cut_text))
     cut = copies.select(document.otherwise(F.col("document")).alias("document"), "shard", "place")
-    shuffled = cut.repartition("shard").sortWithinPartitions("shard", "place")
+    dealt = cut.repartitionById(shuffle_partitions(docs.sparkSession), "shard")
+    shuffled = dealt.sortWithinPartitions("shard", "place")
     return unboxed(shuffled, "shard") if with_shard else unboxed(shuffled)
 
 
