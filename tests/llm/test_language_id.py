@@ -77,6 +77,17 @@ def test_odd_rows_get_defined_predictions(spark):
     assert values(keep_identified(docs, model, languages=["zu"]), "doc_id") == [(4,)]
 
 
+def test_a_low_score_rejects_only_texts_long_enough_to_judge(spark):
+    model = train_language_model(corpus(spark, LABELLED))
+    mixed = "kala mika zurg " * 20
+    docs = corpus(spark, [(1, "kala mika " * 30), (2, mixed), (3, mixed[:-1]), (4, "4 + 5")])
+    clear, *doubtful, _ = (row.score for row in sorted(identify_languages(docs, model).collect()))
+    bar = (clear + max(doubtful)) / 2
+    assert values(keep_identified(docs, model, bar), "doc_id") == [(1,), (3,)]
+    assert values(keep_identified(docs, model, bar, short_text=0), "doc_id") == [(1,)]
+    assert keep_identified(docs, model, bar, languages=["zu"]).isEmpty()
+
+
 def test_a_model_without_labels_determines_and_rejects_nothing(spark):
     docs = corpus(spark, [(1, "kala"), (2, "...")])
     model = train_language_model(docs)

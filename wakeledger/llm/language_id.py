@@ -18,6 +18,7 @@ from wakeledger.operators.in_task import runs_in_task
 UNDETERMINED = "und"
 SAMPLE_SIZE = 6000
 MAX_LANGUAGES = 1000
+SHORT_TEXT = 300
 
 # One sampled document in this many calibrates the scores instead of training the weights.
 _CALIBRATION_STEP = 5
@@ -100,16 +101,21 @@ def keep_identified(
     model: LanguageModel,
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
+    short_text: int = SHORT_TEXT,
 ) -> DataFrame:
     """The unchanged rows whose text is in one of ``languages`` (default: any) with ``min_score``.
 
-    A model that knows no language has no grounds to reject any text that has a letter.
+    A low score marks a long text as mixed or foreign. In a few sentences, one name or address is
+    enough to cause it, so a text of fewer than ``short_text`` characters is taken to be in its
+    likeliest language whatever the score. A text without a letter is always rejected, and a model
+    that knows no language has no grounds to reject any other.
     """
     if not model.languages:
         return docs.where(_has_letter())
     wanted = F.col("guess.lang_pred").isin(*(model.languages if languages is None else languages))
+    credible = (F.col("guess.score") >= min_score) | (F.length("document.text") < short_text)
     judged = boxed(in_small_batches(docs), guess=model.prediction(text_or_empty()))
-    return unboxed(judged.where(wanted & (F.col("guess.score") >= min_score)))
+    return unboxed(judged.where(wanted & credible))
 
 
 def _has_letter() -> Column:
