@@ -21,7 +21,8 @@ from wakeledger.llm.staging import stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are more likely not in their best language.
 
-    The model learns from the labelled documents. A null ``lang`` is no reason to drop one.
+    The model learns from the labelled documents. A null ``lang`` is no reason to drop one, and
+    neither is a low score for a text of only a few sentences.
     """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
