@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wakeledger.llm.staging import stage
@@ -41,8 +41,8 @@ def top_k(
     id, vector or component take no part, and of rows that share an id only the greatest vector
     does. A shorter vector is continued with zeros, and scores beyond 64 bits stop at that range.
 
-    Both sides are cut into blocks of about ``block_values`` components, and a task searches one
-    block of candidates for one block of queries at a time. Nothing is broadcast.
+    Both sides are cut into blocks of about ``block_values`` components. A tile is one block of
+    each; tiles are dealt to the tasks in turn and searched one at a time. Nothing is broadcast.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -52,17 +52,20 @@ def top_k(
     def search(own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
         return _search(own_queries, own_candidates.sort_by("vec_id"), k, skip_own, dimension_step)
 
-    def for_each(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    tile = "query_block", "candidate_block"
     # A stated number keeps Spark from merging partitions, which are small but much work.
     tasks = min(query_blocks * candidate_blocks, 4 * shuffle_partitions(queries.sparkSession))
-    left = asked.withColumn("candidate_block", for_each(candidate_blocks)).repartition(tasks, *tile)
-    right = offered.withColumn("query_block", for_each(query_blocks)).repartition(tasks, *tile)
+
+    def by_tile(rows: DataFrame, other_side: str, its_blocks: int) -> GroupedData:
+        return (
+            rows.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(its_blocks - 1))))
+            .withColumn("tile", F.col("query_block") * candidate_blocks + F.col("candidate_block"))
+            .repartitionById(tasks, "tile")
+            .groupBy("tile")
+        )
+
     found = (
-        left.groupBy(*tile)
-        .cogroup(right.groupBy(*tile))
+        by_tile(asked, "candidate_block", candidate_blocks)
+        .cogroup(by_tile(offered, "query_block", query_blocks))
         .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     )
     best = top_ranked(found, ["query_id"], [F.desc("score"), "vec_id"], k)
