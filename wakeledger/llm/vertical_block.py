@@ -9,6 +9,8 @@ from wakeledger.operators.in_task import runs_in_task
 
 # Doubles add and multiply integers exactly below this.
 _EXACT_DOUBLES = 2.0**52
+# Picking out a vector's components costs about this many times as much as multiplying them.
+_GATHER_COST = 4
 
 
 @runs_in_task
@@ -38,7 +40,7 @@ class VerticalBlock:
         scores, bar = np.zeros(len(alive), self._number), -np.inf
         bounds = zip(self._remaining_lengths(query), self._remaining)
         for group, (query_rest, rest) in zip(self._groups, bounds):
-            scores += query[group] @ self._columns[group].take(alive, axis=1)
+            scores += _products(query[group], self._columns[group], alive)
             if len(alive) > k:
                 leaders = alive[np.argpartition(scores, -k)[-k:]]
                 bar = max(bar, (query @ self._columns[:, leaders]).min())
@@ -51,3 +53,9 @@ class VerticalBlock:
         """Rounded up a little, so that no error of a double can drop a winner."""
         squares = columns.astype(float) ** 2
         return [np.sqrt(squares[group.stop :].sum(axis=0)) * (1 + 1e-9) for group in self._groups]
+
+
+def _products(query: np.ndarray, columns: np.ndarray, alive: np.ndarray) -> np.ndarray:
+    if _GATHER_COST * len(alive) > columns.shape[1]:
+        return (query @ columns).take(alive)
+    return query @ columns.take(alive, axis=1)
