@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import values
-from tests.llm.corpora import with_clashing_columns
+from tests.llm.corpora import plan_of, with_clashing_columns
 from wakeledger.llm.top_k import quantize, top_k
 from wakeledger.llm.vertical_block import VerticalBlock
 
@@ -27,6 +27,12 @@ def test_pruning_never_drops_a_winner_or_breaks_a_tie(spread, step):
         assert best.tolist() == expected and found.tolist() == scores[expected].tolist()
 
 
+def test_the_few_survivors_of_the_first_dimensions_are_scored_in_full():
+    vectors = np.column_stack([np.arange(100) * 10, np.arange(100) % 3 * -15])
+    best, scores = VerticalBlock(vectors, 1, 1).best(np.array([1, 1]), np.arange(100), 3)
+    assert best.tolist() == [99, 96, 97] and scores.tolist() == [990, 960, 955]
+
+
 def test_many_blocks_with_a_common_vector_give_the_exact_ranking(spark):
     vectors = np.random.default_rng(0).integers(-3, 4, (120, 6))
     vectors[::3] = vectors[0]
@@ -42,6 +48,13 @@ def test_many_blocks_with_a_common_vector_give_the_exact_ranking(spark):
     ]
 
 
+def test_tiles_are_dealt_to_the_tasks_in_one_shuffle_of_each_side(spark):
+    rows = spark.range(40).selectExpr("id AS vec_id", "array(id, 1L) AS vector")
+    plan = plan_of(top_k(rows, rows, 1, block_values=30))
+    assert plan.count("Exchange shufflepartitionidpassthrough") == 2
+    assert plan.count("Exchange") == 3
+
+
 def test_odd_rows_get_defined_scores(spark):
     rows = [(1, [2, 3]), (1, [2, 3]), (1, [0, 9]), (2, [5]), (3, []), (4, None), (5, [1, None])]
     rows += [(None, [9, 9]), (6, [2**62, 2**62])]
