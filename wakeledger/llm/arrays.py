@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the code that runs inside tasks."""
 
+import io
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,3 +43,31 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     starts = np.ones(len(values), bool)
     starts[1:] = values[1:] != values[:-1]
     return starts
+
+
+def padded_matrix(vectors: pa.Array, width: int) -> np.ndarray:
+    """Integer lists no longer than ``width`` as the rows of a matrix, continued with zeros."""
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), width), np.int64)
+    matrix[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
+    return matrix
+
+
+def packed(*arrays: np.ndarray) -> bytes:
+    """Arrays as one binary value, integers in the fewest bytes that hold them."""
+    buffer = io.BytesIO()
+    for array in arrays:
+        if array.dtype.kind == "i":
+            reach = max(-int(array.min(initial=0)), int(array.max(initial=0)) + 1)
+            array = array.astype(np.min_scalar_type(-reach))
+        np.save(buffer, array)
+    return buffer.getvalue()
+
+
+def unpacked(value: bytes) -> list[np.ndarray]:
+    """The arrays that `packed` stored, integers in 64 bits."""
+    buffer, arrays = io.BytesIO(value), []
+    while buffer.tell() < len(value):
+        array = np.load(buffer)
+        arrays.append(array.astype(np.int64) if array.dtype.kind == "i" else array)
+    return arrays

@@ -1,12 +1,19 @@
 """Bounding the disk and memory that operators need while they work."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row
 
 from wakeledger.session import set_defaults
-from wakeledger.sources.scratch import materialize
+from wakeledger.sources.scratch import materialize, scratch_folder
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(2**24),
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -23,6 +30,17 @@ def stage(rows: DataFrame) -> DataFrame:
             spark.conf.unset(key)
 
 
+def stage_blocks(rows: DataFrame) -> DataFrame:
+    """Write rows of up to a few megabytes each to the shared folder, and read them from there.
+
+    Spark reads thousands of rows at once unless a row group ends sooner, so these are kept small.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'blocks')}/rows"
+    rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return in_small_batches(spark.read.schema(rows.schema).parquet(path))
+
+
 def in_small_batches(rows: DataFrame) -> DataFrame:
     """Return ``rows``, after limiting their session's Arrow batches unless it has its own limit.
 
@@ -31,3 +49,21 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     """
     set_defaults(rows.sparkSession, _SMALL_BATCHES)
     return rows
+
+
+def bounded_batches(rows: DataFrame, column: str, limit: int) -> Iterator[list[Row]]:
+    """The rows in lists whose arrays in ``column`` have at most ``limit`` elements together.
+
+    A row with more is a list of its own. This bounds what is sent to the tasks at once, and the
+    rows are fetched a partition at a time.
+    """
+    batch, size = [], 0
+    for row in rows.toLocalIterator():
+        length = max(1, len(row[column]))
+        if batch and size + length > limit:
+            yield batch
+            batch, size = [], 0
+        batch.append(row)
+        size += length
+    if batch:
+        yield batch
