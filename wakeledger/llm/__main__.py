@@ -16,6 +16,9 @@ QUERIES = (
     queries.balanced_shards,
     queries.token_digests,
     queries.nearest_vectors,
+    queries.vector_codes,
+    queries.ranked_documents,
+    queries.page_texts,
 )
 
 

@@ -1,7 +1,8 @@
 """Named queries that run each corpus operator over a whole table and digest its output.
 
-Each takes a session and a folder that holds ``documents.parquet``, ``pages.parquet`` and
-``embeddings.parquet``. Those that SQL can state have a definition for DuckDB beside this file.
+Each takes a session and a folder that holds ``documents.parquet``, ``pages.parquet``,
+``embeddings.parquet`` and ``benchmark.parquet``. Those that SQL can state have a definition for
+DuckDB beside this file.
 """
 
 import os
@@ -14,13 +15,18 @@ from wakeledger.llm.bpe import Vocabulary, round_trip
 from wakeledger.llm.documents import WHITE_SPACE, document_key, text_or_empty
 from wakeledger.llm.exact_dedup import exact_duplicates
 from wakeledger.llm.language_id import identify_languages, train_language_model
+from wakeledger.llm.lexical_search import rank_documents
+from wakeledger.llm.main_text import extract_main_text, label_by_markup, train_extractor
 from wakeledger.llm.mixing import Recipe, cycling_weights, plan_mix
 from wakeledger.llm.pii import find_personal_data
 from wakeledger.llm.sharding import assign_shards
 from wakeledger.llm.simhash import near_duplicates
+from wakeledger.llm.staging import stage
 from wakeledger.llm.substring_dedup import remove_repeated_passages
 from wakeledger.llm.top_k import quantize, top_k
 from wakeledger.llm.url_filter import judge_urls
+from wakeledger.llm.vector_codes import LARGEST_ERROR, encode_vectors, train_codebooks
+from wakeledger.operators.skew import lookup_join
 
 SHARDS = 16
 NEIGHBOURS = 5
@@ -163,3 +169,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(read_documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256")
     )
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as a code of four bytes, with its squared error and that of its label."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select(
+        "vec_id", "label", quantize(F.col("embedding"), 1024).alias("vector")
+    )
+    vectors = stage(vectors)
+    codebooks = train_codebooks(vectors, parts=4, entries=256, rounds=4)
+    code = F.array_join(F.transform("codes", lambda index: F.format_string("%02x", index)), "")
+    # In a struct, null labels match each other.
+    coded = encode_vectors(vectors, codebooks).select(
+        "vec_id", code.alias("code"), "error", F.struct("label").alias("class")
+    )
+    coded = stage(coded)
+    total = F.coalesce(F.try_sum("error"), F.lit(LARGEST_ERROR)).alias("label_error")
+    digest = F.lit(codebooks.sha256()).alias("codebooks_sha256")
+    labelled = lookup_join(coded, stage(coded.groupBy("class").agg(total)), ["class"])
+    return labelled.select("vec_id", "code", "error", "label_error", digest)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best by BM25."""
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return rank_documents(items, read_documents(spark, folder), k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, by a model that learned from pages with semantic markup."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return extract_main_text(pages, train_extractor(label_by_markup(pages))).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
