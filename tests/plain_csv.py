@@ -24,6 +24,24 @@ def split(text: str) -> tuple[list[str], list[list[str]]]:
     return (lines[0], lines[1:]) if lines else ([], [])
 
 
+def recovered(text: str) -> list[str]:
+    """The records of a text with broken quoting, found one character at a time."""
+    records, start, at = [], 0, 0
+    while at <= len(text):
+        if text[at : at + 1] == '"' and (at == start or text[at - 1] == ","):
+            close = text.find('"', at + 1)
+            while close > 0 and text[close + 1 : close + 2] == '"':
+                close = text.find('"', close + 2)
+            ends_field = (text[close + 1 : close + 3] or ",").startswith((",", "\n", "\r\n"))
+            if close > 0 and (ends_field or "\n" not in text[at:close]):
+                at = close
+        elif text[at : at + 1] in ("\n", ""):
+            records.append(text[start:at].removesuffix("\r"))
+            start = at + 1
+        at += 1
+    return list(filter(None, records))
+
+
 def typed(text: str | None, kind):
     if text in (None, "", "NULL", "null", "nan", "NaN", "N/A"):
         return None

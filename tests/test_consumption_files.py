@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 
 import pyarrow.parquet as pq
@@ -12,13 +13,12 @@ from hypothesis import strategies as st
 from tests.awkward_tables import write_tables
 from tests.builders import day, table, values
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.plain_csv import split, typed
+from tests.plain_csv import recovered, split, typed
 from wakeledger.jobs.loads import ingest_consumption_files
 from wakeledger.queries.catalog import all_queries
 from wakeledger.queries.definitions import sql_definition
 from wakeledger.schemas import CONSUMPTION, CONSUMPTION_FIELDS
-from wakeledger.sources import csv_records
-from wakeledger.sources.csv_files import CsvInput
+from wakeledger.sources.csv_files import MOST_FURTHER_COLUMNS, CsvInput
 from wakeledger.sources.csv_records import split_files, split_texts
 from wakeledger.sources.layouts import DELIVERED
 from wakeledger.sources.tables import small_table
@@ -175,11 +175,52 @@ def test_one_file_with_quoted_line_breaks_is_split_by_many_tasks(small_blocks, t
     assert_same_rows(split_files(small_blocks, str(path)), expected)
 
 
-def test_a_quote_that_never_closes_is_not_gathered_in_one_task(small_blocks, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_records, "LONGEST_RECORD", 1000)
-    (tmp_path / "open.csv").write_text('a,b\n1,"never closed\n' + "2,3\n" * 1000)
-    records = [row.record for row in split_files(small_blocks, str(tmp_path)).collect()]
-    assert max(map(len, records)) < 1000 and sum(text.count("2,3") for text in records) == 1000
+@pytest.mark.parametrize("name", ["ALBA", '"ALBA, II"', '"two\nlines"'])
+def test_a_stray_quote_costs_one_record_from_a_file_and_a_table(small_blocks, tmp_path, name):
+    records = [f"{number},{name},Bulk" for number in range(1002)]
+    records[1] = '1,ALBA,"Bulk'
+    text = "\n".join(["IMONo,VesselName,Division", *records])
+    (tmp_path / "a.csv").write_text(text)
+    for source in (str(tmp_path), as_table(small_blocks, {"a.csv": text})):
+        found = CsvInput.read(small_blocks, source, DELIVERED["roster"])
+        expected = [("a.csv", n, name.strip('"'), "Bulk") for n in range(1002) if n != 1]
+        assert_same_rows(found.rows(), expected)
+        assert found.skipped().collect() == [("a.csv", 2, records[1], "unclosed_quote")]
+
+
+def test_any_jumble_of_quotes_is_split_as_by_a_reader_that_backs_up(small_blocks, tmp_path):
+    draw, files = random.Random(2), {}
+    for rarity in (1, 3, 30, 300):
+        weights = [1, 1, 1, 1, *[rarity] * 4]
+        pieces = draw.choices(['"', ',"', '",', '""', "ab", ",", "\n", "\r\n"], weights, k=3000)
+        files[f"{rarity}.csv"] = "".join(pieces)
+        (tmp_path / f"{rarity}.csv").write_bytes("".join(pieces).encode())
+    expected = [
+        (name, *numbered) for name, text in files.items() for numbered in enumerate(recovered(text))
+    ]
+    assert_same_rows(split_texts(as_table(small_blocks, files)), expected)
+    assert_same_rows(split_files(small_blocks, str(tmp_path)), expected)
+
+
+def test_a_record_that_spans_many_blocks_is_loaded_whole(small_blocks, tmp_path):
+    division = "Bulk" + "\n7,LOOKS LIKE,A RECORD" * 500
+    (tmp_path / "a.csv").write_text(f'IMONo,VesselName,Division\n1,ALBA,"{division}"\n2,B,C')
+    found = CsvInput.read(small_blocks, str(tmp_path), DELIVERED["roster"]).rows()
+    assert values(found, "imono", "division") == [(1, division), (2, "C")]
+
+
+def test_a_very_wide_file_loses_no_field_and_stops_no_other(spark):
+    numbers = [f"{number:04}" for number in range(MOST_FURTHER_COLUMNS + 200)]
+    files = {
+        "wide.csv": f"{HEADER},c{',c'.join(numbers)}\n{RECORD},{','.join(numbers)}",
+        "a.csv": f"{HEADER},zone\n{RECORD},north",
+        "b.csv": f"{HEADER},zone,zone\n{RECORD},south,east",
+    }
+    rows = {row["file_name"]: row for row in read_input(spark, files).rows().toArrow().to_pylist()}
+    others = {own["header"]: own["text"] for own in json.loads(rows["wide.csv"]["other_fields"])}
+    assert [(rows["wide.csv"] | others)[f"c{number}"] for number in numbers] == numbers
+    assert (rows["a.csv"]["zone"], rows["a.csv"]["other_fields"]) == ("north", None)
+    assert json.loads(rows["b.csv"]["other_fields"]) == [{"header": "zone", "text": "east"}]
 
 
 def test_the_report_from_files_is_that_of_their_records(spark, files, tmp_path):

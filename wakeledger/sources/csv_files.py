@@ -9,22 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeledger.columns import further_names, headed
 from wakeledger.functions.numbers import parse_double, parse_integer
 from wakeledger.functions.text import missing_to_null
 from wakeledger.functions.times import DATE_TEXT, EXPORTED_TIME_TEXT, UTC_TEXT
 from wakeledger.functions.values import array_literal
 from wakeledger.operators.skew import lookup_join
-from wakeledger.schemas import (
-    BIGINT,
-    DATE,
-    DOUBLE,
-    INSTANT,
-    INT,
-    LOCAL_TIME,
-    SchemaError,
-    check_schema,
+from wakeledger.schemas import BIGINT, DATE, DOUBLE, INSTANT, INT, LOCAL_TIME, check_schema
+from wakeledger.sources.csv_records import (
+    QUOTED_FIELD,
+    has_unclosed_quote,
+    split_files,
+    split_texts,
 )
-from wakeledger.sources.csv_records import QUOTED_FIELD, split_files, split_texts
 from wakeledger.sources.scratch import materialize
 
 # How the library writes CSV, and reads back files whose columns it knows.
@@ -42,7 +39,10 @@ CSV_OPTIONS = {
     "maxRecordsPerFile": "1000000",
 }
 
+# A plan grows with its columns. So only this many undeclared headers, those in most files, get one
+# each. All other fields are kept in one more column, as a JSON array of headers and texts.
 MOST_FURTHER_COLUMNS = 1000
+OTHER_FIELDS = "other_fields"
 
 _FIELD = rf"((?:{QUOTED_FIELD})?+[^,]*+),"
 _PARSERS = {
@@ -53,8 +53,6 @@ _PARSERS = {
     INSTANT: UTC_TEXT.parse,
     LOCAL_TIME: EXPORTED_TIME_TEXT.parse,
 }
-# Columns that the jobs add to what they read.
-_RESERVED_NAMES = ("", "file_name", "source_file", "batch_date", "archive_date", "bad_columns")
 
 
 @dataclass(frozen=True)
@@ -88,14 +86,16 @@ class CsvLayout:
 class CsvInput:
     """The headed pieces of one input, split into fields once and kept in the shared folder.
 
-    A file that lacks or repeats a required header is skipped, and so is a record with more or
-    fewer fields than its header. Missing-value words become null, and nothing is trimmed.
+    A file that lacks or repeats a required header is skipped, and so is a record with a stray
+    quote, or with more or fewer fields than its header. A record of any length is loaded or skipped
+    whole. Missing-value words become null, and nothing is trimmed.
     """
 
     layout: CsvLayout
     files: DataFrame
     parsed: DataFrame
     names: list[str]
+    headers: Mapping[str, str]
 
     @classmethod
     def read(cls, spark: SparkSession, source: str | DataFrame, layout: CsvLayout) -> CsvInput:
@@ -107,17 +107,18 @@ class CsvInput:
             texts = check_schema(source, "consumption_files")
             records = materialize(split_texts(texts).hint("rebalance"))
         files = materialize(_headers(records, layout))
-        further = _further_headers(files, layout)
-        parsed = _bound(records, files, [*map(layout.header, layout.schema.names), *further])
-        return cls(layout, files, materialize(parsed), _column_names(layout, further))
+        further, has_others = _further_headers(files, layout)
+        headers = dict(zip(further_names(further, layout.schema.names), further))
+        bound = [*map(layout.header, layout.schema.names), *further]
+        parsed = materialize(_bound(records, files, bound, has_others))
+        names = [*layout.schema.names, *headers, *([OTHER_FIELDS] if has_others else [])]
+        return cls(layout, files, parsed, names, headers)
 
     def rows(self) -> DataFrame:
         """Each loaded record's ``file_name``, its declared columns, then any others as text."""
-        parsers = self.layout.typed()
-        columns = (
-            (parsers[name](self._text(name)) if name in parsers else self._text(name)).alias(name)
-            for name in self.names
-        )
+        texts = {name: F.col("texts")[place] for place, name in enumerate(self.names)}
+        typed = texts | {name: read(texts[name]) for name, read in self.layout.typed().items()}
+        columns = (headed(own, name, self.headers.get(name, name)) for name, own in typed.items())
         return self._loaded().select("file_name", *columns)
 
     def records(self) -> DataFrame:
@@ -180,7 +181,7 @@ def _fields(record: Column) -> Column:
 
 
 def _headers(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Each file's ``header`` fields and its ``fault``: ``empty``, ``bad_header`` or null."""
+    """Each file's ``header`` fields, whether it ``repeats`` any, and its ``fault`` or null."""
     required = array_literal(layout.required(), "string")
     found = F.filter("header", lambda name: F.array_contains(required, name))
     sound = F.sort_array(found) == F.sort_array(required)
@@ -188,39 +189,59 @@ def _headers(records: DataFrame, layout: CsvLayout) -> DataFrame:
         records.where("record_no = 0")
         .select("file_name", F.coalesce(_fields(F.col("record")), F.array()).alias("header"))
         .withColumn("fault", F.when(F.size("header") == 0, "empty").when(~sound, "bad_header"))
+        .withColumn("repeats", F.size(F.array_distinct("header")) < F.size("header"))
     )
 
 
-def _further_headers(files: DataFrame, layout: CsvLayout) -> list[str]:
-    found = files.where("fault IS NULL").select(F.explode("header").alias("name")).distinct()
-    undeclared = found.where(~F.col("name").isin(*map(layout.header, layout.schema.names)))
-    further = sorted(name for (name,) in undeclared.take(MOST_FURTHER_COLUMNS + 1))
-    if len(further) > MOST_FURTHER_COLUMNS:
-        raise SchemaError(f"the files have more than {MOST_FURTHER_COLUMNS} undeclared columns")
-    return further
-
-
-def _column_names(layout: CsvLayout, further: list[str]) -> list[str]:
-    """A further column is named by its header, after ``extra_`` if that name is taken."""
-    names = list(layout.schema.names)
-    for name in further:
-        while name.lower() in (*_RESERVED_NAMES, *map(str.lower, names)):
-            name = f"extra_{name}"
-        names.append(name)
-    return names
+def _further_headers(files: DataFrame, layout: CsvLayout) -> tuple[list[str], bool]:
+    """The undeclared headers that get a column, and whether any field is left without one."""
+    declared = set(map(layout.header, layout.schema.names))
+    found = (
+        files.where("fault IS NULL")
+        .select(F.explode(F.array_distinct("header")).alias("name"), "repeats")
+        .groupBy("name")
+        .agg(F.count("*").alias("files"), F.max("repeats").alias("repeats"))
+        .orderBy(F.desc("files"), "name")
+        .take(len(declared) + MOST_FURTHER_COLUMNS + 1)
+    )
+    further = [row.name for row in found if row.name not in declared]
+    has_others = len(further) > MOST_FURTHER_COLUMNS or any(row.repeats for row in found)
+    return sorted(further[:MOST_FURTHER_COLUMNS]), has_others
 
 
-def _bound(records: DataFrame, files: DataFrame, headers: list[str]) -> DataFrame:
-    """The records, each with its fields in the order of ``headers`` as ``texts``."""
+def _bound(records: DataFrame, files: DataFrame, headers: list[str], has_others: bool) -> DataFrame:
+    """The records with ``texts``: their fields in the order of ``headers``, then any others."""
     wanted = array_literal(headers, "string")
     places = F.transform(wanted, lambda name: F.array_position("header", name).cast("int") - 1)
-    width = F.size("header").alias("width")
-    shapes = files.select("file_name", "fault", places.alias("places"), width)
-    fits = F.size("fields") == F.col("width")
-    reason = F.coalesce("fault", F.when(~fits, "wrong_field_count"))
+    shapes = files.withColumns({"places": places, "width": F.size("header")})
     texts = F.transform("places", lambda place: missing_to_null(F.get("fields", place)))
+    if has_others:
+        unbound = F.array_except(F.transform("header", lambda _, place: place), "places")
+        shapes = shapes.withColumn("unbound", F.transform(unbound, _header_at))
+        texts = F.array_append(texts, _other_fields())
+    fault = F.when(has_unclosed_quote(F.col("record")), "unclosed_quote").when(
+        F.size("fields") != F.col("width"), "wrong_field_count"
+    )
     return (
-        lookup_join(records, shapes, ["file_name"], "inner")
+        lookup_join(records, shapes.drop("header"), ["file_name"], "inner")
         .withColumn("fields", _fields(F.col("record")))
-        .select(*records.columns, fits.alias("fits"), reason.alias("reason"), texts.alias("texts"))
+        .withColumn("own_fault", F.when(F.col("record_no") > 0, fault))
+        .select(
+            *records.columns,
+            F.col("own_fault").isNull().alias("fits"),
+            F.coalesce("fault", "own_fault").alias("reason"),
+            texts.alias("texts"),
+        )
     )
+
+
+def _header_at(place: Column) -> Column:
+    return F.struct(F.get("header", place).alias("header"), place.alias("place"))
+
+
+def _other_fields() -> Column:
+    def with_text(unbound: Column) -> Column:
+        text = missing_to_null(F.get("fields", unbound["place"]))
+        return F.struct(unbound["header"].alias("header"), text.alias("text"))
+
+    return F.when(F.size("unbound") > 0, F.to_json(F.transform("unbound", with_text)))

@@ -3,6 +3,10 @@
 Both functions give ``file_name``, ``record_no`` and the text of each ``record``. Number 0 is the
 header, which is null in a file without any record. A leading byte-order mark and empty lines are
 ignored, and a quote opens a quoted field only at the start of a field.
+
+A quoted field may span lines only if it is closed in the end, by a quote before a comma or the end
+of a line. Otherwise its opening quote is a stray one: the record ends with that line, where
+`has_unclosed_quote` finds it, and the next line starts the next record.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -14,14 +18,13 @@ from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.tables import small_table
 
-# A record that spans blocks and is longer than this is a quote that was never closed. Its parts
-# are left apart, to be rejected one by one, rather than gathered in one task.
-LONGEST_RECORD = 2**26
-
 # All quantifiers are possessive, so that long fields cause neither backtracking nor deep recursion.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 QUOTED_FIELD = f'"{_INSIDE_QUOTES}"'
-_RECORD = rf'(?:(?<![^,\n]){QUOTED_FIELD}|[^"\r\n]++|"|\r(?!\n))++'
+_FIELD_END = r"(?=,|\r?\n|\r?\z)"
+_QUOTED_IN_ONE_LINE = r'"(?:[^"\n]++|"")*+"'
+_QUOTED = rf"(?<![^,\n])(?:{QUOTED_FIELD}{_FIELD_END}|{_QUOTED_IN_ONE_LINE})"
+_RECORD = rf'(?:{_QUOTED}|[^"\r\n]++|"|\r(?!\n))++'
 _ENDS_IN_QUOTES = rf'(?:(?:{QUOTED_FIELD}|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -39,19 +42,22 @@ def split_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of a file, or of all files under a folder, however large each is.
 
     Spark's own reader gives a file with quoted line breaks to a single task. Here its blocks are
-    read as lines in parallel. What a line does to being inside quotes is a function of two states,
-    and composing those functions tells every line whether it starts a record.
+    read as lines in parallel. A backward pass tells each line whether a quote that it leaves open
+    is ever closed. What a line does to being inside quotes is then a function of two states, and
+    composing those functions forwards tells every line whether it starts a record.
     """
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     depth, value = Folder(spark, path).depth(), F.col("value")
-    has_quote = value.contains('"')
+    has_quote, continued = value.contains('"'), F.concat(F.lit('"'), value)
+    ends_field = has_quote & ~matches(value, _INSIDE_QUOTES)
     lines = text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
         "value",
-        (has_quote & matches(value, _ENDS_IN_QUOTES)).alias("if_outside"),
-        (~has_quote | matches(F.concat(F.lit('"'), value), _ENDS_IN_QUOTES)).alias("if_inside"),
+        has_unclosed_quote(value).alias("if_outside"),
+        (~has_quote | matches(continued, _ENDS_IN_QUOTES)).alias("if_inside"),
+        F.when(ends_field, continued.rlike(rf"\A{QUOTED_FIELD}{_FIELD_END}")).alias("closes"),
     )
     records = _join_parts(materialize(_record_parts(lines)))
     listed = small_table(spark, ([file] for file in text.inputFiles()), schema_of(file=TEXT))
@@ -65,12 +71,33 @@ def split_files(spark: SparkSession, path: str) -> DataFrame:
     return headers.union(records.where("record_no > 0").select(name, "record_no", "record"))
 
 
+def has_unclosed_quote(record: Column) -> Column:
+    """Whether the text ends within a quoted field."""
+    return record.contains('"') & matches(record, _ENDS_IN_QUOTES)
+
+
 def without_uri_escapes(escaped: Column) -> Column:
     """Part of a URI as the file system spells it."""
     decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
     return F.when(escaped.contains("%"), decoded).otherwise(escaped)
 
 
+def _without_stray_quotes(lines: DataFrame) -> DataFrame:
+    """Let a line that opens a quoted field end outside it, unless a later line closes it properly.
+
+    ``closes`` says how a line would end a field that is open at its start, and is null if it would
+    not. ``closed_later`` is the first such answer in the blocks that follow.
+    """
+    backwards = Window.partitionBy("file", "block").orderBy(F.desc("line"))
+    below = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    closed = F.coalesce(F.last("closes", ignorenulls=True).over(below), "closed_later")
+    return (
+        lines.withColumn("closed", closed)
+        .withColumn("if_outside", F.expr("if_outside AND closed"))
+        .withColumn("if_inside", F.expr("if_inside AND (closed OR closes IS NULL)"))
+    )
+
+
 def _composed(rows: DataFrame, order: WindowSpec) -> DataFrame:
     """Turn whether each row ends in quotes, by how it starts, into the same for all rows so far.
 
@@ -86,24 +113,38 @@ def _composed(rows: DataFrame, order: WindowSpec) -> DataFrame:
     )
 
 
-def _record_parts(lines: DataFrame) -> DataFrame:
-    """What each block holds of each record. Part 0 continues the last record of earlier blocks."""
+def _block_contexts(lines: DataFrame) -> DataFrame:
+    """For each block, all it must know of the others: ``entered_inside`` and ``closed_later``."""
     in_block = Window.partitionBy("file", "block").orderBy("line")
     in_file = Window.partitionBy("file").orderBy("block")
+    later = in_file.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     # Most lines keep the state. One row stands for all of those, so that every block is listed.
-    place = F.expr("if(if_outside OR NOT if_inside, line, -1) AS line")
-    moves = lines.select("file", "block", place, "if_outside", "if_inside").distinct()
+    place = F.expr("if(if_outside OR closes IS NOT NULL, line, -1) AS line")
+    moves = lines.select("file", "block", place, "if_outside", "if_inside", "closes")
+    moves = materialize(moves.distinct())
+    closed = F.coalesce(F.last("closes", ignorenulls=True).over(later), F.lit(False))
+    exits = (
+        moves.groupBy("file", "block")
+        .agg(F.expr("min_by(closes, line) FILTER (WHERE closes IS NOT NULL) AS closes"))
+        .select("file", "block", closed.alias("closed_later"))
+    )
+    ends = "if_outside", "if_inside", "closed_later"
     blocks = (
-        _composed(moves, in_block)
+        _composed(_without_stray_quotes(moves.join(exits, ["file", "block"])), in_block)
         .groupBy("file", "block")
-        .agg(*(F.max_by(name, "line").alias(name) for name in ("if_outside", "if_inside")))
+        .agg(*(F.max_by(name, "line").alias(name) for name in ends))
     )
     entered = F.lag("if_outside", default=False).over(in_file).alias("entered_inside")
-    entries = _composed(blocks, in_file).select("file", "block", entered)
+    return _composed(blocks, in_file).select("file", "block", entered, "closed_later")
+
+
+def _record_parts(lines: DataFrame) -> DataFrame:
+    """What each block holds of each record. Part 0 continues the last record of earlier blocks."""
+    in_block = Window.partitionBy("file", "block").orderBy("line")
     in_order = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
+    placed = lines.join(materialize(_block_contexts(lines)), ["file", "block"])
     return (
-        _composed(lines, in_block)
-        .join(materialize(entries), ["file", "block"])
+        _composed(_without_stray_quotes(placed), in_block)
         .withColumn("open", F.expr("if(entered_inside, if_inside, if_outside)"))
         .withColumn("starts", ~F.coalesce(F.lag("open").over(in_block), "entered_inside"))
         .where(~F.col("starts") | ~F.col("value").isin("", "\r"))
@@ -120,14 +161,11 @@ def _join_parts(parts: DataFrame) -> DataFrame:
     numbered = parts.join(materialize(blocks.withColumn("before", before)), ["file", "block"])
     numbered = numbered.withColumn("record_no", F.expr("before + part - 1"))
     is_cut = F.expr("open OR part = 0")
-    length = F.sum(F.octet_length("record")).over(Window.partitionBy("file", "record_no"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "record")))["record"]
     joined = (
         numbered.where(is_cut)
-        .withColumn("apart", F.when(length > LONGEST_RECORD, F.col("block")))
-        .groupBy("file", "record_no", "apart")
+        .groupBy("file", "record_no")
         .agg(F.array_join(in_order, "\n").alias("record"))
-        .drop("apart")
     )
     record = F.col("record")
     trimmed = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
