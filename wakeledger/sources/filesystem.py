@@ -1,9 +1,12 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+from __future__ import annotations
+
 import json
 import posixpath
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 from typing import Any
@@ -17,11 +20,20 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self.name = posixpath.basename(self.path)
 
     def child(self, name: str) -> str:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def subfolder(self, name: str) -> Folder:
+        """An entry of this folder as a folder."""
+        return Folder(self.spark, self.child(name))
+
+    def parent(self) -> Folder:
+        """The folder that this one is in."""
+        return Folder(self.spark, self.path.rpartition("/")[0] or ".")
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._root)
@@ -42,12 +54,22 @@ class Folder:
         finally:
             self._files.delete(self._hadoop_path(own_path), True)
 
+    def reserve(self, label: str) -> tuple[str, Callable[[], Any]]:
+        """A unique name for a subfolder that is about to be written, and what removes that one."""
+        name = f"{label}-{uuid.uuid4().hex}"
+        return name, lambda: self._files.delete(self._hadoop_path(self.child(name)), True)
+
     def names(self) -> list[str]:
         """The entries in name order, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (item.getPath().getName() for item in self._files.listStatus(self._root))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self._visible())
+
+    def file_sizes(self) -> list[int]:
+        """The sizes in bytes of those entries."""
+        return [status.getLen() for status in self._visible().values()]
+
+    def holds(self, name: str) -> bool:
+        """Whether there is an entry of this name."""
+        return self._files.exists(self._hadoop_path(self.child(name)))
 
     def exists(self) -> bool:
         """Whether anything is at this path."""
@@ -83,8 +105,14 @@ class Folder:
         if not self._files.rename(self._hadoop_path(self.child(name)), destination):
             raise OSError(f"could not rename {self.child(name)} to {target}")
 
-    def _hadoop_path(self, path: str) -> Any:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    def _visible(self) -> dict[str, Any]:
+        listed = self._files.listStatus(self._root) if self.exists() else []
+        named = ((status.getPath().getName(), status) for status in listed)
+        return {name: status for name, status in named if not name.startswith((".", "_"))}
+
+    @cached_property
+    def _hadoop_path(self) -> Callable[[str], Any]:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
     def _root(self) -> Any:
@@ -96,21 +124,45 @@ class Folder:
 
 
 class Journal:
-    """An append-only sequence of small JSON records, one file each, for one writer at a time."""
+    """An append-only sequence of small JSON records, one file each, for one process at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._seen: dict[str, Any] = {}
+        self._lock = threading.RLock()
+        self._known = 0
+        self._seen: dict[int, Any] = {}
 
     def append(self, record: Any) -> None:
         """Add a record; dates in it are stored as ISO text."""
-        name = f"{len(self._folder.names()):010d}.json"
-        self._folder.write_text(name, json.dumps(record, default=str))
+        with self._lock:
+            self._folder.write_text(self._name(self._length()), json.dumps(record, default=str))
 
     def records(self) -> list[Any]:
         """All records, oldest first."""
-        names = self._folder.names()
-        for name in names:
-            if name not in self._seen:
-                self._seen[name] = json.loads(self._folder.read_text(name))
-        return [self._seen[name] for name in names]
+        return [self._record(number) for number in range(self._length())]
+
+    def last(self) -> Any:
+        """The latest record, or None."""
+        length = self._length()
+        return self._record(length - 1) if length else None
+
+    def _record(self, number: int) -> Any:
+        if number not in self._seen:
+            self._seen[number] = json.loads(self._folder.read_text(self._name(number)))
+        return self._seen[number]
+
+    def _length(self) -> int:
+        """Records are numbered without gaps, so a few probes find the end without a listing."""
+        with self._lock:
+            stride = 1
+            while stride:
+                if self._folder.holds(self._name(self._known + stride - 1)):
+                    self._known += stride
+                    stride *= 2
+                else:
+                    stride //= 2
+            return self._known
+
+    @staticmethod
+    def _name(number: int) -> str:
+        return f"{number:010d}.json"

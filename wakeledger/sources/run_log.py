@@ -14,8 +14,11 @@ from wakeledger.concurrency import run_together
 from wakeledger.schemas import BIGINT, DATE, INSTANT, TEXT, schema_of
 from wakeledger.sources.daily_table import DailyTable, distinct_days
 from wakeledger.sources.filesystem import Folder
+from wakeledger.sources.run_queue import RunQueue
 
 OK, WARNING, FAILED = "ok", "warning", "failed"
+# The outcome for runs that failed together and are tried again in smaller groups.
+RETRIED = "retried"
 FINAL_STEP = "finish"
 ENTRY = schema_of(
     job=TEXT,
@@ -37,6 +40,7 @@ class Attempt:
         self.runs = runs
         self.id = uuid.uuid4().hex
         self.entries: dict[date, list[dict]] = {run: [] for run in runs}
+        self.errors: dict[date, Exception] = {}
 
     def note(
         self,
@@ -59,6 +63,15 @@ class Attempt:
             }
         )
 
+    def give_up(self, run: date, step: str, error: Exception) -> None:
+        """Fail one run and let the others go on. `RunLog.carry_out` raises its error at the end."""
+        self.note(run, step, outcome=FAILED, message=_describe(error))
+        self.errors[run] = error
+
+    def going(self) -> list[date]:
+        """The runs that have not failed so far."""
+        return [run for run in self.runs if not self.failure(run)]
+
     def failure(self, run: date) -> str | None:
         """What went wrong in a run's first failed step, if there is one."""
         failed = (entry for entry in self.entries[run] if entry["outcome"] == FAILED)
@@ -83,6 +96,8 @@ class RunLog:
 
     The files are written directly rather than by Spark tasks. A failure is therefore logged even
     when no task can run any more, and jobs that end at the same moment do not collide.
+
+    Each attempt also keeps its job's `queue` of open runs up to date.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -90,39 +105,54 @@ class RunLog:
         self._folder = Folder(spark, path)
         self._table = DailyTable(spark, path, ENTRY, "run_date", file_format="json")
 
+    def queue(self, job: str) -> RunQueue:
+        """The runs of a job that were announced or begun, and have not succeeded since."""
+        return RunQueue(self.spark, self._folder.child(f"_open/{job}"))
+
     @contextmanager
-    def attempt(self, job: str, runs: Collection[date]) -> Iterator[Attempt]:
-        """Log an attempt at ``runs``, even if it fails. A run with a failed step is unfinished."""
-        attempt, stopped_by = Attempt(job, runs), None
+    def attempt(
+        self, job: str, runs: Collection[date], on_error: str = FAILED
+    ) -> Iterator[Attempt]:
+        """Log an attempt at ``runs``, even if it fails. A run with a failed step is unfinished.
+
+        If an error ends the attempt, its failures get the outcome ``on_error``.
+        """
+        attempt, queue, stopped_by, failed = Attempt(job, runs), self.queue(job), None, FAILED
+        queue.add(runs)
         try:
             yield attempt
         except BaseException as error:
             stopped_by = _describe(error)
+            failed = on_error if isinstance(error, Exception) else FAILED
             raise
         finally:
-            for run in runs:
-                problem = stopped_by or attempt.failure(run)
+            problems = {run: stopped_by or attempt.failure(run) for run in runs}
+            for run, problem in problems.items():
                 attempt.note(run, FINAL_STEP, outcome=FAILED if problem else OK, message=problem)
-            run_together(self.spark, *(partial(self._store, attempt, run) for run in runs))
+            run_together(self.spark, *(partial(self._store, attempt, run, failed) for run in runs))
+            queue.settle(problems)
 
     def carry_out(self, job: str, runs: Collection[date], work: Callable[[Attempt], None]) -> None:
         """Do ``runs`` in one attempt, or else in halves, so that a bad run stops no other.
 
-        All sound runs end up finished. The error of the earliest bad one is then raised.
+        All sound runs end up finished, and none is logged as failed for another's fault. The error
+        of the earliest bad one is then raised.
         """
-        waiting, errors = [sorted(runs)] if runs else [], []
+        waiting, errors = [sorted(runs)] if runs else [], {}
         while waiting:
             together = waiting.pop()
+            half = len(together) // 2
             try:
-                with self.attempt(job, together) as attempt:
+                with self.attempt(job, together, RETRIED if half else FAILED) as attempt:
                     work(attempt)
+                errors |= attempt.errors
             except Exception as error:
-                if half := len(together) // 2:
+                if half:
                     waiting += [together[half:], together[:half]]
                 else:
-                    errors.append(error)
+                    errors[together[0]] = error
         if errors:
-            raise errors[0]
+            raise errors[min(errors)]
 
     def read(self, runs: Collection[date] | None = None) -> DataFrame:
         """The entries of all runs, or of the given ones."""
@@ -138,8 +168,12 @@ class RunLog:
         """Those of ``runs`` that are still to be done, in order."""
         return sorted(set(runs) - set(distinct_days(self.finished(job, runs), "run_date")))
 
-    def _store(self, attempt: Attempt, run: date) -> None:
-        lines = "".join(json.dumps(entry) + "\n" for entry in attempt.entries[run])
+    def _store(self, attempt: Attempt, run: date, failed: str) -> None:
+        entries = (
+            entry | {"outcome": failed} if entry["outcome"] == FAILED else entry
+            for entry in attempt.entries[run]
+        )
+        lines = "".join(json.dumps(entry) + "\n" for entry in entries)
         self._folder.write_text(f"run_date={run}/{attempt.job}-{attempt.id}.json", lines)
 
 
