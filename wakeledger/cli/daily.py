@@ -14,9 +14,13 @@ from wakeledger.cli.options import (
     runs_of,
     warehouse_of,
 )
-from wakeledger.jobs.audit import GENERATOR_BOILER_JOB
-from wakeledger.jobs.cylinder_oil import run_cylinder_oil
-from wakeledger.jobs.dashboards import export_generator_boiler, export_hours_history
+from wakeledger.jobs.audit import DAILY_JOBS, GENERATOR_BOILER_JOB
+from wakeledger.jobs.cylinder_oil import full_history_job, published_increments
+from wakeledger.jobs.dashboards import (
+    export_generator_boiler,
+    export_hours_history,
+    export_hours_months,
+)
 from wakeledger.jobs.extract import run_extract
 from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
 from wakeledger.jobs.hours import HoursJob
@@ -25,6 +29,7 @@ from wakeledger.plans.history import BookingRules
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.inputs import Deliveries, csv_runs
 from wakeledger.sources.tables import read_checked
+from wakeledger.sources.warehouse import Warehouse
 
 
 def add_commands(commands: Action) -> None:
@@ -57,11 +62,21 @@ def add_commands(commands: Action) -> None:
         help="the three CSV files, or folders of pieces, of the one run given by --run-date",
     )
     parser.add_argument("--no-export", action="store_true", help="skip the CSV exports")
+    parser.add_argument(
+        "--force", action="store_true", help="store even the runs that the audit objects to"
+    )
 
     options.add_command(commands, restate_boiler, *undated, options.boiler_options)
-    options.add_command(commands, export, options.warehouse_option, options.header_option)
     options.add_command(commands, snapshot, *dated)
 
+    parser = options.add_command(commands, export, options.warehouse_option, options.header_option)
+    parser.add_argument(
+        "--sorted", action="store_true", help="also export the whole hours history in one order"
+    )
+
+    parser = options.add_command(commands, open_runs, options.warehouse_option)
+    parser.add_argument("--dismiss", **options.DATE, help="stop retrying the runs of this date")
+
 
 def extract(arguments: Namespace) -> None:
     """Publish recent noon reports, enriched, as a CSV increment and announce it."""
@@ -77,8 +92,7 @@ def hours(arguments: Namespace) -> None:
     """
     runs, warehouse = runs_of(arguments), warehouse_of(arguments)
     rules = BookingRules(carry_over=arguments.carry_over)
-    opening = warehouse.opening_history.read()
-    job = HoursJob(warehouse, opening, rules, export_headers=_export_headers(arguments))
+    job = HoursJob(warehouse, rules=rules, export_headers=_export_headers(arguments))
     increments = read_checked(warehouse.spark, arguments.tables, "report_increments")
     if runs:
         runs = delivered_runs(runs, distinct_days(increments))
@@ -91,15 +105,9 @@ def hours(arguments: Namespace) -> None:
 def cylinder_oil(arguments: Namespace) -> None:
     """Run the extract and splice its increment into the hours history."""
     runs, warehouse = runs_of(arguments), warehouse_of(arguments)
-    run_cylinder_oil(
-        warehouse,
-        database_of(arguments),
-        warehouse.opening_history.read(),
-        runs,
-        rules_of(arguments),
-        arguments.carry_over,
-        _export_headers(arguments),
-    )
+    run_extract(warehouse, database_of(arguments), runs, rules_of(arguments))
+    job = full_history_job(warehouse, None, arguments.carry_over, _export_headers(arguments))
+    job.run(published_increments(warehouse), runs)
     _tell(runs)
 
 
@@ -109,23 +117,24 @@ def generator_boiler(arguments: Namespace) -> None:
     Without a run date, all delivered runs that have not finished yet are done.
     """
     asked, warehouse = runs_of(arguments), warehouse_of(arguments)
-    job = GeneratorBoilerJob(warehouse, boiler_filter_of(arguments), not arguments.no_export)
+    lines = boiler_filter_of(arguments)
+    job = GeneratorBoilerJob(warehouse, lines, not arguments.no_export, arguments.force)
     if arguments.files:
         if len(asked) != 1:
             raise ArgumentError(None, "--files needs exactly one --run-date")
         job.run_files(asked[0], arguments.files)
-        _tell(asked)
+        _tell_unless_held(warehouse, asked)
         return
     if arguments.csv:
         delivered = csv_runs(warehouse.spark, arguments.csv)
     else:
-        delivered = Deliveries.from_folder(warehouse.spark, arguments.tables).runs()
+        delivered = Deliveries.from_folder(warehouse.spark, arguments.tables, asked or None).runs()
     if asked:
         runs = delivered_runs(asked, delivered)
     else:
         runs = warehouse.log.unfinished(GENERATOR_BOILER_JOB, delivered)
     job.run(partial(deliveries_of, arguments), runs)
-    _tell(runs)
+    _tell_unless_held(warehouse, runs)
 
 
 def restate_boiler(arguments: Namespace) -> None:
@@ -139,12 +148,24 @@ def restate_boiler(arguments: Namespace) -> None:
 
 
 def export(arguments: Namespace) -> None:
-    """Write all CSV exports anew from the stored tables, as after runs that skipped them."""
+    """Bring all CSV exports up to the stored tables, as after runs that skipped them."""
     warehouse = warehouse_of(arguments)
     runs = {None, *warehouse.ledger.days(), *warehouse.boiler_history.days()}
     export_generator_boiler(warehouse, runs)
     if warehouse.hours_history.labels():
-        export_hours_history(warehouse, warehouse.hours_history.read(), dict(arguments.header))
+        export_hours_months(warehouse, dict(arguments.header))
+        if arguments.sorted:
+            export_hours_history(warehouse, warehouse.hours_history.read(), dict(arguments.header))
+
+
+def open_runs(arguments: Namespace) -> None:
+    """List the runs that have not succeeded yet, and that a watcher will try again."""
+    log = warehouse_of(arguments).log
+    for job in DAILY_JOBS:
+        if arguments.dismiss:
+            log.queue(job).settle({arguments.dismiss: None})
+        for run, (failures, error) in log.queue(job).waiting().items():
+            print(f"{run}  {job}  failures: {failures}  {error or ''}".rstrip())
 
 
 def snapshot(arguments: Namespace) -> None:
@@ -158,6 +179,13 @@ def _export_headers(arguments: Namespace) -> dict[str, str] | None:
     return dict(arguments.header) if arguments.export else None
 
 
+def _tell_unless_held(warehouse: Warehouse, runs: list[date]) -> None:
+    waiting = warehouse.log.queue(GENERATOR_BOILER_JOB).waiting()
+    if held := [f"{run} stays open. {waiting[run].error}" for run in runs if run in waiting]:
+        raise SystemExit("\n".join(held))
+    _tell(runs)
+
+
 def _tell(runs: list[date]) -> None:
     if len(runs) > 1:
         print(f"Finished {len(runs)} runs, from {runs[0]} to {runs[-1]}.")

@@ -1,4 +1,4 @@
-"""Commands that load and merge inputs."""
+"""Commands that load and merge inputs, and keep the stores lean."""
 
 from argparse import Action, ArgumentError, Namespace
 
@@ -7,6 +7,7 @@ from wakeledger.cli.options import runs_of, warehouse_of
 from wakeledger.functions.times import on_days
 from wakeledger.jobs import loads, merges
 from wakeledger.jobs.adoption import adopt_histories
+from wakeledger.jobs.compaction import FILE_BYTES, compact_stores
 from wakeledger.plans.history import import_increments
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.tables import read_checked
@@ -45,6 +46,14 @@ def add_commands(commands: Action) -> None:
     parser = options.add_command(commands, merge, options.warehouse_option, options.tables_option)
     parser.add_argument("table", choices=_MERGES)
 
+    parser = options.add_command(commands, compact, options.warehouse_option)
+    parser.add_argument(
+        "--file-mb", type=int, default=FILE_BYTES >> 20, help="wanted size (default: %(default)s)"
+    )
+    parser.add_argument(
+        "--keep", type=int, default=1, help="hours versions to keep (default: %(default)s)"
+    )
+
     options.add_command(commands, superseded, options.warehouse_option)
 
 
@@ -62,7 +71,7 @@ def open_history(arguments: Namespace) -> None:
 
 
 def adopt(arguments: Namespace) -> None:
-    """Take over the histories that have been kept as cumulative CSV files."""
+    """Take over histories kept as cumulative CSV files, or corrections of those taken over."""
     files = arguments.ledger, arguments.boiler_history, arguments.hours_history
     if not any(files):
         raise ArgumentError(None, "name at least one history to adopt")
@@ -97,7 +106,13 @@ def merge(arguments: Namespace) -> None:
     print(f"Stored {stored.count()} rows.")
 
 
+def compact(arguments: Namespace) -> None:
+    """Combine the daily runs' small files by month, and drop old versions of the hours history."""
+    freed = compact_stores(warehouse_of(arguments), arguments.file_mb << 20, arguments.keep)
+    print(f"Freed {len(freed)} folders. The command superseded lists them.")
+
+
 def superseded(arguments: Namespace) -> None:
-    """List the folders that newer exports and merges have replaced, for a retention policy."""
+    """List the folders that no table or export needs any more, for a retention policy."""
     for path in warehouse_of(arguments).superseded():
         print(path)

@@ -116,8 +116,9 @@ def header_option(parser: ArgumentParser) -> None:
     """Add ``header``, pairs of a column of the hours history and its header."""
     parser.add_argument(
         "--header",
-        **_renamings(FULL_HOURS_HISTORY.names),
-        help="the site's own header for a column of the hours file, such as ownership=Fleet",
+        **_renamings([*FULL_HOURS_HISTORY.names, "remarks"]),
+        help="the site's own header for a column of the hours file, such as ownership=Fleet; "
+        "remarks=Remarks adds that column to the export",
     )
 
 
@@ -154,7 +155,7 @@ def deliveries_of(arguments: Namespace, runs: Collection[date]) -> Deliveries:
     """The daily deliveries, at least those of ``runs``."""
     if arguments.csv:
         return Deliveries.from_csv(get_session(), arguments.csv, runs)
-    return Deliveries.from_folder(get_session(), arguments.tables)
+    return Deliveries.from_folder(get_session(), arguments.tables, runs)
 
 
 def rules_of(arguments: Namespace) -> ExtractRules:
@@ -167,11 +168,10 @@ def rules_of(arguments: Namespace) -> ExtractRules:
     )
 
 
-def database_of(arguments: Namespace) -> Callable[[], ReportDatabase]:
+def database_of(arguments: Namespace) -> Database | Callable[[], ReportDatabase]:
     """What opens the extract's tables. Credentials come from a file, never from an argument."""
     if arguments.database:
-        settings = json.loads(arguments.database.read_text(encoding="utf-8"))
-        return partial(ReportDatabase.from_jdbc, get_session(), Database(**settings))
+        return Database(**json.loads(arguments.database.read_text(encoding="utf-8")))
     if not arguments.tables:
         raise ArgumentError(None, "either --tables or --database is required")
     return partial(ReportDatabase.from_folder, get_session(), arguments.tables)

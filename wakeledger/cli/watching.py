@@ -23,7 +23,12 @@ from wakeledger.streaming.consumption import BoilerAlerts, BoilerWindows, Machin
 from wakeledger.streaming.enrichment import EnrichedReports
 from wakeledger.streaming.reports import PropellingTotals, ReportingGaps
 from wakeledger.streaming.runner import watch
-from wakeledger.streaming.triggers import SNAPSHOT_HOUR, ControlTrigger, IncrementTrigger
+from wakeledger.streaming.triggers import (
+    RETRY_SECONDS,
+    SNAPSHOT_HOUR,
+    ControlTrigger,
+    IncrementTrigger,
+)
 
 # Each live table, and the input tables whose files it follows.
 _LIVE_TABLES = {
@@ -46,11 +51,11 @@ def add_commands(commands: Action) -> None:
     parser = options.add_command(commands, watch_deliveries, *stream, *inputs)
     options.extract_options(parser)
     options.boiler_options(parser)
-    _hours_options(parser)
+    _watcher_options(parser)
     parser.add_argument("--with-hours", action="store_true", help="run the hours job as well")
     parser.set_defaults(snapshot_hour=SNAPSHOT_HOUR)
 
-    options.add_command(commands, watch_increments, *stream, _hours_options)
+    options.add_command(commands, watch_increments, *stream, _watcher_options)
 
     parser = options.add_command(commands, live, *stream, options.tables_option)
     parser.add_argument("table", choices=_LIVE_TABLES)
@@ -76,7 +81,7 @@ def watch_deliveries(arguments: Namespace) -> None:
         rules_of(arguments),
         _hours_job(warehouse, arguments) if arguments.with_hours else None,
     )
-    trigger.start(warehouse.markers.stream(), arguments.every).awaitTermination()
+    trigger.follow(warehouse.markers.stream(), arguments.every, arguments.retry_seconds)
 
 
 def watch_increments(arguments: Namespace) -> None:
@@ -84,7 +89,7 @@ def watch_increments(arguments: Namespace) -> None:
     warehouse = warehouse_of(arguments)
     job = _hours_job(warehouse, arguments)
     trigger = IncrementTrigger(job, lambda: published_increments(warehouse))
-    trigger.start(warehouse.markers.stream(), arguments.every).awaitTermination()
+    trigger.follow(warehouse.markers.stream(), arguments.every, arguments.retry_seconds)
 
 
 def live(arguments: Namespace) -> None:
@@ -104,13 +109,18 @@ def live(arguments: Namespace) -> None:
 
 
 def _hours_job(warehouse: Warehouse, arguments: Namespace) -> HoursJob:
-    opening = warehouse.opening_history.read()
-    return full_history_job(warehouse, opening, arguments.carry_over, dict(arguments.header))
+    return full_history_job(warehouse, None, arguments.carry_over, dict(arguments.header))
 
 
-def _hours_options(parser: ArgumentParser) -> None:
+def _watcher_options(parser: ArgumentParser) -> None:
     parser.add_argument("--carry-over", action="store_true", help="as for the command hours")
     options.header_option(parser)
+    parser.add_argument(
+        "--retry-seconds",
+        type=int,
+        default=RETRY_SECONDS,
+        help="with --every, try the open runs again this often (default: %(default)s)",
+    )
 
 
 def _interval_option(parser: ArgumentParser) -> None:

@@ -9,6 +9,8 @@ EXTRACT_JOB = "cylinder_oil_extract"
 HOURS_JOB = "propelling_hours"
 GENERATOR_BOILER_JOB = "generator_boiler"
 RESTATEMENT_JOB = "boiler_restatement"
+ADOPTION_JOB = "adoption"
+DAILY_JOBS = (GENERATOR_BOILER_JOB, EXTRACT_JOB, HOURS_JOB)
 
 
 def note_delivery(attempt: Attempt, run: date, rows: int, rejected: int, boiler_rows: int) -> None:

@@ -1,16 +1,17 @@
 """The CSV files that dashboards and spreadsheets read, with the headers and formats they know.
 
 The ledger, the boiler history and the boiler report have one subfolder per run, and a run writes
-only its own; None stands for the adopted rows. The other exports change in every line and are
-replaced whole.
+only its own; None stands for the adopted rows. The hours history has one per month, and a run
+writes those from its cutoff on. The other exports change in every line and are replaced whole.
 """
 
 from collections.abc import Collection, Mapping
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.columns import with_headers
 from wakeledger.concurrency import run_together
 from wakeledger.functions.times import day_first_text, instant_text, local_time_text
 from wakeledger.headers import (
@@ -19,17 +20,22 @@ from wakeledger.headers import (
     HOURS_HISTORY_HEADERS,
     LEDGER_HEADERS,
 )
+from wakeledger.jobs.hours_store import HoursStore, start_of_month
 from wakeledger.jobs.merges import merge_ledger
 from wakeledger.plans.boiler import boiler_report
 from wakeledger.plans.compliance import MATRIX_VESSEL, Matrix
 from wakeledger.plans.reports import REPORT_ORDER
-from wakeledger.schemas import INSTANT, LOCAL_TIME
+from wakeledger.schemas import FULL_HOURS_HISTORY, INSTANT, LOCAL_TIME, quoted
 from wakeledger.sources.csv_files import CSV_OPTIONS
-from wakeledger.sources.exports import export_csv, export_lines, export_runs
+from wakeledger.sources.exports import export_csv, export_lines, export_runs, headers_of
 from wakeledger.sources.warehouse import Warehouse
 
 Runs = Collection[date | None]
 
+SORTED_HOURS = "hours_history_sorted"
+
+_HOURS_ORDER = ("imono", *REPORT_ORDER)
+
 
 def export_generator_boiler(warehouse: Warehouse, runs: Runs) -> None:
     """Refresh all exports of the stored ledger and boiler history after ``runs`` changed."""
@@ -96,26 +102,56 @@ def export_boiler_report(warehouse: Warehouse, runs: Runs) -> None:
     export_runs(report, path, BOILER_REPORT_HEADERS, runs, show_date=False)
 
 
+def export_hours_months(warehouse: Warehouse, own_headers: Mapping[str, str] | None = None) -> None:
+    """Replace the months of the hours export that differ from the stored history.
+
+    Those are the months from the earliest cutoff since the last export, however many runs went
+    without one. A corrected opening history or another header changes all of them. Before the
+    first run, it is the opening history that is exported.
+
+    ``own_headers`` gives those that a site spells its own way, by column name. A history that has
+    the 20 columns of the hours file shows just those, and any other that is named there.
+    """
+    store, export = HoursStore(warehouse), warehouse.hours_export
+    headers = HOURS_HISTORY_HEADERS | dict(own_headers or {})
+    if versions := store.versions():
+        latest = max(versions)
+        header = headers_of(_hours_columns(warehouse.hours_history.read(), own_headers), headers)
+        changed = store.first_change(export.source(header), latest)
+        if changed == datetime.max:
+            return
+        start, source = start_of_month(changed), versions[latest].descent.identity
+        rows = store.rows_from(latest, start)
+    else:
+        start, source, rows = datetime.min, None, warehouse.opening_history.read()
+    shown = as_shown(_hours_columns(rows, own_headers))
+    export.replace_from(start, shown, "reporttime", headers, _HOURS_ORDER, source)
+
+
 def export_hours_history(
     warehouse: Warehouse, history: DataFrame, own_headers: Mapping[str, str] | None = None
 ) -> None:
-    """Replace the export of the hours history, sorted by vessel and time.
-
-    ``own_headers`` gives those that a site spells its own way, by column name.
-    """
-    path = warehouse.export_path("hours_history")
+    """Replace the export of the whole hours history in one order, by vessel and time."""
     headers = HOURS_HISTORY_HEADERS | dict(own_headers or {})
-    export_csv(as_shown(history), path, headers, order=["imono", *REPORT_ORDER])
+    shown = as_shown(_hours_columns(history, own_headers))
+    export_csv(shown, warehouse.export_path(SORTED_HOURS), headers, _HOURS_ORDER)
 
 
 def as_shown(rows: DataFrame) -> DataFrame:
     """Times as text without needless decimals, and the ship's own date day first."""
     as_text = {INSTANT: instant_text, LOCAL_TIME: local_time_text}
     shown = {
-        field.name: as_text[field.dataType](F.col(field.name))
-        for field in rows.schema
+        field.name: as_text[field.dataType](F.col(name))
+        for field, name in zip(rows.schema, quoted(rows.columns))
         if field.dataType in as_text
     }
     if "event_date" in rows.columns:
         shown["event_date"] = day_first_text("event_date")
-    return rows.withColumns(shown)
+    return rows.withColumns(shown).select(with_headers(rows.schema))
+
+
+def _hours_columns(history: DataFrame, own_headers: Mapping[str, str] | None) -> DataFrame:
+    if not set(FULL_HOURS_HISTORY.names) <= set(history.columns):
+        return history
+    wanted = dict.fromkeys([*FULL_HOURS_HISTORY.names, *(own_headers or {})])
+    return history.select(quoted(name for name in wanted if name in history.columns))

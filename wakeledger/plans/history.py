@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wakeledger.columns import with_headers
 from wakeledger.functions.durations import (
     parse_duration,
     parse_loose_duration,
@@ -31,13 +32,17 @@ from wakeledger.functions.values import array_literal, nulls_last
 from wakeledger.operators.timeline import Timeline
 from wakeledger.plans.hours import booked_seconds, booked_text
 from wakeledger.plans.reports import REPORT_ORDER
-from wakeledger.schemas import DATE, FULL_HOURS_HISTORY, LOCAL_TIME, quoted, schema_of
+from wakeledger.schemas import DATE, FULL_HOURS_HISTORY, LOCAL_TIME, schema_of
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.tables import small_table
 
 VERSION = "version"
 BOOKED_COLUMNS = ("last_span_type", "prop_hours", "hours", "cumulative_hours")
 
+# Rows that agree in all that decides their hours are summed in the order of these, where present.
+_LAST_TIES = ("vesselname", "aveoutput", "feed_rate", "remarks")
+_CLOSING_ORDER = (*REPORT_ORDER, "spantype")
+
 Cutoffs = dict[date, datetime]
 
 
@@ -92,11 +97,10 @@ def recount_hours(history: DataFrame) -> DataFrame:
             "_seconds": F.zeroifnull(parse_loose_duration(F.col("prop_hours"))),
         }
     )
-    total = F.when(F.col("imono").isNotNull(), to_hours(F.col("_total"))).otherwise(0.0)
     return (
         Timeline.of(rows, ["imono"], REPORT_ORDER)
         .running_sum(ties, _total=F.col("_seconds"))
-        .with_columns(hours=to_hours(F.col("_seconds")), cumulative_hours=total)
+        .with_columns(hours=to_hours(F.col("_seconds")), cumulative_hours=_total_hours())
         .rows()
         .drop("_seconds", "_total")
     )
@@ -148,9 +152,28 @@ def cutoffs_of(summaries: dict[date, IncrementSummary]) -> Cutoffs:
     return {run: summary.cutoff for run, summary in summaries.items() if summary.cutoff}
 
 
+def before(time: datetime) -> str:
+    """The SQL condition that a row is earlier than a time. Such texts sort as their times do."""
+    return f"reporttime < TIMESTAMP_NTZ '{time.isoformat(' ', 'microseconds')}'"
+
+
 def survives(cutoffs: Cutoffs) -> str:
     """The SQL condition under which a row of the history outlasts all these increments."""
-    return f"reporttime < TIMESTAMP_NTZ '{min(cutoffs.values())}'" if cutoffs else "true"
+    return before(min(cutoffs.values())) if cutoffs else "true"
+
+
+def balance_rows(history: DataFrame) -> DataFrame:
+    """All that later rows need to know of each row: its place, its activity and its exact time."""
+    return _with_exact_seconds(history).select("imono", *_CLOSING_ORDER, "_seconds")
+
+
+def closing_rows(balance: DataFrame, *keys: str) -> DataFrame:
+    """Of some `balance_rows`, each vessel's last, carrying the time of all of them."""
+    return (
+        balance.groupBy(*keys, "imono")
+        .agg(F.max(nulls_last(*_CLOSING_ORDER)).alias("last"), F.sum("_seconds").alias("_seconds"))
+        .select(*keys, "imono", *(f"last.{name}" for name in _CLOSING_ORDER), "_seconds")
+    )
 
 
 def added_rows(
@@ -197,12 +220,15 @@ def booked_additions(
     cutoffs: Cutoffs,
     versions: Sequence[date],
     rules: BookingRules = BookingRules(),
+    balance: DataFrame | None = None,
 ) -> DataFrame:
     """`added_rows` with their hours and with totals that continue those of ``history``.
 
-    One closing row per vessel stands in for the history, so only the new rows are sorted.
+    One closing row per vessel stands in for the history, so only the new rows are sorted. Given
+    a ``balance`` that sums up the history's `balance_rows`, no row of the history is read at all.
     """
-    closing = _closing_rows(history, cutoffs, versions)
+    balance = balance_rows(history) if balance is None else balance
+    closing = _closing_rows_by_version(balance, cutoffs, versions)
     rows = materialize(_together(closing, added_rows(increments, cutoffs, versions)))
     return (
         _book(rows, [VERSION, "imono"], rules)
@@ -248,12 +274,19 @@ def _with_exact_seconds(kept: DataFrame) -> DataFrame:
     return kept.withColumn("_seconds", to_seconds(F.col("hours")))
 
 
-def _history_columns(history: DataFrame, increments: DataFrame) -> list[str]:
-    inputs = dict.fromkeys([*increments.columns, *history.columns])
-    return quoted([*(name for name in inputs if name not in BOOKED_COLUMNS), *BOOKED_COLUMNS])
+def _total_hours() -> Column:
+    return F.when(F.col("imono").isNotNull(), to_hours(F.col("_total"))).otherwise(0.0)
+
+
+def _history_columns(history: DataFrame, increments: DataFrame) -> list[Column | str]:
+    inputs = {field.name.lower(): field for field in (*increments.schema, *history.schema)}
+    passing = [field for name, field in inputs.items() if name not in BOOKED_COLUMNS]
+    return [*with_headers(passing), *BOOKED_COLUMNS]
 
 
-def _closing_rows(history: DataFrame, cutoffs: Cutoffs, versions: Sequence[date]) -> DataFrame:
+def _closing_rows_by_version(
+    balance: DataFrame, cutoffs: Cutoffs, versions: Sequence[date]
+) -> DataFrame:
     """Per version, each vessel's last kept row, carrying all of its kept hours.
 
     Most versions keep the same rows of the history, so they are summed once for all of those.
@@ -263,13 +296,8 @@ def _closing_rows(history: DataFrame, cutoffs: Cutoffs, versions: Sequence[date]
         sharing[_limits(cutoffs, version)[None]].append(version)
     limits = F.posexplode(array_literal(sharing, "timestamp_ntz")).alias("_limit", "_until")
     version = F.explode(array_literal(sharing.values(), "array<date>")[F.col("_limit")])
-    closing = [*REPORT_ORDER, "spantype"]
-    return (
-        _before_limit(_with_exact_seconds(history).select("*", limits))
-        .groupBy("_limit", "imono")
-        .agg(F.max(nulls_last(*closing)).alias("last"), F.sum("_seconds").alias("_seconds"))
-        .select(version.alias(VERSION), "imono", "_seconds", *(f"last.{name}" for name in closing))
-    )
+    closing = closing_rows(_before_limit(balance.select("*", limits)), "_limit")
+    return closing.withColumn(VERSION, version).drop("_limit")
 
 
 def _unbooked_history(history: DataFrame, increments: DataFrame, cutoffs: Cutoffs) -> DataFrame:
@@ -308,7 +336,7 @@ def _seconds(carry_over: bool) -> Column:
 
 def _book(rows: DataFrame, keys: list[str], rules: BookingRules) -> DataFrame:
     timeline = _with_previous_report(rows, keys, rules)
-    summing_ties = ("spantype", "_seconds")
+    summing_ties = ("spantype", "_seconds", *(name for name in _LAST_TIES if name in rows.columns))
     if rules.tie_columns:
         timeline, summing_ties = timeline.tie_breaker("_tie", rules.tie_columns), ("_tie",)
     last_span_type = _last_span_type(rules.carry_over)
@@ -319,6 +347,6 @@ def _book(rows: DataFrame, keys: list[str], rules: BookingRules) -> DataFrame:
             _seconds=_seconds(rules.carry_over),
         )
         .running_sum(summing_ties, _total=F.col("_seconds"))
-        .with_columns(hours=to_hours(F.col("_seconds")), cumulative_hours=to_hours(F.col("_total")))
+        .with_columns(hours=to_hours(F.col("_seconds")), cumulative_hours=_total_hours())
         .rows()
     )

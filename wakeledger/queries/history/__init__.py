@@ -5,6 +5,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wakeledger.functions.times import on_days
+from wakeledger.jobs.adoption import adopt_histories
 from wakeledger.jobs.cylinder_oil import run_cylinder_oil
 from wakeledger.jobs.hours import HOURS_COLUMNS, HoursJob
 from wakeledger.jobs.loads import load_opening_history
@@ -65,6 +67,22 @@ def hours_history_versions(spark: SparkSession, folder: str) -> DataFrame:
     return job.version_report()
 
 
+def hours_history_correction(spark: SparkSession, folder: str) -> DataFrame:
+    """The history after a corrected opening history has arrived, just before the latest run."""
+    warehouse = Warehouse.temporary(spark)
+    increments = read_checked(spark, folder, "report_increments")
+    runs = distinct_days(increments)
+    load_opening_history(warehouse, read_checked(spark, folder, "hours_history"))
+    job = HoursJob(warehouse, export_headers={})
+    job.run(increments, runs[:-1])
+    files, latest = read_table(spark, folder, "hours_history_files"), max(runs, default=None)
+    adopt_histories(warehouse, hours_history=files, strict=False, run_date=latest)
+    job.run(increments.where(on_days(runs[-1:])), runs[-1:])
+    *placing, hours, total = HOURS_COLUMNS
+    kept = "vesselname", "aveoutput", "feed_rate", "remarks"
+    return job.history().select(*placing, *kept, hours, total)
+
+
 def cylinder_oil_end_to_end(
     spark: SparkSession, folder: str, run_date: date = date(2024, 1, 4)
 ) -> DataFrame:

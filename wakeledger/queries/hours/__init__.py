@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wakeledger.jobs.dashboards import as_shown, export_hours_history
+from wakeledger.jobs.dashboards import SORTED_HOURS, as_shown, export_hours_history
 from wakeledger.jobs.loads import rebuild_opening_history
 from wakeledger.plans import hours
 from wakeledger.plans.reports import wanted_reports
@@ -23,7 +23,7 @@ def hours_history_csv_export(spark: SparkSession, folder: str) -> DataFrame:
     history = rebuild_opening_history(warehouse, read_checked(spark, folder, "noon_reports"))
     rows = history.select("imono", *(name for name in history.columns if name != "imono"))
     export_hours_history(warehouse, rows)
-    path = warehouse.export_path("hours_history")
+    path = warehouse.export_path(SORTED_HOURS)
     return read_numbered_csv_export(spark, path, as_shown(rows).schema)
 
 

@@ -1,4 +1,4 @@
-"""Operating the daily jobs: whole runs, restarts, the archive and the log."""
+"""Operating the daily jobs: whole runs, restarts, compaction, the archive and the log."""
 
 from contextlib import suppress
 from datetime import date
@@ -10,8 +10,10 @@ from wakeledger.concurrency import run_together
 from wakeledger.jobs import tallies
 from wakeledger.jobs.adoption import adopt_histories
 from wakeledger.jobs.audit import GENERATOR_BOILER_JOB
+from wakeledger.jobs.compaction import compact_stores
 from wakeledger.jobs.generator_boiler import GeneratorBoilerJob, RunStopped, append_boiler_history
 from wakeledger.jobs.hours import HoursJob
+from wakeledger.jobs.loads import load_opening_history
 from wakeledger.jobs.snapshots import archive_inputs, archive_report
 from wakeledger.plans import plausibility
 from wakeledger.plans.boiler import BoilerFilter, Thresholds
@@ -86,6 +88,25 @@ def daily_run_resume(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("completed", F.col("batch_date").isin(finished))
 
 
+def store_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact what all runs have stored, repeat the earliest run, and count rows and files."""
+    warehouse = Warehouse.temporary(spark)
+    tables = "consumption", "roster", "hours_history", "report_increments"
+    consumption, roster, opening, increments = (read_checked(spark, folder, own) for own in tables)
+    deliveries, job = Deliveries(consumption, roster), GeneratorBoilerJob(warehouse, export=False)
+    load_opening_history(warehouse, opening)
+    runs, _ = run_together(
+        spark,
+        lambda: job.catch_up(deliveries),
+        lambda: HoursJob(warehouse, version_per_run=True).catch_up(increments),
+    )
+    before = materialize(tallies.store_sizes(warehouse))
+    compact_stores(warehouse)
+    compacted = materialize(tallies.store_sizes(warehouse))
+    job.run(deliveries, runs[:1])
+    return tallies.compaction_report(before, compacted, tallies.store_sizes(warehouse))
+
+
 def raw_input_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every run's inputs unchanged under the day before it, and count what was stored."""
     archive = Warehouse.temporary(spark).archive

@@ -14,7 +14,7 @@ from wakeledger.jobs.adoption import adopt_histories
 from wakeledger.jobs.cylinder_oil import full_history_job
 from wakeledger.jobs.generator_boiler import GeneratorBoilerJob
 from wakeledger.jobs.hours import HOURS_COLUMNS, HoursJob
-from wakeledger.jobs.tallies import monthly_export_report
+from wakeledger.jobs.tallies import monthly_export_report, recovery_report
 from wakeledger.plans.history import import_history
 from wakeledger.sources.inputs import Deliveries, ReportDatabase
 from wakeledger.sources.markers import CONTROL_FEED, INCREMENT_FEED
@@ -30,9 +30,10 @@ from wakeledger.streaming.triggers import ControlTrigger, IncrementTrigger
 
 def stream_marker_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the generator and boiler job and the extract once for each control marker."""
-    trigger = _control_trigger(Warehouse.temporary(spark), folder)
-    replay(trigger.start, _markers(spark, folder, CONTROL_FEED))
-    return trigger.report()
+    warehouse = Warehouse.temporary(spark)
+    replay(_control_trigger(warehouse, folder).start, _markers(spark, folder, CONTROL_FEED))
+    stored = "ledger_rows", "boiler_rows", "extract_rows"
+    return recovery_report(warehouse).select("batch_date", *stored)
 
 
 def stream_fleet_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +41,7 @@ def stream_fleet_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     boiler, hours = read_tables(spark, folder, "boiler_history_files", "hours_history_files")
     adopt_histories(warehouse, boiler_history=boiler, hours_history=hours, strict=False)
-    job = full_history_job(warehouse, warehouse.opening_history.read(), export_headers={})
+    job = full_history_job(warehouse, export_headers={})
     replay(_control_trigger(warehouse, folder, job).start, _markers(spark, folder, CONTROL_FEED))
     return monthly_export_report(warehouse)
 
@@ -105,7 +106,7 @@ def _control_trigger(
 ) -> ControlTrigger:
     return ControlTrigger(
         GeneratorBoilerJob(warehouse),
-        lambda _runs: Deliveries.from_folder(warehouse.spark, folder),
+        lambda runs: Deliveries.from_folder(warehouse.spark, folder, runs),
         lambda: ReportDatabase.from_folder(warehouse.spark, folder),
         hours=hours,
     )

@@ -1,26 +1,25 @@
 """Tables that grow by one partition per day."""
 
-import hashlib
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from wakeledger.columns import aligned
 from wakeledger.functions.times import on_days
-from wakeledger.schemas import SchemaError, quoted, schema_of
+from wakeledger.schemas import quoted
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.filesystem import Folder, Journal
-from wakeledger.sources.partitions import replace_partitions
+from wakeledger.sources.partitions import partition_days, replace_partitions
 from wakeledger.sources.tables import small_table
-from wakeledger.sources.versioned_table import VersionedTable
 
 
 class DailyTable:
     """An ordinary partitioned table, ``<path>/<day_column>=yyyy-MM-dd``, in Parquet or CSV.
 
     A run writes its own days only, so earlier days are never read or rewritten, and a repeated
-    run replaces its rows instead of adding them again. Parquet columns are matched by name: a
+    run replaces its rows instead of adding them again. Parquet columns are matched by header: a
     column that a later run brings is null in the earlier days. Until the first write, the table is
     empty and has the ``declared`` columns.
 
@@ -52,7 +51,8 @@ class DailyTable:
 
         A day without any row is emptied, unless ``clear_absent`` is off.
         """
-        self._widen_schema(rows.schema)
+        known = self._schema()
+        rows, schema = aligned(rows, known)
         rows = rows.where(on_days(days, self.day_column))
         if not self._mirrors_input:
             # Rebalancing gathers small days into few files and splits large ones over many tasks.
@@ -60,6 +60,9 @@ class DailyTable:
         replace_partitions(
             rows, self.path, self.day_column, days, self._format, self._options, clear_absent
         )
+        # The union of all columns is kept on record, so that readers need not open every file.
+        if schema != known:
+            self._schemas.append(schema.jsonValue())
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all days, or of the given ones."""
@@ -74,56 +77,14 @@ class DailyTable:
 
     def days(self) -> list[date]:
         """The days that have a partition, in order."""
-        prefix = f"{self.day_column}="
-        names = (name for name in self._folder.names() if name.startswith(prefix))
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in names]
+        return partition_days(self._folder, self.day_column)
 
     def _partition(self, day: date) -> str:
         return self._folder.child(f"{self.day_column}={day}")
 
     def _schema(self) -> StructType:
-        records = self._schemas.records()
-        return StructType.fromJson(records[-1]) if records else StructType()
-
-    def _widen_schema(self, incoming: StructType) -> None:
-        """Keep the union of all columns on record, so that readers need not open every file."""
-        known = {field.name: field.dataType for field in self._schema()}
-        arriving = {field.name: field.dataType for field in incoming}
-        changed = [name for name, kind in arriving.items() if known.get(name, kind) != kind]
-        if changed:
-            raise SchemaError(f"{self.path}: the type of {', '.join(changed)} has changed")
-        if arriving.keys() - known.keys():
-            self._schemas.append(schema_of(**(known | arriving)).jsonValue())
-
-
-class History(DailyTable):
-    """A daily table that may continue rows ``adopted`` from before its first run.
-
-    Those are stored beside it and belong to no day, so no run can replace them.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, declared: StructType):
-        super().__init__(spark, path, declared)
-        self.adopted = VersionedTable(spark, f"{path}_adopted")
-
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
-        """All rows, or those of the given days, among which None stands for the adopted ones."""
-        rows = super().read(days)
-        if (days is None or None in days) and self.adopted.labels():
-            return rows.unionByName(self.adopted.read(), allowMissingColumns=True)
-        return rows
-
-    def stamp(self, last: date) -> str:
-        """A digest that changes with every adoption, and every write to a day up to ``last``.
-
-        Spark names the files of each write anew, so listing them is enough.
-        """
-        digest = hashlib.sha256(" ".join(self.adopted.labels()).encode())
-        for day in self.days():
-            if day <= last:
-                files = Folder(self.spark, self._partition(day)).names()
-                digest.update(f"/{day}/{' '.join(files)}".encode())
-        return digest.hexdigest()
+        record = self._schemas.last()
+        return StructType.fromJson(record) if record else StructType()
 
 
 def distinct_days(rows: DataFrame, day_column: str = "batch_date") -> list[date]:

@@ -3,23 +3,24 @@
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from datetime import date
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wakeledger.columns import header_of
 from wakeledger.schemas import BIGINT, TEXT, schema_of
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.filesystem import Folder
+from wakeledger.sources.history_table import Run, run_label, run_labels
 from wakeledger.sources.partitions import replace_partitions
 from wakeledger.sources.tables import small_table
 
 # Where a whole export goes once a newer one has taken its place. Nothing reads it again.
 SUPERSEDED = "_superseded"
 
-_RUN, _NO_RUN = "export_run", "adopted"
+_RUN = "export_run"
 
 
 def export_csv(
@@ -41,18 +42,18 @@ def export_runs(
     rows: DataFrame,
     path: str,
     headers: Mapping[str, str],
-    runs: Collection[date | None],
+    runs: Collection[Run],
     show_date: bool = True,
 ) -> None:
     """Replace only the files of ``runs`` in an export that has one subfolder per run.
 
     ``rows`` are those runs' rows by ``batch_date``. None stands for the rows of no run.
     """
-    run = F.coalesce(F.col("batch_date").cast("string"), F.lit(_NO_RUN))
-    filed = _headed(rows.withColumn(_RUN, run), headers)
-    labels = [str(day or _NO_RUN) for day in runs]
-    shown = filed if show_date else filed.drop("batch_date")
-    replace_partitions(shown, path, _RUN, labels, "csv", CSV_OPTIONS)
+    filed = rows.withColumn(_RUN, run_labels())
+    # This is the one header that the subfolders' names leave no room for.
+    renamed = {field.name: field.name for field in rows.schema if header_of(field).lower() == _RUN}
+    shown = _headed(filed if show_date else filed.drop("batch_date"), {**headers, **renamed})
+    replace_partitions(shown, path, _RUN, list(map(run_label, runs)), "csv", CSV_OPTIONS)
 
 
 def export_lines(rows: DataFrame, path: str, header: Column, order: Sequence[str]) -> None:
@@ -100,8 +101,21 @@ def read_numbered_csv_export(spark: SparkSession, path: str, schema: StructType)
     )
 
 
+def headers_of(rows: DataFrame, headers: Mapping[str, str]) -> list[str]:
+    """The header of each column: that in ``headers``, or else the one it was delivered under."""
+    return [headers.get(field.name, header_of(field)) for field in rows.schema]
+
+
+def set_aside(folder: Folder, name: str, exports: Folder) -> str:
+    """Move a replaced entry out of its readers' way, and return its new place in ``exports``."""
+    aside = f"{SUPERSEDED}/{name}-{uuid.uuid4().hex}"
+    exports.subfolder(SUPERSEDED).create()
+    folder.move(name, exports.child(aside))
+    return aside
+
+
 def _headed(rows: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    return rows.toDF(*(headers.get(name, name) for name in rows.columns))
+    return rows.toDF(*headers_of(rows, headers))
 
 
 @contextmanager
@@ -113,17 +127,14 @@ def _replacement(spark: SparkSession, path: str) -> Iterator[str]:
     current = Folder(spark, path)
     if others := [name for name in current.names() if not name.startswith("part-")]:
         raise FileExistsError(f"{path} is not an earlier export: it holds {others[0]}")
-    above, _, name = current.path.rpartition("/")
-    parent = Folder(spark, above or ".")
+    parent, name = current.parent(), current.name
     with parent.temporary("_draft") as own_path:
         draft = Folder(spark, own_path)
         yield draft.child(name)
         if not current.exists():
             draft.move(name, path)
             return
-        aside = f"{SUPERSEDED}/{name}-{uuid.uuid4().hex}"
-        Folder(spark, parent.child(SUPERSEDED)).create()
-        parent.move(name, parent.child(aside))
+        aside = set_aside(parent, name, parent)
         try:
             draft.move(name, path)
         except BaseException:

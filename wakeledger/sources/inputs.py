@@ -3,25 +3,31 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
-from datetime import date
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date, datetime
 from functools import partial, reduce
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from wakeledger.columns import union_by_header, without_clashes
 from wakeledger.concurrency import run_together
 from wakeledger.functions.times import on_days
-from wakeledger.schemas import CSV_RECORDS, TABLES, check_schemas
+from wakeledger.schemas import CSV_RECORDS, DATE, TABLES, check_schema, check_schemas, extended
 from wakeledger.sources.archive import SOURCE_FILE
-from wakeledger.sources.csv_files import CsvInput
+from wakeledger.sources.csv_files import OTHER_FIELDS, CsvInput
 from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.database import Database
 from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.layouts import DELIVERED
+from wakeledger.sources.partitions import partition_days
 from wakeledger.sources.tables import read_stored, small_table
 
+Faults = Mapping[date, Exception]
+
 
 class ReportDatabase(NamedTuple):
     """The five source tables of the extract, under their own names."""
@@ -40,9 +46,16 @@ class ReportDatabase(NamedTuple):
         return cls(*(rows.select(TABLES[table].names) for table, rows in stored.items()))
 
     @classmethod
-    def from_jdbc(cls, spark: SparkSession, database: Database) -> ReportDatabase:
-        """The tables in the database itself."""
-        return cls(*(database.read(spark, table) for table in cls._fields))
+    def from_jdbc(
+        cls, spark: SparkSession, database: Database, since: datetime | None = None
+    ) -> ReportDatabase:
+        """The tables in the database itself, or as much of them as the reports ``since`` need."""
+        least = defaultdict(dict)
+        if since:
+            least["noon_reports"] = least["feed_rate"] = {"reporttime": since}
+            if (first := database.lowest(spark, "noon_reports", reporttime=since)) is not None:
+                least["engine_info"] = {"eventid": first}
+        return cls(*(database.read(spark, table, **least[table]) for table in cls._fields))
 
 
 class Deliveries(NamedTuple):
@@ -50,17 +63,30 @@ class Deliveries(NamedTuple):
 
     Inputs that came as CSV also have their ``csv_records``: the text of every record as delivered,
     with the reason for any that could not be loaded.
+
+    Where each run has files of its own, more is known: which deliveries have ``arrived``, be it
+    without a single row, and the ``faults`` of those that cannot be opened or lack a column.
     """
 
     consumption: DataFrame
     roster: DataFrame
     active_voyages: DataFrame | None = None
     csv_records: DataFrame | None = None
+    arrived: frozenset[date] = frozenset()
+    faults: Faults = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Deliveries:
-        """The deliveries of any number of runs in Parquet, with all the columns that they hold."""
-        return cls(**_read_all(spark, folder, DELIVERED))
+    def from_folder(
+        cls, spark: SparkSession, folder: str, runs: Collection[date] | None = None
+    ) -> Deliveries:
+        """The deliveries in Parquet, at least those of ``runs``, with all their columns.
+
+        In a table that is partitioned by ``batch_date``, each run's files are judged on their own.
+        """
+        readers = (partial(_read_delivered, spark, folder, table, runs) for table in DELIVERED)
+        tables, arrived, faults = zip(*run_together(spark, *readers))
+        all_faults = {run: error for own in faults for run, error in own.items()}
+        return cls(*tables, arrived=frozenset().union(*arrived), faults=all_faults)
 
     @classmethod
     def from_files(
@@ -83,26 +109,42 @@ class Deliveries(NamedTuple):
 
         Each of those may be one file or a folder of headed pieces.
         """
+
+        def read(run: date) -> Deliveries:
+            return cls.from_files(spark, run, [f"{folder}/{run}/{name}.csv" for name in DELIVERED])
+
+        arrived = frozenset(runs).intersection(csv_runs(spark, folder))
+        days, faults = _read_each(spark, arrived, read)
         schemas = *(TABLES[table] for table in DELIVERED), CSV_RECORDS
-        tables = [small_table(spark, [], schema) for schema in schemas]
-        for run in set(runs).intersection(csv_runs(spark, folder)):
-            day = cls.from_files(spark, run, [f"{folder}/{run}/{name}.csv" for name in DELIVERED])
-            tables = [a.unionByName(b, allowMissingColumns=True) for a, b in zip(tables, day)]
-        return cls(*tables)
+        nothing = [small_table(spark, [], schema) for schema in schemas]
+        tables = (reduce(union_by_header, parts) for parts in zip(nothing, *days.values()))
+        return cls(*tables, arrived, faults)
 
     def tables(self) -> dict[str, DataFrame]:
         """The inputs that are present."""
-        return {name: rows for name, rows in self._asdict().items() if rows is not None}
+        return {name: rows for name, rows in self._asdict().items() if isinstance(rows, DataFrame)}
 
     def runs(self) -> list[date]:
         """The dates on which any input was delivered."""
         dates = (rows.select("batch_date") for rows in self.tables().values())
-        return distinct_days(reduce(DataFrame.union, dates))
+        return sorted(self.arrived.union(distinct_days(reduce(DataFrame.union, dates))))
 
     def of_runs(self, runs: Collection[date]) -> Deliveries:
-        """Only what was delivered on the given dates."""
-        wanted = on_days(runs)
-        return Deliveries(**{name: rows.where(wanted) for name, rows in self.tables().items()})
+        """Only what was delivered on the given dates, and no row of a faulty delivery."""
+        wanted = on_days(run for run in runs if run not in self.faults)
+        return Deliveries(
+            **{name: rows.where(wanted) for name, rows in self.tables().items()},
+            arrived=self.arrived.intersection(runs),
+            faults={run: self.faults[run] for run in runs if run in self.faults},
+        )
+
+    def conformed(self) -> Deliveries:
+        """The inputs with all declared columns, and names for the others that clash with none.
+
+        An optional column that is absent is null. Any other is an error, as is a wrong type.
+        """
+        delivered = {name: rows for name, rows in self.tables().items() if name in DELIVERED}
+        return self._replace(**{name: _conformed(rows, name) for name, rows in delivered.items()})
 
 
 def csv_runs(spark: SparkSession, folder: str) -> list[date]:
@@ -114,3 +156,55 @@ def csv_runs(spark: SparkSession, folder: str) -> list[date]:
 def _read_all(spark: SparkSession, folder: str, tables: Collection[str]) -> dict[str, DataFrame]:
     readers = (partial(read_stored, spark, folder, table) for table in tables)
     return dict(zip(tables, run_together(spark, *readers)))
+
+
+def _conformed(rows: DataFrame, table: str) -> DataFrame:
+    declared = TABLES[table]
+    rows = without_clashes(rows, [*declared.names, SOURCE_FILE, OTHER_FIELDS])
+    for name in set(DELIVERED[table].optional) - set(rows.columns):
+        rows = rows.withColumn(name, F.lit(None).cast(declared[name].dataType))
+    return check_schema(rows, table)
+
+
+def _read_each(
+    spark: SparkSession, runs: Collection[date], read: Callable[[date], Any]
+) -> tuple[dict[date, Any], Faults]:
+    """In date order, what ``read`` gives for each run, and the errors of those that it fails on."""
+
+    def outcome(run: date) -> Any:
+        try:
+            return read(run)
+        except Exception as error:
+            return error
+
+    runs = sorted(runs)
+    found = dict(zip(runs, run_together(spark, *(partial(outcome, run) for run in runs))))
+    faults = {run: own for run, own in found.items() if isinstance(own, Exception)}
+    return {run: own for run, own in found.items() if run not in faults}, faults
+
+
+def _read_delivered(
+    spark: SparkSession, folder: str, table: str, runs: Collection[date] | None
+) -> tuple[DataFrame, list[date], Faults]:
+    """A table's sound rows and, if it has a partition per run, those runs and their faults."""
+    stored = Folder(spark, f"{folder}/{table}.parquet")
+    paths = {run: stored.child(f"batch_date={run}") for run in partition_days(stored, "batch_date")}
+    if not paths:
+        return read_stored(spark, folder, table), [], {}
+
+    def scan(schema: StructType, days: list[date]) -> DataFrame:
+        reader = spark.read.schema(extended(schema, batch_date=DATE)).options(basePath=stored.path)
+        return _conformed(reader.parquet(*map(paths.get, days)), table)
+
+    def sound_schema(run: date) -> StructType:
+        schema = spark.read.parquet(paths[run], mergeSchema=True).drop("batch_date").schema
+        scan(schema, [run])
+        return schema
+
+    arrived = [run for run in paths if runs is None or run in runs]
+    schemas, faults = _read_each(spark, arrived, sound_schema)
+    alike = defaultdict(list)
+    for run, schema in schemas.items():
+        alike[schema].append(run)
+    scans = (scan(*group) for group in alike.items())
+    return reduce(union_by_header, scans, small_table(spark, [], TABLES[table])), arrived, faults

@@ -1,5 +1,6 @@
 """Replacing some partitions of a folder and leaving the others as they are."""
 
+import re
 from collections.abc import Collection, Mapping
 from datetime import date
 
@@ -40,3 +41,9 @@ def replace_partitions(
     for partition, names in earlier_files.items():
         if files(partition) == names:
             writer(rows.drop(column).limit(0)).save(folder.child(partition))
+
+
+def partition_days(folder: Folder, column: str) -> list[date]:
+    """The dates, in order, for which there is a subfolder ``<column>=yyyy-MM-dd``."""
+    found = (re.fullmatch(rf"{column}=(\d{{4}}-\d\d-\d\d)", name) for name in folder.names())
+    return [date.fromisoformat(match[1]) for match in found if match]

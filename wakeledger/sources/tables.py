@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wakeledger.schemas import TABLES, check_schema
+from wakeledger.sources.filesystem import Folder
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -29,6 +30,13 @@ def read_checked(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return check_schema(read_stored(spark, folder, table), table)
 
 
+def scan_folders(parent: Folder, names: Sequence[str], schema: StructType) -> DataFrame:
+    """The Parquet files of some subfolders, or of none. A column that a file lacks is null."""
+    if not names:
+        return small_table(parent.spark, [], schema)
+    return parent.spark.read.schema(schema).parquet(*map(parent.child, names))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A table of a few Python tuples, embedded in the plan so that its size is known."""
     rows = list(rows)

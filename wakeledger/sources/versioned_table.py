@@ -1,17 +1,22 @@
 """Tables that a job replaces after reading them."""
 
-import uuid
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeledger.sources.filesystem import Folder, Journal
+from wakeledger.sources.commits import Change, CommitLog, Transaction
+from wakeledger.sources.filesystem import Folder
+from wakeledger.sources.tables import scan_folders
 
 ALL_ROWS = "true"
 
+_APART = "is_apart"
+
 
 class NewVersion(NamedTuple):
     """A version's notes, and the SQL condition for the rows it keeps of the one it extends."""
@@ -24,40 +29,61 @@ class VersionedTable:
     """A series of Parquet tables under labels that sort in order, such as ISO dates.
 
     Overwriting files that the same job reads would destroy them. Each version is written to a
-    folder of its own instead and entered in ``_versions`` last. Until then readers do not see it,
-    and a failed write leaves every earlier version as it was.
+    folder of its own instead and entered last, in ``_versions`` or in ``commits`` that it shares
+    with other tables. Until then readers do not see it, and a failed write leaves every earlier
+    version as it was.
 
     Folders never change, so a version that ``extends`` another shares that one's files instead
     of copying them.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, commits: CommitLog | None = None):
         self.path = path
-        self._journal = Journal(spark, f"{path}/_versions")
+        self._folder = Folder(spark, path)
+        self._commits = commits or CommitLog(spark, f"{path}/_versions")
 
     def publish(
-        self, rows: DataFrame, label: str, extends: str | None = None, **notes: Any
+        self,
+        rows: DataFrame,
+        label: str,
+        extends: str | None = None,
+        apart: str | None = None,
+        **notes: Any,
     ) -> DataFrame:
-        """Store a version, superseding only one of the same label. Returns ``rows`` as stored."""
-        folder = f"{label}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        self._enter(rows.schema, {label: NewVersion(notes)}, {label: folder}, extends)
-        return self._scan([folder], rows.schema)
+        """Store a version, superseding only one of the same label. Returns ``rows`` as stored.
+
+        Those that meet the SQL condition ``apart`` get a folder that `read` can skip.
+        """
+        with self._commits.transaction() as transaction:
+            own = self._write(transaction, rows, label, apart)
+            versions = {label: NewVersion(notes)}
+            transaction.commit(self._change(rows.schema, versions, {label: own}, extends))
+        return scan_folders(self._folder, list(own), rows.schema)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish ``rows`` as the next version of a table whose labels are serial numbers."""
-        return self.publish(rows, f"{len(self.labels()):06d}", **notes)
+        return self.publish(rows, self._next_label(), **notes)
+
+    def replacement(self, transaction: Transaction, rows: DataFrame) -> Change:
+        """As `replace`, but leave it to the caller to commit the version."""
+        label = self._next_label()
+        own = self._write(transaction, rows, label)
+        return self._change(rows.schema, {label: NewVersion({})}, {label: own})
 
     def publish_each(
         self, rows: DataFrame, column: str, versions: dict[str, NewVersion], extends: str
     ) -> None:
         """Store several versions in one pass. ``column`` holds the label that a row belongs to."""
-        parent = f"{max(versions)}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(column).parquet(f"{self.path}/{parent}")
-        written = Folder(self.spark, f"{self.path}/{parent}").names()
-        folders = {name.removeprefix(f"{column}="): f"{parent}/{name}" for name in written}
-        self._enter(rows.drop(column).schema, versions, folders, extends)
+        with self._commits.transaction() as transaction:
+            parts = self._write_parts(transaction, rows, max(versions), column)
+            own = {label: {folder: [ALL_ROWS]} for label, folder in parts.items()}
+            transaction.commit(self._change(rows.drop(column).schema, versions, own, extends))
+
+    def retain(self, count: int) -> None:
+        """Drop all versions but the last ``count``, which keep the folders that they share."""
+        if dropped := self.labels()[:-count]:
+            with self._commits.transaction() as transaction:
+                transaction.commit(Change(self._folder.name, {"versions": dict.fromkeys(dropped)}))
 
     def labels(self) -> list[str]:
         """The labels of the complete versions, oldest first."""
@@ -71,46 +97,85 @@ class VersionedTable:
         """The notes of the complete versions by label, oldest first."""
         return {label: version["notes"] for label, version in sorted(self._versions().items())}
 
+    def all_notes(self) -> list[dict]:
+        """The notes of every version that there has been."""
+        return [version["notes"] for version in self._ever_entered()]
+
     def folder_count(self, label: str) -> int:
-        """The number of folders that a version is spread over."""
-        return len(self._version(label)["folders"])
+        """The number of separately written folders that a version is spread over."""
+        return len({folder.partition("/")[0] for folder in self._version(label)["folders"]})
 
     def superseded(self) -> list[str]:
         """The paths that only versions before the latest need."""
-        versions = self._versions()
-        needed = versions[max(versions)]["folders"] if versions else {}
-        entered = (own for record in self._journal.records() for own in record["versions"].values())
-        folders = {folder for version in entered for folder in version["folders"]}
-        return [f"{self.path}/{folder}" for folder in sorted(folders - needed.keys())]
+        return self._unneeded_by(self.labels()[-1:])
+
+    def released(self) -> list[str]:
+        """The paths that no version needs any more."""
+        return self._unneeded_by(self.labels())
 
-    def read(self, label: str | None = None) -> DataFrame:
-        """One version; by default the one with the highest label."""
+    def read(
+        self, label: str | None = None, skip: Callable[[list[str]], bool] | None = None
+    ) -> DataFrame:
+        """One version; by default the one with the highest label.
+
+        ``skip`` tells from the SQL conditions that all of a folder's rows meet to leave it out.
+        """
         version = self._version(label)
         schema = StructType.fromJson(version["schema"])
         alike = defaultdict(list)
         for folder, conditions in version["folders"].items():
-            alike[" AND ".join(f"({condition})" for condition in conditions)].append(folder)
-        scans = (self._scan(folders, schema).where(kept) for kept, folders in alike.items())
-        return reduce(DataFrame.union, scans)
-
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
-
-    def _enter(
+            if not (skip and skip(conditions)):
+                alike[" AND ".join(f"({condition})" for condition in conditions)].append(folder)
+        scans = [scan_folders(self._folder, own, schema).where(kept) for kept, own in alike.items()]
+        return reduce(DataFrame.union, scans or [scan_folders(self._folder, [], schema)])
+
+    def _next_label(self) -> str:
+        return f"{int(max(self.labels(), default=-1)) + 1:06d}"
+
+    def _write(
+        self, transaction: Transaction, rows: DataFrame, label: str, apart: str | None = None
+    ) -> dict[str, list[str]]:
+        """The new folders, each with the conditions that its rows meet."""
+        if apart:
+            marked = rows.withColumn(_APART, F.expr(f"({apart}) IS TRUE"))
+            parts = self._write_parts(transaction, marked, label, _APART)
+            return {name: [apart if met == "true" else ALL_ROWS] for met, name in parts.items()}
+        name = transaction.new_folder(self._folder, label)
+        rows.write.parquet(self._folder.child(name))
+        return {name: [ALL_ROWS]}
+
+    def _write_parts(
+        self, transaction: Transaction, rows: DataFrame, label: str, column: str
+    ) -> dict[str, str]:
+        """The new folder for each value of a column."""
+        parent = transaction.new_folder(self._folder, label)
+        rows.write.partitionBy(column).parquet(self._folder.child(parent))
+        written = self._folder.subfolder(parent).names()
+        return {name.removeprefix(f"{column}="): f"{parent}/{name}" for name in written}
+
+    def _change(
         self,
         schema: StructType,
         versions: dict[str, NewVersion],
-        own_folders: dict[str, str],
-        extends: str | None,
-    ) -> None:
+        own_folders: dict[str, dict[str, list[str]]],
+        extends: str | None = None,
+    ) -> Change:
         shared = self._version(extends)["folders"] if extends else {}
         entries = {}
         for label, (notes, keeps) in versions.items():
             folders = {folder: sorted({*kept, keeps}) for folder, kept in shared.items()}
-            if label in own_folders:
-                folders[own_folders[label]] = [ALL_ROWS]
-            entries[label] = {"folders": folders, "notes": notes}
-        self._journal.append({"schema": schema.jsonValue(), "versions": entries})
+            entries[label] = {"folders": folders | own_folders.get(label, {}), "notes": notes}
+        return Change(self._folder.name, {"schema": schema.jsonValue(), "versions": entries})
+
+    def _unneeded_by(self, labels: list[str]) -> list[str]:
+        versions = self._versions()
+        needed = {folder for label in labels for folder in versions[label]["folders"]}
+        folders = {folder for version in self._ever_entered() for folder in version["folders"]}
+        return [self._folder.child(folder) for folder in sorted(folders - needed)]
+
+    def _ever_entered(self) -> list[dict]:
+        entries = self._commits.entries(self._folder.name)
+        return [version for entry in entries for version in entry["versions"].values() if version]
 
     def _version(self, label: str | None) -> dict:
         versions = self._versions()
@@ -121,8 +186,9 @@ class VersionedTable:
         return versions[label or max(versions)]
 
     def _versions(self) -> dict[str, dict]:
-        return {
-            label: version | {"schema": record["schema"]}
-            for record in self._journal.records()
-            for label, version in record["versions"].items()
+        latest = {
+            label: version and version | {"schema": entry["schema"]}
+            for entry in self._commits.entries(self._folder.name)
+            for label, version in entry["versions"].items()
         }
+        return {label: version for label, version in latest.items() if version}

@@ -16,12 +16,15 @@ from wakeledger.schemas import (
     extended,
 )
 from wakeledger.sources.archive import Archive
-from wakeledger.sources.daily_table import DailyTable, History
+from wakeledger.sources.commits import CommitLog
+from wakeledger.sources.daily_table import DailyTable
 from wakeledger.sources.exports import SUPERSEDED
 from wakeledger.sources.filesystem import Folder
+from wakeledger.sources.history_table import History
 from wakeledger.sources.ingested_files import IngestedFiles
 from wakeledger.sources.keyed_table import KeyedTable
 from wakeledger.sources.markers import Markers
+from wakeledger.sources.monthly_export import MonthlyExport
 from wakeledger.sources.run_log import RunLog
 from wakeledger.sources.scratch import scratch_folder
 from wakeledger.sources.versioned_table import VersionedTable
@@ -36,6 +39,8 @@ class Warehouse:
         self.log = RunLog(spark, self.path("run_log"))
         self.archive = Archive(spark, self.path("archive"))
         self.markers = Markers(spark, self.path("markers"))
+        # The three tables that an adoption changes share this, so that they can change together.
+        self.commits = CommitLog(spark, self.path("commits"))
 
         self.increments = DailyTable(
             spark,
@@ -44,18 +49,22 @@ class Warehouse:
             file_format="csv",
             mirrors_input=True,
         )
-        self.opening_history = VersionedTable(spark, self.path("opening_history"))
+        self.opening_history = VersionedTable(spark, self.path("opening_history"), self.commits)
         self.hours_history = VersionedTable(spark, self.path("hours_history"))
+        self.closing_rows = VersionedTable(spark, self.path("hours_closing_rows"))
+        self.hours_export = MonthlyExport(spark, self.export_path("hours_history"))
         self.current_reports = KeyedTable(spark, self.path("current_reports"), ["eventid"])
 
-        self.ledger = History(spark, self.path("compliance_ledger"), LEDGER)
+        self.ledger = History(spark, self.path("compliance_ledger"), LEDGER, self.commits)
         self.matrix_cells = VersionedTable(spark, self.path("matrix_cells"))
         self.missing_snapshots = DailyTable(
             spark, self.path("missing_snapshots"), day_column="snapshot_date"
         )
         self.roster_periods = VersionedTable(spark, self.path("roster_periods"))
 
-        self.boiler_history = History(spark, self.path("boiler_history"), BOILER_HISTORY)
+        self.boiler_history = History(
+            spark, self.path("boiler_history"), BOILER_HISTORY, self.commits
+        )
         self.clean_consumption = DailyTable(
             spark, self.path("clean_consumption"), mirrors_input=True
         )
@@ -80,12 +89,16 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def superseded(self) -> list[str]:
-        """The replaced exports and compacted merges, which no job will read again."""
+        """The folders of exports and tables that have been replaced, and no job will read again."""
         keyed = self.current_consumption.versions, self.current_reports.versions
         merged = *keyed, self.roster_periods, self.matrix_cells
+        histories = self.ledger, self.boiler_history, self.hours_history, self.closing_rows
         exports = Folder(self.spark, self.export_path(SUPERSEDED))
-        tables = (path for table in merged for path in table.superseded())
-        return [*map(exports.child, exports.names()), *tables]
+        return [
+            *map(exports.child, exports.names()),
+            *(path for table in merged for path in table.superseded()),
+            *(path for table in histories for path in table.released()),
+        ]
 
     def export_path(self, name: str) -> str:
         """The location of a CSV export."""
