@@ -10,6 +10,7 @@ from wakeledger.plans.boiler import MEASURES, RATE, Thresholds, boiler_history,
 from wakeledger.plans.compliance import named_rows, report_status
 from wakeledger.plans.consumption import REQUIRED_IDS, TEXT_FORMATS
 from wakeledger.plans.generators import EVENT_KEY
+from wakeledger.sources.daily_table import distinct_days
 from wakeledger.sources.keyed_table import KeyedTable
 from wakeledger.sources.scratch import materialize, scratch_scope
 from wakeledger.streaming.runner import start_stream
@@ -88,7 +89,8 @@ class BoilerWindows:
 class BoilerAlerts:
     """One alert per event with avoidable boiler use, however often the event is sent.
 
-    The events alerted so far are Spark's keyed state, so an arrival looks up only its own.
+    Spark's keyed state knows on which days each event was sent, so an arrival looks for earlier
+    alerts of its events only among those of these days.
     """
 
     READS = (*EVENT_KEY, "span_name", "machine_id", *MEASURES, "batch_date")
@@ -97,33 +99,34 @@ class BoilerAlerts:
         self.spark = spark
         self.path = path
         self.thresholds = thresholds
-        self._alerts = AppendSink(spark, f"{path}/alerts")
+        self._alerts = AppendSink(spark, f"{path}/alerts", by="batch_date")
 
     def start(self, consumption: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume following a stream of whole deliveries in date order."""
         earliest_then_greatest = F.struct("batch_date", -F.col(RATE))
-        new_alerts = (
+        events = (
             consumption.where(is_boiler_line() & self.thresholds.all_exceeded())
             .dropna(subset=EVENT_KEY)
-            # This names the micro-batch, also on a repeat, and so tells new events from resent.
-            .withColumn("seen", F.current_timestamp())
             .groupBy(EVENT_KEY)
             .agg(
                 F.min("batch_date").alias("batch_date"),
                 F.min_by(RATE, earliest_then_greatest).alias(RATE),
-                (F.min("seen") == F.max("seen")).alias("is_new"),
+                F.collect_set("batch_date").alias("sent_on"),
             )
-            .where("is_new")
-            .drop("is_new")
         )
-        writer = new_alerts.writeStream.outputMode("update").foreachBatch(self._raise)
+        writer = events.writeStream.outputMode("update").foreachBatch(self._raise)
         return start_stream(self.spark, writer, f"{self.path}/checkpoint", every)
 
     def read(self) -> DataFrame:
         """All alerts, each with the batch that raised it and its greatest rate in that batch."""
         return self._alerts.read()
 
-    def _raise(self, alerts: DataFrame, batch_id: int) -> None:
+    def _raise(self, events: DataFrame, batch_id: int) -> None:
         # Computing the rows is what saves the state, so it must happen on a repeat as well.
         with scratch_scope(self.spark):
-            self._alerts.append(materialize(alerts), batch_id)
+            events = materialize(events)
+            if batch_id:
+                days = distinct_days(events.select(F.explode("sent_on").alias("batch_date")))
+                earlier = self._alerts.read(days, before=batch_id)
+                events = events.join(earlier, list(EVENT_KEY), "left_anti")
+            self._alerts.append(events.drop("sent_on"), batch_id)
