@@ -80,3 +80,8 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: S
     """A column function applied to each of ``texts``."""
     rows = small_table(spark, ([text] for text in texts), schema_of(text=TEXT))
     return rows.select(function(F.col("text"))).toArrow().column(0).to_pylist()
+
+
+def fail(*_arguments, **_options) -> None:
+    """Stands in for any step that a test wants to go wrong."""
+    raise OSError("made to fail")

@@ -48,6 +48,11 @@ def exported(warehouse: Warehouse, name: str) -> list[list[str]]:
     return [parts[0][0], *(record for part in parts for record in part[1:])]
 
 
+def data_files(*folders: str) -> dict[Path, bytes]:
+    """The content of every file that Spark wrote under the folders."""
+    return {file: file.read_bytes() for own in folders for file in Path(own).rglob("part-*")}
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     def kind(field: pa.Field) -> str:
         return "instant" if getattr(field.type, "tz", None) else str(field.type)

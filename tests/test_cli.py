@@ -32,21 +32,33 @@ def test_a_marker_sets_off_all_three_jobs_once(run, warehouse):
         run("watch-deliveries --warehouse W --tables T")
         run("watch-increments --warehouse W --header ownership=Fleet")
     assert warehouse.ledger.days() == warehouse.increments.days() == [day(4), day(5)]
-    assert len(warehouse.hours_history.read("2024-01-05").columns) == 20
+    assert warehouse.hours_history.labels() == ["2024-01-05"]
+    assert len(exported(warehouse, "hours_history")[0]) == 20
     assert warehouse.log.read().where("step = 'finish' AND outcome = 'ok'").count() == 6
     assert "propelling_hours" in run("log --warehouse W --run-date 2024-01-05")
     assert exported(warehouse, "hours_history")[0][4] == "Fleet"
 
     assert "2 runs" in run("restate-boiler --warehouse W --machine 1 --above 0 0 0")
-    run("export --warehouse W")
+    assert "Freed 4 folders" in run("compact --warehouse W")
+    run("export --warehouse W --sorted")
     assert set(values(warehouse.boiler_history.read(), "machine_id")) == {(1,)}
+    whole = exported(warehouse, "hours_history_sorted")
+    assert sorted(whole) == sorted(exported(warehouse, "hours_history"))
+
+
+def test_a_marker_without_data_is_listed_as_open_until_it_is_dismissed(run):
+    run("announce --warehouse W --run-date 2023-06-01")
+    run("watch-deliveries --warehouse W --tables T")
+    listed = "2023-06-01  generator_boiler  failures: 1  read: nothing has been delivered\n"
+    assert run("open-runs --warehouse W") == listed
+    assert run("open-runs --warehouse W --dismiss 2023-06-01") == ""
 
 
 def test_the_hours_job_catches_up_and_exports(run, warehouse):
     run("open-history --warehouse W --from-reports T")
     assert "run of 2024-01-04" in run("hours --warehouse W --tables T --run-date 2024-01-04")
     assert "runs, from 2024-01-05" in run("hours --warehouse W --tables T --export")
-    assert list(Path(warehouse.export_path("hours_history")).glob("part-*.csv"))
+    assert list(Path(warehouse.export_path("hours_history")).glob("2024-01_*/part-*.csv"))
 
 
 def test_a_run_without_input_is_refused(run, warehouse):

@@ -69,5 +69,7 @@ def test_a_change_to_what_was_merged_makes_the_cells_anew(spark, warehouse):
     assert merged_cells(warehouse) == [(1, day(2), 1, True), (1, day(3), 1, True)]
     store_run(warehouse, 4)
     assert merged_cells(warehouse) == [(1, day(2), 1, True)]
-    warehouse.ledger.adopted.replace(ledger_rows(spark, 2, (1, 2, "missing")))
+    undated = F.lit(None).cast("date")
+    adopted = ledger_rows(spark, 2, (1, 2, "missing")).withColumn("batch_date", undated)
+    warehouse.ledger.write(adopted, [None])
     assert merged_cells(warehouse) == [(1, day(2), 2, False)]

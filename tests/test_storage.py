@@ -24,9 +24,11 @@ from wakeledger.sources.exports import (
     export_runs,
     read_numbered_csv_export,
 )
+from wakeledger.sources.filesystem import Journal
 from wakeledger.sources.scratch import materialize, scratch_folder, scratch_scope
 from wakeledger.sources.tables import read_table, small_table
 from wakeledger.sources.versioned_table import NewVersion, VersionedTable
+from wakeledger.sources.warehouse import Warehouse
 
 
 def numbers(spark, *rows: tuple):
@@ -207,6 +209,31 @@ def test_a_bad_run_stops_no_other(warehouse):
     with pytest.raises(OSError, match="bad record"):
         warehouse.log.carry_out("job", runs, work)
     assert warehouse.log.unfinished("job", runs) == [day(2)]
+    assert values(warehouse.log.read().where("outcome = 'failed'"), "run_date") == [(day(2),)]
+    assert list(warehouse.log.queue("job").waiting()) == [day(2)]
+
+
+def test_a_run_is_on_record_as_open_from_its_start_until_it_succeeds(spark, warehouse):
+    def after_a_restart() -> dict:
+        return Warehouse(spark, warehouse.root).log.queue("job").waiting()
+
+    for failures in (0, 1):
+        with pytest.raises(OSError), warehouse.log.attempt("job", [day(1)]):
+            assert after_a_restart()[day(1)].failures == failures
+            raise OSError("disk full")
+    assert after_a_restart() == {day(1): (2, "OSError: disk full")}
+    with warehouse.log.attempt("job", [day(1)]):
+        pass
+    assert after_a_restart() == {}
+
+
+def test_a_journal_finds_the_records_that_another_reader_of_it_added(spark, tmp_path):
+    writer, reader = Journal(spark, str(tmp_path)), Journal(spark, str(tmp_path))
+    assert reader.last() is None
+    for length in (1, 2, 7, 8, 23):
+        for number in range(len(reader.records()), length):
+            writer.append(number)
+        assert reader.records() == list(range(length)) and reader.last() == length - 1
 
 
 def test_jobs_that_end_at_the_same_moment_are_all_logged(spark, warehouse):
