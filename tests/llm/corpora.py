@@ -1,7 +1,7 @@
 """Small corpora, all of whose texts are made up for the tests."""
 
 import random
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -53,3 +53,16 @@ def lose_executor_data(spark: SparkSession) -> None:
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for cached in context.getPersistentRDDs().values():
         cached.unpersist(True)
+
+
+def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many bytes the tasks of some work write to shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    work()
+    return so_far() - before

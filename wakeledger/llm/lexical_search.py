@@ -6,7 +6,7 @@ A term is a run of ASCII letters, digits and characters outside ASCII. Only A to
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wakeledger.llm.arrays import packed, portions, run_starts, unpacked
 from wakeledger.llm.ball_tree import Ball, Leaders, SparseRows
 from wakeledger.llm.documents import text_or_empty
-from wakeledger.llm.staging import bounded_batches, in_small_batches, stage, stage_blocks
+from wakeledger.llm.staging import bounded_batches, in_small_batches, stage_blocks, stage_parts
 from wakeledger.operators.in_task import runs_in_task
 from wakeledger.operators.ranking import top_ranked
 from wakeledger.schemas import BIGINT, INT, schema_of
@@ -98,11 +98,9 @@ def rank_documents(
     texts = in_small_batches(docs).select(
         F.col("doc_id").cast("bigint"), text_or_empty().cast("binary").alias("text")
     )
-    rankings = (
-        stage(_ranked(batch, texts, k, scoring, block_bytes))
-        for batch in bounded_batches(asked, "terms", batch_terms)
-    )
-    return reduce(DataFrame.union, rankings, small_table(docs.sparkSession, [], RANKING))
+    batches = bounded_batches(asked, "terms", batch_terms)
+    rankings = (_ranked(batch, texts, k, scoring, block_bytes) for batch in batches)
+    return stage_parts(small_table(docs.sparkSession, [], RANKING), rankings)
 
 
 def _ranked(
@@ -128,7 +126,7 @@ def _ranked(
     )
     found = blocks.select("rows").mapInArrow(search, "item_id bigint, doc_id bigint, score bigint")
     best = top_ranked(found, ["item_id"], [F.desc("score"), "doc_id"], k)
-    return best.withColumnRenamed("rank_no", "rank").select(RANKING.names)
+    return best.withColumnRenamed("rank_no", "rank")
 
 
 def _counted(

@@ -1,11 +1,12 @@
 """Bounding the disk and memory that operators need while they work."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 from pyspark.sql import DataFrame, Row
 
 from wakeledger.session import set_defaults
-from wakeledger.sources.scratch import materialize, scratch_folder
+from wakeledger.sources.filesystem import Folder
+from wakeledger.sources.scratch import scratch_folder, scratch_scope
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
@@ -21,13 +22,32 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Nothing can need those again, so a job's disk use is that of its largest step, not their sum.
     """
+    return _written(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows")
+
+
+def stage_parts(nothing: DataFrame, parts: Iterable[DataFrame]) -> DataFrame:
+    """`stage` any number of parts one by one, as one table with the columns of ``nothing``."""
+    path, stored = f"{scratch_folder(nothing.sparkSession, 'parts')}/rows", nothing
+    for part in parts:
+        stored = _written(part.select(nothing.columns), path, "append")
+    return stored
+
+
+def stage_each(rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the steps in turn and `stage` each result.
+
+    Once that is stored, the step's own intermediate results and its input are freed.
+    """
     spark = rows.sparkSession
-    borrowed = set_defaults(spark, _RELEASE_SHUFFLES)
-    try:
-        return materialize(rows)
-    finally:
-        for key in borrowed:
-            spark.conf.unset(key)
+    results, free_input = Folder(spark, scratch_folder(spark, "steps")), None
+    for step in steps:
+        name, free_result = results.reserve("rows")
+        with scratch_scope(spark):
+            rows = _written(step(rows), results.child(name))
+        if free_input:
+            free_input()
+        free_input = free_result
+    return rows
 
 
 def stage_blocks(rows: DataFrame) -> DataFrame:
@@ -67,3 +87,14 @@ def bounded_batches(rows: DataFrame, column: str, limit: int) -> Iterator[list[R
         size += length
     if batch:
         yield batch
+
+
+def _written(rows: DataFrame, path: str, mode: str = "error") -> DataFrame:
+    spark = rows.sparkSession
+    borrowed = set_defaults(spark, _RELEASE_SHUFFLES)
+    try:
+        rows.write.parquet(path, mode)
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
+    return spark.read.schema(rows.schema).parquet(path)
