@@ -1,5 +1,8 @@
 """URL rules, and the Bloom filter cascade that looks them up."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +80,26 @@ def test_ties_conflicts_and_unusable_rules(spark):
         (4, None, "block"),
     ]
     assert set(values(judge_urls(rows, rules.limit(0)), "rule", "verdict")) == {(None, "allow")}
+
+
+def test_random_rules_give_the_verdicts_of_trying_every_rule(spark):
+    chance = random.Random(0)
+
+    def host_and_path(labels: int, steps: int) -> tuple[str, str]:
+        host = ".".join(chance.choices(["a", "b", "ab"], k=chance.randint(1, labels)))
+        return host, "/" + "".join(chance.choices("xy/", k=chance.randint(0, steps)))
+
+    rules = {host_and_path(3, 2): chance.choice(["allow", "block"]) for _ in range(60)}
+    urls = ["h://{}{}".format(*host_and_path(4, 4)) + chance.choice(["", "?x"]) for _ in range(500)]
+    expected = []
+    for number, url in enumerate(urls):
+        host, path = re.match(r"h://([^/]*)([^?]*)", url).groups()
+        fitting = (
+            (len(domain + prefix), len(domain), domain + prefix, verdict)
+            for (domain, prefix), verdict in rules.items()
+            if f".{host}".endswith(f".{domain}") and path.startswith(prefix)
+        )
+        expected.append((number, *max(fitting, default=(0, 0, None, "allow"))[2:]))
+    listed = [(*rule, verdict) for rule, verdict in rules.items()]
+    table = spark.createDataFrame(listed, "host string, path string, verdict string")
+    assert values(judge_urls(pages(spark, urls), table), "page_id", "rule", "verdict") == expected
