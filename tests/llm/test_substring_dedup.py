@@ -56,6 +56,17 @@ def test_many_small_shards_remove_exactly_the_repeated_windows(spark, large, bro
     assert 500 < sum(row.n_removed for row in found) < 3500
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 0])
+def test_colliding_fingerprints_hide_no_copy(spark, monkeypatch, broadcast_bytes):
+    # With this, any two windows with the same words in another order have the same fingerprint.
+    monkeypatch.setattr("wakeledger.llm.segment_links._MULTIPLIER", np.uint64(1))
+    rows = [(1, "a b c"), (2, "c b a"), (3, "x c b a"), (4, "b c a")]
+    rows += [(n, prose(n, 25, 8)) for n in range(5, 30)]
+    found = remove_repeated_passages(corpus(spark, rows), 3, 2, 1, broadcast_bytes).collect()
+    kept = {row.doc_id: row.text.split() for row in found}
+    assert kept == plain_kept_words(rows, 3) and kept[3] == ["x"]
+
+
 def test_a_passage_in_every_document_gives_one_link_each(spark):
     ids = spark.range(0, 600, numPartitions=3)
     texts = ids.selectExpr("id AS doc_id", "binary('a b c d') AS data")

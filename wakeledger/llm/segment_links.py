@@ -22,9 +22,10 @@ from wakeledger.operators.sizes import shuffle_partitions
 # The text that is fingerprinted at once, and the text whose windows one bucket holds on average.
 PORTION_BYTES = 5 * 2**20
 
-_WINDOW = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("segment", "<i4")])
+_WINDOW = np.dtype([("fingerprint", "<u8"), ("doc_id", "<i8"), ("start", "<i4")])
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _MARK_BITS = 21
+_LINK = ("doc_id", "segment", "source_id", "source_segment")
 
 
 def segment_links(texts: DataFrame, window: int, span: int) -> DataFrame:
@@ -33,48 +34,59 @@ def segment_links(texts: DataFrame, window: int, span: int) -> DataFrame:
     ``texts`` has a non-null ``doc_id`` and binary ``data``. For each window whose fingerprint also
     occurs under a smaller id, its segment is linked to one earlier segment that has it. A passage
     in many documents therefore gives one link per document, not one per pair.
+
+    A link also has ``windows``, with a bit for each window of the segment that it was made for.
     """
+    if not 1 <= span <= 64:
+        raise ValueError("a segment must have from 1 to 64 windows")
     size = texts.agg(F.sum(F.length("data"))).first()[0] or 0
     buckets = max(math.ceil(size / PORTION_BYTES), 4 * shuffle_partitions(texts.sparkSession))
-    scatter = partial(_scatter, window=window, span=span, buckets=buckets)
+    scatter = partial(_scatter, window=window, buckets=buckets)
+    schema = "doc_id bigint, segment int, source_id bigint, source_segment int, place int"
     return (
         texts.select("doc_id", "data")
         # A task that is run again must cut the same portions, in whatever order its rows come.
         .sortWithinPartitions("doc_id", "data")
         .mapInArrow(scatter, "bucket bigint, windows binary")
         .groupBy("bucket")
-        .applyInArrow(_link, "doc_id bigint, segment int, source_id bigint, source_segment int")
-        .distinct()
+        .applyInArrow(lambda bucket: _link(bucket, span), schema)
+        .groupBy(*_LINK)
+        .agg(F.expr("bit_or(shiftleft(1L, place)) AS windows"))
     )
 
 
+def window_fingerprints(texts: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The fingerprints of all windows of the texts in turn, and how many each text has."""
+    digests = [b"".join(map(xxhash.xxh3_64_digest, text.split())) for text in texts]
+    words = np.array([len(joined) // 8 for joined in digests])
+    hashes = np.frombuffer(b"".join([*digests, bytes(8 * window)]), np.uint64)
+    fingerprints = np.zeros(words.sum(), np.uint64)
+    for shift in range(window):
+        fingerprints += hashes[shift : shift + len(fingerprints)]
+        fingerprints *= _MULTIPLIER
+    counts = np.maximum(words - window + 1, 0)
+    return fingerprints[ranges(offsets_of(words)[:-1], counts)], counts
+
+
 @runs_in_task
 def _scatter(
-    batches: Iterator[pa.RecordBatch], window: int, span: int, buckets: int
+    batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for portion in portions(batch["data"], PORTION_BYTES):
-            windows = _spread_repeats(_windows(batch[portion], window, span))
+            windows = _spread_repeats(_windows(batch[portion], window))
             bucket = ((windows["fingerprint"] >> 32) * np.uint64(buckets) >> 32).astype(np.int64)
             order = np.sort(bucket << 32 | np.arange(len(bucket))) & 0xFFFFFFFF
             used, counts = np.unique(bucket, return_counts=True)
             yield pa.record_batch({"bucket": used, "windows": _pack(windows.take(order), counts)})
 
 
-def _windows(batch: pa.RecordBatch, window: int, span: int) -> np.ndarray:
-    digests = [b"".join(map(xxhash.xxh3_64_digest, data.as_py().split())) for data in batch["data"]]
-    words = np.array([len(joined) // 8 for joined in digests])
-    hashes = np.frombuffer(b"".join([*digests, bytes(8 * window)]), np.uint64)
-    fingerprints = np.zeros(words.sum(), np.uint64)
-    for shift in range(window):
-        fingerprints += hashes[shift : shift + len(fingerprints)]
-        fingerprints *= _MULTIPLIER
-
-    counts = np.maximum(words - window + 1, 0)
-    windows = np.empty(counts.sum(), _WINDOW)
-    windows["fingerprint"] = fingerprints[ranges(offsets_of(words)[:-1], counts)]
+def _windows(batch: pa.RecordBatch, window: int) -> np.ndarray:
+    fingerprints, counts = window_fingerprints(batch["data"].to_pylist(), window)
+    windows = np.empty(len(fingerprints), _WINDOW)
+    windows["fingerprint"] = fingerprints
     windows["doc_id"] = np.repeat(batch["doc_id"].to_numpy(), counts)
-    windows["segment"] = ranges(np.zeros_like(counts), counts) // span
+    windows["start"] = ranges(np.zeros_like(counts), counts)
     return windows
 
 
@@ -93,15 +105,16 @@ def _spread_repeats(windows: np.ndarray) -> np.ndarray:
     return np.concatenate([windows[~repeated], repeats[~later], anchors, salted[later]])
 
 
-def _link(bucket: pa.Table) -> pa.Table:
+def _link(bucket: pa.Table, span: int) -> pa.Table:
     windows = _unpack(bucket["windows"].combine_chunks())
     repeats, firsts = _with_firsts(windows[_may_repeat(windows["fingerprint"])])
     sources = repeats[firsts]
     links = {
         "doc_id": repeats["doc_id"],
-        "segment": repeats["segment"],
+        "segment": repeats["start"] // span,
         "source_id": sources["doc_id"],
-        "source_segment": sources["segment"],
+        "source_segment": sources["start"] // span,
+        "place": repeats["start"] % span,
     }
     later = pa.table(links).filter(repeats["doc_id"] > sources["doc_id"])
     return later.sort_by([("doc_id", "ascending"), ("segment", "ascending")])

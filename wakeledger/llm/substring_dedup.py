@@ -6,8 +6,9 @@ that reach the length threshold are removed.
 
 Streaming everything through every automaton would grow with the square of the corpus. So window
 fingerprints first tell which segments are worth having as reference text, and which shards each
-segment needs to visit. They only choose the route: the automata compare the words themselves. A
-fingerprint collision can thus never remove a word, though it could hide a repeated window.
+segment needs to visit. They only choose the route: the automata compare the words themselves. If
+they do not find a window where its fingerprint pointed, two fingerprints have collided, and that
+window is looked up by its words in one more pass. So a collision neither removes nor hides a word.
 """
 
 import math
@@ -16,14 +17,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wakeledger.llm.documents import KEY_TYPE, boxed, document_key, text_or_empty, unboxed
-from wakeledger.llm.segment_links import segment_links
-from wakeledger.llm.staging import in_small_batches, stage
+from wakeledger.llm.segment_links import segment_links, window_fingerprints
+from wakeledger.llm.staging import bounded_batches, in_small_batches, stage, stage_parts
 from wakeledger.llm.suffix_automaton import SuffixAutomaton, size_bound
 from wakeledger.operators.in_task import runs_in_task
+from wakeledger.operators.sizes import shuffle_partitions
 from wakeledger.operators.skew import lookup_join
 
 WINDOW_WORDS = 13
@@ -31,14 +33,18 @@ SEGMENT_WINDOWS = 64
 SHARD_SEGMENTS = 256
 BROADCAST_BYTES = 48 * 2**20
 
-# A task streams this many times a shard's segments through its automaton, so sending it pays.
+# A task streams this many times a shard's segments through its automaton, so building it pays.
 _VISITS_PER_SEGMENT = 4
 # Neighbouring segments share a shard, in runs of at most this part of it.
 _RUNS_PER_SHARD = 16
 # The bundle number of reference text, as opposed to text that visits a shard.
 _REFERENCE = -1
+_BUNDLES_PER_TASK = 16
+# The bytes of collided fingerprints that one pass looks for.
+_COLLIDED_BYTES = 2**23
 
 _KEY = f"key {KEY_TYPE}"
+_MATCH = f"{_KEY}, start bigint, end bigint, missed binary, fingerprint binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _CUT = pa.struct(
     {"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64(), "removed": _SPANS}
@@ -71,13 +77,11 @@ def remove_repeated_passages(
     segments = stage(
         texts.join(routes, "doc_id").mapInArrow(
             partial(_cut_segments, window=window, span=segment_windows),
-            f"{_KEY}, start bigint, shard bigint, bundle bigint, words binary",
+            f"{_KEY}, start bigint, shard bigint, bundle bigint, windows bigint, words binary",
         )
     )
-    paired = _with_automata(segments, shards, segment_windows + window - 1, broadcast_bytes)
-    spans = paired.mapInArrow(
-        partial(_maximal_matches, window=window), f"{_KEY}, start bigint, end bigint"
-    )
+    matches = stage(_matches(segments, shards, window, segment_windows, broadcast_bytes))
+    spans = matches.where("missed IS NULL").unionByName(_found_elsewhere(matches, texts, window))
     found = stage(spans.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("spans")))
 
     result_type = (
@@ -106,45 +110,78 @@ def _routes(links: DataFrame, shard_segments: int) -> tuple[DataFrame, DataFrame
         return f"pmod(xxhash64({doc_id}, {segment} div {run}), {count}) AS shard"
 
     visits = stage(
-        links.selectExpr("doc_id", "segment", shard("source_id", "source_segment")).distinct()
+        links.groupBy("doc_id", "segment", F.expr(shard("source_id", "source_segment"))).agg(
+            F.bit_or("windows").alias("windows")
+        )
     )
     bundles = F.ceil(F.count("*") / (_VISITS_PER_SEGMENT * shard_segments))
     shards = stage(visits.groupBy("shard").agg(bundles.alias("bundles")))
-    visiting = lookup_join(visits, shards, ["shard"], "inner").selectExpr(
-        "doc_id", "segment", "shard", "pmod(xxhash64(doc_id, segment), bundles) AS bundle"
-    )
-    routes = visiting.union(references.selectExpr("*", shard("doc_id", "segment"), f"{_REFERENCE}"))
-    stops = F.collect_list(F.array("segment", "shard", "bundle")).alias("stops")
+    bundle = F.expr("pmod(xxhash64(doc_id, segment), bundles)")
+    visiting = lookup_join(visits, shards, ["shard"], "inner").withColumn("bundle", bundle)
+    held = references.selectExpr("*", shard("doc_id", "segment"), f"{_REFERENCE}L AS bundle")
+    routes = visiting.drop("bundles").unionByName(held.withColumn("windows", F.lit(0)))
+    stops = F.collect_list(F.array("segment", "shard", "bundle", "windows")).alias("stops")
     return stage(routes.groupBy("doc_id").agg(stops)), shards
 
 
-def _with_automata(
-    segments: DataFrame, shards: DataFrame, segment_words: int, broadcast_bytes: int
+def _matches(
+    segments: DataFrame, shards: DataFrame, window: int, span: int, broadcast_bytes: int
 ) -> DataFrame:
-    """Each bundle of ``visitors`` beside its shard's ``automaton``.
+    """The `_maximal_matches` of each bundle of visitors with its shard's automaton.
 
-    The automata are broadcast if the bound on their size allows it. Beyond that, each is copied
-    only to the tasks that hold its own bundles.
+    The automata are broadcast if the bound on their size allows it. Beyond that, a shard's text,
+    a tenth of the size, goes to each of its bundles, and the automaton is built there.
     """
     is_reference = F.col("bundle") == _REFERENCE
-    references = segments.where(is_reference).select("shard", "key.doc_id", "words")
-    automata = (
-        references.join(shards, "shard")
-        .groupBy("shard")
-        .applyInArrow(_build_automaton, "shard bigint, bundles bigint, automaton binary")
-    )
-    bundles = (
-        segments.where(~is_reference)
+    references, visitors = segments.where(is_reference), segments.where(~is_reference)
+    count, text_bytes = references.agg(F.count("*"), F.sum(F.length("words"))).first()
+    # A stated number keeps Spark from merging partitions, which are small but much work.
+    bundles = shards.agg(F.sum("bundles")).first()[0] or 0
+    tasks = max(shuffle_partitions(segments.sparkSession), bundles // _BUNDLES_PER_TASK)
+
+    if size_bound(count * (span + window), text_bytes or 0) <= broadcast_bytes:
+        by_shard = references.repartition(tasks, "shard").groupBy("shard")
+        automata = by_shard.applyInArrow(_packed_automaton, "shard bigint, automaton binary")
+        return (
+            visitors.repartition(tasks, "shard", "bundle")
+            .groupBy("shard", "bundle")
+            .agg(F.collect_list(F.struct("key", "start", "windows", "words")).alias("visitors"))
+            .join(F.broadcast(automata), "shard")
+            .mapInArrow(partial(_visit_packed, window=window), _MATCH)
+        )
+
+    def build_and_visit(bundle: pa.Table) -> pa.Table:
+        own = bundle["is_reference"].to_numpy()
+        return _maximal_matches(_automaton(bundle.filter(own)), bundle.filter(~own), window)
+
+    every_bundle = F.explode(F.expr("sequence(0L, bundles - 1)"))
+    copies = references.join(shards, "shard").withColumn("bundle", every_bundle).drop("bundles")
+    return (
+        visitors.withColumn("is_reference", F.lit(False))
+        .unionByName(copies.withColumn("is_reference", F.lit(True)))
+        .repartition(tasks, "shard", "bundle")
         .groupBy("shard", "bundle")
-        .agg(F.collect_list(F.struct("key", "start", "words")).alias("visitors"))
+        .applyInArrow(build_and_visit, _MATCH)
     )
-    count, text_bytes = references.agg(F.count("*"), F.sum(F.length("words"))).first()
-    if size_bound(count * (segment_words + 1), text_bytes or 0) <= broadcast_bytes:
-        paired = bundles.join(F.broadcast(automata), "shard")
-    else:
-        copies = automata.withColumn("bundle", F.explode(F.expr("sequence(0L, bundles - 1)")))
-        paired = bundles.join(copies.hint("merge"), ["shard", "bundle"])
-    return paired.select("automaton", "visitors")
+
+
+def _found_elsewhere(matches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """The missed windows that an earlier document has all the same. Mostly none was missed."""
+    missed = matches.where("missed IS NOT NULL")
+
+    def first_holders(batch: list[Row]) -> DataFrame:
+        wanted = np.sort(np.frombuffer(b"".join(row.fingerprint for row in batch), np.uint64))
+        search = partial(_occurrences, wanted=wanted, window=window)
+        found = texts.select("doc_id", "data").mapInArrow(search, "missed binary, holder bigint")
+        return found.groupBy("missed").agg(F.min("holder").alias("holder"))
+
+    collided = missed.select("fingerprint").distinct()
+    holders = stage_parts(
+        missed.selectExpr("missed", "key.doc_id AS holder").limit(0),
+        map(first_holders, bounded_batches(collided, "fingerprint", _COLLIDED_BYTES)),
+    )
+    joined = lookup_join(missed, holders, ["missed"], "inner")
+    return joined.where("holder < key.doc_id").drop("holder")
 
 
 @runs_in_task
@@ -152,7 +189,7 @@ def _cut_segments(
     batches: Iterator[pa.RecordBatch], window: int, span: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        stops = batch["stops"].flatten().flatten().to_numpy().reshape(-1, 3)
+        stops = batch["stops"].flatten().flatten().to_numpy().reshape(-1, 4)
         starts, passages = stops[:, 0] * span, []
         for data, count in zip(batch["data"], batch["stops"].value_lengths().to_pylist()):
             words = data.as_py().split()
@@ -164,30 +201,75 @@ def _cut_segments(
                 "start": starts,
                 "shard": stops[:, 1],
                 "bundle": stops[:, 2],
+                "windows": stops[:, 3],
                 "words": pa.array(passages, pa.binary()),
             }
         )
 
 
-def _build_automaton(shard: pa.Table) -> pa.Table:
-    passages = set(zip(shard["doc_id"].to_pylist(), shard["words"].to_pylist()))
-    data = SuffixAutomaton.of(passages).to_bytes()
-    return shard[:1].select(["shard", "bundles"]).append_column("automaton", [[data]])
+def _automaton(references: pa.Table) -> SuffixAutomaton:
+    ids = references["key"].combine_chunks().field("doc_id")
+    return SuffixAutomaton.of(set(zip(ids.to_pylist(), references["words"].to_pylist())))
+
+
+def _packed_automaton(shard: pa.Table) -> pa.Table:
+    return shard[:1].select(["shard"]).append_column("automaton", [[_automaton(shard).to_bytes()]])
+
+
+def _visit_packed(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for data, visitors in zip(batch["automaton"], batch["visitors"]):
+            automaton = SuffixAutomaton.from_bytes(data.as_py())
+            bundle = pa.Table.from_struct_array(visitors.values)
+            yield from _maximal_matches(automaton, bundle, window).to_batches()
+
+
+def _maximal_matches(automaton: SuffixAutomaton, visitors: pa.Table, window: int) -> pa.Table:
+    """The visitors' maximal matches of at least ``window`` words, as ``start`` and ``end``.
+
+    They are followed by the windows that were linked to this shard but are not in it. Only these
+    have their words as ``missed``, and their ``fingerprint``.
+    """
+    keys, texts = visitors["key"].combine_chunks(), visitors["words"].to_pylist()
+    lengths = automaton.matching_statistics(texts, keys.field("doc_id").to_numpy())
+    goes_on = np.diff(lengths, append=0) > 0
+    visitor, last = np.nonzero((lengths >= window) & ~goes_on)
+    spans = [np.column_stack([visitor, last + 1 - lengths[visitor, last], last + 1])]
+    missed, fingerprints = [None] * len(visitor), [None] * len(visitor)
+
+    unmatched = lengths[:, window - 1 :] < window
+    linked = visitors["windows"].to_numpy()[:, None] >> np.arange(unmatched.shape[1]) & 1
+    for visitor, first in np.argwhere(linked & unmatched):
+        # Different texts under one id share their links, so the window may not exist.
+        if len(words := texts[visitor].split()[first : first + window]) == window:
+            spans.append([(visitor, first, first + window)])
+            missed.append(b" ".join(words))
+            fingerprints.append(window_fingerprints(missed[-1:], window)[0].tobytes())
+
+    visitor, first, end = np.vstack(spans).T
+    offsets = visitors["start"].to_numpy()[visitor]
+    return pa.table(
+        {
+            "key": keys.take(visitor),
+            "start": offsets + first,
+            "end": offsets + end,
+            "missed": pa.array(missed, pa.binary()),
+            "fingerprint": pa.array(fingerprints, pa.binary()),
+        }
+    )
 
 
-def _maximal_matches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _occurrences(
+    batches: Iterator[pa.RecordBatch], wanted: np.ndarray, window: int
+) -> Iterator[pa.RecordBatch]:
+    """The words of each window whose fingerprint is among the ascending ``wanted`` ones."""
     for batch in batches:
-        for automaton, visitors in zip(batch["automaton"], batch["visitors"]):
-            keys, starts, words = visitors.values.flatten()
-            lengths = SuffixAutomaton.from_bytes(automaton.as_py()).matching_statistics(
-                words.to_pylist(), keys.field("doc_id").to_numpy()
-            )
-            goes_on = np.diff(lengths, append=0) > 0
-            visitor, last = np.nonzero((lengths >= window) & ~goes_on)
-            ends = starts.to_numpy()[visitor] + last + 1
-            yield pa.record_batch(
-                {"key": keys.take(visitor), "start": ends - lengths[visitor, last], "end": ends}
-            )
+        for doc_id, data in zip(batch["doc_id"].to_pylist(), batch["data"].to_pylist()):
+            own, _ = window_fingerprints([data], window)
+            if len(starts := np.flatnonzero(wanted[np.searchsorted(wanted[:-1], own)] == own)):
+                words = data.split()
+                found = list({b" ".join(words[at : at + window]) for at in starts})
+                yield pa.record_batch({"missed": found, "holder": [doc_id] * len(found)})
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -98,7 +98,7 @@ class SuffixAutomaton:
     def _symbols(self, texts: Sequence[bytes]) -> np.ndarray:
         alphabet = {word: number for number, word in enumerate(self.words.tobytes().split(), 1)}
         split = [text.split() for text in texts]
-        counts = np.array([len(words) for words in split])
+        counts = np.array([len(words) for words in split], np.int64)
         symbols = np.full((len(texts), counts.max(initial=0)), _UNKNOWN)
         found = map(alphabet.get, chain.from_iterable(split), repeat(_UNKNOWN))
         symbols[np.arange(symbols.shape[1]) < counts[:, None]] = np.fromiter(found, np.int64)
