@@ -1,7 +1,10 @@
 """Language identification: features, learner, calibration and held-out accuracy."""
 
+import math
 import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +35,61 @@ def test_ngram_counts_equal_those_of_the_spelt_out_ngrams():
 
 def test_the_l1_penalty_leaves_a_useless_feature_at_zero():
     examples = [Example(np.array([n % 2, 2]), np.array([1, 0.1]), n % 2) for n in range(50)]
-    weights = Ftrl(l1=0.3).fit(examples, features=3, classes=2)
-    assert weights[:2].argmax(axis=1).tolist() == [0, 1] and not weights[2].any()
+    weights = Ftrl(l1=0.3).fit(examples, classes=2)
+    assert weights.features.tolist() == weights.classes.tolist() == [0, 1]
+    assert (weights.values > 0).all()
+
+
+def test_the_weights_are_those_of_the_published_update_rule():
+    chance, learner = np.random.default_rng(0), Ftrl(alpha=0.5, l1=0.2, epochs=2)
+    examples = [Example(chance.permutation(12)[:3], chance.random(3), n % 3) for n in range(20)]
+    sums = {(at, label): (0, 0) for features, _, label in examples for at in features}
+
+    def weight(pair) -> float:
+        z, n = sums.get(pair, (0, 0))
+        scale = (learner.beta + math.sqrt(n)) / learner.alpha + learner.l2
+        return 0 if abs(z) <= learner.l1 else -(z - math.copysign(learner.l1, z)) / scale
+
+    for features, inputs, label in examples * 2:
+        given = list(zip(features, inputs))
+        odds = [math.exp(sum(weight((at, own)) * x for at, x in given)) for own in range(3)]
+        for (at, x), own in product(given, range(3)):
+            if (at, own) in sums:
+                (z, n), slope = sums[at, own], x * (odds[own] / sum(odds) - (own == label))
+                pull = (math.sqrt(n + slope**2) - math.sqrt(n)) / learner.alpha
+                sums[at, own] = z + slope - pull * weight((at, own)), n + slope**2
+    found = {(at, own): value for at, own, value in zip(*learner.fit(examples, 3))}
+    assert found == pytest.approx({pair: weight(pair) for pair in sums if weight(pair)}, abs=1e-5)
+
+
+def test_scores_are_the_softmax_of_plain_tf_idf_and_ties_go_to_the_first_language(spark):
+    def counted(text: str) -> dict[int, int]:
+        (ngrams,) = count_ngrams(pa.array([text]))
+        return dict(zip(ngrams.features, ngrams.counts))
+
+    model, text = train_language_model(corpus(spark, LABELLED)), "kala zurg borz borz"
+    holders = Counter(feature for row in LABELLED for feature in counted(row[1]))
+    vector = {
+        feature: (1 + math.log(count)) * (1 + math.log(41 / (1 + holders[feature])))
+        for feature, count in counted(text).items()
+    }
+    logits = np.zeros(2)
+    for feature, language, weight in zip(*model.weights):
+        logits[language] += weight * vector.get(feature, 0) / math.hypot(*vector.values())
+    chance = 1 / (1 + math.exp((logits[0] - logits[1]) / model.temperature))
+    docs = corpus(spark, [(1, text)])
+    found = identify_languages(docs, model).first()
+    assert (found.lang_pred, found.score) == ("zu", pytest.approx(chance, abs=1e-5))
+    undecided = replace(model, weights=model.weights._replace(values=0 * model.weights.values))
+    assert values(identify_languages(docs, undecided), "lang_pred", "score") == [("ka", 0.5)]
+
+
+def test_any_number_of_junk_labels_leaves_the_real_languages_recognised(spark):
+    junk = [(n, chr(0x4E00 + n) * 3, None, f"junk {n}") for n in range(1500)]
+    model = train_language_model(corpus(spark, LABELLED + junk))
+    assert len(model.languages) == 1502 and len(model.weights.values) < 20_000
+    docs = corpus(spark, [(1, "mika kala"), (2, "borz zurg")])
+    assert values(identify_languages(docs, model), "lang_pred") == [("ka",), ("zu",)]
 
 
 def test_the_temperature_undoes_overconfidence():
@@ -77,14 +133,13 @@ def test_odd_rows_get_defined_predictions(spark):
     assert values(keep_identified(docs, model, languages=["zu"]), "doc_id") == [(4,)]
 
 
-def test_a_low_score_rejects_only_texts_long_enough_to_judge(spark):
+def test_a_low_score_rejects_a_text_of_any_length(spark):
     model = train_language_model(corpus(spark, LABELLED))
     mixed = "kala mika zurg " * 20
     docs = corpus(spark, [(1, "kala mika " * 30), (2, mixed), (3, mixed[:-1]), (4, "4 + 5")])
     clear, *doubtful, _ = (row.score for row in sorted(identify_languages(docs, model).collect()))
     bar = (clear + max(doubtful)) / 2
-    assert values(keep_identified(docs, model, bar), "doc_id") == [(1,), (3,)]
-    assert values(keep_identified(docs, model, bar, short_text=0), "doc_id") == [(1,)]
+    assert values(keep_identified(docs, model, bar), "doc_id") == [(1,)]
     assert keep_identified(docs, model, bar, languages=["zu"]).isEmpty()
 
 

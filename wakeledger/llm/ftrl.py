@@ -5,12 +5,13 @@ The learner is FTRL-Proximal from McMahan et al., "Ad Click Prediction: a View f
 (ICML 2017).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
+from wakeledger.llm.arrays import offsets_of, ranges
 from wakeledger.operators.in_task import runs_in_task
 
 _TEMPERATURES = np.geomspace(0.05, 20, 241)
@@ -24,6 +25,23 @@ class Example(NamedTuple):
     label: int
 
 
+class Weights(NamedTuple):
+    """The ``values`` of some pairs of a feature and a class. All others are 0."""
+
+    features: np.ndarray
+    classes: np.ndarray
+    values: np.ndarray
+
+    def tables(self, classes: int, step: int = 8) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For every ``step`` classes, the features they use and a line of weights for each."""
+        for first in range(0, classes, step):
+            own = (self.classes >= first) & (self.classes < first + step)
+            features, lines = np.unique(self.features[own], return_inverse=True)
+            table = np.zeros((len(features), min(step, classes - first)), np.float32)
+            table[lines, self.classes[own] - first] = self.values[own]
+            yield features, table
+
+
 @dataclass(frozen=True)
 class Ftrl:
     """Follow-the-regularised-leader with per-weight step sizes and elastic-net penalties.
@@ -38,20 +56,30 @@ class Ftrl:
     l2: float = 0.01
     epochs: int = 4
 
-    def fit(self, examples: Sequence[Example], features: int, classes: int) -> np.ndarray:
-        """The weights, by feature and class, after some passes over the examples as ordered."""
-        linear, squared = np.zeros((2, features, classes), np.float32)
-        for _ in range(self.epochs):
-            for at, values, label in examples:
-                own_linear, own_squared = linear[at], squared[at]
-                weights = self._leader(own_linear, own_squared)
-                errors = softmax(values @ weights)
-                errors[label] -= 1
-                gradient = np.outer(values, errors)
-                squared[at] = grown = own_squared + gradient**2
-                pull = (np.sqrt(grown) - np.sqrt(own_squared)) / self.alpha
-                linear[at] = own_linear + gradient - pull * weights
-        return self._leader(linear, squared)
+    def fit(self, examples: Sequence[Example], classes: int) -> Weights:
+        """The weights that are not zero after some passes over the examples as ordered.
+
+        A class has a weight only for the features that occur in its own examples. So the state is
+        never larger than the examples, however many classes there are.
+        """
+        occurring = [at.astype(np.int64) * classes + label for at, _, label in examples]
+        features, owners = np.divmod(np.unique(np.concatenate(occurring)), classes)
+        offsets = offsets_of(np.bincount(features))
+        linear, squared = np.zeros((2, len(owners)), np.float32)
+        for at, values, label in list(examples) * self.epochs:
+            counts = offsets[at + 1] - offsets[at]
+            slots, inputs = ranges(offsets[at], counts), np.repeat(values, counts)
+            own_classes, own_linear, own_squared = owners[slots], linear[slots], squared[slots]
+            weights = self._leader(own_linear, own_squared)
+            errors = softmax(np.bincount(own_classes, weights * inputs, classes))
+            errors[label] -= 1
+            gradient = inputs * errors.astype(np.float32)[own_classes]
+            squared[slots] = grown = own_squared + gradient**2
+            pull = (np.sqrt(grown) - np.sqrt(own_squared)) / self.alpha
+            linear[slots] = own_linear + gradient - pull * weights
+        weights = self._leader(linear, squared)
+        used = weights != 0
+        return Weights(*(own[used].astype(np.int32) for own in (features, owners)), weights[used])
 
     def _leader(self, linear: np.ndarray, squared: np.ndarray) -> np.ndarray:
         shrunk = np.clip(linear, -self.l1, self.l1) - linear
@@ -75,11 +103,11 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
         return 1.0
     count, classes = logits.shape
     doubt = 1 / (count + 2)
-    targets = np.eye(classes)[labels] * (1 - doubt) + doubt / classes
     margins = logits.astype(float) - logits.max(axis=1, keepdims=True)
+    true_margins = margins[np.arange(count), labels]
+    aimed_at = (1 - doubt) * true_margins.sum() + doubt * margins.sum() / classes
 
     def loss(temperature: float) -> float:
-        scaled = margins / temperature
-        return np.log(np.exp(scaled).sum(axis=1)).sum() - (targets * scaled).sum()
+        return np.log(np.exp(margins / temperature).sum(axis=1)).sum() - aimed_at / temperature
 
     return float(min(_TEMPERATURES, key=loss))

@@ -1,8 +1,10 @@
 """Language identification by logistic regression on TF-IDF character n-grams."""
 
+from bisect import bisect_left
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -10,28 +12,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakeledger.llm.documents import boxed, text_or_empty, unboxed
-from wakeledger.llm.ftrl import Example, Ftrl, fit_temperature, softmax
+from wakeledger.llm.ftrl import Example, Ftrl, Weights, fit_temperature, softmax
 from wakeledger.llm.ngrams import FEATURES, NgramCounts, count_ngrams
-from wakeledger.llm.staging import in_small_batches
+from wakeledger.llm.staging import in_small_batches, stage
 from wakeledger.operators.in_task import runs_in_task
+from wakeledger.operators.skew import lookup_join
 
 UNDETERMINED = "und"
 SAMPLE_SIZE = 6000
-MAX_LANGUAGES = 1000
-SHORT_TEXT = 300
 
 # One sampled document in this many calibrates the scores instead of training the weights.
 _CALIBRATION_STEP = 5
+# Each is also used as an excerpt of one of these lengths, so that scores hold for short texts.
+_EXCERPT_CHARACTERS = (20, 40, 80, 160)
+_PARAMETERS = """languages array<string>, features array<int>, classes array<int>,
+    values array<float>, temperature double"""
+
+
+class _Scorer:
+    """Weighs n-grams for a few languages at a time, so that no table of all weights is needed."""
+
+    def __init__(self, weights: Weights, languages: int, idf: np.ndarray):
+        tables = weights.tables(languages)
+        self._tables = [(used, np.pad(table, [(1, 0), (0, 0)])) for used, table in tables]
+        self._idf = idf
+
+    def logits(self, ngrams: NgramCounts) -> np.ndarray:
+        values, logits = ngrams.tf_idf(self._idf)[:, None], []
+        for used, table in self._tables:
+            lines = np.zeros(FEATURES, np.int32)
+            lines[used] = np.arange(1, len(table))
+            votes = table.take(lines[ngrams.features], axis=0) * values
+            logits.append(np.add.reduceat(votes, ngrams.offsets[:-1]))
+        return np.hstack(logits)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Row i of ``weights`` belongs to ``features[i]``; all other features weigh nothing."""
+    """The classes of ``weights`` are the places in ``languages``, which is in code point order."""
 
     languages: list[str]
     idf: np.ndarray
-    features: np.ndarray
-    weights: np.ndarray
+    weights: Weights
     temperature: float
 
     def prediction(self, text: Column) -> Column:
@@ -39,22 +61,19 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double")
         def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            rows = np.full(FEATURES, len(self.features))
-            rows[self.features] = np.arange(len(self.features))
-            weights = np.pad(self.weights, [(0, 1), (0, 0)])
+            scorer = _Scorer(self.weights, len(self.languages), self.idf)
             for texts in batches:
                 for ngrams in count_ngrams(texts):
-                    yield self._judge(ngrams, weights.take(rows[ngrams.features], axis=0))
+                    yield self._judge(ngrams, scorer)
 
         # The mark keeps the optimizer from predicting once more for each use of the result.
         return predict.asNondeterministic()(text)
 
-    def _judge(self, ngrams: NgramCounts, weights: np.ndarray) -> pa.StructArray:
+    def _judge(self, ngrams: NgramCounts, scorer: _Scorer) -> pa.StructArray:
         names = np.array([*self.languages, UNDETERMINED], object)
         best, scores = np.full(len(ngrams.has_letter), -1), np.zeros(len(ngrams.has_letter))
         if self.languages:
-            votes = weights * ngrams.tf_idf(self.idf)[:, None]
-            logits = np.add.reduceat(votes, ngrams.offsets[:-1])[ngrams.has_letter]
+            logits = scorer.logits(ngrams)[ngrams.has_letter]
             chances = softmax(logits.astype(float) / self.temperature)
             best[ngrams.has_letter], scores[ngrams.has_letter] = chances.argmax(1), chances.max(1)
         return pa.StructArray.from_arrays([pa.array(names[best]), scores], ["lang_pred", "score"])
@@ -66,24 +85,22 @@ def train_language_model(
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 
     Document frequencies are counted over all of them. The weights and the temperature are fitted
-    in one task, on the whole texts of at most ``sample_size`` of them, chosen by a hash and in
-    equal shares for all languages. The model does not depend on row order or partitioning.
+    in one task, on the whole texts of at most ``sample_size`` of them, chosen by a hash: half in
+    equal shares for all languages, and half in proportion to their rows. The model knows the
+    languages in that sample, however many, and does not depend on row order or partitioning.
     Repeated rows count each time. Without any usable row, the model knows no language.
     """
     labelled = in_small_batches(docs).where(F.col("lang").isNotNull() & _has_letter())
-    counts = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    idf = _inverse_frequencies(labelled, sum(counts.values()))
-    fit = partial(_fit, languages=list(counts), idf=idf, learner=learner)
-    schema = "features array<int>, weights array<float>, temperature double"
-    features, weights, temperature = (
-        _sample(labelled, counts, sample_size).mapInArrow(fit, schema).collect()[0]
-        if counts
-        else ([], [], 1.0)
-    )
-    table = np.array(weights, np.float32).reshape(len(features), len(counts))
-    return LanguageModel(list(counts), idf, np.array(features, np.int32), table, temperature)
+    counts = stage(labelled.groupBy("lang").count())
+    languages, documents = counts.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    idf = _inverse_frequencies(labelled, documents)
+    share = 1 / max(1, documents) + 1 / (languages * F.col("count"))
+    rates = counts.select("lang", (share * sample_size / 2).alias("rate"))
+    fit = partial(_fit, idf=idf, learner=learner)
+    fitted = _sample(labelled, rates, sample_size).mapInArrow(fit, _PARAMETERS).toArrow()
+    names, *weights = (column.combine_chunks().flatten() for column in fitted.columns[:-1])
+    (temperature,) = fitted["temperature"].to_pylist() or [1.0]
+    return LanguageModel(names.to_pylist(), idf, Weights(*map(np.array, weights)), temperature)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -101,19 +118,16 @@ def keep_identified(
     model: LanguageModel,
     min_score: float = 0.5,
     languages: Collection[str] | None = None,
-    short_text: int = SHORT_TEXT,
 ) -> DataFrame:
     """The unchanged rows whose text is in one of ``languages`` (default: any) with ``min_score``.
 
-    A low score marks a long text as mixed or foreign. In a few sentences, one name or address is
-    enough to cause it, so a text of fewer than ``short_text`` characters is taken to be in its
-    likeliest language whatever the score. A text without a letter is always rejected, and a model
-    that knows no language has no grounds to reject any other.
+    A low score marks a text of any length as mixed or foreign. A text without a letter is always
+    rejected, and a model that knows no language has no grounds to reject any other.
     """
     if not model.languages:
         return docs.where(_has_letter())
     wanted = F.col("guess.lang_pred").isin(*(model.languages if languages is None else languages))
-    credible = (F.col("guess.score") >= min_score) | (F.length("document.text") < short_text)
+    credible = F.col("guess.score") >= min_score
     judged = boxed(in_small_batches(docs), guess=model.prediction(text_or_empty()))
     return unboxed(judged.where(wanted & credible))
 
@@ -140,33 +154,46 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"feature": seen, "texts": totals[seen]})
 
 
-def _sample(labelled: DataFrame, counts: dict[str, int], size: int) -> DataFrame:
+def _sample(labelled: DataFrame, rates: DataFrame, size: int) -> DataFrame:
     """At most ``size`` rows, in one partition and in a reproducible random order."""
-    rates = [size / len(counts) / count for count in counts.values()]
-    rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("lang")]
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "lang", "text"), 11) / 2**53
-    drawn = labelled.select("text", "lang", lot.alias("lot")).where(F.col("lot") < rate)
-    return drawn.orderBy("lot").limit(size).repartition(1).sortWithinPartitions("lot")
+    rated = lookup_join(labelled.select("text", "lang", lot.alias("lot")), rates, ["lang"], "inner")
+    drawn = rated.where("lot < rate")
+    return drawn.orderBy("lot").limit(size).repartition(1).sortWithinPartitions(F.xxhash64("lot"))
 
 
 def _fit(
-    batches: Iterator[pa.RecordBatch], languages: list[str], idf: np.ndarray, learner: Ftrl
+    batches: Iterator[pa.RecordBatch], idf: np.ndarray, learner: Ftrl
 ) -> Iterator[pa.RecordBatch]:
-    examples = []
-    for batch in batches:
-        labels = map(languages.index, batch["lang"].to_pylist())
-        for ngrams in count_ngrams(batch["text"]):
-            cuts = ngrams.offsets[1:-1]
-            features, values = np.split(ngrams.features, cuts), np.split(ngrams.tf_idf(idf), cuts)
-            examples += map(Example, features, values, labels)
-
+    """One row of `_PARAMETERS`, or none for an empty sample."""
+    rows = [row for batch in batches for row in batch.select(["text", "lang"]).to_pylist()]
+    if not rows:
+        return
+    languages = sorted({row["lang"] for row in rows})
     aside = slice(_CALIBRATION_STEP - 1, None, _CALIBRATION_STEP)
-    held_out = examples[aside]
-    del examples[aside]
-    weights = learner.fit(examples, FEATURES, len(languages))
-    logits = np.array([values @ weights[features] for features, values, _ in held_out])
-    temperature = fit_temperature(logits, np.array([example.label for example in held_out]))
-    used = np.flatnonzero(weights.any(axis=1)).astype(np.int32)
-    yield pa.record_batch(
-        {"features": [used], "weights": [weights[used].ravel()], "temperature": [temperature]}
-    )
+    held_out, true_labels = _with_excerpts(rows[aside], languages)
+    del rows[aside]
+
+    texts, labels = _with_excerpts(rows, languages)
+    examples, remaining = [], iter(labels)
+    for ngrams in count_ngrams(texts):
+        cuts = ngrams.offsets[1:-1]
+        features, values = np.split(ngrams.features, cuts), np.split(ngrams.tf_idf(idf), cuts)
+        examples += map(Example, features, values, remaining)
+    weights = learner.fit(examples, len(languages))
+
+    scorer = _Scorer(weights, len(languages), idf)
+    logits = np.array([own for ngrams in count_ngrams(held_out) for own in scorer.logits(ngrams)])
+    fitted = {"languages": languages, **weights._asdict()}
+    fitted["temperature"] = fit_temperature(logits, true_labels)
+    yield pa.record_batch({name: [value] for name, value in fitted.items()})
+
+
+def _with_excerpts(rows: list[dict], languages: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Each text followed by an excerpt from its middle, and the number of the language of both."""
+    texts = []
+    for row, length in zip(rows, cycle(_EXCERPT_CHARACTERS)):
+        start = max(0, len(row["text"]) - length) // 2
+        texts += [row["text"], row["text"][start : start + length]]
+    labels = np.repeat([bisect_left(languages, row["lang"]) for row in rows], 2)
+    return pa.array(texts, pa.large_string()), labels

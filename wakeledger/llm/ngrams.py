@@ -14,7 +14,7 @@ FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
 
 # A text's number shares 32 bits with a feature, and a portion's arrays should stay in cache.
-_PORTION_TEXTS = 2 ** (32 - FEATURE_BITS)
+_PORTION_TEXTS = 2**10
 _PORTION_BYTES = 2**17
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE, _FIRST_COMBINING_MARK = 0x20, 0x300
