@@ -134,8 +134,10 @@ def test_furniture_that_the_corpus_never_showed_is_dropped(spark, model):
         f"{STORY}<div class='ad wide'>{OTHER}</div></div><form><p>{OTHER}<button>Send</form>",
         f"<div>{MENU}</div><div>{STORY}</div><div>{comments}</div><div>&copy; 2024 The site</div>",
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Imprint</a></table>",
+        f"<div class=has-sidebar><article>{STORY}</article><aside>{MENU}</aside></div>",
+        f"<form id=page><nav>{MENU}</nav><div id=content>{STORY}</div></form>",
     ]
-    assert extracted(spark, model, htmls) == [STORY_TEXT] * 4
+    assert extracted(spark, model, htmls) == [STORY_TEXT] * len(htmls)
 
 
 def test_given_labels_outweigh_what_the_markup_suggests(spark):

@@ -9,6 +9,8 @@ from wakeledger.operators.in_task import runs_in_task
 
 # What the markup around a block claims it to be.
 UNMARKED, ARTICLE, FURNITURE, FORM = "unmarked", "article", "furniture", "form"
+# An article within furniture, until the whole page shows which of the two it is.
+_ENCLOSED = "enclosed"
 
 # The elements that start a block of their own. All others run on within a line.
 BLOCK_TAGS = frozenset(
@@ -110,7 +112,7 @@ def leaf_blocks(html: str) -> list[Block]:
                 names = " ".join(_NAMING.findall(attributes))
                 open_elements.append((_inside(open_elements[-1][0], tag, names), number))
                 open_tags[tag] += 1
-    return blocks
+    return _settled(blocks)
 
 
 def _inside(parent: Place, tag: str, names: str) -> Place:
@@ -120,13 +122,28 @@ def _inside(parent: Place, tag: str, names: str) -> Place:
 
 
 def _zone(outer: str, tag: str, words: frozenset[str]) -> str:
-    """An article within furniture is a teaser or a comment, but some sites wrap it in a form."""
+    """Furniture extends to all within it. A form does not, as some sites wrap a page in one."""
     if tag == "main":
         return ARTICLE
-    if outer == FURNITURE or words & FURNITURE_WORDS:
-        return FURNITURE
-    if "header" in words and outer != ARTICLE:
+    if words & FURNITURE_WORDS or ("header" in words and outer not in (ARTICLE, _ENCLOSED)):
         return FURNITURE
+    if outer == FURNITURE:
+        return _ENCLOSED if tag == "article" else FURNITURE
     if tag == "form":
         return FORM
-    return ARTICLE if words & ARTICLE_WORDS else outer
+    return ARTICLE if words & ARTICLE_WORDS and outer != _ENCLOSED else outer
+
+
+def _settled(blocks: list[Block]) -> list[Block]:
+    """Enclosed articles are teasers or comments, unless they are most of a page that has no other.
+
+    The element around them is then a layout with a name such as ``has-sidebar``.
+    """
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.place.zone] += len(block.text)
+    zone = ARTICLE if 2 * sizes[_ENCLOSED] > sizes.total() and not sizes[ARTICLE] else FURNITURE
+    return [
+        own._replace(place=own.place._replace(zone=zone)) if own.place.zone == _ENCLOSED else own
+        for own in blocks
+    ]
