@@ -73,8 +73,7 @@ def train_codebooks(
         raise ValueError("there must be at least one part and one entry")
     rows = _complete(vectors).select("vec_id", _vector().alias("vector"))
     part_width = -(-(rows.agg(F.max(F.size("vector"))).first()[0] or 0) // parts)
-    seeds = rows.orderBy(F.asc_nulls_last("vec_id"), "vector").limit(entries).toArrow()["vector"]
-    first = padded_matrix(seeds.combine_chunks(), parts * part_width)
+    first = padded_matrix(_first_vectors(rows, entries), parts * part_width)
     codebooks = Codebooks(np.stack(np.hsplit(first, parts)))
     if not len(first):
         return codebooks
@@ -114,6 +113,15 @@ def _complete(vectors: DataFrame) -> DataFrame:
     return in_small_batches(vectors).where(F.forall("vector", lambda x: x.isNotNull()))
 
 
+def _first_vectors(rows: DataFrame, count: int) -> pa.Array:
+    """Their ids are found first, so that no task sends on vectors that are not needed."""
+    by_id = F.asc_nulls_last("vec_id")
+    ids = rows.select("vec_id").orderBy(by_id).take(count)
+    if ids and ids[-1].vec_id is not None:
+        rows = rows.where(F.col("vec_id") <= ids[-1].vec_id)
+    return rows.orderBy(by_id, "vector").limit(count).toArrow()["vector"].combine_chunks()
+
+
 def _improved(codebooks: Codebooks, forest: DataFrame) -> Codebooks:
     """One round. The driver gets a sum per component of the codebooks, and a count per entry."""
     own_totals = partial(_totals, entries=codebooks.entries)
