@@ -92,8 +92,7 @@ class History:
 
     def stamp(self, last: date) -> int:
         """A number that grows with every change to the adopted rows or a run up to ``last``."""
-        changes = (entry for entry in self._entries() if not entry["same_rows"])
-        return sum(any((run or last) <= last for run, _ in _placed(entry)) for entry in changes)
+        return sum(any((run or last) <= last for run, _ in _placed(own)) for own in self._changes())
 
     def released(self) -> list[str]:
         """The paths of the folders in which no current row is left."""
@@ -104,9 +103,12 @@ class History:
     def _entries(self) -> list[dict]:
         return self._commits.entries(self.folder.name)
 
+    def _changes(self) -> list[dict]:
+        return [entry for entry in self._entries() if not entry["same_rows"]]
+
     def _schema(self) -> StructType:
-        entries = self._entries()
-        return StructType.fromJson(entries[-1]["schema"]) if entries else StructType()
+        changes = self._changes()
+        return StructType.fromJson(changes[-1]["schema"]) if changes else StructType()
 
     def _written(self) -> dict[str, set[Run]]:
         written = defaultdict(set)
