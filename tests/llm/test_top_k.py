@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import values
-from tests.llm.corpora import plan_of, with_clashing_columns
+from tests.llm.corpora import shuffled_bytes, with_clashing_columns
 from wakeledger.llm.top_k import quantize, top_k
-from wakeledger.llm.vertical_block import VerticalBlock
+from wakeledger.llm.vertical_block import SCORES, VerticalBlock
 
 VECTORS = "vec_id bigint, vector array<bigint>"
 RESULT = "query_id", "rank", "vec_id", "score"
@@ -19,25 +19,26 @@ RESULT = "query_id", "rank", "vec_id", "score"
 @pytest.mark.parametrize("step", [1, 4, 50])
 def test_pruning_never_drops_a_winner_or_breaks_a_tie(spread, step):
     vectors = np.random.default_rng(step).integers(-spread, spread + 1, (300, 10))
-    block, exact = VerticalBlock(vectors, step, spread), vectors.astype(object)
-    for query in range(20):
-        scores = exact @ exact[query]
-        expected = sorted(range(300), key=lambda at: -scores[at])[:5]
-        best, found = block.best(vectors[query], np.arange(300), 5)
-        assert best.tolist() == expected and found.tolist() == scores[expected].tolist()
+    block, exact = VerticalBlock(vectors.T, step), vectors[:20].astype(object) @ vectors.T
+    shown = exact.clip(SCORES.min, SCORES.max)
+    for bars in (np.full(20, SCORES.min), np.sort(shown)[:, -5].astype(np.int64)):
+        found = set(zip(*(part.tolist() for part in block.contenders(vectors[:20], bars, 5))))
+        winners = np.argwhere(exact >= np.sort(exact)[:, [-5]]).tolist()
+        assert found >= {(query, at, shown[query, at]) for query, at in winners}
+        assert all(score == shown[query, at] >= bars[query] for query, at, score in found)
 
 
 def test_the_few_survivors_of_the_first_dimensions_are_scored_in_full():
-    vectors = np.column_stack([np.arange(100) * 10, np.arange(100) % 3 * -15])
-    best, scores = VerticalBlock(vectors, 1, 1).best(np.array([1, 1]), np.arange(100), 3)
-    assert best.tolist() == [99, 96, 97] and scores.tolist() == [990, 960, 955]
+    block = VerticalBlock(np.stack([np.arange(100) * 10, np.arange(100) % 3 * -15]), 1)
+    queries, best, scores = block.contenders(np.array([[1, 1], [0, 1]]), np.array([955, 1000]), 3)
+    assert not queries.any() and dict(zip(best, scores)) == {99: 990, 96: 960, 97: 955}
 
 
 def test_many_blocks_with_a_common_vector_give_the_exact_ranking(spark):
     vectors = np.random.default_rng(0).integers(-3, 4, (120, 6))
     vectors[::3] = vectors[0]
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
-    found = top_k(rows.where("vec_id % 2 = 0"), rows, 4, block_values=200, dimension_step=2)
+    found = top_k(rows.where("vec_id % 2 = 0"), rows, 4, True, 30, 2, batch_values=100)
     scores = (vectors @ vectors.T).tolist()
     assert values(found, *RESULT) == [
         (query, rank, other, scores[query][other])
@@ -48,11 +49,25 @@ def test_many_blocks_with_a_common_vector_give_the_exact_ranking(spark):
     ]
 
 
-def test_tiles_are_dealt_to_the_tasks_in_one_shuffle_of_each_side(spark):
-    rows = spark.range(40).selectExpr("id AS vec_id", "array(id, 1L) AS vector")
-    plan = plan_of(top_k(rows, rows, 1, block_values=30))
-    assert plan.count("Exchange shufflepartitionidpassthrough") == 2
-    assert plan.count("Exchange") == 3
+def test_the_shuffle_grows_no_faster_than_the_table(spark):
+    def shuffled(size: int) -> int:
+        vector = "transform(sequence(1, 32), place -> xxhash64(id, place) % 100) AS vector"
+        rows = spark.range(size, numPartitions=1).selectExpr("id AS vec_id", vector)
+        return shuffled_bytes(spark, lambda: top_k(rows, rows, 2, batch_values=32 * 500).count())
+
+    assert shuffled(2000) < 4.2 * shuffled(500)
+
+
+def test_one_very_long_vector_is_searched_whole_among_short_ones(spark):
+    long = [1] * 200_000
+    rows = [(-1, long), (-2, long), *((n, [n, 1]) for n in range(3000))]
+    table = spark.createDataFrame(rows, VECTORS)
+    assert values(top_k(table.where("vec_id IN (-1, 1)"), table, 2), *RESULT) == [
+        (-1, 1, -2, 200_000),
+        (-1, 2, 2999, 3000),
+        (1, 1, 2999, 3000),
+        (1, 2, 2998, 2999),
+    ]
 
 
 def test_odd_rows_get_defined_scores(spark):

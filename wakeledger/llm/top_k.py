@@ -1,22 +1,30 @@
 """Exact top-k search by integer inner product."""
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from wakeledger.llm.staging import stage
-from wakeledger.llm.vertical_block import VerticalBlock
+from wakeledger.llm.arrays import packed, padded_matrix, unpacked
+from wakeledger.llm.staging import bounded_batches, in_small_batches, stage_blocks, stage_parts
+from wakeledger.llm.vertical_block import SCORES, VerticalBlock
 from wakeledger.operators.in_task import runs_in_task
 from wakeledger.operators.ranking import top_ranked
 from wakeledger.operators.sizes import shuffle_partitions
+from wakeledger.schemas import BIGINT, INT, schema_of
+from wakeledger.sources.tables import small_table
 
-BLOCK_VALUES = 2**19
+BLOCK_VALUES = 2**16
+BATCH_VALUES = 2**20
 DIMENSION_STEP = 16
+NEIGHBOURS = schema_of(query_id=BIGINT, rank=INT, vec_id=BIGINT, score=BIGINT)
 
-_SCORES = np.iinfo(np.int64)
+# So many queries meet so many candidates at once, at most. Their scores then stay in cache.
+_TILE_QUERIES, _BLOCK_VECTORS = 64, 1024
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -33,6 +41,7 @@ def top_k(
     skip_own: bool = True,
     block_values: int = BLOCK_VALUES,
     dimension_step: int = DIMENSION_STEP,
+    batch_values: int = BATCH_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -41,66 +50,97 @@ def top_k(
     id, vector or component take no part, and of rows that share an id only the greatest vector
     does. A shorter vector is continued with zeros, and scores beyond 64 bits stop at that range.
 
-    Both sides are cut into blocks of about ``block_values`` components. A tile is one block of
-    each; tiles are dealt to the tasks in turn and searched one at a time. Nothing is broadcast.
+    The candidates are shuffled once and stored in vertical blocks of ``block_values`` components,
+    the longest vectors first. One with far more components than the others is a block of its own.
+    The queries are sent to the blocks in batches of ``batch_values`` components. A task carries
+    each query's ``k``-th score from block to block, which lets it skip whole blocks of short
+    vectors, and sends on ``k`` rows a query. The number of tasks does not grow with the data.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked, query_blocks = _in_blocks(queries, "query_block", block_values)
-    offered, candidate_blocks = _in_blocks(candidates, "candidate_block", block_values)
-
-    def search(own_queries: pa.Table, own_candidates: pa.Table) -> pa.Table:
-        return _search(own_queries, own_candidates.sort_by("vec_id"), k, skip_own, dimension_step)
-
-    # A stated number keeps Spark from merging partitions, which are small but much work.
-    tasks = min(query_blocks * candidate_blocks, 4 * shuffle_partitions(queries.sparkSession))
-
-    def by_tile(rows: DataFrame, other_side: str, its_blocks: int) -> GroupedData:
-        return (
-            rows.withColumn(other_side, F.explode(F.sequence(F.lit(0), F.lit(its_blocks - 1))))
-            .withColumn("tile", F.col("query_block") * candidate_blocks + F.col("candidate_block"))
-            .repartitionById(tasks, "tile")
-            .groupBy("tile")
-        )
-
-    found = (
-        by_tile(asked, "candidate_block", candidate_blocks)
-        .cogroup(by_tile(offered, "query_block", query_blocks))
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    )
-    best = top_ranked(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
-
-
-def _in_blocks(rows: DataFrame, name: str, block_values: int) -> tuple[DataFrame, int]:
-    complete = F.forall("vector", lambda x: x.isNotNull())
-    vectors = stage(
-        rows.where(F.col("vec_id").isNotNull() & complete)
-        .groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
-        .agg(F.max(F.col("vector").cast("array<bigint>")).alias("vector"))
-    )
-    count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    blocks = max(1, math.ceil(count * (width or 1) / block_values))
-    return vectors.withColumn(name, F.pmod(F.xxhash64("vec_id"), blocks).cast("int")), blocks
+    spark = queries.sparkSession
+    tasks = shuffle_partitions(spark)
+    mass = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    ordered = _usable(in_small_batches(candidates), tasks).sortWithinPartitions(mass.desc())
+    pack = partial(_blocks, block_values=block_values)
+    blocks = stage_blocks(ordered.mapInArrow(pack, "block binary")).coalesce(tasks)
+
+    def ranked(batch: list[Row]) -> DataFrame:
+        ids, vectors = zip(*batch)
+        asked = pa.array(vectors, pa.list_(pa.int64()))
+        tiles = list(_matrices(np.array(ids), asked, block_values, _TILE_QUERIES))
+        search = partial(_search, tiles=tiles, k=k, skip_own=skip_own, step=dimension_step)
+        found = blocks.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        best = top_ranked(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+        return best.withColumnRenamed("rank_no", "rank")
+
+    batches = bounded_batches(_usable(queries), "vector", batch_values)
+    return stage_parts(small_table(spark, [], NEIGHBOURS), map(ranked, batches))
 
 
 @runs_in_task
-def _search(queries: pa.Table, candidates: pa.Table, k: int, skip_own: bool, step: int) -> pa.Table:
-    vectors = _matrix(pa.concat_tables([queries.select(["vector"]), candidates.select(["vector"])]))
-    asked, ids = vectors[: len(queries)], candidates["vec_id"].to_numpy()
-    block = VerticalBlock(vectors[len(queries) :], step, np.abs(asked.astype(float)).max(initial=0))
-    found: dict[str, list[int]] = {"query_id": [], "vec_id": [], "score": []}
-    for query_id, query in zip(queries["vec_id"].to_pylist(), asked):
-        best, scores = block.best(query, np.flatnonzero((ids != query_id) | (not skip_own)), k)
-        found["query_id"] += [query_id] * len(best)
-        found["vec_id"] += ids[best].tolist()
-        found["score"] += [min(max(int(score), _SCORES.min), _SCORES.max) for score in scores]
-    return pa.table({name: pa.array(values, pa.int64()) for name, values in found.items()})
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    vectors = rows["vector"].combine_chunks()
-    lengths = vectors.value_lengths().to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0)), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+class _Standings:
+    """The best candidates so far of some queries, as columns of query number, id and score."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, skip_own: bool):
+        self._ids, self._vectors, self._k, self._skip_own = ids, vectors, k, skip_own
+        self._best = np.empty((3, 0), np.int64)
+        self._bars, self._last_ids = np.full(len(ids), SCORES.min), np.full(len(ids), SCORES.max)
+
+    def meet(self, ids: np.ndarray, block: VerticalBlock) -> None:
+        asking, at, scores = block.contenders(self._vectors, self._bars, self._k + self._skip_own)
+        better = (scores > self._bars[asking]) | (ids[at] <= self._last_ids[asking])
+        if self._skip_own:
+            better &= ids[at] != self._ids[asking]
+        best = np.hstack([self._best, np.stack([asking, ids[at], scores])[:, better]])
+        best = best[:, np.lexsort((best[1], ~best[2], best[0]))]
+        ranks = 1 + np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
+        self._best = best[:, ranks <= self._k]
+        full, last_ids, bars = best[:, ranks == self._k]
+        self._last_ids[full], self._bars[full] = last_ids, bars
+
+    def rows(self) -> pa.RecordBatch:
+        asking, ids, scores = map(np.ascontiguousarray, self._best)
+        return pa.record_batch({"query_id": self._ids[asking], "vec_id": ids, "score": scores})
+
+
+def _usable(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """A stated number keeps Spark from merging partitions, which are small but much work."""
+    complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
+    typed = F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>")
+    rows = rows.where(complete).select(*typed)
+    spread = rows.repartition(partitions, "vec_id") if partitions else rows
+    return spread.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
+def _matrices(
+    ids: np.ndarray, vectors: pa.Array, most_values: int, most_rows: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Ids and matrices of vectors that are alike in width, so that padding at most doubles them."""
+    widths = vectors.value_lengths().to_numpy()
+    _, magnitudes = np.frexp(widths)
+    for magnitude in np.unique(magnitudes):
+        alike = np.flatnonzero(magnitudes == magnitude)
+        width = widths[alike].max()
+        step = np.clip(most_values // max(1, width), 1, most_rows)
+        for own in np.split(alike, range(step, len(alike), step)):
+            yield ids[own], padded_matrix(vectors.take(own), width)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_values: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        cut = _matrices(batch["vec_id"].to_numpy(), batch["vector"], block_values, _BLOCK_VECTORS)
+        blocks = [packed(ids, np.ascontiguousarray(vectors.T)) for ids, vectors in cut]
+        yield pa.record_batch({"block": pa.array(blocks, pa.binary())})
+
+
+def _search(
+    batches: Iterator[pa.RecordBatch], tiles: list[tuple], k: int, skip_own: bool, step: int
+) -> Iterator[pa.RecordBatch]:
+    standings = [_Standings(*tile, k, skip_own) for tile in tiles]
+    for batch in batches:
+        for ids, columns in map(unpacked, batch["block"].to_pylist()):
+            block = VerticalBlock(columns, step)
+            for own in standings:
+                own.meet(ids, block)
+    yield from (own.rows() for own in standings)

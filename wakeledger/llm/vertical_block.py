@@ -7,55 +7,71 @@ import numpy as np
 
 from wakeledger.operators.in_task import runs_in_task
 
+SCORES = np.iinfo(np.int64)
+
 # Doubles add and multiply integers exactly below this.
 _EXACT_DOUBLES = 2.0**52
-# Picking out a vector's components costs about this many times as much as multiplying them.
-_GATHER_COST = 4
+# Picking out a pair's components costs about this many times its share of a matrix product.
+_GATHER_COST = 16
 
 
 @runs_in_task
 class VerticalBlock:
     """Vectors stored dimension by dimension, with the length of what follows each group of them.
 
-    ``vectors`` has one row per vector. ``largest`` bounds the queries' components; if scores could
-    outgrow a double, they are computed with Python's own integers.
+    ``columns`` has one line per dimension, and ``step`` of them are a group.
     """
 
-    def __init__(self, vectors: np.ndarray, step: int, largest: float):
-        width = vectors.shape[1]
-        reach = np.abs(vectors.astype(float)).max(initial=0) * largest * width
-        self._number = float if reach < _EXACT_DOUBLES else object
-        self._columns = np.ascontiguousarray(vectors.T).astype(self._number)
-        self._groups = [slice(start, start + step) for start in range(0, width, step)]
-        self._remaining = self._remaining_lengths(self._columns)
+    def __init__(self, columns: np.ndarray, step: int):
+        self._columns, self._doubles = columns, columns.astype(float)
+        self._starts = [*range(0, len(columns), step), len(columns)]
+        self._remaining = self._remaining_lengths(self._doubles)
+
+    def contenders(
+        self, queries: np.ndarray, bars: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs that reach their query's bar, as the numbers of query and vector, and the score.
 
-    def best(self, query: np.ndarray, alive: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` best of the ascending positions ``alive``, and their scores; earlier on a tie.
+        Each query's ``k`` best of those are among them, and all that tie with these. Scores stop at
+        the range of 64 bits, whose least value as a bar lets every pair pass.
 
-        After each group of dimensions, the current leaders are scored in full, which sets a bar.
-        By Cauchy-Schwarz the other dimensions can add no more than the product of their lengths,
-        so candidates that cannot reach the bar even then are dropped before more is read.
+        By Cauchy-Schwarz, the dimensions still to come can add no more than the product of their
+        lengths. That first rules out whole queries, and then single pairs after each group of
+        dimensions. Once few pairs are left, they are compacted and only their components are read.
         """
-        query = query.astype(self._number)
-        scores, bar = np.zeros(len(alive), self._number), -np.inf
-        bounds = zip(self._remaining_lengths(query), self._remaining)
-        for group, (query_rest, rest) in zip(self._groups, bounds):
-            scores += _products(query[group], self._columns[group], alive)
-            if len(alive) > k:
-                leaders = alive[np.argpartition(scores, -k)[-k:]]
-                bar = max(bar, (query @ self._columns[:, leaders]).min())
-                hopeful = np.flatnonzero(bar - scores <= query_rest * rest[alive])
-                alive, scores = alive[hopeful], scores[hopeful]
-        order = np.argsort(-scores, kind="stable")[:k]
-        return alive[order], scores[order]
-
-    def _remaining_lengths(self, columns: np.ndarray) -> list[np.ndarray]:
-        """Rounded up a little, so that no error of a double can drop a winner."""
-        squares = columns.astype(float) ** 2
-        return [np.sqrt(squares[group.stop :].sum(axis=0)) * (1 + 1e-9) for group in self._groups]
-
-
-def _products(query: np.ndarray, columns: np.ndarray, alive: np.ndarray) -> np.ndarray:
-    if _GATHER_COST * len(alive) > columns.shape[1]:
-        return (query @ columns).take(alive)
-    return query @ columns.take(alive, axis=1)
+        width = len(self._columns)
+        queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
+        own_remaining = self._remaining_lengths(queries.T.astype(float))
+        reach = own_remaining[0] * self._remaining[0].max()
+        number = float if reach.max() < _EXACT_DOUBLES else object
+        columns = self._doubles if number is float else self._columns.astype(object)
+        bars = np.where(bars == SCORES.min, -np.inf, bars.astype(number))
+        queries = queries.astype(number)
+
+        # Until they are compacted, these two broadcast to a matrix of all pairs.
+        asking, alive = np.flatnonzero(reach >= bars)[:, None], np.arange(columns.shape[1])
+        scores = np.zeros((len(asking), len(alive)), number)
+        for done, group in enumerate(map(slice, self._starts, self._starts[1:]), 1):
+            if scores.ndim == 2:
+                scores += queries[asking[:, 0], group] @ columns[group]
+            else:
+                scores += (queries[asking, group] * columns[group, alive].T).sum(axis=1)
+            to_come = own_remaining[done][asking] * self._remaining[done][alive]
+            hopeful = bars[asking] - scores <= to_come
+            if scores.ndim == 1 or _GATHER_COST * np.count_nonzero(hopeful) < hopeful.size:
+                asking, alive, scores = _compacted(hopeful, asking, alive, scores)
+        if scores.ndim == 2:
+            last = -min(k, len(alive))
+            own_bars = np.partition(scores, last, axis=1)[:, [last]]
+            hopeful = (scores >= own_bars) & (scores >= bars[asking])
+            asking, alive, scores = _compacted(hopeful, asking, alive, scores)
+        return asking, alive, scores.clip(SCORES.min, SCORES.max).astype(np.int64)
+
+    def _remaining_lengths(self, columns: np.ndarray) -> np.ndarray:
+        """From each group on, rounded up a little, so that no error of a double drops a winner."""
+        squares = np.pad(columns**2, [(0, 1), (0, 0)])
+        return np.sqrt(squares[::-1].cumsum(axis=0)[::-1][self._starts]) * (1 + 1e-9)
+
+
+def _compacted(kept: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    return [np.broadcast_to(array, kept.shape)[kept] for array in arrays]
