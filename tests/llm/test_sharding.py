@@ -2,14 +2,16 @@
 
 import hashlib
 import random
+import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
 from tests.builders import values
-from tests.llm.corpora import ODD_TEXTS, corpus, with_clashing_columns
-from wakeledger.llm.sharding import assign_shards, write_shards
+from tests.llm.corpora import ODD_TEXTS, corpus, prose, shuffled_bytes, with_clashing_columns
+from wakeledger.llm.queries import balanced_shards
+from wakeledger.llm.sharding import assign_shards, plan_shards, write_shards
 
 
 def least_largest_part(sizes: list[int], parts: int) -> int:
@@ -58,6 +60,20 @@ def test_a_dominant_group_a_long_text_and_odd_rows(spark):
     assert_optimal(placed.collect(), [text for _, text in rows], 16)
     again = assign_shards(docs.repartition(3), 16)
     assert values(again, "shard", "slot", "doc_id") == values(placed, "shard", "slot", "doc_id")
+    planned = plan_shards(docs, 16)
+    assert Counter(planned.collect()) == Counter(placed.drop("text").collect())
+
+
+def test_the_query_states_checksums_and_its_law_and_moves_no_text(spark, tmp_path):
+    texts = ODD_TEXTS + [prose(n, 2000) for n in range(200)]
+    corpus(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = []
+    moved = shuffled_bytes(spark, lambda: rows.extend(balanced_shards(spark, tmp_path).collect()))
+    data = [(text or "").encode() for text in texts]
+    assert moved < sum(map(len, data)) / 20
+    assert [(row.size, row.text_crc32, row.law, row.grown_shard) for row in sorted(rows)] == [
+        (len(own) + 1, zlib.crc32(own), "bytes", None) for own in data
+    ]
 
 
 def test_each_shard_is_written_to_its_own_folder(spark, tmp_path):

@@ -19,7 +19,7 @@ from wakeledger.llm.lexical_search import rank_documents
 from wakeledger.llm.main_text import extract_main_text, label_by_markup, train_extractor
 from wakeledger.llm.mixing import Recipe, cycling_weights, plan_mix
 from wakeledger.llm.pii import find_personal_data
-from wakeledger.llm.sharding import assign_shards
+from wakeledger.llm.sharding import plan_shards
 from wakeledger.llm.simhash import near_duplicates
 from wakeledger.llm.staging import stage
 from wakeledger.llm.substring_dedup import remove_repeated_passages
@@ -151,10 +151,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in sixteen shards of nearly equal bytes."""
-    return assign_shards(read_documents(spark, folder), SHARDS).select(
+    checksum = F.crc32(text_or_empty()).alias("text_crc32")
+    docs = read_documents(spark, folder).select("doc_id", "text", checksum)
+    return plan_shards(docs, SHARDS).select(
         "doc_id",
         "size",
-        F.crc32(text_or_empty()).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",

@@ -9,12 +9,14 @@ from wakeledger.llm.minimax import Boundaries, minimax_cuts
 from wakeledger.llm.staging import stage
 from wakeledger.operators.sizes import shuffle_partitions
 
+PAGE_BYTES = 2**20
+
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 
 
-def assign_shards(docs: DataFrame, shards: int, page_bytes: int = 2**20) -> DataFrame:
-    """Add each row's ``size``, its ``shard`` and its ``slot`` there, both gapless from 0.
+def plan_shards(docs: DataFrame, shards: int, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """Replace each row's text by its ``size``, its ``shard`` and its ``slot``, gapless from 0.
 
     A row's size is its text's UTF-8 bytes plus one. Equal texts, null and empty among them, are a
     group that stays in one shard. Groups are ordered by the SHA-256 of their text, which shuffles
@@ -22,11 +24,33 @@ def assign_shards(docs: DataFrame, shards: int, page_bytes: int = 2**20) -> Data
     A shard is a contiguous run of groups, and no other cuts would make the largest shard smaller.
     With too few groups, or one that outweighs many others, the last shards may be empty.
 
-    The texts are shuffled once. A large group is sorted and numbered by many tasks.
+    The texts are read once and never moved. A large group is sorted and numbered by many tasks.
     """
+    rows = _measured(docs).withColumn("document", F.col("document").dropFields("text"))
+    return _placed(stage(rows), shards, page_bytes)
+
+
+def assign_shards(docs: DataFrame, shards: int, page_bytes: int = PAGE_BYTES) -> DataFrame:
+    """The rows of `plan_shards` with their texts, which are shuffled once, into that order."""
+    return _placed(_measured(docs), shards, page_bytes)
+
+
+def write_shards(docs: DataFrame, path: str, shards: int) -> None:
+    """Write `assign_shards` to a new Parquet folder with one ``shard=N`` subfolder per shard."""
+    placed = assign_shards(docs, shards).sortWithinPartitions("shard", "slot")
+    placed.write.partitionBy("shard").parquet(path)
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    text = text_or_empty()
+    size = F.octet_length(text).cast("bigint") + 1
+    return boxed(docs, digest=F.unhex(F.sha2(text, 256)), size=size)
+
+
+def _placed(rows: DataFrame, shards: int, page_bytes: int) -> DataFrame:
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    ordered = stage(_sorted_slices(docs))
+    ordered = stage(_sorted_slices(rows))
     offsets = stage(_slice_offsets(ordered))
     cuts = minimax_cuts(Boundaries(stage(_groups(ordered, offsets)), page_bytes), shards)
 
@@ -40,23 +64,11 @@ def assign_shards(docs: DataFrame, shards: int, page_bytes: int = 2**20) -> Data
     return unboxed(placed, "size", "shard", "slot")
 
 
-def write_shards(docs: DataFrame, path: str, shards: int) -> None:
-    """Write `assign_shards` to a new Parquet folder with one ``shard=N`` subfolder per shard."""
-    placed = assign_shards(docs, shards).sortWithinPartitions("shard", "slot")
-    placed.write.partitionBy("shard").parquet(path)
-
-
-def _sorted_slices(docs: DataFrame) -> DataFrame:
+def _sorted_slices(rows: DataFrame) -> DataFrame:
     """All rows in their final order, each with its ``slice`` of that order and ``index`` in it."""
-    text, order = text_or_empty(), ("digest", "doc_id")
-    rows = boxed(
-        docs,
-        digest=F.unhex(F.sha2(text, 256)),
-        doc_id=F.col("doc_id"),
-        size=F.octet_length(text).cast("bigint") + 1,
-    )
+    order = "digest", "document.doc_id"
     return (
-        rows.repartitionByRange(shuffle_partitions(docs.sparkSession), *order)
+        rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
         .sortWithinPartitions(*order)
         .withColumn("slice", F.spark_partition_id())
         .withColumn("index", F.monotonically_increasing_id() % 2**_ROW_BITS)
