@@ -101,6 +101,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in COUNTED_KINDS),
         F.sha2(listed(of_kind(*COUNTED_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 

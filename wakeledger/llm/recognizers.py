@@ -85,6 +85,19 @@ def _has_byte_parts(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.cast("double") <= 255)
 
 
+def _is_ipv6_address(match: Column) -> Column:
+    """Eight groups, or fewer around one ``::``, but not code such as ``1::2`` or ``add::face``."""
+    shortened = match.rlike("^([^:]+(:[^:]+)*)?::([^:]+(:[^:]+)*)?$")
+    plausible = (F.regexp_count(match, F.lit("[^:]+")) < 8) & match.rlike("(?=[^:]{3})[^:]*[0-9]")
+    return match.rlike("^[^:]+(:[^:]+){7}$") | (shortened & plausible)
+
+
+def _looks_random(match: Column) -> Column:
+    """Letters and digits take turns, as they do not in names, numbers and placeholders."""
+    turns = F.regexp_count(match, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z]{2})"))
+    return (turns >= 3) & (F.size(F.array_distinct(F.split(match, ""))) >= 8)
+
+
 def _iban_pattern() -> str:
     forms = "|".join(
         f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
@@ -93,8 +106,8 @@ def _iban_pattern() -> str:
     return f"(?=[A-Z][A-Z][0-9])(?<![A-Za-z0-9])(?:{forms})(?![A-Za-z0-9])"
 
 
-# The first six are sure enough to be reported even against opposing words. The last two look like
-# any other number, and are reported only next to a supporting word.
+# The first six are sure enough to be reported even against opposing words. The others look like
+# any number or digest, and are reported only next to a supporting word.
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -139,10 +152,11 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "ipv6",
-        r"(?<![\w:])[0-9A-Fa-f]{1,4}(?::[0-9A-Fa-f]{1,4}){7}(?![\w:])",
+        r"(?<![\w:])[0-9A-Fa-f]{0,4}+(?::[0-9A-Fa-f]{0,4}+){2,8}+(?![\w:])",
         score=0.75,
         supporting="address client host ip ipv login server",
         opposing="checksum fingerprint",
+        confirms=_is_ipv6_address,
         needs=":",
     ),
     Recognizer(
@@ -162,4 +176,12 @@ RECOGNIZERS = (
         opposing="invoice order part",
         needs="-",
     ),
+    Recognizer(
+        "secret",
+        r"(?<![\w+/-])[\w+/-]{16,}+={0,2}",
+        score=0.25,
+        supporting="accesstoken apikey bearer credential key passwd password secret token",
+        opposing="checksum commit digest public",
+        confirms=_looks_random,
+    ),
 )
