@@ -16,6 +16,7 @@ from wakeledger.plans.history import import_history
 from wakeledger.sources.inputs import Deliveries, ReportDatabase
 from wakeledger.sources.layouts import DELIVERED
 from wakeledger.sources.markers import CONTROL_FEED, INCREMENT_FEED
+from wakeledger.sources.run_queue import MOST_INTERRUPTIONS, OpenRun, RunQueue
 from wakeledger.sources.warehouse import Warehouse
 from wakeledger.streaming.triggers import ControlTrigger, IncrementTrigger
 
@@ -115,6 +116,35 @@ def test_a_mended_increment_takes_its_place_after_the_newer_have_gone(spark, war
     assert booked == [(day(2), 6), (day(3), 12), (day(4), 18)]
 
 
+def test_a_run_that_kills_the_watcher_is_singled_out_and_parked(
+    spark, warehouse, opening, monkeypatch
+):
+    def settle_unless_killed(queue: RunQueue, errors: dict) -> None:
+        attempts.append([run.day for run in errors])
+        if day(2) in errors:
+            raise SystemExit
+        settle(queue, errors)
+
+    def read_increments():
+        return increment(spark, 3).union(increment(spark, 4))
+
+    attempts, settle, queue = [], RunQueue.settle, warehouse.log.queue(HOURS_JOB)
+    trigger = IncrementTrigger(HoursJob(warehouse, opening), read_increments)
+    queue.add([day(2), day(3)])
+    with monkeypatch.context() as patched:
+        patched.setattr(RunQueue, "settle", settle_unless_killed)
+        for _ in range(MOST_INTERRUPTIONS):
+            with pytest.raises(SystemExit):
+                serve(trigger)
+        serve(trigger, 2, 4)
+    assert attempts == [[2, 3], [2], [3], [2], [4]]
+    assert open_runs(warehouse, HOURS_JOB) == [2] and queue.waiting()[day(2)].parked
+
+    trigger.job.run(increment(spark, 2), [day(2)])
+    assert open_runs(warehouse, HOURS_JOB) == []
+    assert values(trigger.job.history().where("hours > 0"), "cumulative_hours")[-1] == (18,)
+
+
 def test_a_running_watcher_retries_and_the_hours_wait_for_their_extract(
     spark, warehouse, opening, tmp_path
 ):
@@ -137,7 +167,7 @@ def test_a_running_watcher_retries_and_the_hours_wait_for_their_extract(
         watcher = pool.submit(trigger.follow, warehouse.markers.stream(), "1 second", 1)
         try:
             wait_until(lambda: extract_failures() > 1)
-            assert warehouse.log.queue(HOURS_JOB).waiting() == {day(2): (0, None)}
+            assert warehouse.log.queue(HOURS_JOB).waiting() == {day(2): OpenRun(0, None, 0)}
             assert open_runs(warehouse, GENERATOR_BOILER_JOB) == []
             database.append(partial(ReportDatabase.from_folder, spark, folder))
             wait_until(lambda: not open_runs(warehouse, HOURS_JOB))

@@ -219,9 +219,10 @@ def test_a_run_is_on_record_as_open_from_its_start_until_it_succeeds(spark, ware
 
     for failures in (0, 1):
         with pytest.raises(OSError), warehouse.log.attempt("job", [day(1)]):
-            assert after_a_restart()[day(1)].failures == failures
+            under_way = after_a_restart()[day(1)]
+            assert (under_way.failures, under_way.interruptions) == (failures, 1)
             raise OSError("disk full")
-    assert after_a_restart() == {day(1): (2, "OSError: disk full")}
+    assert after_a_restart() == {day(1): (2, "OSError: disk full", 0)}
     with warehouse.log.attempt("job", [day(1)]):
         pass
     assert after_a_restart() == {}

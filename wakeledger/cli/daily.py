@@ -159,13 +159,15 @@ def export(arguments: Namespace) -> None:
 
 
 def open_runs(arguments: Namespace) -> None:
-    """List the runs that have not succeeded yet, and that a watcher will try again."""
+    """List the runs that have not succeeded yet. A watcher tries all but the parked ones again."""
     log = warehouse_of(arguments).log
     for job in DAILY_JOBS:
         if arguments.dismiss:
             log.queue(job).settle({arguments.dismiss: None})
-        for run, (failures, error) in log.queue(job).waiting().items():
-            print(f"{run}  {job}  failures: {failures}  {error or ''}".rstrip())
+        for run, state in log.queue(job).waiting().items():
+            parked = f"parked after {state.interruptions} interrupted attempts"
+            remark = parked if state.parked else state.error or ""
+            print(f"{run}  {job}  failures: {state.failures}  {remark}".rstrip())
 
 
 def snapshot(arguments: Namespace) -> None:

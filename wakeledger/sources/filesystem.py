@@ -7,7 +7,7 @@ import posixpath
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import cached_property
 from typing import Any
 
@@ -124,28 +124,63 @@ class Folder:
 
 
 class Journal:
-    """An append-only sequence of small JSON records, one file each, for one process at a time."""
+    """An append-only sequence of small JSON records, one file each.
 
-    def __init__(self, spark: SparkSession, path: str):
+    Every ``bundle`` records are also copied into one file, so that reading years of them takes
+    few requests. A writer that finds its number taken by another process tries the next one. That
+    is safe wherever a rename refuses to overwrite, as on HDFS.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, bundle: int = 64):
         self._folder = Folder(spark, path)
+        self._bundle = bundle
         self._lock = threading.RLock()
         self._known = 0
         self._seen: dict[int, Any] = {}
 
     def append(self, record: Any) -> None:
         """Add a record; dates in it are stored as ISO text."""
-        with self._lock:
-            self._folder.write_text(self._name(self._length()), json.dumps(record, default=str))
+        self._add(lambda: record)
+
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Add what ``change`` makes of the `last` record, and do it again if that is overtaken."""
+        self._add(lambda: change(self.last()))
 
     def records(self) -> list[Any]:
         """All records, oldest first."""
-        return [self._record(number) for number in range(self._length())]
+        length = self._length()
+        for first in range(0, length - self._bundle + 1, self._bundle):
+            if first not in self._seen and self._folder.holds(self._bundle_name(first)):
+                bundled = json.loads(self._folder.read_text(self._bundle_name(first)))
+                self._seen.update(enumerate(bundled, first))
+        return [self._record(number) for number in range(length)]
 
     def last(self) -> Any:
         """The latest record, or None."""
         length = self._length()
         return self._record(length - 1) if length else None
 
+    def _add(self, make_record: Callable[[], Any]) -> None:
+        with self._lock:
+            while True:
+                number = self._length()
+                text = json.dumps(make_record(), default=str)
+                with suppress(FileExistsError):
+                    self._close_bundle(number)
+                    self._folder.write_text(self._name(number), text)
+                    return
+
+    def _close_bundle(self, length: int) -> None:
+        """This comes before the next record, so that nothing can fail once that is stored."""
+        first = length - self._bundle
+        is_full = length > 0 and length % self._bundle == 0
+        if is_full and not self._folder.holds(self._bundle_name(first)):
+            bundled = [self._record(number) for number in range(first, length)]
+            self._folder.write_text(self._bundle_name(first), json.dumps(bundled))
+
+    def _bundle_name(self, first: int) -> str:
+        return f"bundles/{first:010d}-{first + self._bundle - 1:010d}.json"
+
     def _record(self, number: int) -> Any:
         if number not in self._seen:
             self._seen[number] = json.loads(self._folder.read_text(self._name(number)))

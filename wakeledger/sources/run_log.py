@@ -118,7 +118,7 @@ class RunLog:
         If an error ends the attempt, its failures get the outcome ``on_error``.
         """
         attempt, queue, stopped_by, failed = Attempt(job, runs), self.queue(job), None, FAILED
-        queue.add(runs)
+        queue.begin(runs)
         try:
             yield attempt
         except BaseException as error:

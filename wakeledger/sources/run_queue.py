@@ -1,6 +1,6 @@
 """The runs of a job that are due and have not succeeded yet."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -8,19 +8,32 @@ from pyspark.sql import SparkSession
 
 from wakeledger.sources.filesystem import Journal
 
+MOST_INTERRUPTIONS = 3
+
 
 class OpenRun(NamedTuple):
-    """How often a run has failed since it became due, and what went wrong the last time."""
+    """How often a run has failed since it became due, and what went wrong the last time.
+
+    ``interruptions`` counts its latest attempts that began and never ended, as when their process
+    ran out of memory. An attempt that is under way counts too.
+    """
 
     failures: int = 0
     error: str | None = None
+    interruptions: int = 0
+
+    @property
+    def parked(self) -> bool:
+        """Whether the run has taken down so many processes that no watcher should try it again."""
+        return self.interruptions >= MOST_INTERRUPTIONS
 
 
 class RunQueue:
     """A stored list of open runs. Each record holds the whole list, so only the last is read.
 
     A run enters before any work on it starts and leaves only once that has succeeded. A process
-    that is killed in between therefore leaves it in here.
+    that is killed in between therefore leaves it in here, with an interruption. A command may
+    change the list while a watcher does, and neither change is lost.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -28,23 +41,37 @@ class RunQueue:
 
     def waiting(self) -> dict[date, OpenRun]:
         """The open runs, oldest first."""
-        stored = sorted((self._journal.last() or {}).items())
-        return {date.fromisoformat(run): OpenRun(*state) for run, state in stored}
+        return _parsed(self._journal.last())
 
     def add(self, runs: Collection[date]) -> None:
         """Open those of ``runs`` that are not open already."""
-        waiting = self.waiting()
-        if new := set(runs) - waiting.keys():
-            self._store(waiting | dict.fromkeys(new, OpenRun()))
+        if set(runs) - self.waiting().keys():
+            self._change(runs, lambda _run, state: state)
+
+    def begin(self, runs: Collection[date]) -> None:
+        """Open ``runs`` for an attempt, which counts as an interruption until it is settled."""
+        self._change(runs, lambda _run, own: own._replace(interruptions=own.interruptions + 1))
 
     def settle(self, errors: Mapping[date, str | None]) -> None:
         """Close the runs whose error is None, and count a failure for the others."""
-        waiting = self.waiting()
-        for run, error in errors.items():
-            before = waiting.pop(run, OpenRun())
-            if error:
-                waiting[run] = OpenRun(before.failures + 1, error.partition("\n")[0])
-        self._store(waiting)
-
-    def _store(self, waiting: dict[date, OpenRun]) -> None:
-        self._journal.append({str(run): state for run, state in waiting.items()})
+
+        def settled(run: date, state: OpenRun) -> OpenRun | None:
+            error = errors[run]
+            return OpenRun(state.failures + 1, error.partition("\n")[0]) if error else None
+
+        self._change(errors, settled)
+
+    def _change(
+        self, runs: Collection[date], new_state: Callable[[date, OpenRun], OpenRun | None]
+    ) -> None:
+        def changed(record: dict | None) -> dict:
+            waiting = _parsed(record)
+            waiting |= {run: new_state(run, waiting.get(run, OpenRun())) for run in runs}
+            return {str(run): state for run, state in waiting.items() if state is not None}
+
+        self._journal.update(changed)
+
+
+def _parsed(record: dict | None) -> dict[date, OpenRun]:
+    stored = sorted((record or {}).items())
+    return {date.fromisoformat(run): OpenRun(*state) for run, state in stored}
