@@ -1,8 +1,11 @@
 """Mixing sources, and the splitting tree that deals their blocks to shards."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
+from itertools import cycle
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,19 +24,67 @@ def test_hypergeometric_draws_follow_the_distribution(spark):
     assert shares == pytest.approx(exact, abs=0.01)
 
 
-@pytest.mark.parametrize("shards", [1, 7, 300])
-def test_the_tree_deals_every_item_once_and_evenly(spark, shards):
-    quotas = [1_000_000, 0, 3, 999]
+def dealt_by_tree(spark, quotas: list[int], shards: int, fan_out: int) -> list:
     table = spark.createDataFrame(list(enumerate(quotas)), "colour int, quota bigint")
+    return deal_quotas(table, shards, seed=1, fan_out=fan_out).orderBy("shard").collect()
+
+
+def plain_targets(sizes: dict, weights: dict, share: Fraction, epochs: int) -> dict:
+    """Cap the sources that are above their limit and share the rest anew, until none is."""
+    capped = {}
+    while free := sizes.keys() - capped.keys():
+        level = (share * sum(sizes.values()) - sum(capped.values())) / sum(map(weights.get, free))
+        above = {own for own in free if level * weights[own] > epochs * sizes[own]}
+        if not above:
+            return capped | {own: float(level * weights[own]) for own in free}
+        capped |= {own: epochs * sizes[own] for own in above}
+    return capped
+
+
+@pytest.mark.parametrize(
+    "small_colours, shards, fan_out",
+    [(0, 1, 128), (0, 7, 128), (0, 300, 128), (40, 21, 4), (20_000, 64, 128)],
+)
+def test_the_tree_deals_every_item_once_and_evenly(spark, small_colours, shards, fan_out):
+    quotas = [1_000_000, 0, 3, 999] + [n % 4 for n in range(small_colours)]
     dealt, totals = Counter(), Counter()
-    for row in deal_quotas(table, shards, seed=1).orderBy("shard").collect():
+    for row in dealt_by_tree(spark, quotas, shards, fan_out):
         assert row.first == dealt[row.colour]
         dealt[row.colour] += row["count"]
         totals[row.shard] += row["count"]
-    assert [dealt[colour] for colour in range(4)] == quotas
+    assert [dealt[colour] for colour in range(len(quotas))] == quotas
     assert len(totals) == shards and max(totals.values()) - min(totals.values()) <= 1
 
 
+def test_bundles_are_dealt_like_one_shuffled_deck(spark):
+    colours, quota, shards = 500, 12, 12
+    found = Counter(row["count"] for row in dealt_by_tree(spark, [quota] * colours, shards, 8))
+    found[0] = colours * shards - found.total()
+    deck, hand = colours * quota, colours * quota // shards
+    for count in range(5):
+        ways = math.comb(quota, count) * math.comb(deck - quota, hand - count)
+        assert found[count] / found.total() == pytest.approx(ways / math.comb(deck, hand), abs=0.02)
+
+
+@pytest.mark.parametrize("sources, share", [(5, "1/3"), (40, "19/10"), (40, "3"), (700, "3/2")])
+def test_targets_are_those_of_resharing_until_no_source_is_above_its_cap(spark, sources, share):
+    chance, names = random.Random(sources), [f"s{n:03}" for n in range(sources - 1)] + [None]
+    owners = names + chance.choices(names, [1 / (1 + n) for n in range(sources)], k=500)
+    rows = [(n, prose(n, chance.randrange(40)), name) for n, name in enumerate(owners)]
+    sizes = dict.fromkeys(names, 0)
+    for _, text, name in rows:
+        sizes[name] += len(text.split())
+    expected = plain_targets(sizes, dict(zip(names, cycle([3, 1, 2]))), Fraction(share), epochs=2)
+
+    recipe = Recipe(cycling_weights(3, 1, 2), float(Fraction(share)), max_epochs=2, block_words=50)
+    targets, taken = {}, Counter()
+    for row in plan_mix(corpus(spark, rows), recipe).collect():
+        targets[row.source] = row.target
+        taken[row.source] += row.taken if row.shard is not None else 0
+    assert targets == pytest.approx(expected)
+    assert dict(taken) == pytest.approx(expected, abs=0.501)
+
+
 def test_capped_sources_hand_their_excess_to_the_others(spark):
     # Of 1,500 words, a gets its cap of 200. That lifts c from 500 to 867, past its cap of 600.
     sources = ["a"] * 5 + ["b"] * 30 + ["c"] * 15

@@ -1,44 +1,52 @@
 """Dealing exact quotas out to shards at random, from counts alone."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakeledger.llm.expressions import div, let
+from wakeledger.operators.sizes import shuffle_partitions
+from wakeledger.sources.scratch import materialize
+
+FAN_OUT = 128
 
 # A count this many standard deviations from its mean is rarer than a double can express.
 _TAIL_DEVIATIONS = 12
-# One task grows at most this many levels of the tree below a node.
-_LEVELS_PER_STAGE = 7
+_LEFT_HANDS = "slice(hands, 1, shiftright(size(hands), 1))"
+_RIGHT_HANDS = "slice(hands, shiftright(size(hands), 1) + 1, size(hands))"
 
 
-def deal_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
+def deal_quotas(quotas: DataFrame, shards: int, seed: int, fan_out: int = FAN_OUT) -> DataFrame:
     """Split each colour's ``quota`` among shards as if all items were shuffled and dealt out.
 
     ``quotas`` has one row per ``colour``, numbered from 0. A node of the tree holds what a range
-    of shards gets of each colour, and hands its left half a multivariate hypergeometric draw of
-    that. So every quota is met exactly, and the shards' totals are at most one apart.
+    of shards gets of a range of colours, and hands its left half a multivariate hypergeometric
+    draw of that. So every quota is met exactly, and the shards' totals are at most one apart.
+
+    Colours and shards are both bundled by ``fan_out``, as often as it takes, and bundles are dealt
+    before their members. No row holds more than that many of either, and the work grows with the
+    number of counts that are not zero.
 
-    Returns ``shard``, ``colour``, ``first`` and ``count``: the shard gets that many of the
+    Returns ``colour``, ``shard``, ``first`` and ``count``: the shard gets that many of the
     colour's items, from number ``first`` on. Counts of zero are left out.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("colour", "quota")))["quota"]
-    nodes = quotas.agg(in_order.alias("counts")).select(
-        F.lit(0).alias("shard"),
-        F.lit(shards).alias("width"),
-        "counts",
-        F.transform("counts", lambda count: count * 0).alias("firsts"),
-    )
-    left_share, children = _left_share(seed), _children()
-    for level in range((shards - 1).bit_length()):
-        if level and level % _LEVELS_PER_STAGE == 0:
-            nodes = nodes.repartition(2**level, "shard")
-        nodes = nodes.withColumn("left", left_share).select(F.inline(children)).where("width > 0")
-    shares = F.posexplode(F.arrays_zip("firsts", "counts")).alias("colour", "share")
-    return (
-        nodes.select("shard", shares)
-        .selectExpr("shard", "colour", "share.firsts AS first", "share.counts AS count")
-        .where("count > 0")
-    )
+    if fan_out < 2:
+        raise ValueError("a bundle must have room for two members")
+    colours, items = quotas.agg(F.count("*"), F.zeroifnull(F.sum("quota"))).first()
+    levels, left_share = (min(shards, fan_out) - 1).bit_length(), _left_share()
+    dealt = {
+        width: _even_shares(quotas.sparkSession, items, shards, width)
+        for width in _bundle_widths(shards, fan_out)
+    }
+    for colour_width in _bundle_widths(colours, fan_out):
+        cells = quotas.groupBy(div(F.col("colour"), colour_width).alias("colour")).agg(
+            F.expr("0L AS shard"), F.expr("0L AS first"), F.sum("quota").alias("count")
+        )
+        for shard_width, by_coarser_colour in dealt.items():
+            own_seed = F.xxhash64(F.lit(seed), F.lit(colour_width), F.lit(shard_width))
+            roots = _roots(cells.where("count > 0"), by_coarser_colour, fan_out)
+            leaves = _leaves(roots.withColumn("seed", own_seed), levels, left_share)
+            cells = dealt[shard_width] = materialize(leaves)
+    return dealt[1].withColumn("shard", F.col("shard").cast("int"))
 
 
 def hypergeometric(marked: Column, others: Column, draws: Column, seed: Column) -> Column:
@@ -67,32 +75,79 @@ def hypergeometric(marked: Column, others: Column, draws: Column, seed: Column)
     return F.aggregate(F.sequence(least, most), start, consider)["best"]["count"]
 
 
-def _left_share(seed: int) -> Column:
+def _bundle_widths(count: int, fan_out: int) -> list[int]:
+    """How many of ``count`` things a bundle has at each depth, from the widest down to 1."""
+    widths = [1]
+    while widths[0] * fan_out < count:
+        widths.insert(0, widths[0] * fan_out)
+    return widths
+
+
+def _even_shares(spark: SparkSession, items: int, shards: int, width: int) -> DataFrame:
+    """What each bundle of ``width`` shards gets of all colours together."""
+
+    def before(bundle: Column) -> Column:
+        return div(F.least(bundle * width, F.lit(shards)).cast("decimal(18, 0)") * items, shards)
+
+    share = before(F.col("id") + 1) - before(F.col("id"))
+    bundles = spark.range(-(-shards // width)).withColumn("count", share)
+    return bundles.selectExpr("0L AS colour", "id AS shard", "count").where("count > 0")
+
+
+def _roots(by_colour: DataFrame, by_shard: DataFrame, fan_out: int) -> DataFrame:
+    """For each bundle of colours in each bundle of shards, its ``urn`` and the ``hands`` to fill.
+
+    Both tables count the same items, one by the members of the first and one by those of the other.
+    """
+    pile, hand = "struct(colour, first, count) AS pile", "struct(shard, count) AS hand"
+    stock = by_colour.selectExpr(f"colour div {fan_out} AS colours", "shard AS shards", pile)
+    demand = by_shard.selectExpr("colour AS colours", f"shard div {fan_out} AS shards", hand)
+    # These rows are few for the work that they cause, so Spark must not merge their partitions.
+    return (
+        stock.unionByName(demand, allowMissingColumns=True)
+        .repartition(shuffle_partitions(by_colour.sparkSession), "colours", "shards")
+        .groupBy("colours", "shards")
+        .agg(
+            F.sort_array(F.collect_list("pile")).alias("urn"),
+            F.sort_array(F.collect_list("hand")).alias("hands"),
+        )
+    )
+
+
+def _leaves(nodes: DataFrame, levels: int, left_share: Column) -> DataFrame:
+    """Halve the hands of each node, and split its urn between the halves, until one is left."""
+    for _ in range(levels):
+        nodes = nodes.withColumn("left", left_share).select(F.inline(_children()))
+    return nodes.select(F.col("hands")[0]["shard"].alias("shard"), F.inline("urn"))
+
+
+def _left_share() -> Column:
     """Draw the left half's items one colour at a time, each against all colours still to come."""
 
-    def urn(items: Column, draws: Column, drawn: Column) -> Column:
+    def total(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    def progress(items: Column, draws: Column, drawn: Column) -> Column:
         return F.struct(items.alias("items"), draws.alias("draws"), drawn.alias("drawn"))
 
-    def draw(state: Column, count: Column) -> Column:
-        others, draws, drawn = state["items"] - count, state["draws"], state["drawn"]
-        own_seed = F.xxhash64(F.lit(seed), "shard", "width", F.size(drawn))
+    def draw(state: Column, pile: Column) -> Column:
+        others, draws, drawn = state["items"] - pile["count"], state["draws"], state["drawn"]
         return let(
-            hypergeometric(count, others, draws, own_seed),
-            lambda got: urn(others, draws - got, F.array_append(drawn, got)),
+            hypergeometric(pile["count"], others, draws, F.xxhash64("seed", pile["colour"])),
+            lambda got: progress(others, draws - got, F.array_append(drawn, got)),
         )
 
-    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    wanted = div(total * F.shiftright("width", 1), F.col("width"))
-    return F.aggregate("counts", urn(total, wanted, F.array().cast("array<bigint>")), draw)["drawn"]
+    wanted = total(F.expr(_LEFT_HANDS)["count"])
+    start = progress(total(F.col("urn.count")), wanted, F.array().cast("array<bigint>"))
+    return F.aggregate("urn", start, draw)["drawn"]
 
 
 def _children() -> Column:
-    return F.expr("""
-        array(
-            struct(shard, shiftright(width, 1) AS width, left AS counts, firsts),
-            struct(
-                shard + shiftright(width, 1) AS shard,
-                width - shiftright(width, 1) AS width,
-                zip_with(counts, left, (whole, part) -> whole - part) AS counts,
-                zip_with(firsts, left, (first, part) -> first + part) AS firsts))
-    """)
+    def child(hands: str, first: str, count: str) -> str:
+        pile = f"struct(pile.colour AS colour, {first} AS first, {count} AS count)"
+        urn = f"filter(zip_with(urn, left, (pile, got) -> {pile}), pile -> pile.count > 0)"
+        return f"struct({hands} AS hands, {urn} AS urn, xxhash64(seed, {hands}) AS seed)"
+
+    left = child(_LEFT_HANDS, "pile.first", "got")
+    right = child(_RIGHT_HANDS, "pile.first + got", "pile.count - got")
+    return F.expr(f"filter(array({left}, {right}), child -> size(child.hands) > 0)")

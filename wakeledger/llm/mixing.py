@@ -5,8 +5,8 @@ start again if need be, until the source's quota is met. The streams are cut int
 hypergeometric splitting tree decides how many blocks of each source every shard gets, the shards
 draw disjoint ranges of the permuted blocks, and each is shuffled on its own.
 
-The input needs a ``source`` column beside ``doc_id`` and ``text``. Sources are the few named parts
-of a corpus that get a weight, so one task plans for all of them; their documents stay spread out.
+The input needs a ``source`` column beside ``doc_id`` and ``text``. The targets come from one sorted
+pass over a row per source. Everything else is spread out, however many or large the sources are.
 """
 
 import math
@@ -181,7 +181,7 @@ def _assign_shards(copies: DataFrame, sources: DataFrame, recipe: Recipe) -> Dat
 
     # A cell is about as wide as one shard's range of tickets, which makes the lookup an equi-join.
     def cell(ticket: Column) -> Column:
-        return div(ticket * shards, blocks)
+        return div(ticket * F.least(blocks, F.lit(shards)), blocks)
 
     cells = F.sequence(cell(F.col("first")), cell(F.expr("first + count - 1")))
     drawn = (
