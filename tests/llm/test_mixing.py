@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from dataclasses import replace
 from fractions import Fraction
@@ -11,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import values
-from tests.llm.corpora import ODD_TEXTS, corpus, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, corpus, plan_of, prose, with_clashing_columns
 from wakeledger.llm.hypergeometric import deal_quotas, hypergeometric
 from wakeledger.llm.mixing import Recipe, cycling_weights, mix_documents, named_weights, plan_mix
+from wakeledger.llm.staging import stage
 
 
 def test_hypergeometric_draws_follow_the_distribution(spark):
@@ -133,6 +135,23 @@ def test_the_document_that_ends_a_quota_is_cut_or_taken_whole(spark):
     assert whole.collect() == docs.where("doc_id = 1").collect()
 
 
+def test_the_mix_holds_what_the_plan_says_of_repeated_and_odd_rows(spark, any_size):
+    rows = [(n, text, "odd") for n, text in enumerate(ODD_TEXTS)]
+    rows += [(50, prose(1, 30), None, "en")] * 9 + [(50, prose(2, 7), None), (None, prose(3, 9))]
+    docs = with_clashing_columns(corpus(spark, rows))
+    recipe = Recipe(cycling_weights(1), 1.3, max_epochs=2, block_words=10, min_shards=3)
+    planned = values(plan_mix(docs, recipe).where("taken > 0"), "doc_id", "taken", "shard")
+    mix = mix_documents(docs, recipe, with_shard=True).collect()
+    found = [(row.doc_id, len(row.text.encode().split()), row.shard) for row in mix]
+    assert Counter(found) == Counter(planned)
+
+
+def test_texts_are_neither_counted_again_nor_ranked_and_the_plan_is_not_broadcast(spark):
+    docs = stage(corpus(spark, ((n, prose(n, 20), "web") for n in range(32))))
+    plan = plan_of(mix_documents(docs, Recipe(cycling_weights(1))))
+    assert not re.search("regexp_extract_all|Window|SortMergeJoin|Broadcast", plan)
+
+
 def test_every_partition_gets_equally_many_shards(spark):
     docs = corpus(spark, ((n, prose(n, 20), "web") for n in range(32)))
     recipe = Recipe(cycling_weights(1), block_words=20, min_shards=16)

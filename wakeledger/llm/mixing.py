@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from wakeledger.llm.documents import WHITE_SPACE, boxed, text_or_empty, unboxed, word_count
 from wakeledger.llm.expressions import div
 from wakeledger.llm.hypergeometric import deal_quotas
+from wakeledger.llm.staging import stage
 from wakeledger.operators.sizes import shuffle_partitions
 from wakeledger.operators.skew import PIECES_PER_PARTITION
 from wakeledger.sources.scratch import materialize
@@ -67,11 +68,18 @@ def mix_documents(docs: DataFrame, recipe: Recipe, with_shard: bool = False) ->
 
     Shards are dealt to the partitions in turn. Each lies within one, already shuffled, so it can
     be written as it is. ``with_shard`` adds its number as the column ``shard``.
+
+    The mix is planned without the texts, whose words are counted once. That plan grows with the
+    corpus, so it is never broadcast: the texts meet it, unsorted, on their way to the shards.
     """
-    copies = _draw(_ranked(docs, recipe), recipe).where("taken > 0")
+    plan = plan_mix(docs.select("doc_id", "source", "text"), recipe)
+    orders = stage(plan.selectExpr("row_key.*", "shard", "place", "nullif(taken, size) AS cut"))
+    rows = _numbered(boxed(docs, key=_key(recipe)), orders.where("repeat = 1").select("key"))
+    copies = rows.join(orders.where("shard IS NOT NULL").hint("shuffle_hash"), ["key", "repeat"])
+
     words = F.split(F.col("document.text"), f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
-    cut_text = F.array_join(F.slice(words, 1, F.col("taken").cast("int")), "")
-    document = F.when(F.expr("taken < size"), F.col("document").withField("text", cut_text))
+    cut_text = F.array_join(F.slice(words, 1, F.col("cut").cast("int")), "")
+    document = F.when(F.col("cut").isNotNull(), F.col("document").withField("text", cut_text))
     cut = copies.select(document.otherwise(F.col("document")).alias("document"), "shard", "place")
     dealt = cut.repartitionById(shuffle_partitions(docs.sparkSession), "shard")
     shuffled = dealt.sortWithinPartitions("shard", "place")
@@ -93,17 +101,28 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     return unboxed(_draw(materialize(rows), recipe), *results)
 
 
-def _ranked(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each row's ``rank`` in its ``stream``, which is cut so that no task sees a whole source."""
+def _key(recipe: Recipe) -> Column:
+    """What orders a source's rows at random. Only rows with the same id and text share it."""
     rank = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 2)
+    return F.struct("source", rank.alias("rank"), "doc_id")
+
+
+def _numbered(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add which ``repeat`` of its key each row is. Only rows with a repeated key move for that."""
+    if repeated.isEmpty():
+        return rows.withColumn("repeat", F.lit(0))
+    repeated = materialize(repeated)
+    in_turn = F.row_number().over(Window.partitionBy("key").orderBy(F.to_json("document"))) - 1
+    single = rows.join(repeated, "key", "left_anti").withColumn("repeat", F.lit(0))
+    return single.union(rows.join(repeated, "key", "left_semi").withColumn("repeat", in_turn))
+
+
+def _ranked(docs: DataFrame, recipe: Recipe) -> DataFrame:
+    """Each row's ``key`` in its ``stream``, which is cut so that no task sees a whole source."""
     stretches = PIECES_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    return boxed(
-        docs,
-        stream=F.struct("source"),
-        stretch=div(rank, 2**62 // stretches),
-        rank=rank,
-        size=word_count(text_or_empty()),
-    )
+    size = word_count(text_or_empty())
+    rows = boxed(docs, stream=F.struct("source"), key=_key(recipe), size=size)
+    return rows.withColumn("stretch", div(F.col("key.rank"), 2**62 // stretches))
 
 
 def _draw(rows: DataFrame, recipe: Recipe) -> DataFrame:
@@ -118,12 +137,12 @@ def _draw(rows: DataFrame, recipe: Recipe) -> DataFrame:
 
 def _in_line(rows: DataFrame) -> DataFrame:
     """Add the words that precede each row ``within`` its stretch, and a unique ``row_key``."""
-    so_far = _up_to_here(["stream", "stretch"], "rank", "size")
+    so_far = _up_to_here(["stream", "stretch"], "key.rank", "key.doc_id")
     repeat = F.row_number().over(so_far) - F.rank().over(so_far)
     return rows.withColumns(
         {
             "within": F.sum("size").over(so_far) - F.col("size"),
-            "row_key": F.struct("stream.source", "rank", "size", repeat.alias("repeat")),
+            "row_key": F.struct("key", repeat.alias("repeat")),
         }
     )
 
@@ -201,5 +220,5 @@ def _assign_shards(copies: DataFrame, sources: DataFrame, recipe: Recipe) -> Dat
         .withColumn("cell", cell(F.col("ticket")))
         .join(materialize(drawn), holds_ticket, "left")
         .withColumn("shard", F.when(F.col("taken") > 0, F.col("shard")))
-        .withColumn("place", F.xxhash64("rank", "epoch"))
+        .withColumn("place", F.xxhash64("row_key", "epoch"))
     )
