@@ -2,10 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given. Results are written as
-Parquet to the shared folder between stages, so a lost executor never repeats an earlier stage.
-An empty table passes through all of them.
+Parquet to the shared folder between stages, so a lost executor never repeats an earlier stage, and
+each is freed once the next is stored. An empty table passes through all of them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,32 +17,44 @@ from wakeledger.llm.language_id import keep_identified, train_language_model
 from wakeledger.llm.mixing import mix_documents
 from wakeledger.llm.queries import is_held_out, read_documents, standard_recipe, standard_vocabulary
 from wakeledger.llm.simhash import drop_near_duplicates
-from wakeledger.llm.staging import stage
+from wakeledger.llm.staging import stage_each
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or are more likely not in their best language.
 
-    The model learns from the labelled documents. A null ``lang`` is no reason to drop one, and
-    neither is a low score for a text of only a few sentences.
+    The model learns from the labelled documents. Each row is judged by its whole text alone, by one
+    rule for all lengths, so repeated rows stay or go together, and nulls elsewhere do not matter.
+    Of equally likely languages the first by code point is best. Further columns pass through.
     """
     return keep_identified(docs, train_language_model(docs.where(~is_held_out())))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each distinct text, that with the largest id. Null counts as empty."""
+    """Keep one row of each distinct text, that with the largest id.
+
+    Texts of any length are compared whole. A null text counts as empty and a null id as the
+    smallest. Of repeated rows one stays. Further columns pass through, whatever their names.
+    """
     return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the smallest id of each group of fingerprints linked within three bits."""
+    """Keep the row with the smallest id of each group of fingerprints linked within three bits.
+
+    Texts of any length are fingerprinted whole. Null, empty and blank ones share the fingerprint
+    zero, so one of them stays, as does one of repeated rows. A null id is the smallest. Further
+    columns pass through, whatever their names.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each whole document up to twice, by its source's weight, and shuffle the result.
 
-    Null is a source like any other. Documents without words are never taken.
+    Null is a source like any other. Documents without words are never taken, and one that overruns
+    its source's quota, however long, is taken if half of it fits. Repeated rows and rows without
+    an id are documents of their own. Further columns pass through, whatever their names.
     """
     return mix_documents(docs, standard_recipe(whole_documents=True))
 
@@ -48,7 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's token ids, and a digest of their decoding by which to audit them.
 
-    A document that the mix took twice has two rows. A null or empty text has no tokens.
+    Every row gets a result, so a document that the mix took twice has two. A null or empty text has
+    no tokens, and a long one is never cut. Further columns are left out, whatever their names.
     """
     return round_trip(docs, standard_vocabulary()).select(
         "doc_id",
@@ -70,7 +85,5 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents.parquet`` in the folder."""
-    docs = read_documents(spark, sf_dir)
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
-    return docs
+    steps = (partial(apply_stage, spark, sf_dir=sf_dir) for _, apply_stage in STAGES)
+    return stage_each(read_documents(spark, sf_dir), steps)

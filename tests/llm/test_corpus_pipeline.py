@@ -1,10 +1,12 @@
 """The pipeline, stage by stage."""
 
+import os
 from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, corpus, prose, with_clashing_columns
@@ -41,23 +43,39 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tiny_tables, tmp_
     assert docs.where("n_tokens = 0 OR n_tokens <> size(token_ids)").isEmpty()
 
 
+def odd_documents(spark):
+    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 30_000), "long", "en"), (None, "no id")]
+    return with_clashing_columns(corpus(spark, rows + [(21, "the same row")] * 2))
+
+
 @pytest.mark.parametrize(
-    "name, rows_out",
+    "name, kept",
     [
-        ("language_id", 7),
-        ("exact_dedup", 10),
-        ("simhash_near_dedup", 9),
-        ("source_mixing", 17),
-        ("bpe_encoding", 12),
+        ("language_id", [3, 4, 6, 20, None, 21, 21]),
+        ("exact_dedup", [1, 2, 3, 4, 5, 6, 7, 20, None, 21]),
+        ("simhash_near_dedup", [0, 3, 4, 5, 6, 7, 20, None, 21]),
+        ("source_mixing", [3, 4, 5, 6, 7, None, 21, 21] * 2 + [20]),
     ],
 )
-def test_each_stage_takes_odd_rows_on_its_own(spark, name, rows_out):
-    rows = [*enumerate(ODD_TEXTS), (20, prose(1, 30_000), "long", "en"), (None, "no id")]
-    rows += [(21, "the same row")] * 2
-    docs = with_clashing_columns(corpus(spark, rows))
+def test_each_stage_keeps_the_right_odd_rows_unchanged(spark, name, kept):
+    docs = odd_documents(spark)
+    given = {row.doc_id: row for row in docs.collect()}
     result = STAGES[name](spark, docs, "")
-    assert name == "bpe_encoding" or result.columns == docs.columns
-    assert len(result.collect()) == rows_out
+    assert result.columns == docs.columns
+    assert Counter(result.collect()) == Counter(given[doc] for doc in kept)
+
+
+def test_the_last_stage_gives_every_odd_row_its_tokens(spark):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    docs = odd_documents(spark)
+    expected = [
+        (row.doc_id, *tokenizer.encode(row.text or "", add_special_tokens=False).ids)
+        for row in docs.collect()
+    ]
+    result = STAGES["bpe_encoding"](spark, docs, "").collect()
+    assert Counter((row.doc_id, *row.token_ids) for row in result) == Counter(expected)
 
 
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
