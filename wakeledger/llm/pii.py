@@ -5,6 +5,8 @@ next to a span raise or lower its score. Everything happens within the row, with
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,8 +93,8 @@ def _spans_of_kind(text: Column, recognizer: Recognizer, order: int) -> Column:
         return F.when(F.size(matches) > 0, located)
 
     proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    found = F.when(F.contains(text, F.lit(recognizer.needs)), let(proposed, locate_any))
-    return F.coalesce(found, F.array())
+    possible = reduce(or_, (text.contains(own) for own in recognizer.needs or [""]))
+    return F.coalesce(F.when(possible, let(proposed, locate_any)), F.array())
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:

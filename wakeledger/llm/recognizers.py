@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from wakeledger.llm.expressions import let
 
+DIGITS = "0123456789"
+
 # The countries that use IBANs of each length (ISO 13616).
 IBAN_COUNTRIES = {
     15: "NO",
@@ -37,9 +39,10 @@ IBAN_COUNTRIES = {
 class Recognizer:
     """One kind of personal data.
 
-    ``pattern`` is a Java regular expression that never matches the empty text, and every match
-    contains ``needs``, which lets most texts skip it. A match that ``confirms`` accepts starts at
-    ``score``. ``supporting`` and ``opposing`` list lower-case context words.
+    ``pattern`` is a Java regular expression that never matches the empty text. A match that
+    ``confirms`` accepts starts at ``score``, and has one of the characters in ``needs``, if any are
+    given; texts without them skip the pattern. ``supporting`` and ``opposing`` list lower-case
+    context words.
     """
 
     kind: str
@@ -55,7 +58,7 @@ def passes_luhn(digits: Column) -> Column:
     """Whether a non-empty string of digits ends in the right Luhn check digit."""
 
     def worth(digit: Column, place: Column) -> Column:
-        doubled = F.translate(digit, "0123456789", "0246813579")
+        doubled = F.translate(digit, DIGITS, "0246813579")
         return F.when(place % 2 == 0, digit).otherwise(doubled).cast("int")
 
     values = F.transform(F.split(F.reverse(digits), ""), worth)
@@ -95,7 +98,8 @@ def _is_ipv6_address(match: Column) -> Column:
 def _looks_random(match: Column) -> Column:
     """Letters and digits take turns, as they do not in names, numbers and placeholders."""
     turns = F.regexp_count(match, F.lit("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z]{2})"))
-    return (turns >= 3) & (F.size(F.array_distinct(F.split(match, ""))) >= 8)
+    variety = F.size(F.array_distinct(F.split(match, "")))
+    return match.rlike("[0-9]") & (turns >= 3) & (variety >= 8)
 
 
 def _iban_pattern() -> str:
@@ -124,6 +128,7 @@ RECOGNIZERS = (
         supporting="address client host ip login server",
         opposing="build release section version",
         confirms=_has_byte_parts,
+        needs=DIGITS,
     ),
     Recognizer(
         "card",
@@ -132,6 +137,7 @@ RECOGNIZERS = (
         supporting="amex card carte credit debit karte kreditkarte mastercard tarjeta visa",
         opposing="invoice isbn order serial tracking",
         confirms=_is_card_number,
+        needs=DIGITS,
     ),
     Recognizer(
         "phone",
@@ -149,6 +155,7 @@ RECOGNIZERS = (
         supporting="account bank compte cuenta iban konto transfer",
         opposing="serial tracking",
         confirms=passes_mod_97,
+        needs=DIGITS,
     ),
     Recognizer(
         "ipv6",
@@ -183,5 +190,6 @@ RECOGNIZERS = (
         supporting="accesstoken apikey bearer credential key passwd password secret token",
         opposing="checksum commit digest public",
         confirms=_looks_random,
+        needs=DIGITS,
     ),
 )
