@@ -8,7 +8,7 @@ from tests.awkward_tables import write_tables
 from tests.builders import table, values
 from tests.compare import run_sql
 from wakeledger.plans.feed_rates import QUANTILES
-from wakeledger.plans.volumes import activity_by_period, daily_activity
+from wakeledger.plans.volumes import activity_by_period, daily_activity, heavy_reporters
 from wakeledger.queries.consumption import fleet_activity_distinct_counts
 from wakeledger.queries.feed_rates import feed_rate_percentiles
 
@@ -61,3 +61,16 @@ def test_a_column_without_values_counts_zero(spark):
     consumption = table(spark, "consumption", {"voyage_id": None, "event_id": ""})
     periods = activity_by_period(daily_activity(consumption))
     assert values(periods, "period", "voyages", "events") == [("2024-01", 0, 1), ("all", 0, 1)]
+
+
+def test_a_heavy_reporter_holds_over_a_hundredth_of_the_numbered_rows(spark):
+    def numbered(*numbers):
+        return table(spark, "feed_rate", *({"imono": number} for number in numbers))
+
+    flooded = numbered(*[9] * 95, *[1] * 3, *[2] * 2, *range(100, 200), *[None] * 500)
+    found = heavy_reporters({"flooded": flooded, "single": numbered(7), "blank": numbered(None)})
+    assert values(found, "source_name", "imono", "estimated_rows", "total_rows") == [
+        ("flooded", 1, 3, 200),
+        ("flooded", 9, 95, 200),
+        ("single", 7, 1, 1),
+    ]
