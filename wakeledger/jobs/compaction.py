@@ -3,11 +3,12 @@
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import suppress
 from datetime import date
 from functools import partial
-from operator import itemgetter
 
 from wakeledger.concurrency import run_together
+from wakeledger.sources.commits import CommitConflict
 from wakeledger.sources.history_table import History
 from wakeledger.sources.warehouse import Warehouse
 
@@ -57,13 +58,9 @@ def _scattered_months(history: History, file_bytes: int) -> Iterator[tuple[list[
 
 def _combine(warehouse: Warehouse, history: History, runs: list[date], files: int) -> None:
     """If one of the runs is repeated meanwhile, the month is left for the next compaction."""
-    sources = itemgetter(*runs)
-    with warehouse.commits.transaction() as transaction:
-        read_from = sources(history.folders())
+    with suppress(CommitConflict), warehouse.commits.transaction() as transaction:
         draft = history.combine(transaction, runs, files)
         complete = draft.read().count() == history.read(runs).count()
-        if sources(history.folders()) != read_from:
-            return
-        if not complete:
+        if not complete and not draft.overtaken():
             raise OSError(f"{history.path}: the combined files of {min(runs):%Y-%m} are incomplete")
         transaction.commit(draft.change())

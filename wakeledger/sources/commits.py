@@ -9,11 +9,19 @@ from pyspark.sql import SparkSession
 from wakeledger.sources.filesystem import Folder, Journal
 
 
+class CommitConflict(RuntimeError):
+    """A commit would undo what another writer has committed in the meantime."""
+
+
 class Change(NamedTuple):
-    """What one table needs on record to find the folders that were written for it."""
+    """What one table needs on record to find the folders that were written for it.
+
+    ``overtaken`` tells whether the table has since changed in a way that the entry would undo.
+    """
 
     table: str
     entry: dict[str, Any]
+    overtaken: Callable[[], bool] = lambda: False
 
 
 class Transaction:
@@ -30,11 +38,22 @@ class Transaction:
         return name
 
     def commit(self, *changes: Change) -> None:
-        """Make the changes, at most one per table, visible together."""
-        record = dict(changes)
+        """Make the changes, at most one per table, visible together, or raise `CommitConflict`.
+
+        They are checked again whenever another writer takes the record's place in the log, so no
+        commit can come between the check and the record.
+        """
+        record, drafts = {change.table: change.entry for change in changes}, self._uncommitted
+
+        def checked(_last: Any) -> dict[str, Any]:
+            if stale := [change.table for change in changes if change.overtaken()]:
+                self._uncommitted = drafts
+                raise CommitConflict(f"another writer has changed {', '.join(stale)}")
+            return record
+
         # The record may be stored although its write reports an error, so its folders must stay.
-        self._uncommitted = [own for own in self._uncommitted if own[0] not in record]
-        self._journal.append(record)
+        self._uncommitted = [own for own in drafts if own[0] not in record]
+        self._journal.update(checked)
 
     def discard(self) -> None:
         """Remove the folders that this transaction made for tables that it has not changed."""
@@ -43,7 +62,7 @@ class Transaction:
 
 
 class CommitLog:
-    """The changes to the tables that share it, in order. One process writes it at a time."""
+    """The changes to the tables that share it, in order. Writers need no lock: see `Change`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._journal = Journal(spark, path)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,12 @@ class History:
             transaction.commit(self.draft(transaction, rows, runs).change())
 
     def draft(self, transaction: Transaction, rows: DataFrame, runs: Collection[Run]) -> Draft:
-        """Write the rows of ``runs`` aside, a subfolder for each run that has any."""
-        rows, schema = aligned(rows, self._schema())
+        """Write the rows of ``runs`` aside, a subfolder for each run that has any.
+
+        The draft is overtaken if another writer gives the table other columns, which it would hide.
+        """
+        stored = self._schema()
+        rows, schema = aligned(rows, stored)
         name = transaction.new_folder(self.folder, "runs")
         # Rebalancing gathers small runs into few files and splits large ones over many tasks.
         rows = rows.where(_of_runs(runs)).hint("rebalance", "batch_date")
@@ -55,13 +60,23 @@ class History:
         rows.withColumn(_RUN, label).write.partitionBy(_RUN).parquet(self.folder.child(name))
         parts = self.folder.subfolder(name).names()
         written = {part.removeprefix(f"{_RUN}="): f"{name}/{part}" for part in parts}
-        return Draft(self, schema, {run: written.get(run_label(run)) for run in runs})
+        folders = {run: written.get(run_label(run)) for run in runs}
+        return Draft(self, schema, folders, lambda: self._schema() not in (stored, schema))
 
     def combine(self, transaction: Transaction, runs: Collection[date], files: int) -> Draft:
-        """Write the stored rows of ``runs`` aside again, without a shuffle, in so many files."""
+        """Write the stored rows of ``runs`` aside again, without a shuffle, in so many files.
+
+        The draft is overtaken if one of the runs is repeated, whose old rows it would bring back.
+        """
+
+        def overtaken() -> bool:
+            return sources(self.folders()) != read_from
+
+        sources = itemgetter(*runs)
+        read_from = sources(self.folders())
         name, rows = transaction.new_folder(self.folder, "combined"), self.read(runs)
         rows.coalesce(files).write.parquet(self.folder.child(name))
-        return Draft(self, rows.schema, dict.fromkeys(runs, name), same_rows=True)
+        return Draft(self, rows.schema, dict.fromkeys(runs, name), overtaken, same_rows=True)
 
     def read(self, runs: Collection[Run] | None = None) -> DataFrame:
         """All rows, or those of the given runs."""
@@ -125,6 +140,7 @@ class Draft:
     history: History
     schema: StructType
     folders: dict[Run, str | None]
+    overtaken: Callable[[], bool]
     same_rows: bool = False
 
     def read(self) -> DataFrame:
@@ -141,7 +157,7 @@ class Draft:
             "held_back": sorted(filter(None, map(self.folders.get, without))),
             "same_rows": self.same_rows,
         }
-        return Change(self.history.folder.name, entry)
+        return Change(self.history.folder.name, entry, self.overtaken)
 
 
 def run_label(run: Run) -> str:
