@@ -145,6 +145,23 @@ def test_a_run_that_kills_the_watcher_is_singled_out_and_parked(
     assert values(trigger.job.history().where("hours > 0"), "cumulative_hours")[-1] == (18,)
 
 
+@pytest.mark.parametrize("failures, pause", [(0, 1), (1, 1), (2, 2), (4, 8), (6, 32), (5000, 32)])
+def test_the_pause_between_retries_doubles_up_to_a_limit(failures, pause):
+    assert list(filter(OpenRun(failures).is_due, range(100))) == list(range(0, 100, pause))
+
+
+def test_a_run_that_keeps_failing_is_tried_rarely_but_on_every_start(warehouse, opening):
+    def failures_after(tick: int) -> int:
+        trigger.work_off(tick)
+        return queue.waiting()[day(2)].failures
+
+    trigger = IncrementTrigger(HoursJob(warehouse, opening), fail)
+    queue = warehouse.log.queue(HOURS_JOB)
+    queue.add([day(2)])
+    assert list(map(failures_after, range(8))) == [1, 2, 3, 3, 4, 4, 4, 4]
+    assert failures_after(0) == 5
+
+
 def test_a_running_watcher_retries_and_the_hours_wait_for_their_extract(
     spark, warehouse, opening, tmp_path
 ):

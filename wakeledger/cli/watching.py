@@ -119,7 +119,8 @@ def _watcher_options(parser: ArgumentParser) -> None:
         "--retry-seconds",
         type=int,
         default=RETRY_SECONDS,
-        help="with --every, try the open runs again this often (default: %(default)s)",
+        help="with --every, try the open runs again this often, and those that keep failing "
+        "ever more rarely (default: %(default)s)",
     )
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from wakeledger.sources.filesystem import Journal
 
 MOST_INTERRUPTIONS = 3
+# The pause between timed retries doubles this often: from a quarter of an hour to eight hours.
+MOST_DOUBLINGS = 5
 
 
 class OpenRun(NamedTuple):
@@ -27,6 +29,13 @@ class OpenRun(NamedTuple):
         """Whether the run has taken down so many processes that no watcher should try it again."""
         return self.interruptions >= MOST_INTERRUPTIONS
 
+    def is_due(self, tick: int) -> bool:
+        """Whether to try the run at this tick of a retry timer. At tick 0, every run is due.
+
+        The pause doubles with each failure, so a run that nobody mends cannot occupy the cluster.
+        """
+        return tick % 2 ** min(max(self.failures - 1, 0), MOST_DOUBLINGS) == 0
+
 
 class RunQueue:
     """A stored list of open runs. Each record holds the whole list, so only the last is read.
