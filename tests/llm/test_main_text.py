@@ -140,6 +140,20 @@ def test_furniture_that_the_corpus_never_showed_is_dropped(spark, model):
     assert extracted(spark, model, htmls) == [STORY_TEXT] * len(htmls)
 
 
+def test_an_article_is_not_furniture_for_what_it_has_or_is_about(spark, model):
+    names = "post category-social-media tag-search", "entry has-comments", "story-with-ads no_share"
+    advert, reply = f"<div class='ad no-print'>{OTHER}</div>", f"<div class=comment>{OTHER}</div>"
+    htmls = [f"<article class='{own}'>{STORY}{advert}</article>{reply}" for own in names]
+    htmls.append(f"<div class=sidebar-layout><article>{STORY}</article><aside>{MENU}</aside></div>")
+    assert extracted(spark, model, htmls) == [STORY_TEXT] * len(htmls)
+
+
+def test_an_anchor_without_a_target_does_not_make_the_rest_of_the_page_a_link(spark, model):
+    html = f"<div>{MENU}</div><div><a name='top'/>{STORY}</div>"
+    assert [block.link_share for block in leaf_blocks(html)] == [1] * 3 + [0] * 4
+    assert extracted(spark, model, [html]) == [STORY_TEXT]
+
+
 def test_given_labels_outweigh_what_the_markup_suggests(spark):
     def page(seed):
         kept, dropped = f"{prose(seed, 30)}.", f"{prose(-seed - 1000, 30)}."

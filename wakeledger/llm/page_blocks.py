@@ -48,6 +48,9 @@ _TOKEN = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.I)
+# These say what an element has or is about, as in "has-comments" or "tag-search", not what it is.
+_QUALIFIER = re.compile(r"(?<![a-z])(?:category|has|no|tag|topic|with|without)[-_][\w-]*", re.I)
+_TARGET = re.compile(r"(?<![\w-])href\b", re.I)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Eight digits tell a number to be no character as well as any more would, and Python limits them.
 _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -78,7 +81,8 @@ def leaf_blocks(html: str) -> list[Block]:
 
     Character references are decoded, and white space and line breaks become single spaces.
     Scripts, styles, comments and the like hold no text. A stray end tag closes nothing, and one
-    that matches also closes whatever was left open inside its element.
+    that matches also closes whatever was left open inside its element. An anchor without a target
+    is no link.
     """
     blocks, pieces, linked, in_link = [], [], 0, False
     open_elements, open_tags = [(Place(), 0)] * 2, Counter()
@@ -94,7 +98,7 @@ def leaf_blocks(html: str) -> list[Block]:
             pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             linked += in_link * len(pieces[-1].strip())
         elif (tag := tag.lower()) == "a":
-            in_link = not closing
+            in_link = not closing and bool(_TARGET.search(attributes))
         elif tag == "br":
             pieces.append(" ")
         elif tag in BLOCK_TAGS:
@@ -116,7 +120,7 @@ def leaf_blocks(html: str) -> list[Block]:
 
 
 def _inside(parent: Place, tag: str, names: str) -> Place:
-    words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
+    words = frozenset(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))))
     zone = _zone(parent.zone, tag, words | {tag})
     return Place(tag, parent.tag, parent.ancestors | {parent.tag}, words or parent.words, zone)
 
@@ -137,7 +141,7 @@ def _zone(outer: str, tag: str, words: frozenset[str]) -> str:
 def _settled(blocks: list[Block]) -> list[Block]:
     """Enclosed articles are teasers or comments, unless they are most of a page that has no other.
 
-    The element around them is then a layout with a name such as ``has-sidebar``.
+    The element around them is then a layout with a name such as ``sidebar-layout``.
     """
     sizes = Counter()
     for block in blocks:
