@@ -1,8 +1,12 @@
 """The numbered records behind commit logs, manifests and queues."""
 
+import os
+from functools import partial
+
 import pytest
 
-from tests.builders import day
+from tests.builders import day, fail
+from wakeledger.concurrency import run_together
 from wakeledger.sources.filesystem import Folder, Journal
 from wakeledger.sources.run_queue import OpenRun, RunQueue
 
@@ -30,6 +34,27 @@ def test_records_without_a_bundle_are_read_one_by_one(spark, tmp_path, length):
     assert Journal(spark, tmp_path, bundle=4).records() == list(range(length + 1))
 
 
+def test_racing_writers_lose_no_update_and_leave_no_draft(spark, tmp_path):
+    def count_up(journal: Journal) -> None:
+        for _ in range(12):
+            journal.update(lambda last: (last or 0) + 1)
+
+    run_together(spark, *(partial(count_up, Journal(spark, tmp_path, bundle=8)) for _ in range(6)))
+    assert Journal(spark, tmp_path, bundle=8).records() == list(range(1, 73))
+    assert not list(tmp_path.rglob("*draft*"))
+
+
+@pytest.mark.parametrize("link", [os.link, fail])
+def test_a_file_is_written_once_with_or_without_hard_links(spark, tmp_path, monkeypatch, link):
+    monkeypatch.setattr(os, "link", link)
+    folder = Folder(spark, f"{tmp_path}/a b%20")
+    folder.write_text("record", "first")
+    with pytest.raises(FileExistsError):
+        folder.write_text("record", "second")
+    assert folder.read_text("record") == "first"
+    assert sorted(os.listdir(folder.path)) == [".record.crc", "record"]
+
+
 def test_a_run_dismissed_while_a_watcher_writes_stays_dismissed(spark, tmp_path, monkeypatch):
     def overtaken(folder: Folder, name: str, text: str) -> None:
         monkeypatch.undo()

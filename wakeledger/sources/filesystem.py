@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+import os
 import posixpath
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from functools import cached_property
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -88,14 +90,19 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
-        """Create a small file, here or in a subfolder, that appears complete or not at all."""
+        """Create a small file, here or in a subfolder, that appears complete or not at all.
+
+        Of several writers of one name, all but the first get `FileExistsError`.
+        """
         draft = posixpath.join(posixpath.dirname(name), f".draft-{uuid.uuid4().hex}")
         stream = self._files.create(self._hadoop_path(self.child(draft)), False)
         try:
-            stream.write(text.encode())
+            with closing(stream):
+                stream.write(text.encode())
+            if not self._link(draft, name):
+                self.move(draft, self.child(name))
         finally:
-            stream.close()
-        self.move(draft, self.child(name))
+            self._files.delete(self._hadoop_path(self.child(draft)), False)
 
     def move(self, name: str, target: str) -> None:
         """Rename an entry to a path on the same file system; nothing is ever overwritten."""
@@ -105,6 +112,26 @@ class Folder:
         if not self._files.rename(self._hadoop_path(self.child(name)), destination):
             raise OSError(f"could not rename {self.child(name)} to {target}")
 
+    def _link(self, draft: str, name: str) -> bool:
+        """Give a file a second name, if the file system has hard links.
+
+        On a local or mounted disk a rename overwrites a file that has just appeared; a link fails.
+        """
+        if self._files.getUri().getScheme() != "file":
+            return False
+        here = Path(self._files.makeQualified(self._root).toUri().getPath())
+        paths = here / draft, here / name
+        try:
+            os.link(*paths)
+        except FileExistsError:
+            raise
+        except OSError:
+            return False
+        # Hadoop keeps a file's checksum beside it, unless checksums are switched off.
+        with suppress(FileNotFoundError):
+            os.replace(*(path.with_name(f".{path.name}.crc") for path in paths))
+        return True
+
     def _visible(self) -> dict[str, Any]:
         listed = self._files.listStatus(self._root) if self.exists() else []
         named = ((status.getPath().getName(), status) for status in listed)
@@ -128,7 +155,7 @@ class Journal:
 
     Every ``bundle`` records are also copied into one file, so that reading years of them takes
     few requests. A writer that finds its number taken by another process tries the next one. That
-    is safe wherever a rename refuses to overwrite, as on HDFS.
+    is safe on disks with hard links, and wherever a rename refuses to overwrite, as on HDFS.
     """
 
     def __init__(self, spark: SparkSession, path: str, bundle: int = 64):
