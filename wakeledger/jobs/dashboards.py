@@ -26,6 +26,7 @@ from wakeledger.plans.boiler import boiler_report
 from wakeledger.plans.compliance import MATRIX_VESSEL, Matrix
 from wakeledger.plans.reports import REPORT_ORDER
 from wakeledger.schemas import FULL_HOURS_HISTORY, INSTANT, LOCAL_TIME, quoted
+from wakeledger.sources.commits import redone_if_overtaken
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.exports import export_csv, export_lines, export_runs, headers_of
 from wakeledger.sources.warehouse import Warehouse
@@ -102,6 +103,7 @@ def export_boiler_report(warehouse: Warehouse, runs: Runs) -> None:
     export_runs(report, path, BOILER_REPORT_HEADERS, runs, show_date=False)
 
 
+@redone_if_overtaken
 def export_hours_months(warehouse: Warehouse, own_headers: Mapping[str, str] | None = None) -> None:
     """Replace the months of the hours export that differ from the stored history.
 
@@ -112,11 +114,12 @@ def export_hours_months(warehouse: Warehouse, own_headers: Mapping[str, str] | N
     ``own_headers`` gives those that a site spells its own way, by column name. A history that has
     the 20 columns of the hours file shows just those, and any other that is named there.
     """
-    store, export = HoursStore(warehouse), warehouse.hours_export
+    # In this order, the history is never older than the one that the export was made from.
+    export, store = warehouse.hours_export.snapshot(), HoursStore(warehouse)
     headers = HOURS_HISTORY_HEADERS | dict(own_headers or {})
     if versions := store.versions():
         latest = max(versions)
-        header = headers_of(_hours_columns(warehouse.hours_history.read(), own_headers), headers)
+        header = headers_of(_hours_columns(store.history.read(), own_headers), headers)
         changed = store.first_change(export.source(header), latest)
         if changed == datetime.max:
             return

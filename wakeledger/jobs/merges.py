@@ -1,7 +1,8 @@
 """Current-state tables into which each new batch is merged.
 
 A merge is seen only once it is complete, so a failed one leaves the stored table intact. Each
-notes its batches, so a batch that is offered again changes nothing.
+notes its batches, so a batch that is offered again changes nothing. A merge that another one
+overtakes starts again from that one's result, so neither is lost.
 """
 
 from collections.abc import Callable, Collection
@@ -17,12 +18,15 @@ from wakeledger.plans.consumption import HAS_LINE_KEY, merge_lines
 from wakeledger.plans.history import cutoffs_of, summarise_increments, survives
 from wakeledger.plans.revisions import merge_reports
 from wakeledger.plans.roster import merge_periods
+from wakeledger.sources.commits import redone_if_overtaken
+from wakeledger.sources.history_table import History
 from wakeledger.sources.keyed_table import KeyedTable
 from wakeledger.sources.scratch import materialize
 from wakeledger.sources.versioned_table import VersionedTable
 from wakeledger.sources.warehouse import Warehouse
 
 
+@redone_if_overtaken
 def merge_consumption(
     warehouse: Warehouse, consumption: DataFrame, runs: Collection[date]
 ) -> DataFrame:
@@ -30,7 +34,7 @@ def merge_consumption(
 
     Only the lines that they add or change are written.
     """
-    table = warehouse.current_consumption
+    table = warehouse.current_consumption.snapshot()
     new = _new_runs(table.versions, runs, in_date_order=False)
     if new is not None:
         batch = consumption.where(on_days(new))
@@ -42,6 +46,7 @@ def merge_consumption(
     return table.read()
 
 
+@redone_if_overtaken
 def merge_increments(
     warehouse: Warehouse, increments: DataFrame, runs: Collection[date]
 ) -> DataFrame:
@@ -49,7 +54,7 @@ def merge_increments(
 
     Only the reports that they hold or withdraw are written.
     """
-    table = warehouse.current_reports
+    table = warehouse.current_reports.snapshot()
     new = _new_runs(table.versions, runs)
     if new is not None:
         batch = increments.where(on_days(new))
@@ -61,12 +66,13 @@ def merge_increments(
     return table.read()
 
 
+@redone_if_overtaken
 def merge_rosters(warehouse: Warehouse, roster: DataFrame, runs: Collection[date]) -> DataFrame:
     """Merge the rosters of ``runs`` into the validity periods.
 
     These are written whole, being hardly more than one day's roster.
     """
-    table = warehouse.roster_periods
+    table = warehouse.roster_periods.snapshot()
     new = _new_runs(table, runs)
     if new is not None:
         stored = table.read() if _merged_runs(table) else None
@@ -74,14 +80,15 @@ def merge_rosters(warehouse: Warehouse, roster: DataFrame, runs: Collection[date
     return table.read()
 
 
+@redone_if_overtaken
 def merge_ledger(warehouse: Warehouse) -> DataFrame:
     """Bring the stored cells of the missing-report matrix up to date with the ledger.
 
     Only the runs after the last merged one are read. If the ledger has changed up to that run, by
     a repeated run, a belated one or an adoption, the cells are made anew from all of it.
     """
-    ledger, table = warehouse.ledger, warehouse.matrix_cells
-    runs, merged = ledger.days(), _last_run_in_cells(warehouse)
+    ledger, table = warehouse.ledger, warehouse.matrix_cells.snapshot()
+    runs, merged = ledger.days(), _last_run_in_cells(table, ledger)
     if merged is None:
         cells = reported_cells(ledger.read())
     elif new := [run for run in runs if run > merged]:
@@ -92,14 +99,14 @@ def merge_ledger(warehouse: Warehouse) -> DataFrame:
     return table.replace(cells, last_run=last, stamp=ledger.stamp(last))
 
 
-def _last_run_in_cells(warehouse: Warehouse) -> date | None:
+def _last_run_in_cells(cells: VersionedTable, ledger: History) -> date | None:
     """The run up to which the stored cells agree with the ledger; None if they do not."""
-    notes = warehouse.matrix_cells.notes()
+    notes = cells.notes()
     if not notes:
         return None
     latest = notes[max(notes)]
     last = date.fromisoformat(latest["last_run"])
-    return last if latest["stamp"] == warehouse.ledger.stamp(last) else None
+    return last if latest["stamp"] == ledger.stamp(last) else None
 
 
 def _store_changes(

@@ -1,18 +1,37 @@
 """Changing several tables at once: their files are written aside, and one record enters them."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from functools import wraps
 from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from wakeledger.sources.filesystem import Folder, Journal
 
+MOST_TRIES = 5
+
 
 class CommitConflict(RuntimeError):
     """A commit would undo what another writer has committed in the meantime."""
 
 
+def redone_if_overtaken(work: Callable) -> Callable:
+    """Have ``work``, which reads tables and commits what it makes of them, start over on conflict.
+
+    Every conflict means that another writer has made progress. The last try's conflict is raised.
+    """
+
+    @wraps(work)
+    def tries(*args: Any, **kwargs: Any) -> Any:
+        for _ in range(MOST_TRIES - 1):
+            with suppress(CommitConflict):
+                return work(*args, **kwargs)
+        return work(*args, **kwargs)
+
+    return tries
+
+
 class Change(NamedTuple):
     """What one table needs on record to find the folders that were written for it.
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from wakeledger.columns import aligned
 from wakeledger.functions.times import on_days
 from wakeledger.schemas import quoted
+from wakeledger.sources.commits import CommitConflict, redone_if_overtaken
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.filesystem import Folder, Journal
 from wakeledger.sources.partitions import partition_days, replace_partitions
@@ -46,11 +47,19 @@ class DailyTable:
         self._folder = Folder(spark, path)
         self._schemas = Journal(spark, self._folder.child("_schema"))
 
+    @redone_if_overtaken
     def write(self, rows: DataFrame, days: Collection[date], clear_absent: bool = True) -> None:
         """Replace the content of ``days`` by their ``rows``; rows of other days are ignored.
 
-        A day without any row is emptied, unless ``clear_absent`` is off.
+        A day without any row is emptied, unless ``clear_absent`` is off. If another writer adds
+        columns meanwhile, the days are written again, under names that do not clash with those.
         """
+
+        def checked(last: dict | None) -> dict:
+            if last and StructType.fromJson(last) not in (known, schema):
+                raise CommitConflict(f"another writer has changed the columns of {self.path}")
+            return schema.jsonValue()
+
         known = self._schema()
         rows, schema = aligned(rows, known)
         rows = rows.where(on_days(days, self.day_column))
@@ -62,7 +71,7 @@ class DailyTable:
         )
         # The union of all columns is kept on record, so that readers need not open every file.
         if schema != known:
-            self._schemas.append(schema.jsonValue())
+            self._schemas.update(checked)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of all days, or of the given ones."""

@@ -1,6 +1,9 @@
 """Current-state tables that are changed by writing only the changed rows."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,14 +31,21 @@ class KeyedTable:
         self._keys = keys
         self._compact_after = compact_after
 
+    def snapshot(self) -> KeyedTable:
+        """The table as it stands now, which refuses a change once another writer has made one."""
+        pinned = copy(self)
+        pinned.versions = self.versions.snapshot()
+        return pinned
+
     def upsert(self, changes: DataFrame, number: int | None = None, **notes: Any) -> None:
         """Store a change that has at most one row per key; by default under the next number."""
-        number = len(self.versions.labels()) if number is None else number
+        versions = self.versions.snapshot()
+        number = len(versions.labels()) if number is None else number
         rows = changes.withColumn(_CHANGE, F.lit(number).cast("bigint"))
-        earlier = self.versions.label_before(_label(number))
-        if earlier and self.versions.folder_count(earlier) >= self._compact_after:
-            rows, earlier = self._latest(self.versions.read(earlier).unionByName(rows)), None
-        self.versions.publish(rows, _label(number), extends=earlier, **notes)
+        earlier = versions.label_before(_label(number))
+        if earlier and versions.folder_count(earlier) >= self._compact_after:
+            rows, earlier = self._latest(versions.read(earlier).unionByName(rows)), None
+        versions.publish(rows, _label(number), extends=earlier, **notes)
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files."""

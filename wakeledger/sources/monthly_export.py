@@ -1,13 +1,18 @@
 """A CSV export of a long history in which only the latest months change."""
 
+from __future__ import annotations
+
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from copy import copy
 from datetime import date
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wakeledger.sources.commits import CommitConflict
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.exports import headers_of, set_aside
 from wakeledger.sources.filesystem import Folder, Journal
@@ -29,14 +34,22 @@ class MonthlyExport:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._manifest = Journal(spark, self._folder.child("_manifest"))
+        self._read_manifest = self._manifest.last
+
+    def snapshot(self) -> MonthlyExport:
+        """The export as it stands now, for a writer that goes by its `source`."""
+        pinned, manifest = copy(self), self._read_manifest()
+        pinned._read_manifest = lambda: manifest
+        return pinned
 
     def months(self) -> dict[str, str]:
         """The path of each month's current files, in order."""
-        return {month: self._folder.child(name) for month, name in sorted(self._current().items())}
+        names = _folders(self._read_manifest())
+        return {month: self._folder.child(name) for month, name in sorted(names.items())}
 
     def source(self, header: Sequence[str]) -> str | None:
         """What the export was last made from, if that was done under this header."""
-        manifest = self._manifest.last()
+        manifest = self._read_manifest()
         return manifest["source"] if manifest and manifest["header"] == list(header) else None
 
     def replace_from(
@@ -50,13 +63,22 @@ class MonthlyExport:
     ) -> None:
         """Make ``rows`` the content of the months from ``first_month`` on and of the undated part.
 
-        ``time_column`` holds times that start with their year and month when shown as text.
+        ``time_column`` holds times that start with their year and month when shown as text. If
+        another writer changes the export first, `CommitConflict` is raised and that one's stays.
         """
-        header = headers_of(rows, headers)
+
+        def checked(last: dict | None) -> dict:
+            if last != basis:
+                raise CommitConflict(f"another writer has changed {self._folder.path}")
+            return manifest
+
+        basis, header = self._read_manifest(), headers_of(rows, headers)
         month = F.coalesce(F.left(F.col(time_column).cast("string"), F.lit(7)), F.lit(_UNDATED))
         ordered = rows.withColumn(_MONTH, month).orderBy(_MONTH, *map(F.asc_nulls_last, order))
         first = first_month.isoformat()[:7]
-        months = {month: name for month, name in self._current().items() if month < first}
+        months = {month: name for month, name in _folders(basis).items() if month < first}
+        manifest = {"months": months, "header": header, "source": source}
+        own, present = set(), set()
         try:
             with self._folder.temporary("_draft") as own_path:
                 draft = Folder(self._folder.spark, f"{own_path}/months")
@@ -65,13 +87,24 @@ class MonthlyExport:
                 for part in draft.names():
                     month = part.removeprefix(f"{_MONTH}=")
                     months[month] = f"{month}_{uuid.uuid4().hex}"
+                    own.add(months[month])
                     draft.move(part, self._folder.child(months[month]))
-            self._manifest.append({"months": months, "header": header, "source": source})
-        finally:
             present = set(filter(_MONTH_FOLDER.fullmatch, self._folder.names()))
-            for name in present - set(self._current().values()):
-                set_aside(self._folder, name, self._folder.parent())
+            self._manifest.update(checked)
+        finally:
+            # Only the winner knows that no other writer can still enter the folders it has seen.
+            last = self._manifest.last()
+            for name in (present if last == manifest else own) - set(_folders(last).values()):
+                self._set_aside(name)
+
+    def _set_aside(self, name: str) -> None:
+        """Another writer may be tidying up too."""
+        try:
+            set_aside(self._folder, name, self._folder.parent())
+        except (OSError, Py4JJavaError):
+            if self._folder.holds(name):
+                raise
+
 
-    def _current(self) -> dict[str, str]:
-        manifest = self._manifest.last()
-        return manifest["months"] if manifest else {}
+def _folders(manifest: dict | None) -> dict[str, str]:
+    return manifest["months"] if manifest else {}

@@ -1,7 +1,10 @@
 """Tables that a job replaces after reading them."""
 
+from __future__ import annotations
+
 from collections import defaultdict
 from collections.abc import Callable
+from copy import copy
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -9,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wakeledger.sources.commits import Change, CommitLog, Transaction
+from wakeledger.sources.commits import Change, CommitLog, Transaction, redone_if_overtaken
 from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.tables import scan_folders
 
@@ -34,13 +37,26 @@ class VersionedTable:
     version as it was.
 
     Folders never change, so a version that ``extends`` another shares that one's files instead
-    of copying them.
+    of copying them. A job that derives a version from what it has read works on a `snapshot`.
     """
 
     def __init__(self, spark: SparkSession, path: str, commits: CommitLog | None = None):
         self.path = path
         self._folder = Folder(spark, path)
         self._commits = commits or CommitLog(spark, f"{path}/_versions")
+        self._visible_commits: int | None = None
+
+    def snapshot(self) -> VersionedTable:
+        """The table as it stands now; of a snapshot, that snapshot itself.
+
+        It shows no later versions but those published through it. Once another writer has changed
+        the table, it refuses to publish with `CommitConflict`, since that would undo the change.
+        """
+        if self._visible_commits is not None:
+            return self
+        pinned = copy(self)
+        pinned._visible_commits = len(self._entries())
+        return pinned
 
     def publish(
         self,
@@ -57,18 +73,20 @@ class VersionedTable:
         with self._commits.transaction() as transaction:
             own = self._write(transaction, rows, label, apart)
             versions = {label: NewVersion(notes)}
-            transaction.commit(self._change(rows.schema, versions, {label: own}, extends))
+            self._commit(transaction, self._change(rows.schema, versions, {label: own}, extends))
         return scan_folders(self._folder, list(own), rows.schema)
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Publish ``rows`` as the next version of a table whose labels are serial numbers."""
-        return self.publish(rows, self._next_label(), **notes)
+        table = self.snapshot()
+        return table.publish(rows, table._next_label(), **notes)
 
     def replacement(self, transaction: Transaction, rows: DataFrame) -> Change:
         """As `replace`, but leave it to the caller to commit the version."""
-        label = self._next_label()
-        own = self._write(transaction, rows, label)
-        return self._change(rows.schema, {label: NewVersion({})}, {label: own})
+        table = self.snapshot()
+        label = table._next_label()
+        own = table._write(transaction, rows, label)
+        return table._change(rows.schema, {label: NewVersion({})}, {label: own})
 
     def publish_each(
         self, rows: DataFrame, column: str, versions: dict[str, NewVersion], extends: str
@@ -77,13 +95,16 @@ class VersionedTable:
         with self._commits.transaction() as transaction:
             parts = self._write_parts(transaction, rows, max(versions), column)
             own = {label: {folder: [ALL_ROWS]} for label, folder in parts.items()}
-            transaction.commit(self._change(rows.drop(column).schema, versions, own, extends))
+            schema = rows.drop(column).schema
+            self._commit(transaction, self._change(schema, versions, own, extends))
 
+    @redone_if_overtaken
     def retain(self, count: int) -> None:
         """Drop all versions but the last ``count``, which keep the folders that they share."""
-        if dropped := self.labels()[:-count]:
+        table = self.snapshot()
+        if dropped := table.labels()[:-count]:
             with self._commits.transaction() as transaction:
-                transaction.commit(Change(self._folder.name, {"versions": dict.fromkeys(dropped)}))
+                table._commit(transaction, table._entering({"versions": dict.fromkeys(dropped)}))
 
     def labels(self) -> list[str]:
         """The labels of the complete versions, oldest first."""
@@ -165,7 +186,19 @@ class VersionedTable:
         for label, (notes, keeps) in versions.items():
             folders = {folder: sorted({*kept, keeps}) for folder, kept in shared.items()}
             entries[label] = {"folders": folders | own_folders.get(label, {}), "notes": notes}
-        return Change(self._folder.name, {"schema": schema.jsonValue(), "versions": entries})
+        return self._entering({"schema": schema.jsonValue(), "versions": entries})
+
+    def _entering(self, entry: dict[str, Any]) -> Change:
+        name, seen = self._folder.name, self._visible_commits
+        return Change(name, entry, lambda: seen not in (None, len(self._commits.entries(name))))
+
+    def _commit(self, transaction: Transaction, change: Change) -> None:
+        transaction.commit(change)
+        if self._visible_commits is not None:
+            self._visible_commits += 1
+
+    def _entries(self) -> list[dict]:
+        return self._commits.entries(self._folder.name)[: self._visible_commits]
 
     def _unneeded_by(self, labels: list[str]) -> list[str]:
         versions = self._versions()
@@ -174,7 +207,7 @@ class VersionedTable:
         return [self._folder.child(folder) for folder in sorted(folders - needed)]
 
     def _ever_entered(self) -> list[dict]:
-        entries = self._commits.entries(self._folder.name)
+        entries = self._entries()
         return [version for entry in entries for version in entry["versions"].values() if version]
 
     def _version(self, label: str | None) -> dict:
@@ -188,7 +221,7 @@ class VersionedTable:
     def _versions(self) -> dict[str, dict]:
         latest = {
             label: version and version | {"schema": entry["schema"]}
-            for entry in self._commits.entries(self._folder.name)
+            for entry in self._entries()
             for label, version in entry["versions"].items()
         }
         return {label: version for label, version in latest.items() if version}
