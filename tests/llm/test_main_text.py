@@ -154,6 +154,32 @@ def test_an_anchor_without_a_target_does_not_make_the_rest_of_the_page_a_link(sp
     assert extracted(spark, model, [html]) == [STORY_TEXT]
 
 
+def test_widgets_between_the_paragraphs_of_an_article_are_dropped(spark, model):
+    widgets = [
+        f"<span class=ad><span>Sale</span> {OTHER}</span>",
+        f"<a class=sponsored href=/buy>{OTHER}</a>",
+        f"<cookie-banner><p>{OTHER}</cookie-banner>",
+        f"<app-comments><div><p>{OTHER}</p></div></app-comments>",
+        f"<figure><video><source src=a.mp4>{OTHER}</video></figure>",
+    ]
+    htmls = [f"<article>{STORY.replace('<h2>', f' {own}<h2>')}</article>" for own in widgets]
+    assert extracted(spark, model, htmls) == [STORY_TEXT] * len(htmls)
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><pre><span class=comment>a</span> b</pre>",
+        "<article><div>a <span class=search>b</span></div>",
+        "<article><img class=banner><ad-slot/><a id=comments>a b",
+        "<html class=modal-open><body class=sidebar-left><article>a <my-term>b</my-term>",
+    ],
+    ids=range(4),
+)
+def test_running_text_and_empty_elements_start_no_widget(html):
+    assert [(block.text, block.place.zone) for block in leaf_blocks(html)] == [("a b", "article")]
+
+
 def test_given_labels_outweigh_what_the_markup_suggests(spark):
     def page(seed):
         kept, dropped = f"{prose(seed, 30)}.", f"{prose(-seed - 1000, 30)}."

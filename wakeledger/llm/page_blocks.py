@@ -12,7 +12,7 @@ UNMARKED, ARTICLE, FURNITURE, FORM = "unmarked", "article", "furniture", "form"
 # An article within furniture, until the whole page shows which of the two it is.
 _ENCLOSED = "enclosed"
 
-# The elements that start a block of their own. All others run on within a line.
+# The elements that start a block of their own. All others run on within a line, but for widgets.
 BLOCK_TAGS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol
@@ -26,6 +26,11 @@ FURNITURE_WORDS = frozenset(
     modal nav navbar navigation newsletter notice pagination popup promo related replies reply
     search select share sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
+# The elements that hold blocks rather than running text.
+_CONTAINERS = frozenset("article body div figure main section".split())
+# The elements that have no content, and those whose text shows only where they cannot be played.
+_VOID_TAGS = frozenset("area base col embed img input link meta param source track wbr".split())
+_PLAYERS = frozenset("audio canvas object video".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {
     "dd": ("dd", "dt"),
@@ -82,9 +87,10 @@ def leaf_blocks(html: str) -> list[Block]:
     Character references are decoded, and white space and line breaks become single spaces.
     Scripts, styles, comments and the like hold no text. A stray end tag closes nothing, and one
     that matches also closes whatever was left open inside its element. An anchor without a target
-    is no link.
+    is no link. An inline or custom element that starts between blocks and is named as furniture,
+    such as ``<span class="ad">`` or ``<cookie-banner>``, is a widget and has its own blocks.
     """
-    blocks, pieces, linked, in_link = [], [], 0, False
+    blocks, pieces, linked, in_link, in_text = [], [], 0, False, False
     open_elements, open_tags = [(Place(), 0)] * 2, Counter()
 
     def close() -> str:
@@ -97,15 +103,19 @@ def leaf_blocks(html: str) -> list[Block]:
         if text:
             pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             linked += in_link * len(pieces[-1].strip())
-        elif (tag := tag.lower()) == "a":
+            in_text = in_text or bool(pieces[-1].strip())
+            continue
+        if (tag := tag.lower()) == "a":
             in_link = not closing and bool(_TARGET.search(attributes))
-        elif tag == "br":
+        between = not (in_text or closing) and open_elements[-1][0].tag in _CONTAINERS
+        if tag == "br":
             pieces.append(" ")
-        elif tag in BLOCK_TAGS:
-            if pieces and (text := " ".join("".join(pieces).split())):
+        elif tag in BLOCK_TAGS or open_tags.get(tag) or (between and _is_widget(tag, attributes)):
+            if in_text:
+                text = " ".join("".join(pieces).split())
                 (_, container), (place, _) = open_elements[-2:]
                 blocks.append(Block(text, min(1, linked / len(text)), place, container))
-            pieces, linked = [], 0
+            pieces, linked, in_text = [], 0, False
             if closing:
                 while open_tags[tag] and close() != tag:
                     pass
@@ -113,14 +123,28 @@ def leaf_blocks(html: str) -> list[Block]:
             while open_elements[-1][0].tag in ("p", *_ENDED_BY.get(tag, ())):
                 close()
             if tag != "hr":
-                names = " ".join(_NAMING.findall(attributes))
-                open_elements.append((_inside(open_elements[-1][0], tag, names), number))
+                open_elements.append((_inside(open_elements[-1][0], tag, attributes), number))
                 open_tags[tag] += 1
     return _settled(blocks)
 
 
-def _inside(parent: Place, tag: str, names: str) -> Place:
-    words = frozenset(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))))
+def _name_words(tag: str, attributes: str) -> frozenset[str]:
+    """The words of an element's class, id and role, and those of its tag if it is a custom one."""
+    names = " ".join([*_NAMING.findall(attributes), tag if "-" in tag else ""])
+    return frozenset(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))))
+
+
+def _is_widget(tag: str, attributes: str) -> bool:
+    """Empty elements are none, and neither are jump marks or the page as a whole."""
+    if tag in _VOID_TAGS or tag in ("body", "head", "html") or attributes.endswith("/"):
+        return False
+    if tag == "a" and not _TARGET.search(attributes):
+        return False
+    return tag in _PLAYERS or bool(_name_words(tag, attributes) & FURNITURE_WORDS)
+
+
+def _inside(parent: Place, tag: str, attributes: str) -> Place:
+    words = _name_words(tag, attributes)
     zone = _zone(parent.zone, tag, words | {tag})
     return Place(tag, parent.tag, parent.ancestors | {parent.tag}, words or parent.words, zone)
 
@@ -129,7 +153,8 @@ def _zone(outer: str, tag: str, words: frozenset[str]) -> str:
     """Furniture extends to all within it. A form does not, as some sites wrap a page in one."""
     if tag == "main":
         return ARTICLE
-    if words & FURNITURE_WORDS or ("header" in words and outer not in (ARTICLE, _ENCLOSED)):
+    is_page_header = "header" in words and outer not in (ARTICLE, _ENCLOSED)
+    if words & FURNITURE_WORDS or tag in _PLAYERS or is_page_header:
         return FURNITURE
     if outer == FURNITURE:
         return _ENCLOSED if tag == "article" else FURNITURE
