@@ -133,6 +133,7 @@ def test_a_run_that_kills_the_watcher_is_singled_out_and_parked(
     queue.add([day(2), day(3)])
     with monkeypatch.context() as patched:
         patched.setattr(RunQueue, "settle", settle_unless_killed)
+        patched.setattr("wakeledger.sources.run_queue.LEASE_SECONDS", 2)
         for _ in range(MOST_INTERRUPTIONS):
             with pytest.raises(SystemExit):
                 serve(trigger)

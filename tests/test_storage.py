@@ -222,7 +222,7 @@ def test_a_run_is_on_record_as_open_from_its_start_until_it_succeeds(spark, ware
             under_way = after_a_restart()[day(1)]
             assert (under_way.failures, under_way.interruptions) == (failures, 1)
             raise OSError("disk full")
-    assert after_a_restart() == {day(1): (2, "OSError: disk full", 0)}
+    assert after_a_restart() == {day(1): (2, "OSError: disk full", 0, 0)}
     with warehouse.log.attempt("job", [day(1)]):
         pass
     assert after_a_restart() == {}

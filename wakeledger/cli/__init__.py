@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 import wakeledger
 from wakeledger.cli import analysis, daily, loading, watching
+from wakeledger.sources.run_queue import RunBusy
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -18,3 +19,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.command(arguments)
     except argparse.ArgumentError as error:
         arguments.parser.error(str(error))
+    except RunBusy as error:
+        raise SystemExit(f"{parser.prog}: {error}") from error

@@ -166,7 +166,7 @@ def open_runs(arguments: Namespace) -> None:
             log.queue(job).settle({arguments.dismiss: None})
         for run, state in log.queue(job).waiting().items():
             parked = f"parked after {state.interruptions} interrupted attempts"
-            remark = parked if state.parked else state.error or ""
+            remark = "under way" if state.busy else parked if state.parked else state.error or ""
             print(f"{run}  {job}  failures: {state.failures}  {remark}".rstrip())
 
 

@@ -115,22 +115,21 @@ class RunLog:
     ) -> Iterator[Attempt]:
         """Log an attempt at ``runs``, even if it fails. A run with a failed step is unfinished.
 
-        If an error ends the attempt, its failures get the outcome ``on_error``.
+        If an error ends the attempt, its failures get the outcome ``on_error``. While another
+        attempt at one of the runs is under way, this one is refused with `RunBusy` and not logged.
         """
         attempt, queue, stopped_by, failed = Attempt(job, runs), self.queue(job), None, FAILED
-        queue.begin(runs)
-        try:
-            yield attempt
-        except BaseException as error:
-            stopped_by = _describe(error)
-            failed = on_error if isinstance(error, Exception) else FAILED
-            raise
-        finally:
-            problems = {run: stopped_by or attempt.failure(run) for run in runs}
-            for run, problem in problems.items():
-                attempt.note(run, FINAL_STEP, outcome=FAILED if problem else OK, message=problem)
-            run_together(self.spark, *(partial(self._store, attempt, run, failed) for run in runs))
-            queue.settle(problems)
+        with queue.leased(runs):
+            try:
+                yield attempt
+            except BaseException as error:
+                stopped_by = _describe(error)
+                failed = on_error if isinstance(error, Exception) else FAILED
+                raise
+            finally:
+                problems = {run: stopped_by or attempt.failure(run) for run in runs}
+                self._conclude(attempt, problems, failed)
+                queue.settle(problems)
 
     def carry_out(self, job: str, runs: Collection[date], work: Callable[[Attempt], None]) -> None:
         """Do ``runs`` in one attempt, or else in halves, so that a bad run stops no other.
@@ -168,6 +167,11 @@ class RunLog:
         """Those of ``runs`` that are still to be done, in order."""
         return sorted(set(runs) - set(distinct_days(self.finished(job, runs), "run_date")))
 
+    def _conclude(self, attempt: Attempt, problems: dict[date, str | None], failed: str) -> None:
+        for run, problem in problems.items():
+            attempt.note(run, FINAL_STEP, outcome=FAILED if problem else OK, message=problem)
+        run_together(self.spark, *(partial(self._store, attempt, run, failed) for run in problems))
+
     def _store(self, attempt: Attempt, run: date, failed: str) -> None:
         entries = (
             entry | {"outcome": failed} if entry["outcome"] == FAILED else entry

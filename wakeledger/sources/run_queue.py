@@ -1,6 +1,10 @@
 """The runs of a job that are due and have not succeeded yet."""
 
-from collections.abc import Callable, Collection, Mapping
+import logging
+import threading
+import time
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from typing import NamedTuple
 
@@ -11,18 +15,33 @@ from wakeledger.sources.filesystem import Journal
 MOST_INTERRUPTIONS = 3
 # The pause between timed retries doubles this often: from a quarter of an hour to eight hours.
 MOST_DOUBLINGS = 5
+# Far longer than the clocks of two machines differ, or than a living process stands still.
+LEASE_SECONDS = 120
+
+_logger = logging.getLogger(__name__)
+
+
+class RunBusy(RuntimeError):
+    """Another attempt at a run is under way."""
 
 
 class OpenRun(NamedTuple):
     """How often a run has failed since it became due, and what went wrong the last time.
 
     ``interruptions`` counts its latest attempts that began and never ended, as when their process
-    ran out of memory. An attempt that is under way counts too.
+    ran out of memory. An attempt that is under way counts too, and keeps moving ``leased_until``,
+    in seconds since the epoch, into the future.
     """
 
     failures: int = 0
     error: str | None = None
     interruptions: int = 0
+    leased_until: float = 0
+
+    @property
+    def busy(self) -> bool:
+        """Whether a process has lately shown that it is working on the run."""
+        return self.leased_until > time.time()
 
     @property
     def parked(self) -> bool:
@@ -42,7 +61,8 @@ class RunQueue:
 
     A run enters before any work on it starts and leaves only once that has succeeded. A process
     that is killed in between therefore leaves it in here, with an interruption. A command may
-    change the list while a watcher does, and neither change is lost.
+    change the list while a watcher does, and neither change is lost. Only one of them can work on a
+    run at a time: the one that holds its lease.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,9 +77,34 @@ class RunQueue:
         if set(runs) - self.waiting().keys():
             self._change(runs, lambda _run, state: state)
 
-    def begin(self, runs: Collection[date]) -> None:
-        """Open ``runs`` for an attempt, which counts as an interruption until it is settled."""
-        self._change(runs, lambda _run, own: own._replace(interruptions=own.interruptions + 1))
+    @contextmanager
+    def leased(self, runs: Collection[date]) -> Iterator[None]:
+        """Open ``runs`` for an attempt, which counts as an interruption until it is settled.
+
+        If one of them is busy, `RunBusy` is raised and none is changed. The leases are renewed for
+        as long as the enclosed work takes, so they run out only if its process dies.
+        """
+
+        def taken(run: date, state: OpenRun) -> OpenRun:
+            if state.busy:
+                raise RunBusy(f"another process is working on the run of {run}")
+            return _extended(state._replace(interruptions=state.interruptions + 1))
+
+        self._change(runs, taken)
+        ended = threading.Event()
+        renewal = threading.Thread(target=self._renew, args=(runs, ended), daemon=True)
+        renewal.start()
+        try:
+            yield
+        finally:
+            ended.set()
+            renewal.join()
+
+    def await_leases(self) -> None:
+        """Wait until each present lease has run out, or its holder has shown that it is alive."""
+        seen = self.waiting()
+        while any(own.busy and own == seen.get(run) for run, own in self.waiting().items()):
+            time.sleep(LEASE_SECONDS / 100)
 
     def settle(self, errors: Mapping[date, str | None]) -> None:
         """Close the runs whose error is None, and count a failure for the others."""
@@ -70,6 +115,21 @@ class RunQueue:
 
         self._change(errors, settled)
 
+    def _renew(self, runs: Collection[date], ended: threading.Event) -> None:
+        """A run that has been settled or dismissed meanwhile is left as it is."""
+
+        def renewed(record: dict | None) -> dict:
+            return {
+                str(run): _extended(state) if run in runs and state.leased_until else state
+                for run, state in _parsed(record).items()
+            }
+
+        while not ended.wait(LEASE_SECONDS / 4):
+            try:
+                self._journal.update(renewed)
+            except Exception as error:
+                _logger.warning("a lease was not renewed, and will be tried again: %s", error)
+
     def _change(
         self, runs: Collection[date], new_state: Callable[[date, OpenRun], OpenRun | None]
     ) -> None:
@@ -81,6 +141,10 @@ class RunQueue:
         self._journal.update(changed)
 
 
+def _extended(state: OpenRun) -> OpenRun:
+    return state._replace(leased_until=time.time() + LEASE_SECONDS)
+
+
 def _parsed(record: dict | None) -> dict[date, OpenRun]:
     stored = sorted((record or {}).items())
     return {date.fromisoformat(run): OpenRun(*state) for run, state in stored}
