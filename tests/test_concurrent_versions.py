@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import day, table, values
-from tests.compare import data_files
+from tests.compare import data_files, exported
 from tests.hours_runs import adopt, assert_exports_agree, run, totals
 from wakeledger.jobs.compaction import compact_stores
 from wakeledger.jobs.cylinder_oil import full_history_job
+from wakeledger.jobs.dashboards import export_generator_boiler
+from wakeledger.jobs.generator_boiler import append_ledger
 from wakeledger.jobs.merges import merge_consumption, merge_rosters
+from wakeledger.plans.compliance import Matrix
 from wakeledger.sources.commits import MOST_TRIES, CommitConflict, redone_if_overtaken
 from wakeledger.sources.filesystem import Folder
 from wakeledger.sources.monthly_export import MonthlyExport
@@ -99,6 +102,23 @@ def test_a_slow_export_does_not_replace_that_of_a_later_run(warehouse, other, ov
     assert_exports_agree(warehouse)
 
 
+def test_a_slow_matrix_does_not_hide_a_quicker_run(spark, warehouse, other, monkeypatch):
+    def store_and_export(into: Warehouse, number: int) -> None:
+        row = {"imono": 1, "event_date": str(day(number - 1)), "batch_date": day(number)}
+        consumption, roster = (table(spark, name, row) for name in ("consumption", "roster"))
+        append_ledger(into, consumption, roster, [day(number)])
+        export_generator_boiler(into, [day(number)])
+
+    def overtaken(cells) -> Matrix:
+        monkeypatch.undo()
+        store_and_export(other, 3)
+        return Matrix.of_cells(cells)
+
+    monkeypatch.setattr(Matrix, "of_cells", overtaken)
+    store_and_export(warehouse, 2)
+    assert exported(warehouse, "compliance_matrix")[1] == ["Bulk", "1", "ALBA", "ok", "ok"]
+
+
 def test_a_failing_export_leaves_the_months_of_another_writer_alone(spark, tmp_path, overtake):
     def export(value: str) -> None:
         rows = spark.range(1).selectExpr("'2024-01-01' AS time", f"{value} AS n")
@@ -115,7 +135,8 @@ def test_a_failing_export_leaves_the_months_of_another_writer_alone(spark, tmp_p
 
 
 def test_of_two_corrections_at_once_one_is_refused(warehouse, other, overtake):
-    overtake("commits", lambda: adopt(other, ("2023-12-05", "02:00:00", "first")))
+    first = warehouse.spark.range(1).selectExpr("'first' AS remarks")
+    overtake("commits", lambda: other.opening_history.replace(first))
     with pytest.raises(CommitConflict, match="opening_history"):
         adopt(warehouse, ("2023-12-05", "03:00:00", "second"))
     assert values(warehouse.opening_history.read(), "remarks") == [("first",)]

@@ -26,7 +26,7 @@ from wakeledger.plans.boiler import boiler_report
 from wakeledger.plans.compliance import MATRIX_VESSEL, Matrix
 from wakeledger.plans.reports import REPORT_ORDER
 from wakeledger.schemas import FULL_HOURS_HISTORY, INSTANT, LOCAL_TIME, quoted
-from wakeledger.sources.commits import redone_if_overtaken
+from wakeledger.sources.commits import CommitConflict, redone_if_overtaken
 from wakeledger.sources.csv_files import CSV_OPTIONS
 from wakeledger.sources.exports import export_csv, export_lines, export_runs, headers_of
 from wakeledger.sources.warehouse import Warehouse
@@ -41,13 +41,18 @@ _HOURS_ORDER = ("imono", *REPORT_ORDER)
 def export_generator_boiler(warehouse: Warehouse, runs: Runs) -> None:
     """Refresh all exports of the stored ledger and boiler history after ``runs`` changed."""
 
+    @redone_if_overtaken
     def export_matrix_and_highlights() -> None:
+        stamp = warehouse.ledger.stamp(date.max)
         matrix = Matrix.of_cells(merge_ledger(warehouse))
         run_together(
             warehouse.spark,
             lambda: export_matrix(warehouse, matrix),
             lambda: export_highlights(warehouse, matrix),
         )
+        # These files may have replaced the newer ones of a run that was quicker.
+        if warehouse.ledger.stamp(date.max) != stamp:
+            raise CommitConflict("the ledger has changed while its matrix was being exported")
 
     run_together(
         warehouse.spark,

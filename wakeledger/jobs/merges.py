@@ -88,15 +88,17 @@ def merge_ledger(warehouse: Warehouse) -> DataFrame:
     a repeated run, a belated one or an adoption, the cells are made anew from all of it.
     """
     ledger, table = warehouse.ledger, warehouse.matrix_cells.snapshot()
-    runs, merged = ledger.days(), _last_run_in_cells(table, ledger)
+    last = max(ledger.days(), default=date.min)
+    # Taken before anything is read, the stamp never vouches for a change that the cells lack.
+    stamp, merged = ledger.stamp(last), _last_run_in_cells(table, ledger)
+    runs = [run for run in ledger.days() if run <= last]
     if merged is None:
-        cells = reported_cells(ledger.read())
+        cells = reported_cells(ledger.read([None, *runs]))
     elif new := [run for run in runs if run > merged]:
         cells = merge_cells(table.read(), reported_cells(ledger.read(new)))
     else:
         return table.read()
-    last = max(runs, default=date.min)
-    return table.replace(cells, last_run=last, stamp=ledger.stamp(last))
+    return table.replace(cells, last_run=last, stamp=stamp)
 
 
 def _last_run_in_cells(cells: VersionedTable, ledger: History) -> date | None:
