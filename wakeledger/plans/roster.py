@@ -51,16 +51,21 @@ def merge_periods(stored: DataFrame | None, roster: DataFrame) -> DataFrame:
 
 
 def exceptions(consumption: DataFrame, roster: DataFrame) -> DataFrame:
-    """Vessels that report while off the roster, or under a name that it doesn't have."""
+    """Vessels that report while off the roster, or under a name that it doesn't have.
+
+    A roster lists the whole fleet again for every run. Its files are therefore small enough for
+    Spark to broadcast when its rows are far too many, so its names are joined by sorting.
+    """
     name_key, loose_key = [*RUN_VESSEL, "vessel_name"], [*RUN_VESSEL, "loose_name"]
     loose_name = ascii_lower(F.trim("vessel_name"))
     reported = consumption.where("imono IS NOT NULL").select(name_key)
-    variants = roster.withColumn("loose_name", loose_name).select(loose_key).distinct()
+    loose_names = roster.withColumn("loose_name", loose_name).select(loose_key).distinct()
+    variants = loose_names.withColumn("variant", F.lit("name_variant"))
     unlisted_names = (
         reported.distinct()
-        .join(roster.select(name_key).distinct(), name_key, "left_anti")
+        .join(roster.select(name_key).distinct().hint("merge"), name_key, "left_anti")
         .withColumn("loose_name", loose_name)
-        .join(variants.withColumn("variant", F.lit("name_variant")), loose_key, "left")
+        .join(variants.hint("merge"), loose_key, "left")
     )
     listed = roster.select(RUN_VESSEL).distinct().withColumn("listed", F.lit("name_unknown"))
     return (
