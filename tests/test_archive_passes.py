@@ -1,5 +1,8 @@
 """A large delivery is archived a few days at a time, with the same result."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.builders import day, table, values
@@ -28,3 +31,28 @@ def test_no_task_sorts_all_days_of_a_large_delivery(spark, warehouse, monkeypatc
     assert sorted(sizes) == [1, 2, 2]
     copied = warehouse.archive.read("roster").where(F.col("source_file").endswith(".parquet"))
     assert values(copied, *roster.columns) == values(roster, *roster.columns)
+
+
+def test_a_large_delivery_in_many_small_tasks_is_read_once(spark, warehouse, monkeypatch):
+    def watched(stored: DailyTable, rows, *arguments, **options) -> None:
+        scans.append(rows.rdd.getNumPartitions() / tasks)
+        write(stored, rows, *arguments, **options)
+
+    scans, write, tasks = [], DailyTable.write, 3 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(DailyTable, "write", watched)
+    monkeypatch.setattr(archive, "ROWS_PER_SORT", 3)
+    dated = "date_add(DATE '2024-01-02', int(id % 3)) AS batch_date"
+    rows = spark.range(3 * tasks, numPartitions=tasks).selectExpr("id AS imono", dated)
+    warehouse.archive.store("roster", rows, [day(2), day(3), day(4)], 3 * tasks)
+    assert scans == [1]
+    assert values(warehouse.archive.read("roster"), *rows.columns) == values(rows, *rows.columns)
+
+
+def test_a_copy_builds_no_dictionaries_or_statistics_and_can_be_filtered(spark, warehouse):
+    roster = table(spark, "roster", *[{"imono": 1}] * 50, {"imono": 2}, {}).coalesce(1)
+    warehouse.archive.store("roster", roster, [day(2)])
+    (file,) = Path(warehouse.archive.path).glob("roster/*/part-*")
+    column = pq.read_metadata(file).row_group(0).column(0)
+    assert not column.has_dictionary_page and not column.is_stats_set
+    filters = "imono = 1", "imono > 1", "imono IS NULL"
+    assert [warehouse.archive.read("roster").where(own).count() for own in filters] == [50, 1, 1]
