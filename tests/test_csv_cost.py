@@ -5,12 +5,15 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from tests.builders import csv_file, table
+from tests.builders import csv_file, evaluate, table, values
 from tests.compare import assert_same_rows
 from tests.test_physical_plans import explained
+from wakeledger.functions.durations import parse_loose_duration
 from wakeledger.jobs.adoption import adopt_histories
 from wakeledger.sources import layouts
+from wakeledger.sources.csv_files import CsvInput
 from wakeledger.sources.csv_records import split_files, split_texts
 from wakeledger.sources.scratch import SHARED_FOLDER
 
@@ -58,3 +61,20 @@ def test_an_adoption_leaves_no_working_copies(spark, warehouse):
     adopt_histories(warehouse, hours_history=files)
     assert set(shared.glob("wakeledger-*")) == before
     assert warehouse.opening_history.read().count() == 1
+
+
+def test_files_that_come_in_one_task_are_split_by_several(spark):
+    text = 'Division,IMONo,VesselName\n"N/A","{}","A, ""B"""'
+    pieces = ({"file_name": f"{n}.csv", "csv_text": text.format(n)} for n in range(40))
+    files = table(spark, "roster_files", *pieces).coalesce(1)
+    found = CsvInput.read(spark, files, layouts.DELIVERED["roster"])
+    stored_records = set(found.split.inputFiles()) - set(found.files.inputFiles())
+    assert len(stored_records) >= min(2, spark.sparkContext.defaultParallelism)
+    loaded = values(found.rows(), "imono", "vessel_name", "division")
+    assert loaded == [(n, 'A, "B"', None) for n in range(40)]
+
+
+def test_a_short_hour_is_read_without_rewriting_its_text(spark):
+    assert "regexp_replace" not in str(parse_loose_duration(F.col("text")))
+    texts = ["6:30:00", "06:30:00.5", "2 days 6:00:01", "106:30:00", "6:3:00", " 6:30:00", ""]
+    assert evaluate(spark, parse_loose_duration, texts) == [23400, 23400.5, 194401, *[None] * 4]
