@@ -45,9 +45,9 @@ def test_hours_and_totals_share_one_shuffle_and_one_sort(spark, tiny_tables, cap
 def test_a_hot_vessel_does_not_make_a_timeline_compute_its_input_again(
     spark, large, tiny_tables, capsys, monkeypatch, plan
 ):
-    def store(rows: DataFrame) -> DataFrame:
+    def store(rows: DataFrame, **options: str) -> DataFrame:
         stored.append(rows)
-        return materialize(rows)
+        return materialize(rows, **options)
 
     stored = []
     monkeypatch.setattr(timeline, "materialize", store)
